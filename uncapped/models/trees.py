@@ -1,0 +1,134 @@
+"""What one task does with one block of training rows: propose a regression tree, and send rows down a tree."""
+
+import heapq
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+
+from uncapped.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A feature is cut into at most this many ranges in the search for a split.
+BINS = 64
+# The weight that pulls a category's mean gradient towards 0, so that rare categories are not ranked by noise.
+CATEGORY_PRIOR = 10.0
+
+
+class Split(NamedTuple):
+    """Moves the rows of ``leaf`` that are above ``threshold``, or for a nominal feature among ``categories``.
+
+    A tree is a list of splits. All rows start in leaf 0, and the n-th split moves its rows to the new leaf n.
+    """
+
+    leaf: int
+    feature: int
+    threshold: float
+    categories: np.ndarray
+
+
+class TreeShape(NamedTuple):
+    """The limits on a tree."""
+
+    max_leaves: int
+    max_depth: int
+    min_leaf_rows: int
+
+
+class Features:
+    """The feature values of a block, one row of ``values`` per feature. Nominal features hold category codes."""
+
+    def __init__(self, values: np.ndarray, nominal: tuple[int, ...]):
+        self.values = np.ascontiguousarray(values)
+        self.categories = {feature: np.unique(self.values[feature], return_inverse=True) for feature in nominal}
+
+    def leaves(self, tree: list[Split]) -> np.ndarray:
+        """The leaf that each row ends in."""
+        leaves = np.zeros(self.values.shape[1], np.uint8)
+        for new_leaf, (leaf, feature, threshold, categories) in enumerate(tree, 1):
+            if feature in self.categories:
+                codes, code_of_row = self.categories[feature]
+                nearest = categories.take(categories.searchsorted(codes), mode="clip")
+                moves = (nearest == codes).take(code_of_row)
+            else:
+                moves = self.values[feature] > threshold
+            leaves += (moves & (leaves == leaf)).view(np.uint8) * np.uint8(new_leaf - leaf)
+        return leaves
+
+    def grow(
+        self, gradient: np.ndarray, weight: np.ndarray, rows: np.ndarray, features: np.ndarray, shape: TreeShape
+    ) -> list[Split]:
+        """Fit a tree to the gradient of some rows by weighted least squares, using some of the features."""
+        pull = gradient * weight
+        bins, bin_of_code = [], {}
+        for feature in features:
+            if feature in self.categories:
+                # Ordered by their mean gradient, categories can be split like the values of a number.
+                _, code_of_row = self.categories[feature]
+                means = np.bincount(code_of_row, pull) / (np.bincount(code_of_row, weight) + CATEGORY_PRIOR)
+                bin_of_code[feature] = means.argsort().argsort() * min(BINS, len(means)) // len(means)
+                bins.append(bin_of_code[feature].astype(np.uint8)[code_of_row])
+            else:
+                bins.append(self._ranges[feature][1])
+
+        tree = []
+        for leaf, position, last_bin in _best_splits(np.stack(bins, axis=1), pull, weight, rows, shape):
+            feature = int(features[position])
+            if feature in self.categories:
+                tree.append(Split(leaf, feature, 0.0, self.categories[feature][0][bin_of_code[feature] > last_bin]))
+            else:
+                tree.append(Split(leaf, feature, float(self._ranges[feature][0][last_bin]), np.empty(0)))
+        return tree
+
+    @cached_property
+    def _ranges(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per feature, the upper edges of its ranges and the range of each row."""
+        ranges = []
+        for values in self.values:
+            edges, edge_of_row, counts = np.unique(values, return_inverse=True, return_counts=True)
+            kept = np.arange(len(edges))
+            if len(edges) > BINS:
+                kept = np.unique(counts.cumsum().searchsorted(np.arange(1, BINS + 1) * len(values) / BINS))
+            ranges.append((edges[kept], kept.searchsorted(np.arange(len(edges))).astype(np.uint8)[edge_of_row]))
+        return ranges
+
+
+def _best_splits(
+    bins: np.ndarray, pull: np.ndarray, weight: np.ndarray, rows: np.ndarray, shape: TreeShape
+) -> list[tuple[int, int, int]]:
+    """Split the leaf that gains most, again and again. Returns (leaf, column of ``bins``, last bin that stays)."""
+    width = bins.shape[1]
+    offsets = np.arange(width) * BINS
+    candidates, splits = [], []
+
+    def running_totals(members: np.ndarray) -> np.ndarray:
+        cells = (bins[members] + offsets).ravel()
+        amounts = pull[members].repeat(width), weight[members].repeat(width), None
+        totals = np.array([np.bincount(cells, amount, width * BINS) for amount in amounts])
+        return totals.reshape(3, width, BINS).cumsum(axis=2)
+
+    def consider(leaf: int, depth: int, members: np.ndarray, below: np.ndarray) -> None:
+        if depth >= shape.max_depth or len(members) < 2 * shape.min_leaf_rows:
+            return
+        above = below[:, :, -1:] - below
+        allowed = np.minimum(below[2], above[2]) >= shape.min_leaf_rows
+        with np.errstate(divide="ignore", invalid="ignore"):
+            contrast = below[0] / below[1] - above[0] / above[1]
+            gain = np.where(allowed, contrast * contrast * below[1] * above[1] / below[1, 0, -1], 0.0)
+        column, last_bin = divmod(int(gain.argmax()), BINS)
+        if gain[column, last_bin] > 1e-18:
+            heapq.heappush(candidates, (-gain[column, last_bin], leaf, depth, column, last_bin, members, below))
+
+    consider(0, 0, rows, running_totals(rows))
+    while candidates and len(splits) + 1 < shape.max_leaves:
+        _, leaf, depth, column, last_bin, members, totals = heapq.heappop(candidates)
+        splits.append((leaf, column, last_bin))
+        if depth + 1 < shape.max_depth:
+            moves = bins[members, column] > last_bin
+            sides = sorted([(leaf, members[~moves]), (len(splits), members[moves])], key=lambda side: len(side[1]))
+            (small_leaf, few), (large_leaf, many) = sides
+            totals_of_few = running_totals(few)
+            consider(small_leaf, depth + 1, few, totals_of_few)
+            consider(large_leaf, depth + 1, many, totals - totals_of_few)
+    return splits
