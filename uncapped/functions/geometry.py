@@ -57,6 +57,12 @@ def distance_to_segment(origin: Point, start: Point, end: Point) -> Column:
     return distance(origin, along(start, end, F.least(F.greatest(reach, F.lit(0.0)), F.lit(1.0))))
 
 
+def is_near_bounding_box(origin: Point, start: Point, end: Point, reach: float) -> Column:
+    """Whether a segment's bounding box is within reach: a cheap test that every segment in reach passes."""
+    dx, dy = (F.greatest(F.least(a, b) - at, at - F.greatest(a, b), F.lit(0.0)) for at, a, b in zip(origin, start, end))
+    return (dx <= reach) & (dx * dx + dy * dy <= reach * reach)
+
+
 def crosses_eastward_ray(origin: Point, start: Point, end: Point) -> Column:
     """Whether a segment crosses the ray due east of ``origin``; an odd count over closed rings means inside."""
     straddles = (start.y > origin.y) != (end.y > origin.y)

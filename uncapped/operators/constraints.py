@@ -124,10 +124,14 @@ def constraint_signals(transactions: DataFrame, scoring: ConstraintScoring = Con
     return score_outlets(moments, near.groupBy("outlet_id").agg(F.count("*").alias("n_near_ceiling")), scoring)
 
 
-def outlet_statistics(transactions: DataFrame, signals: DataFrame) -> DataFrame:
-    """The full statistics table: the constraint signals with each outlet's exact 10th and 90th percentiles."""
+def volume_spread(transactions: DataFrame) -> DataFrame:
+    """The exact 10th and 90th percentiles of each outlet's transaction volumes."""
     volumes = transactions.select("row_id", "outlet_id", "volume_liters")
-    spread = summarize(volumes, ["outlet_id"], {"volume_liters": {"p90_vol": 0.9, "p10_vol": 0.1}})
+    return summarize(volumes, ["outlet_id"], {"volume_liters": {"p90_vol": 0.9, "p10_vol": 0.1}}, many_groups=True)
+
+
+def outlet_statistics(signals: DataFrame, spread: DataFrame) -> DataFrame:
+    """The full statistics table."""
     return signals.join(spread, "outlet_id").select(*STATISTICS_COLUMNS)
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.profiling import value_counts
-from uncapped.operators.sales import outlet_profiles
-from uncapped.sources.tables import DISTRIBUTOR_MONTH, MONTH, OUTLET_ATTRIBUTES, OUTLET_MONTH, TRANSACTION_FIELDS
+from uncapped.operators.sales import outlet_months, outlet_profiles
+from uncapped.sources.tables import DISTRIBUTOR_MONTH, MONTH, OUTLET_ATTRIBUTES, TRANSACTION_FIELDS
 
 
 def holiday_counts(holidays: DataFrame) -> DataFrame:
@@ -65,10 +65,11 @@ def season_label_counts(supply: DataFrame, outlets: DataFrame, seasonality: Data
     return value_counts(gold_rows.join(seasonality, list(DISTRIBUTOR_MONTH)), "seasonality_index", weight="rows")
 
 
-def first_season_labels(supply: DataFrame, seasonality: DataFrame) -> DataFrame:
-    """The label of the first transaction that has one, for each outlet-month that has such a transaction."""
-    labelled = with_season_label(supply, seasonality, "outlet_id").dropna(subset="seasonality_index")
-    return labelled.groupBy(*OUTLET_MONTH).agg(F.min_by("seasonality_index", "first_row_id").alias("seasonality_index"))
+def labelled_months(supply: DataFrame, seasonality: DataFrame) -> DataFrame:
+    """Outlet-month totals with the season label of the month's first transaction that has one."""
+    labelled = with_season_label(supply, seasonality, "outlet_id").repartition("outlet_id")
+    labelled_from = F.when(F.col("seasonality_index").isNotNull(), F.col("first_row_id"))
+    return outlet_months(labelled, F.min_by("seasonality_index", labelled_from).alias("seasonality_index"))
 
 
 def reconcile(supply: DataFrame, outlets: DataFrame) -> DataFrame:

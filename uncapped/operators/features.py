@@ -12,7 +12,6 @@ from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import percentile_of, summarize
 from uncapped.operators.places import count_columns
 from uncapped.operators.ranking import with_group_rank
-from uncapped.operators.sales import first_distributors
 from uncapped.session import run_together
 from uncapped.sources.scratch import materialize
 from uncapped.sources.tables import MONTH, OUTLET_ATTRIBUTES, OUTLET_MONTH
@@ -49,23 +48,20 @@ VOLUME_PATTERN = ("mean_vol", "max_vol", "p90_vol", "p10_vol", "cv", "ceiling_hi
 PEER_PATTERN_FEATURES = (*VOLUME_PATTERN, *count_columns(), "holiday_count", "season_mult")
 
 
-def outlet_month_frame(monthly: DataFrame, supply: DataFrame, signals: DataFrame) -> DataFrame:
-    """The outlet-months on the calendar, with their first distributor, peer group and constraint label.
-
-    The flag belongs to the outlet, so the constrained share of a month's transactions is either 0 or 1.
-    """
-    on_calendar = monthly.filter(F.col("cal_month").between(1, 12))
-    supplied = on_calendar.join(first_distributors(supply), list(OUTLET_MONTH))
-    return supplied.join(signals.select("outlet_id", "is_constrained"), "outlet_id").select(
-        *OUTLET_MONTH,
-        "volume_liters",
-        *OUTLET_ATTRIBUTES,
-        "distributor_id",
-        peer_group().alias("peer_group"),
-        F.col("is_constrained").cast("double").alias("constrained_share"),
+def calendar_months(monthly: DataFrame) -> DataFrame:
+    """The outlet-months numbered 1 to 12, each with the distributor of its first transaction and its peer group."""
+    supplied = monthly.withColumnRenamed("first_distributor_id", "distributor_id")
+    return supplied.filter(F.col("cal_month").between(1, 12)).select(
+        *OUTLET_MONTH, "volume_liters", *OUTLET_ATTRIBUTES, "distributor_id", peer_group().alias("peer_group")
     )
 
 
+def with_constraint_label(rows: DataFrame, signals: DataFrame) -> DataFrame:
+    """Add ``constrained_share``. The flag belongs to the outlet, so a month's share of transactions is 0 or 1."""
+    labels = signals.select("outlet_id", F.col("is_constrained").cast("double").alias("constrained_share"))
+    return rows.join(labels, "outlet_id")
+
+
 def with_history(frame: DataFrame) -> DataFrame:
     """Add the calendar, lag and rolling features. Windows range over calendar months, so a gap is not a zero."""
     timeline = Window.partitionBy("outlet_id").orderBy("_month")
@@ -86,23 +82,30 @@ def peer_features(frame: DataFrame) -> DataFrame:
     return by_month.join(overall, "peer_group")
 
 
+def with_volume_features(frame: DataFrame) -> DataFrame:
+    """Add the history and peer features. Unknown ones are all filled with the median volume of the whole frame."""
+    peers, median = run_together(
+        frame.sparkSession, [lambda: peer_features(frame), lambda: percentile_of(frame, "volume_liters", 0.5)]
+    )
+    compared = lookup_join(frame, peers, ["peer_group", "cal_month"], "left", spread_by=["outlet_id"])
+    sparse = (*HISTORY_WINDOWS, *PEER_FEATURES)
+    return with_history(compared).withColumns({name: F.coalesce(name, F.lit(median)) for name in sparse})
+
+
 def monthly_training_frame(
-    frame: DataFrame, surroundings: DataFrame, holidays: DataFrame, last_year: int = LAST_TRAINING_YEAR
+    months: DataFrame,
+    signals: DataFrame,
+    surroundings: DataFrame,
+    holidays: DataFrame,
+    last_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
-    """The features and both labels of every outlet-month up to ``last_year``.
+    """All features and both labels of the outlet-months up to ``last_year``.
 
-    Unknown history and peer values are all filled with the median volume of the frame. That median and the features
-    are computed before the cutoff. Rows that still lack a value are dropped, which clean inputs never cause.
+    ``months`` comes from ``with_volume_features``, so those are computed before the cutoff. Rows that still lack a
+    value are dropped, which clean inputs never cause.
     """
-    peers, median = run_together(
-        frame.sparkSession, [lambda: peer_features(frame), lambda: percentile_of(frame, "volume_liters", 0.5)]
-    )
-    located = with_history(frame).join(surroundings, "outlet_id")
-    compared = lookup_join(located, peers, ["peer_group", "cal_month"], "left", spread_by=["outlet_id"], key_source=frame)
-    filled = with_holiday_count(compared, holidays, "outlet_id").withColumns(
-        {name: F.coalesce(name, F.lit(median)) for name in (*HISTORY_WINDOWS, *PEER_FEATURES)}
-    )
-    training = filled.filter(F.col("cal_year") <= last_year)
+    labelled = with_constraint_label(months.join(surroundings, "outlet_id"), signals)
+    training = with_holiday_count(labelled, holidays, "outlet_id").filter(F.col("cal_year") <= last_year)
     return training.select("outlet_id", *MONTHLY_FEATURES, "volume_liters", "constrained_share").dropna()
 
 

@@ -78,21 +78,24 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_row
         F.ceil(F.count_if("_is_left") / block_rows).alias("_left_slices"),
         F.ceil(F.count_if(~F.col("_is_left")) / block_rows).alias("_right_slices"),
     )
-    crowded = materialize(sizes.filter(F.greatest("_left_slices", "_right_slices") > 1))
-    block = [*keys, "_left_slice", "_right_slice"]
-
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        marked = lookup_join(rows, crowded, keys, "left", spread_by=rows.columns)
-        sliced = marked.filter(~F.col(f"_{other}_slices").eqNullSafe(0)).select(
-            *rows.columns,
-            _one_slice(f"_{own}_slices", rows.columns).alias(f"_{own}_slice"),
-            _every_slice(f"_{other}_slices").alias(f"_{other}_slice"),
-        )
-        # The work lies in the pairs, not in the input bytes, so the partitions must not be merged for being small.
-        return sliced.repartition(shuffle_partitions(rows.sparkSession), *block)
-
-    pairs = in_blocks(left, "left", "right").join(in_blocks(right, "right", "left").hint("merge"), block)
-    return pairs.drop("_left_slice", "_right_slice")
+    crowded = sizes.filter(F.greatest("_left_slices", "_right_slices") > 1)
+    block = keys
+    if not crowded.isEmpty():
+        crowded, block = materialize(crowded), [*keys, "_left_slice", "_right_slice"]
+        left, right = _in_blocks(left, crowded, keys, "left", "right"), _in_blocks(right, crowded, keys, "right", "left")
+    # The work lies in the pairs, not in the input bytes, so the partitions must not be merged for being small.
+    left, right = (side.repartition(shuffle_partitions(side.sparkSession), *block) for side in (left, right))
+    return left.join(right.hint("merge"), block).drop("_left_slice", "_right_slice")
+
+
+def _in_blocks(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """Put each row in one slice of its own side, once for every slice of the other side."""
+    marked = lookup_join(rows, crowded, keys, "left", spread_by=rows.columns)
+    return marked.filter(~F.col(f"_{other}_slices").eqNullSafe(0)).select(
+        *rows.columns,
+        _one_slice(f"_{own}_slices", rows.columns).alias(f"_{own}_slice"),
+        _every_slice(f"_{other}_slices").alias(f"_{other}_slice"),
+    )
 
 
 def _one_slice(slices: str, spread_by: Sequence[str]) -> Column:

@@ -13,12 +13,12 @@ CEILING_PERCENTILES = {"peer_p90_unconstrained": 0.9, "peer_median_unconstrained
 CEILING_COLUMNS = (*CEILING_PERCENTILES, "peer_n_unconstrained")
 
 
-def peer_ceilings(supply: DataFrame, outlets: DataFrame, signals: DataFrame) -> DataFrame:
+def peer_ceilings(transactions: DataFrame, outlets: DataFrame, signals: DataFrame) -> DataFrame:
     """Percentiles of the unconstrained outlets' ``max_vol`` per peer group, each weighing by its gold rows there.
 
     The rows are counted and used as weights instead of being formed.
     """
-    purchases = supply.groupBy("outlet_id", "distributor_id").agg(F.sum("n_rows").alias("n_rows"))
+    purchases = transactions.groupBy("outlet_id", "distributor_id").agg(F.count("*").alias("n_rows"))
     types = outlets.groupBy("outlet_id", "outlet_type").agg(F.count("*").alias("n_master_rows"))
     unconstrained = signals.filter(~F.col("is_constrained")).select("outlet_id", "max_vol")
     members = purchases.join(types.join(unconstrained, "outlet_id"), "outlet_id").select(

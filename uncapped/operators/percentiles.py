@@ -7,11 +7,13 @@ are left for ``percentile`` to hold.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uncapped.operators.joins import lookup_join
+from uncapped.session import run_together
 from uncapped.sources.scratch import materialize
 
 # The most values of a group that one task holds for one percentile.
@@ -26,28 +28,40 @@ def summarize(
     percentiles: Mapping[str, Mapping[str, float]],
     *aggregates: Column,
     weight: str | None = None,
+    many_groups: bool = False,
     max_held_values: int = MAX_HELD_VALUES,
 ) -> DataFrame:
     """Like ``rows.groupBy(*keys).agg(*aggregates)``, with exact percentiles added.
 
     ``percentiles`` maps a column to its outputs, as in ``{"volume": {"median": 0.5, "p90": 0.9}}``. Null and NaN
-    values are ignored, and a row counts ``weight`` times if that names a positive integer column. ``rows`` is read
-    more than once, so it should be a stored table or cheap to derive from one.
+    values are ignored, and a row counts ``weight`` times if that names a positive integer column. With
+    ``many_groups``, the rows of each small group are brought together first, which is cheaper than shipping a
+    partial result for every few rows. ``rows`` is read more than once, so it should be a stored table or close to one.
     """
     # A struct key joins null-safely, and its constant field gives the ungrouped case a key as well.
     group = F.struct(*keys, F.lit(0).alias("_all"))
     values = {f"_{column}": F.nanvl(F.col(column).cast("double"), F.lit(None)) for column in percentiles}
+    fractions = {f"_{column}": list(map(float, wanted.values())) for column, wanted in percentiles.items()}
     prepared = rows.withColumns({"_group": group, "_weight": F.col(weight) if weight else F.lit(1), **values})
 
-    bounded, found, outputs = prepared, [], {}
-    for column, wanted in percentiles.items():
-        value, fractions = f"_{column}", [float(fraction) for fraction in wanted.values()]
-        brackets = _bracket_large_groups(prepared, value, fractions, rows.columns, max_held_values)
-        if brackets is not None:
-            bounded = _move_to_brackets(bounded, value, fractions, rows.columns, brackets)
-        found.append(F.percentile(value, fractions, F.col("_weight")).alias(value))
-        outputs.update({name: F.col(value)[position] for position, name in enumerate(wanted)})
-    return bounded.groupBy(*keys).agg(*aggregates, *found).withColumns(outputs).drop(*values)
+    ranges = [F.struct(F.min(value).alias("_low"), F.max(value).alias("_high")).alias(value) for value in values]
+    large = prepared.groupBy("_group").agg(F.count("*").alias("_held"), *ranges).filter(F.col("_held") > max_held_values)
+    bounded = prepared.withColumn("_is_large", F.lit(False))
+    if not large.isEmpty():
+        bracket = partial(_bracket, prepared, materialize(large), rows.columns, max_held_values)
+        found = run_together(rows.sparkSession, [partial(bracket, value, fractions[value]) for value in values])
+        for value, brackets in zip(values, found):
+            bounded = _move_to_brackets(bounded, value, fractions[value], rows.columns, brackets)
+    if many_groups:
+        bounded = bounded.repartition(*keys, F.when(F.col("_is_large"), F.xxhash64(*rows.columns)))
+
+    exact = [F.percentile(value, fractions[value], F.col("_weight")).alias(value) for value in values]
+    outputs = {
+        name: F.col(f"_{column}")[position]
+        for column, wanted in percentiles.items()
+        for position, name in enumerate(wanted)
+    }
+    return bounded.groupBy(*keys).agg(*aggregates, *exact).withColumns(outputs).drop(*values)
 
 
 def percentile_of(rows: DataFrame, column: str, fraction: float) -> float | None:
@@ -55,17 +69,11 @@ def percentile_of(rows: DataFrame, column: str, fraction: float) -> float | None
     return summarize(rows, [], {column: {"value": fraction}}).first()["value"]
 
 
-def _bracket_large_groups(
-    rows: DataFrame, value: str, fractions: list[float], spread_by: list[str], max_held_values: int
-) -> DataFrame | None:
+def _bracket(
+    rows: DataFrame, large: DataFrame, spread_by: list[str], max_held_values: int, value: str, fractions: list[float]
+) -> DataFrame:
     """Per large group and fraction, a range ``[low, high]`` of few values that holds the two ranks to interpolate."""
-    ranges = rows.groupBy("_group").agg(
-        F.min(value).alias("_low"), F.max(value).alias("_high"), F.count(value).alias("_held")
-    )
-    large = ranges.filter(F.col("_held") > max_held_values)
-    if large.isEmpty():
-        return None
-    brackets = large.withColumn("_fraction", F.explode(F.lit(sorted(set(fractions)))))
+    brackets = large.select("_group", f"{value}.*", F.explode(F.lit(sorted(set(fractions)))).alias("_fraction"))
     while True:
         bracketed = lookup_join(rows.filter(F.col(value).isNotNull()), brackets, ["_group"], spread_by=spread_by)
         brackets = materialize(_narrow(bracketed, F.col(value)))
@@ -122,4 +130,5 @@ def _move_to_brackets(
     reached = [F.when(F.col(value) >= F.col(low), F.least(value, high)) for low, high in zip(lows, highs)]
     moved = F.when(F.col(value).isNotNull(), F.coalesce(F.greatest("_floor", *reached), value))
     joined = lookup_join(rows, per_group, ["_group"], "left", spread_by=spread_by)
-    return joined.withColumn(value, moved).drop("_floor", *lows, *highs)
+    is_large = F.col("_is_large") | F.col("_floor").isNotNull()
+    return joined.withColumns({value: moved, "_is_large": is_large}).drop("_floor", *lows, *highs)

@@ -73,10 +73,11 @@ class PlaceMap:
         """Add to each outlet one count column per place type and radius; outlets with nothing in reach get zeros.
 
         Outlets that share a position are counted for once, and all radii share one join at the greatest.
+        ``outlets`` is read several times.
         """
         position = F.col("latitude"), F.col("longitude")
         x, y = (F.when(geometry.is_projectable(*position), axis) for axis in geometry.web_mercator(*position))
-        located = materialize(outlets.withColumns({"x": x, "y": y}))
+        located = outlets.withColumns({"x": x, "y": y})
         sites = located.select("x", "y").dropna().distinct()
 
         reach = max(radii_m)

@@ -1,33 +1,44 @@
 """Clean transactions summed up to the grains that the analyses share.
 
-Everything that does not need single transactions starts from ``supply_months``. It is aggregated map-side, and even
-the largest account has only one row there per month and distributor, so later joins and windows can go by outlet.
+Transactions are only ever aggregated, which starts map-side. Once they are summed to months even the largest account
+has few rows, so joins and windows after that point can safely go by outlet.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uncapped.sources.tables import OUTLET_ATTRIBUTES, OUTLET_MONTH
+from uncapped.sources.tables import OUTLET_ATTRIBUTES, OUTLET_MONTH, TRANSACTION_MEASURES
 
 # Monthly volumes are rounded so that equal totals compare equal, in whatever order they were added up.
 VOLUME_DECIMALS = 6
+ROLLUP_COLUMNS = (*OUTLET_MONTH, *TRANSACTION_MEASURES, *OUTLET_ATTRIBUTES, "historical_max_volume")
+
+
+def _totals() -> list[Column]:
+    return [F.sum(measure).alias(measure) for measure in TRANSACTION_MEASURES]
 
 
 def supply_months(transactions: DataFrame) -> DataFrame:
     """What each distributor sold to each outlet in each month, with the count and id range of the transactions."""
     return transactions.groupBy(*OUTLET_MONTH, "distributor_id").agg(
-        F.sum("volume_liters").alias("volume_liters"),
-        F.sum("total_bill_value").alias("total_bill_value"),
+        *_totals(),
         F.count("*").alias("n_rows"),
         F.min("row_id").alias("first_row_id"),
         F.max("row_id").alias("last_row_id"),
     )
 
 
-def outlet_months(sales: DataFrame) -> DataFrame:
-    """Volume and bill per outlet, year and month, from transactions or supply months. Gaps are not filled."""
-    return sales.groupBy(*OUTLET_MONTH).agg(
-        F.sum("volume_liters").alias("volume_liters"), F.sum("total_bill_value").alias("total_bill_value")
+def outlet_months(sales: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """Volume and bill per outlet, year and month. Gaps are not filled, and any month number counts."""
+    return sales.groupBy(*OUTLET_MONTH).agg(*_totals(), *more_aggregates)
+
+
+def supplied_months(transactions: DataFrame) -> DataFrame:
+    """The outlet-months with the distributors of their first and last transactions, partitioned by outlet."""
+    return outlet_months(
+        supply_months(transactions).repartition("outlet_id"),
+        F.min_by("distributor_id", "first_row_id").alias("first_distributor_id"),
+        F.max_by("distributor_id", "last_row_id").alias("last_distributor_id"),
     )
 
 
@@ -45,19 +56,17 @@ def outlet_profiles(outlets: DataFrame) -> DataFrame:
     return profiles.select("outlet_id", "first.*", "n_master_rows")
 
 
-def monthly_totals(sales: DataFrame, outlets: DataFrame) -> DataFrame:
-    """The outlet-months of the gold table, with each outlet's attributes.
+def listed_months(months: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Outlet-months as the gold table would sum them, with each outlet's attributes.
 
-    As in the gold table, an outlet without a master row drops out and one with conflicting rows counts once per row.
-    The sums are scaled by that number of rows, which saves forming the pairs.
+    An outlet without a master row drops out, and one with conflicting rows counts once per row. The sums are scaled
+    by that number of rows, which saves forming the pairs.
     """
-    months = outlet_months(sales).join(outlet_profiles(outlets), "outlet_id")
-    return months.select(
-        *OUTLET_MONTH,
-        F.round(F.col("volume_liters") * F.col("n_master_rows"), VOLUME_DECIMALS).alias("volume_liters"),
-        (F.col("total_bill_value") * F.col("n_master_rows")).alias("total_bill_value"),
-        *OUTLET_ATTRIBUTES,
-    )
+    scaled = {
+        "volume_liters": F.round(F.col("volume_liters") * F.col("n_master_rows"), VOLUME_DECIMALS),
+        "total_bill_value": F.col("total_bill_value") * F.col("n_master_rows"),
+    }
+    return months.join(profiles, "outlet_id").withColumns(scaled).drop("n_master_rows")
 
 
 def with_best_month(months: DataFrame) -> DataFrame:
@@ -65,17 +74,12 @@ def with_best_month(months: DataFrame) -> DataFrame:
     return months.withColumn("historical_max_volume", F.max("volume_liters").over(Window.partitionBy("outlet_id")))
 
 
-def monthly_rollup(sales: DataFrame, outlets: DataFrame) -> DataFrame:
-    """The monthly totals with each outlet's best month."""
-    return with_best_month(monthly_totals(sales, outlets))
-
-
-def first_distributors(supply: DataFrame) -> DataFrame:
-    """The distributor of each outlet-month's first transaction."""
-    return supply.groupBy(*OUTLET_MONTH).agg(F.min_by("distributor_id", "first_row_id").alias("distributor_id"))
+def monthly_rollup(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The monthly totals of the listed outlets, with each outlet's attributes and best month."""
+    return with_best_month(listed_months(outlet_months(transactions), profiles))
 
 
-def latest_distributors(supply: DataFrame) -> DataFrame:
-    """The distributor of each outlet's last transaction, by year, month and then file order."""
-    recency = F.struct("cal_year", "cal_month", "last_row_id")
-    return supply.groupBy("outlet_id").agg(F.max_by("distributor_id", recency).alias("distributor_id"))
+def latest_distributors(months: DataFrame) -> DataFrame:
+    """From ``supplied_months``, the distributor of each outlet's last transaction by year, month and file order."""
+    latest = F.max_by("last_distributor_id", F.struct("cal_year", "cal_month"))
+    return months.groupBy("outlet_id").agg(latest.alias("distributor_id"))

@@ -86,7 +86,7 @@ def shapes_within(sites: DataFrame, edges: DataFrame, radius_m: float) -> DataFr
     width = _cell_width(radius_m)
     shape = [column for column in edges.columns if column not in (*_EDGE, "area_west", "area_extent")]
     rings = _with_level(edges.filter(F.col("area_extent").isNotNull() & (F.col("start_y") != F.col("end_y"))), width)
-    levels = rings.agg(F.collect_set("_level")).scalar()
+    levels = rings.agg(F.collect_set("_level")).first()[0]
 
     site_cells = _with_surrounding_cells(sites, width).unionByName(_with_cell_per_level(sites, levels, width))
     edge_cells = _with_touched_cells(edges, width).select(*shape, *_EDGE, *_CELL)
@@ -95,8 +95,9 @@ def shapes_within(sites: DataFrame, edges: DataFrame, radius_m: float) -> DataFr
     site, start, end = point("x", "y"), point("start_x", "start_y"), point("end_x", "end_y")
     is_near = F.col("_level") == _NEAR
     gap = geometry.distance_to_segment(site, start, end)
+    is_in_reach = geometry.is_near_bounding_box(site, start, end, width) & (gap <= radius_m)
     hits = block_join(site_cells, edge_cells, _CELL).filter(
-        F.when(is_near, gap <= radius_m).otherwise(geometry.crosses_eastward_ray(site, start, end))
+        F.when(is_near, is_in_reach).otherwise(geometry.crosses_eastward_ray(site, start, end))
     )
     is_inside = F.count_if(~is_near) % 2 == 1
     distance = F.when(is_inside, 0.0).otherwise(F.min(F.when(is_near, gap)))
@@ -149,8 +150,8 @@ def _with_level(rings: DataFrame, width: float) -> DataFrame:
     return rings.withColumn("_level", F.ceil(F.log(LEVEL_RATIO, oversize)).cast("int"))
 
 
-def _with_cell_per_level(sites: DataFrame, levels: Column, width: float) -> DataFrame:
-    per_level = sites.withColumn("_levels", levels).withColumn("_level", F.explode("_levels"))
+def _with_cell_per_level(sites: DataFrame, levels: list[int], width: float) -> DataFrame:
+    per_level = sites.withColumn("_level", F.explode(F.lit(sorted(levels)).cast("array<int>")))
     return per_level.select(*sites.columns, *_cell_of(point("x", "y"), F.col("_level"), _level_width(width)))
 
 

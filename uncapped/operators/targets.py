@@ -37,7 +37,7 @@ def censoring_signals(monthly: DataFrame, thresholds: CensoringThresholds = Cens
         F.max(volume).alias("historical_max_volume"),
         F.count("*").alias("n_months"),
         F.when(F.avg(volume) > 0, sample_std(volume) / F.avg(volume)).otherwise(0.0).alias("cv"),
-        (1 - F.count_distinct(volume) / F.count("*")).alias("repeat_r"),
+        (1 - F.size(F.collect_set(volume)) / F.count("*")).alias("repeat_r"),
         share_of(volume % thresholds.round_unit == 0).alias("round_r"),
     )
     raised = (

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from uncapped.operators import constraints, exploration, peers, sales, sketches, targets
 from uncapped.plans.warehouse import Warehouse
+from uncapped.session import run_together
 from uncapped.sources.lake import GOLD, SILVER, Lake
+from uncapped.sources.scratch import materialize
 
 OUTLET_STATISTICS = "outlet_stats"
 GOLD_WITH_PEERS = "gold_with_peers"
@@ -14,7 +16,7 @@ GOLD_WITH_PEERS = "gold_with_peers"
 def censoring_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag outlets whose monthly totals show two of three signs of a cap: too steady, repeated or too round."""
     warehouse = Warehouse.open(spark, data_dir)
-    signals = targets.censoring_signals(sales.monthly_rollup(warehouse.transactions, warehouse.outlets))
+    signals = targets.censoring_signals(sales.monthly_rollup(*warehouse.together("transactions", "profiles")))
     return signals.select("outlet_id", "n_months", "cv", "repeat_r", "round_r", "is_censored")
 
 
@@ -25,7 +27,7 @@ def low_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_detection(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Score every outlet's transactions for signs of a cap, save the statistics and report how many are flagged."""
-    warehouse, lake = Warehouse.open(spark, data_dir).store_transactions(), Lake(spark, output_root)
+    warehouse, lake = Warehouse.open(spark, data_dir, reuse_transactions=True), Lake(spark, output_root)
     statistics = lake.write(warehouse.statistics, SILVER, OUTLET_STATISTICS)
     lake.export_json(constraints.flag_totals(statistics), "constraint_totals")
     return statistics
@@ -33,7 +35,7 @@ def constraint_detection(spark: SparkSession, data_dir: str, output_root: str |
 
 def suspicious_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the outlets that often sell close to their own maximum, as a watch list for possible caps."""
-    return constraints.watch_list(Warehouse.open(spark, data_dir).store_transactions().signals)
+    return constraints.watch_list(Warehouse.open(spark, data_dir, reuse_transactions=True).signals)
 
 
 def approx_outlet_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
@@ -53,19 +55,23 @@ def approx_outlet_percentiles(spark: SparkSession, data_dir: str, rank_error: fl
 
 def flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three ways of spotting capped outlets: censoring, constraint score and low variation."""
-    warehouse = Warehouse.open(spark, data_dir).store_transactions()
-    variation = exploration.monthly_variation(sales.outlet_months(warehouse.supply))
-    return constraints.flag_agreement(warehouse.censoring, warehouse.signals, variation)
+    warehouse = Warehouse.open(spark, data_dir, reuse_transactions=True)
+    transactions, profiles = warehouse.together("transactions", "profiles")
+    months, signals = run_together(
+        spark, [lambda: materialize(sales.outlet_months(transactions)), lambda: warehouse.signals]
+    )
+    censoring = targets.censoring_signals(sales.listed_months(months, profiles))
+    return constraints.flag_agreement(censoring, signals, exploration.monthly_variation(months))
 
 
 def peer_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark what the unconstrained outlets of each type and distributor achieve."""
-    return Warehouse.open(spark, data_dir).store_transactions().peer_ceilings
+    return Warehouse.open(spark, data_dir, reuse_transactions=True).peer_ceilings
 
 
 def gold_with_peers(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the gold table with outlet statistics and peer ceilings added, and return the benchmark columns."""
-    warehouse = Warehouse.open(spark, data_dir).store_transactions()
+    warehouse = Warehouse.open(spark, data_dir, reuse_transactions=True)
     written = Lake(spark, output_root).write(warehouse.gold_with_peers, GOLD, GOLD_WITH_PEERS)
     sale = ("row_id", "outlet_row_id", "outlet_id", "volume_liters")
     return written.select(*sale, "max_vol", "constraint_score", "is_constrained", "peer_group", *peers.CEILING_COLUMNS)
@@ -73,6 +79,5 @@ def gold_with_peers(spark: SparkSession, data_dir: str, output_root: str | None
 
 def peer_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the constrained outlets by how far their largest transaction falls short of their peers' ceiling."""
-    warehouse = Warehouse.open(spark, data_dir).store_transactions()
-    profiles = sales.outlet_profiles(warehouse.outlets)
-    return peers.headroom(profiles, warehouse.distributors, warehouse.signals, warehouse.peer_ceilings)
+    warehouse = Warehouse.open(spark, data_dir, reuse_transactions=True)
+    return peers.headroom(*warehouse.together("profiles", "distributors", "signals", "peer_ceilings"))

@@ -19,7 +19,7 @@ def approx_cohort_ceiling(spark: SparkSession, data_dir: str, rank_error: float
     """Estimate each cohort's median and 90th percentile of monthly volume in one pass, with nothing stored."""
     warehouse = Warehouse.open(spark, data_dir)
     return sketches.approximate_percentiles(
-        sales.monthly_rollup(warehouse.transactions, warehouse.outlets),
+        sales.monthly_rollup(*warehouse.together("transactions", "profiles")),
         COHORT,
         "volume_liters",
         {"approx_median": 0.5, "approx_p90": targets.COHORT_CEILING_FRACTION},
@@ -49,6 +49,5 @@ def target_backtest(spark: SparkSession, data_dir: str, year: int = FORECAST_YEA
     """Test the ceiling estimate on the past: build targets from before ``year`` and compare with its January sales."""
     warehouse = Warehouse.open(spark, data_dir)
     actuals = warehouse.monthly.filter((F.col("cal_year") == year) & (F.col("cal_month") == FORECAST_MONTH))
-    past = warehouse.monthly.filter(F.col("cal_year") < year).drop("historical_max_volume")
-    earlier = targets.outlet_targets(targets.censoring_signals(past), targets.cohort_ceilings(past), warehouse.coordinates)
-    return targets.compare_with_actuals(earlier, actuals)
+    warehouse.monthly = warehouse.monthly.filter(F.col("cal_year") < year)
+    return targets.compare_with_actuals(warehouse.targets, actuals)

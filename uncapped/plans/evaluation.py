@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uncapped.operators import metrics, sales
+from uncapped.operators import metrics
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.metrics import CONSTRAINT, MODEL, POTENTIAL
 from uncapped.plans.warehouse import Warehouse
@@ -49,7 +49,7 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_detail(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """List the potential model's errors outlet by outlet, worst first."""
-    profiles = sales.outlet_profiles(Warehouse.open(spark, data_dir).outlets)
+    profiles = Warehouse.open(spark, data_dir).profiles
     described = lookup_join(_pairs(spark, data_dir, POTENTIAL), profiles, ["outlet_id"], "left", spread_by=["row_id"])
     residuals = metrics.ranked_residuals(described).select("row_id", *RESIDUAL_COLUMNS)
     Lake(spark, output_root).export_csv(residuals.orderBy("error_rank"), "residuals_by_outlet")

@@ -7,9 +7,10 @@ from uncapped.operators.joins import lookup_join
 from uncapped.operators.places import count_columns
 from uncapped.operators.targets import COHORT
 from uncapped.plans.warehouse import Warehouse
+from uncapped.session import run_together
 from uncapped.sources.lake import GOLD, Lake
 from uncapped.sources.scratch import materialize
-from uncapped.sources.tables import MONTH, OUTLET_MONTH, TRANSACTION_MEASURES
+from uncapped.sources.tables import MONTH, TRANSACTION_MEASURES
 
 MASTER_FEATURES = "master_features"
 
@@ -45,8 +46,7 @@ def season_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the clean transactions to outlet-months and attach each outlet's best month."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return sales.monthly_rollup(warehouse.transactions, warehouse.outlets)
+    return sales.monthly_rollup(*Warehouse.open(spark, data_dir).together("transactions", "profiles"))
 
 
 def monthly_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +55,15 @@ def monthly_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     The attributes are joined to the monthly sums, so the much larger gold table is not needed.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    monthly = warehouse.monthly
-    cohorts = warehouse.cohorts.select(*COHORT, "cohort_p90")
-    compared = lookup_join(monthly, cohorts, COHORT, spread_by=["outlet_id"])
-    dated = enrichment.with_holiday_count(compared, warehouse.holidays, "outlet_id")
-    labels = enrichment.first_season_labels(warehouse.supply, warehouse.seasonality)
-    per_outlet = warehouse.surroundings.join(warehouse.censoring.select("outlet_id", "is_censored"), "outlet_id")
-    panel = dated.join(labels, list(OUTLET_MONTH), "left").join(per_outlet, "outlet_id")
+
+    def compared_months() -> DataFrame:
+        labelled = enrichment.labelled_months(sales.supply_months(warehouse.transactions), warehouse.seasonality)
+        warehouse.monthly = materialize(sales.listed_months(labelled, warehouse.profiles))
+        return lookup_join(warehouse.monthly, warehouse.cohorts, COHORT, spread_by=["outlet_id"])
+
+    months, surroundings = run_together(spark, [compared_months, lambda: warehouse.surroundings])
+    dated = enrichment.with_holiday_count(months, warehouse.holidays, "outlet_id")
+    flags = warehouse.censoring.select("outlet_id", "historical_max_volume", "is_censored")
+    panel = dated.join(surroundings, "outlet_id").join(flags, "outlet_id")
     added = ["latitude", "longitude", "seasonality_index", "holiday_count", *count_columns()]
-    return panel.select(*monthly.columns, *added, "is_censored", "cohort_p90")
+    return panel.select(*sales.ROLLUP_COLUMNS, *added, "is_censored", "cohort_p90")

@@ -29,20 +29,20 @@ def poi_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlet_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project the clean outlet positions to metres, to the millimetre. Outlets at a pole cannot be projected."""
-    sites = spatial.project(Warehouse.open(spark, data_dir).positions)
+    sites = spatial.project(Warehouse.open(spark, data_dir).coordinates)
     return sites.select("outlet_id", F.round("x", 3).alias("x_m"), F.round("y", 3).alias("y_m"))
 
 
 def radius_join_points(spark: SparkSession, data_dir: str, radius_m: int = CATCHMENT_RADIUS_M) -> DataFrame:
     """Pair every outlet with each relevant map point in reach."""
-    sites = materialize(spatial.project(Warehouse.open(spark, data_dir).positions))
+    sites = spatial.project(Warehouse.open(spark, data_dir).positions)
     points = places.place_points(read_table(spark, data_dir, MAP_POINTS))
     return spatial.points_within(sites, points, radius_m).select("outlet_id", "poi_id", "poi_type", "distance_m")
 
 
 def radius_join_shapes(spark: SparkSession, data_dir: str, radius_m: int = CATCHMENT_RADIUS_M) -> DataFrame:
     """Pair every outlet with each relevant map line or area of which any piece is in reach."""
-    sites = materialize(spatial.project(Warehouse.open(spark, data_dir).positions))
+    sites = spatial.project(Warehouse.open(spark, data_dir).positions)
     edges = materialize(places.place_edges(read_table(spark, data_dir, MAP_SHAPES)))
     return spatial.shapes_within(sites, edges, radius_m).select("outlet_id", "shape_id", "poi_type", "distance_m")
 
@@ -51,8 +51,8 @@ def poi_features(
     spark: SparkSession, data_dir: str, output_root: str | None = None, radius_m: int = CATCHMENT_RADIUS_M
 ) -> DataFrame:
     """Count the schools, hospitals, markets, bus stops, supermarkets and tourist sites in reach of every outlet."""
-    warehouse = Warehouse.open(spark, data_dir)
-    counts = warehouse.place_map.count_around(warehouse.positions, [radius_m])
+    place_map, positions = Warehouse.open(spark, data_dir).together("place_map", "positions")
+    counts = place_map.count_around(positions, [radius_m])
     return Lake(spark, output_root).write(counts.drop("latitude", "longitude"), GOLD, POI_FEATURES)
 
 
@@ -63,6 +63,6 @@ def poi_radius_sweep(spark: SparkSession, data_dir: str, radii_m: Sequence[int]
         counts = [F.col(places.count_column(kind, radius)).alias(f"n_{kind}") for kind in places.PLACE_TYPES]
         return F.struct(F.lit(radius).alias("radius_m"), *counts)
 
-    warehouse = Warehouse.open(spark, data_dir)
-    counted = warehouse.place_map.count_around(warehouse.positions, radii_m)
+    place_map, positions = Warehouse.open(spark, data_dir).together("place_map", "positions")
+    counted = place_map.count_around(positions, radii_m)
     return counted.select("outlet_id", F.inline(F.array(*map(counts_at, radii_m))))

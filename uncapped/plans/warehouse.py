@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Callable
 from functools import cached_property, partial
 
@@ -9,32 +11,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uncapped.models import clustering
 from uncapped.operators import cleaning, constraints, enrichment, features, peers, sales, targets
-from uncapped.operators.places import CATCHMENT_RADIUS_M, PlaceMap
+from uncapped.operators.places import PlaceMap
 from uncapped.operators.screening import Screening
+from uncapped.session import run_together
 from uncapped.sources import tables
 from uncapped.sources.scratch import materialize
 
 
+class derived(cached_property):
+    """A cached property that is computed once even if several threads ask for it at the same time."""
+
+    def __get__(self, warehouse, owner=None):
+        if warehouse is None:
+            return self
+        with warehouse.locks[self.attrname]:
+            return super().__get__(warehouse, owner)
+
+
 class Warehouse:
     """The dependency graph from the source tables to the training frames.
 
-    Tables that several steps read are stored in the shared folder. A job that has written a table to the lake assigns
-    it here, as in ``warehouse.transactions = lake.write(...)``, and everything derived afterwards reads that copy.
+    Tables that several steps read are stored in the shared folder. The clean transactions are by far the largest, so
+    they are stored only for jobs that ask for it with ``reuse_transactions``. A job that has written a table to the
+    lake assigns it here, as in ``warehouse.gold = lake.write(...)``, and what is derived afterwards reads that copy.
     """
 
-    def __init__(self, source: Callable[[str], DataFrame], radius_m: int = CATCHMENT_RADIUS_M):
+    def __init__(self, spark: SparkSession, source: Callable[[str], DataFrame], reuse_transactions: bool = False):
+        self.spark = spark
         self.source = source
-        self.radius_m = radius_m
+        self.reuse_transactions = reuse_transactions
+        self.locks = defaultdict(threading.Lock)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, radius_m: int = CATCHMENT_RADIUS_M) -> Warehouse:
+    def open(cls, spark: SparkSession, data_dir: str, reuse_transactions: bool = False) -> Warehouse:
         """A warehouse over the Parquet source tables in a folder."""
-        return cls(partial(tables.read_table, spark, data_dir), radius_m)
+        return cls(spark, partial(tables.read_table, spark, data_dir), reuse_transactions)
 
-    def store_transactions(self) -> Warehouse:
-        """Clean the transactions now, for jobs that read them more than once. Other jobs never store that grain."""
-        self.transactions = materialize(self.transactions.select("row_id", *tables.TRANSACTION_FIELDS))
-        return self
+    def together(self, *names: str) -> list:
+        """Several of the tables, with their independent steps running side by side."""
+        return run_together(self.spark, [partial(getattr, self, name) for name in names])
 
     def screening(self, table: str) -> Screening:
         """The cleaning chain of one of the sales sources."""
@@ -50,104 +65,148 @@ class Warehouse:
         }
         return standalone[table](raw)
 
-    @cached_property
+    @derived
     def holidays(self) -> DataFrame:
+        """The silver holidays."""
         return self.screening(tables.HOLIDAYS).kept
 
-    @cached_property
+    @derived
     def coordinates(self) -> DataFrame:
+        """The silver coordinates."""
         return self.screening(tables.COORDINATES).kept
 
-    @cached_property
+    @derived
     def seasonality(self) -> DataFrame:
+        """The silver season labels."""
         return self.screening(tables.SEASONALITY).kept
 
-    @cached_property
+    @derived
     def outlets(self) -> DataFrame:
+        """The silver outlet master."""
         return self.screening(tables.OUTLETS).kept
 
-    @cached_property
+    @derived
     def transactions(self) -> DataFrame:
-        return self.screening(tables.TRANSACTIONS).kept
+        """The silver transactions."""
+        kept = self.screening(tables.TRANSACTIONS).kept
+        return materialize(kept.select("row_id", *tables.TRANSACTION_FIELDS)) if self.reuse_transactions else kept
 
-    @cached_property
+    @derived
+    def profiles(self) -> DataFrame:
+        """One row per listed outlet."""
+        return materialize(sales.outlet_profiles(self.outlets))
+
+    @derived
     def positions(self) -> DataFrame:
-        return self.coordinates.select("outlet_id", "latitude", "longitude")
+        """Each outlet's latitude and longitude."""
+        return materialize(self.coordinates.select("outlet_id", "latitude", "longitude"))
 
-    @cached_property
+    @derived
     def place_map(self) -> PlaceMap:
+        """The relevant map features, projected."""
         return PlaceMap.prepare(self.source(tables.MAP_POINTS), self.source(tables.MAP_SHAPES))
 
-    @cached_property
+    @derived
     def surroundings(self) -> DataFrame:
         """Each outlet's position and nearby-place counts."""
-        return materialize(self.place_map.count_around(self.positions, [self.radius_m]))
+        place_map, positions = self.together("place_map", "positions")
+        return materialize(place_map.count_around(positions))
 
-    @cached_property
+    @derived
     def gold(self) -> DataFrame:
-        return enrichment.master_features(
-            self.transactions, self.outlets, self.surroundings, self.seasonality, self.holidays
-        )
+        """The transactions with everything that is known about their outlet and month."""
+        transactions, surroundings = self.together("transactions", "surroundings")
+        return enrichment.master_features(transactions, self.outlets, surroundings, self.seasonality, self.holidays)
 
-    @cached_property
-    def supply(self) -> DataFrame:
-        return materialize(sales.supply_months(self.transactions))
+    @derived
+    def monthly(self) -> DataFrame:
+        """The monthly totals of the listed outlets, with each month's first and last distributor."""
+        transactions, profiles = self.together("transactions", "profiles")
+        return materialize(sales.listed_months(sales.supplied_months(transactions), profiles))
 
-    @cached_property
+    @derived
     def distributors(self) -> DataFrame:
-        return sales.latest_distributors(self.supply)
+        """The latest distributor of each outlet in ``monthly``."""
+        return sales.latest_distributors(self.monthly)
 
-    @cached_property
-    def monthly(self) -> DataFrame:
-        return materialize(sales.monthly_rollup(self.supply, self.outlets))
-
-    @cached_property
+    @derived
     def censoring(self) -> DataFrame:
+        """The censoring signals of each outlet in ``monthly``."""
         return targets.censoring_signals(self.monthly)
 
-    @cached_property
+    @derived
     def cohorts(self) -> DataFrame:
+        """The ceiling of each outlet type and size."""
         return targets.cohort_ceilings(self.monthly)
 
-    @cached_property
+    @derived
     def targets(self) -> DataFrame:
+        """Each outlet's uncensored monthly ceiling."""
         return targets.outlet_targets(self.censoring, self.cohorts, self.coordinates)
 
-    @cached_property
+    @derived
     def outlook(self) -> DataFrame:
         """Each outlet's target, latest distributor and that distributor's January multiplier."""
         outlets = self.targets.select("outlet_id", "target")
         return targets.with_season_outlook(outlets, self.distributors, self.seasonality)
 
-    @cached_property
+    @derived
     def signals(self) -> DataFrame:
+        """Each outlet's constraint signals and flag."""
         return materialize(constraints.constraint_signals(self.transactions))
 
-    @cached_property
+    @derived
+    def volume_spread(self) -> DataFrame:
+        """Each outlet's low and high percentile of transaction volume."""
+        return materialize(constraints.volume_spread(self.transactions))
+
+    @derived
     def statistics(self) -> DataFrame:
-        return constraints.outlet_statistics(self.transactions, self.signals)
+        """The signals and the spread together."""
+        return constraints.outlet_statistics(*self.together("signals", "volume_spread"))
 
-    @cached_property
+    @derived
     def peer_ceilings(self) -> DataFrame:
-        return peers.peer_ceilings(self.supply, self.outlets, self.signals)
+        """The benchmarks of each peer group."""
+        return peers.peer_ceilings(self.transactions, self.outlets, self.signals)
 
-    @cached_property
+    @derived
     def gold_with_peers(self) -> DataFrame:
-        return peers.with_peer_ceilings(self.gold, self.statistics, self.peer_ceilings)
+        """The gold table with outlet statistics and peer benchmarks."""
+        return peers.with_peer_ceilings(*self.together("gold", "statistics", "peer_ceilings"))
+
+    @derived
+    def calendar_months(self) -> DataFrame:
+        """The outlet-months that lie on the calendar, with their peer group."""
+        return features.calendar_months(self.monthly)
 
-    @cached_property
+    @derived
     def month_frame(self) -> DataFrame:
-        return materialize(features.outlet_month_frame(self.monthly, self.supply, self.signals))
+        """The calendar months with their constraint label."""
+        return features.with_constraint_label(*self.together("calendar_months", "signals"))
 
-    @cached_property
+    @derived
+    def month_features(self) -> DataFrame:
+        """The calendar months with their history and peer features."""
+        return features.with_volume_features(self.calendar_months)
+
+    @derived
     def monthly_training(self) -> DataFrame:
-        return features.monthly_training_frame(self.month_frame, self.surroundings, self.holidays)
+        """The training rows of the constraint and frontier models."""
+        return features.monthly_training_frame(*self.together("month_features", "signals", "surroundings", "holidays"))
 
-    @cached_property
+    @derived
     def peer_pattern_training(self) -> DataFrame:
-        return features.peer_pattern_frame(self.gold, self.statistics)
+        """The training rows of the peer-pattern model."""
+        return features.peer_pattern_frame(*self.together("gold", "statistics"))
+
+    @derived
+    def clustered_targets(self) -> DataFrame:
+        """The targets with each outlet's geographic cluster."""
+        return clustering.with_geo_clusters(self.targets)
 
-    @cached_property
+    @derived
     def potential_training(self) -> DataFrame:
-        place_counts = self.surroundings.drop("latitude", "longitude")
-        return materialize(clustering.with_geo_clusters(self.targets).join(place_counts, "outlet_id"))
+        """The training rows of the potential model."""
+        outlets, surroundings = self.together("clustered_targets", "surroundings")
+        return materialize(outlets.join(surroundings.drop("latitude", "longitude"), "outlet_id"))

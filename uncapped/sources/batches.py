@@ -110,7 +110,8 @@ class KeyedTable(BatchTable):
         if len(numbers) == 1:
             return base
         # Only the changes are ranked. The base, which is most of the table, is merely filtered by their keys.
-        changes = wanted(numbers[1:])
-        recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-        newest = changes.withColumn("_recency", recency).filter(F.col("_recency") == 1).select(*base.columns)
-        return newest.unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
+        newest = changes = wanted(numbers[1:])
+        if len(numbers) > 2:
+            recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
+            newest = changes.withColumn("_recency", recency).filter(F.col("_recency") == 1)
+        return newest.select(*base.columns).unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))

@@ -1,8 +1,8 @@
 """Telling the first arrival of a key from later ones, across micro-batches.
 
 Streaming ``dropDuplicates`` keeps an arbitrary row of a batch and discards the rest unseen. Here the state store only
-counts the rows of each key: a key has been seen before if its count exceeds its rows in the current batch. The batch
-rules can then pick the first copy, and the later ones can be quarantined.
+counts the rows of each key. A key has been seen before if its count exceeds its rows in the current batch; otherwise
+its least row id in the batch is the first copy. Only the few repeated keys need that closer look.
 """
 
 from collections.abc import Sequence
@@ -36,15 +36,18 @@ class RepeatTracker:
         return rows.unionByName(counts.filter(F.col(_COUNT) > 1), allowMissingColumns=True)
 
     def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """From a batch of ``track``'s output: the rows with a new key, and the rest as rejects with their reason."""
+        """From a batch of ``track``'s output: the rows without an earlier copy, and the rest as rejects."""
         rows = batch.filter(F.col(_COUNT).isNull()).drop(_COUNT)
         repeated = batch.filter(F.col(_COUNT).isNotNull()).select(*self.keys, _COUNT)
-        in_batch = lookup_join(rows.filter(self._takes_part()), repeated, self.keys, spread_by=[ROW_ID])
-        seen = in_batch.groupBy(*self.keys).agg((F.max(_COUNT) > F.count("*")).alias("_seen")).filter("_seen")
-        marked = lookup_join(rows, materialize(seen), self.keys, "left", spread_by=[ROW_ID])
-        is_resent = F.col("_seen").isNotNull() & self._takes_part()
-        resent = marked.filter(is_resent).select(*rows.columns, F.lit(DUPLICATED).alias(FAILURE_REASON))
-        return marked.filter(~is_resent).select(*rows.columns), resent
+        members = lookup_join(rows.filter(self._takes_part()), repeated, self.keys, spread_by=[ROW_ID])
+        groups = members.groupBy(*self.keys).agg(
+            (F.max(_COUNT) > F.count("*")).alias("_seen_before"), F.min(ROW_ID).alias("_first_in_batch")
+        )
+        marked = lookup_join(rows, materialize(groups), self.keys, "left", spread_by=[ROW_ID])
+        has_earlier = F.col("_seen_before") | (F.col(ROW_ID) > F.col("_first_in_batch"))
+        is_copy = (has_earlier & self._takes_part()).eqNullSafe(True)
+        copies = marked.filter(is_copy).select(*rows.columns, F.lit(DUPLICATED).alias(FAILURE_REASON))
+        return marked.filter(~is_copy).select(*rows.columns), copies
 
     def _takes_part(self) -> Column:
         return reduce(and_, [F.col(column).isNotNull() for column in self.required])

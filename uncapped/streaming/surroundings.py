@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from uncapped.operators import cleaning
 from uncapped.operators.places import CATCHMENT_RADIUS_M, PlaceMap
+from uncapped.operators.screening import Screening
 from uncapped.session import run_together
 from uncapped.sources.batches import BatchTable
 from uncapped.sources.lake import GOLD, QUARANTINE, Lake, tag_dataset
+from uncapped.sources.scratch import materialize
 from uncapped.sources.tables import COORDINATES
 from uncapped.streaming.job import StreamJob
 from uncapped.streaming.repeats import RepeatTracker
@@ -29,13 +30,14 @@ class SurroundingsStream(StreamJob):
         return self.repeats.track(feed)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        fresh, resent = self.repeats.split(batch)
-        checked = cleaning.screen_coordinates(fresh)
-        outlets = checked.kept.drop("row_id")
-        run_together(
-            self.lake.spark,
-            [
-                lambda: self.counts.append(self.place_map.count_around(outlets, [self.radius_m]), number),
-                lambda: self.quarantine.append(tag_dataset(checked.rejected.unionByName(resent), COORDINATES), number),
-            ],
-        )
+        firsts, copies = self.repeats.split(batch)
+        checked = Screening.of(firsts).require_complete().require_position()
+
+        def accept() -> None:
+            outlets = materialize(checked.kept.drop("row_id"))
+            self.counts.append(self.place_map.count_around(outlets, [self.radius_m]), number)
+
+        def reject() -> None:
+            self.quarantine.append(tag_dataset(checked.rejected.unionByName(copies), COORDINATES), number)
+
+        run_together(self.lake.spark, [accept, reject])

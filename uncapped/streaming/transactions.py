@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from uncapped.functions.months import is_late
 from uncapped.operators import cleaning, constraints
+from uncapped.operators.screening import Screening
 from uncapped.session import run_together
 from uncapped.sources.batches import BatchTable, KeyedTable
 from uncapped.sources.lake import GOLD, QUARANTINE, SILVER, Lake, tag_dataset
@@ -46,14 +47,17 @@ class TransactionStream(StreamJob):
         return self.repeats.track(feed)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        fresh, resent = self.repeats.split(batch)
-        checked = cleaning.screen_transactions(fresh, self.coordinates, self.seasonality).materialized()
-        writes = [
-            partial(self.silver.append, checked.kept, number),
-            partial(self.quarantine.append, tag_dataset(checked.rejected.unionByName(resent), TRANSACTIONS), number),
-            *[partial(summary.update, checked.kept, number) for summary in self.summaries],
-        ]
-        run_together(self.lake.spark, writes)
+        firsts, copies = self.repeats.split(batch)
+        checked = cleaning.require_valid_sale(Screening.of(firsts), self.coordinates, self.seasonality)
+
+        def accept() -> None:
+            accepted = self.silver.append(checked.kept, number)
+            run_together(self.lake.spark, [partial(summary.update, accepted, number) for summary in self.summaries])
+
+        def reject() -> None:
+            self.quarantine.append(tag_dataset(checked.rejected.unionByName(copies), TRANSACTIONS), number)
+
+        run_together(self.lake.spark, [accept, reject])
 
 
 class MonthlyVolume:
