@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uncapped.functions.geometry import Point, distance, point
+from uncapped.functions.records import record
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.sketches import approximate_distinct
 from uncapped.session import ship_with_tasks, shuffle_partitions
@@ -86,11 +87,9 @@ def with_nearest_center(rows: DataFrame, centers: Sequence[tuple[float, float]])
 
     def option(number: int, center: tuple[float, float]) -> Column:
         latitude, longitude = map(F.lit, center)
-        return F.struct(
-            distance(point(*_POSITION), Point(latitude, longitude)).alias("dist_to_nearest_center"),
-            F.lit(number).alias("cluster_id"),
-            latitude.alias("center_latitude"),
-            longitude.alias("center_longitude"),
+        gap = distance(point(*_POSITION), Point(latitude, longitude))
+        return record(
+            dist_to_nearest_center=gap, cluster_id=number, center_latitude=latitude, center_longitude=longitude
         )
 
     # No centres means no rows, but the columns are still needed.
@@ -117,7 +116,7 @@ def elbow_curve(
     fitted = fit_kmeans(outlets, sizes, settings)
     total = F.coalesce(F.count("*") * (F.var_pop("latitude") + F.var_pop("longitude")), F.lit(0.0))
     overall = outlets.agg(F.count("*").alias("n_outlets"), total.alias("total_inertia"))
-    curve = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(fitted[k].inertia).alias("inertia")) for k in sizes])
+    curve = F.array(*[record(k=k, inertia=fitted[k].inertia) for k in sizes])
     return overall.select("*", F.inline(curve)).select("k", "n_outlets", "total_inertia", "inertia")
 
 

@@ -25,7 +25,7 @@ class Split(NamedTuple):
     leaf: int
     feature: int
     threshold: float
-    categories: np.ndarray
+    categories: np.ndarray | None = None
 
 
 class TreeShape(NamedTuple):
@@ -78,7 +78,7 @@ class Features:
             if feature in self.categories:
                 tree.append(Split(leaf, feature, 0.0, self.categories[feature][0][bin_of_code[feature] > last_bin]))
             else:
-                tree.append(Split(leaf, feature, float(self._ranges[feature][0][last_bin]), np.empty(0)))
+                tree.append(Split(leaf, feature, float(self._ranges[feature][0][last_bin])))
         return tree
 
     @cached_property

@@ -3,16 +3,21 @@
 These statistics are over transaction rows, not monthly sums: ``n_months`` and ``zero_month_rate`` count rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uncapped.functions.numeric import TINY, points_if, sample_std
+from uncapped.functions.numeric import TINY, points_if, sample_std, share_of
+from uncapped.functions.records import record, row_per_record
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import summarize
 from uncapped.sources.scratch import materialize
 
+# One threshold for each step between the scores that the default points can add up to.
+SCORE_THRESHOLDS = (0.0, 0.25, 0.3, 0.4, 0.6, 0.675, 0.8)
+
 STATISTICS_COLUMNS = (
     "outlet_id",
     "mean_vol",
@@ -157,6 +162,22 @@ def flag_totals(signals: DataFrame, scoring: ConstraintScoring = ConstraintScori
     )
 
 
+def threshold_sweep(signals: DataFrame, thresholds: Sequence[float] = SCORE_THRESHOLDS) -> DataFrame:
+    """The outlets, and their share of all outlets and litres, whose score is above each threshold."""
+    liters = F.col("mean_vol") * F.col("n_months")
+
+    def above(threshold: float) -> Column:
+        flagged = F.col("constraint_score") > threshold
+        return record(
+            threshold=threshold,
+            n_constrained=F.count_if(flagged),
+            outlet_share=share_of(flagged),
+            liters_share=F.try_divide(F.sum(F.when(flagged, liters).otherwise(0.0)), F.sum(liters)),
+        )
+
+    return row_per_record(signals, map(above, thresholds))
+
+
 def flag_agreement(censoring: DataFrame, signals: DataFrame, variation: DataFrame) -> DataFrame:
     """How many outlets show each combination of the censoring, constraint and low-variation flags."""
     flagged = (

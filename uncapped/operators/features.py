@@ -65,7 +65,8 @@ def with_constraint_label(rows: DataFrame, signals: DataFrame) -> DataFrame:
 def with_history(frame: DataFrame) -> DataFrame:
     """Add the calendar, lag and rolling features. Windows range over calendar months, so a gap is not a zero."""
     timeline = Window.partitionBy("outlet_id").orderBy("_month")
-    history = {name: F.avg("volume_liters").over(timeline.rangeBetween(*span)) for name, span in HISTORY_WINDOWS.items()}
+    mean_volume = F.avg("volume_liters")
+    history = {name: mean_volume.over(timeline.rangeBetween(*span)) for name, span in HISTORY_WINDOWS.items()}
     calendar = {"year_offset": F.col("cal_year") - frame.agg(F.min("cal_year")).scalar(), **month_on_circle()}
     return frame.withColumn("_month", reported_month()).withColumns({**calendar, **history}).drop("_month")
 

@@ -82,7 +82,8 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_row
     block = keys
     if not crowded.isEmpty():
         crowded, block = materialize(crowded), [*keys, "_left_slice", "_right_slice"]
-        left, right = _in_blocks(left, crowded, keys, "left", "right"), _in_blocks(right, crowded, keys, "right", "left")
+        left = _in_blocks(left, crowded, keys, "left", "right")
+        right = _in_blocks(right, crowded, keys, "right", "left")
     # The work lies in the pairs, not in the input bytes, so the partitions must not be merged for being small.
     left, right = (side.repartition(shuffle_partitions(side.sparkSession), *block) for side in (left, right))
     return left.join(right.hint("merge"), block).drop("_left_slice", "_right_slice")

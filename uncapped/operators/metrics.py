@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from uncapped.functions.missing import is_number
 from uncapped.functions.numeric import clip, is_constant, population_std, share_of
+from uncapped.functions.records import record, row_per_record
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import summarize
 from uncapped.operators.ranking import with_row_number
@@ -23,6 +24,7 @@ POTENTIAL, CONSTRAINT, FRONTIER = "potential", "constraint", "frontier"
 VOLUME_BAND_FRACTIONS = (0.25, 0.5, 0.75)
 CONSTRAINT_BAND_EDGES = (0.0, 0.25, 0.5, 0.75)
 CALIBRATION_BINS = 10
+RISK_THRESHOLDS = tuple(tenths / 10 for tenths in range(1, 10))
 HEADLINE_METRICS = ("mae", "rmse", "mape", "r2", "n_samples")
 
 # Row ids are grouped by dropping this many low bits at a time, which bounds every window at about four million rows.
@@ -233,11 +235,33 @@ def comparison(pairs: DataFrame, model_names: Sequence[str] = (CONSTRAINT, FRONT
     per_model = pairs.filter(F.col(MODEL).isin(*model_names)).groupBy(MODEL).agg(*measures(*HEADLINE_METRICS))
 
     def side_by_side(metric: str) -> Column:
-        values = {name: F.max(F.when(F.col(MODEL) == name, F.col(metric).cast("double"))) for name in model_names}
-        return F.struct(F.lit(metric).alias("metric"), *[value.alias(f"{name}_value") for name, value in values.items()])
+        figure = F.col(metric).cast("double")
+        values = {f"{name}_value": F.max(F.when(F.col(MODEL) == name, figure)) for name in model_names}
+        return record(metric=metric, **values)
 
-    table = per_model.agg(F.array(*[side_by_side(metric) for metric in HEADLINE_METRICS]).alias("metrics"))
-    return table.select(F.inline("metrics"))
+    return row_per_record(per_model, map(side_by_side, HEADLINE_METRICS))
+
+
+def classification(pairs: DataFrame, thresholds: Sequence[float] = RISK_THRESHOLDS) -> DataFrame:
+    """Precision, recall and F1 of raising an alarm at each risk threshold or above; null where they are undefined.
+
+    A month counts as truly constrained if its constrained share is at least a half.
+    """
+    is_constrained = F.col("y_true") >= 0.5
+
+    def at(threshold: float) -> Column:
+        is_alarm = F.col("y_pred") >= threshold
+        alarms, actual, hits = F.count_if(is_alarm), F.count_if(is_constrained), F.count_if(is_alarm & is_constrained)
+        return record(
+            threshold=threshold,
+            n_alarms=alarms,
+            n_constrained=actual,
+            precision=F.try_divide(hits, alarms),
+            recall=F.try_divide(hits, actual),
+            f1=F.try_divide(2 * hits, alarms + actual),
+        )
+
+    return row_per_record(pairs, map(at, thresholds))
 
 
 def monthly_errors(scored: DataFrame) -> DataFrame:

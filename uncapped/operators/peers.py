@@ -28,7 +28,9 @@ def peer_ceilings(transactions: DataFrame, outlets: DataFrame, signals: DataFram
         (F.col("n_rows") * F.col("n_master_rows")).alias("gold_rows"),
     )
     size = F.sum("gold_rows").alias("peer_n_unconstrained")
-    ceilings = summarize(materialize(members), ["peer_group"], {"max_vol": CEILING_PERCENTILES}, size, weight="gold_rows")
+    ceilings = summarize(
+        materialize(members), ["peer_group"], {"max_vol": CEILING_PERCENTILES}, size, weight="gold_rows"
+    )
     return ceilings.select("peer_group", *CEILING_COLUMNS)
 
 

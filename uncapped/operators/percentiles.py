@@ -45,7 +45,8 @@ def summarize(
     prepared = rows.withColumns({"_group": group, "_weight": F.col(weight) if weight else F.lit(1), **values})
 
     ranges = [F.struct(F.min(value).alias("_low"), F.max(value).alias("_high")).alias(value) for value in values]
-    large = prepared.groupBy("_group").agg(F.count("*").alias("_held"), *ranges).filter(F.col("_held") > max_held_values)
+    groups = prepared.groupBy("_group").agg(F.count("*").alias("_held"), *ranges)
+    large = groups.filter(F.col("_held") > max_held_values)
     bounded = prepared.withColumn("_is_large", F.lit(False))
     if not large.isEmpty():
         bracket = partial(_bracket, prepared, materialize(large), rows.columns, max_held_values)

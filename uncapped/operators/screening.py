@@ -66,8 +66,8 @@ class Screening:
     @property
     def violations(self) -> DataFrame:
         """The rows still in the chain, once for every rule they break, as if each rule stood alone."""
-        broken = F.explode(F.array_compact(F.array(*self._reasons)))
-        return self.rows.filter(~self._passes.eqNullSafe(True)).select(*self.source.columns, broken.alias(FAILURE_REASON))
+        broken = F.explode(F.array_compact(F.array(*self._reasons))).alias(FAILURE_REASON)
+        return self.rows.filter(~self._passes.eqNullSafe(True)).select(*self.source.columns, broken)
 
     def materialized(self) -> Screening:
         """Do the chain's shuffles and joins once, for callers that read both the kept and the rejected rows."""

@@ -39,28 +39,27 @@ def shape_edges(shapes: DataFrame) -> DataFrame:
     be projected is left out. ``area_west`` and ``area_extent`` describe an area's bounding box; lines have nulls.
     """
     carried = [column for column in shapes.columns if column not in ("paths", "is_area")]
-    drawn = shapes.withColumn("paths", F.filter("paths", lambda path: F.size(path) > 0))
-    usable = drawn.filter(F.forall(F.flatten("paths"), lambda vertex: geometry.is_projectable(vertex.lat, vertex.lon)))
-
-    def project_path(path: Column) -> Column:
-        return F.transform(path, lambda vertex: F.struct(*geometry.web_mercator(vertex.lat, vertex.lon)))
-
-    projected = usable.withColumn("paths", F.transform("paths", project_path))
-    xs, ys = F.flatten("paths").x, F.flatten("paths").y
-    extent = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
-    is_area = F.col("is_area")
-    boxed = projected.withColumns({"area_west": F.when(is_area, F.array_min(xs)), "area_extent": F.when(is_area, extent)})
-    carried += ["area_west", "area_extent"]
-
-    path = F.col("path")
+    drawn = shapes.withColumn("vertices", F.flatten(F.array_compact("paths")))
+    lats, lons = F.col("vertices.lat"), F.col("vertices.lon")
+    corners = (F.array_min(lats), F.array_min(lons)), (F.array_max(lats), F.array_max(lons))
+    is_complete = F.forall("vertices", lambda vertex: vertex.lat.isNotNull() & vertex.lon.isNotNull())
+    is_usable = is_complete & geometry.is_projectable(*corners[0]) & geometry.is_projectable(*corners[1])
+    south_west, north_east = (geometry.web_mercator(*corner) for corner in corners)
+    extent = F.greatest(north_east.x - south_west.x, north_east.y - south_west.y)
+
+    is_area, path = F.col("is_area"), F.col("path")
+    box = {"area_west": F.when(is_area, south_west.x), "area_extent": F.when(is_area, extent)}
+    boxed = drawn.withColumns({**box, "paths": F.when(is_usable, F.col("paths"))})
+    paths = boxed.select(*carried, *box, "is_area", F.explode("paths").alias("path"))
     final_end = F.when(is_area, path[0]).otherwise(F.element_at(path, -1))
     ends = F.array_append(F.slice(path, 2, F.size(path)), final_end)
-    steps = boxed.select(*carried, "is_area", F.explode("paths").alias("path")).select(
-        *carried, F.posexplode(F.arrays_zip(path.alias("start"), ends.alias("end"))).alias("position", "step")
-    )
+    segments = F.when(F.size(path) > 0, F.arrays_zip(path.alias("start"), ends.alias("end")))
+    steps = paths.select(*carried, *box, F.posexplode(segments).alias("position", "step"))
+
     start, end = F.col("step.start"), F.col("step.end")
-    coordinates = [value.alias(name) for name, value in zip(_EDGE, (start.x, start.y, end.x, end.y))]
-    return steps.filter((F.col("position") == 0) | (start != end)).select(*carried, *coordinates)
+    projected = (*geometry.web_mercator(start.lat, start.lon), *geometry.web_mercator(end.lat, end.lon))
+    edges = steps.filter((F.col("position") == 0) | (start != end))
+    return edges.select(*carried, *box, *[value.alias(name) for name, value in zip(_EDGE, projected)])
 
 
 def points_within(sites: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:

@@ -111,7 +111,8 @@ def with_potential(predicted: DataFrame) -> DataFrame:
     """
     floored = F.greatest(F.col("prediction") * F.col("season_mult"), "target", F.lit(0.0))
     potential = F.when(F.col("prediction").isNotNull(), floored)
-    return predicted.withColumns({"potential_liters": potential, "maximum_monthly_liters": round_half_even(potential, 2)})
+    rounded = round_half_even(potential, 2)
+    return predicted.withColumns({"potential_liters": potential, "maximum_monthly_liters": rounded})
 
 
 def hidden_demand(targets: DataFrame, distributors: DataFrame) -> DataFrame:

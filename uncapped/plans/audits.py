@@ -29,10 +29,10 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     def complete(table: str) -> Screening:
         return Screening.of(read_table(spark, data_dir, table)).require_complete()
 
-    transactions = complete(tables.TRANSACTIONS)
+    amounts = complete(tables.TRANSACTIONS).require_range("volume_liters", 0).require_range("total_bill_value", 0)
     day = parse_iso_date(F.col("holiday_date"))
     checks = {
-        tables.TRANSACTIONS: transactions.require_range("volume_liters", low=0).require_range("total_bill_value", low=0),
+        tables.TRANSACTIONS: amounts,
         tables.COORDINATES: complete(tables.COORDINATES).require_position(),
         tables.HOLIDAYS: complete(tables.HOLIDAYS).require_convertible("holiday_date", day),
     }

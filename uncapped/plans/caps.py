@@ -33,6 +33,11 @@ def constraint_detection(spark: SparkSession, data_dir: str, output_root: str |
     return statistics
 
 
+def constraint_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many outlets and litres each score threshold would flag, to tune the threshold."""
+    return constraints.threshold_sweep(Warehouse.open(spark, data_dir, reuse_transactions=True).signals)
+
+
 def suspicious_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the outlets that often sell close to their own maximum, as a watch list for possible caps."""
     return constraints.watch_list(Warehouse.open(spark, data_dir, reuse_transactions=True).signals)

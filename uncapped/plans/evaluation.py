@@ -47,6 +47,11 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_pairs(spark, data_dir, CONSTRAINT)).drop(MODEL)
 
 
+def constraint_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the constraint risk as an alarm: its precision, recall and F1 at nine thresholds."""
+    return metrics.classification(_pairs(spark, data_dir, CONSTRAINT))
+
+
 def residual_detail(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """List the potential model's errors outlet by outlet, worst first."""
     profiles = Warehouse.open(spark, data_dir).profiles

@@ -19,6 +19,12 @@ NARROW_INTEGERS = (*MONTH, *count_columns())
 NARROW_FLOATS = (*TRANSACTION_MEASURES, "cooler_count", "latitude", "longitude")
 
 
+def outlet_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every clean outlet row with its position, ready for a map."""
+    warehouse = Warehouse.open(spark, data_dir)
+    return enrichment.outlet_locations(warehouse.outlets, warehouse.coordinates.drop("row_id"))
+
+
 def master_features(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Build the gold table: clean transactions with outlet, position, season, holidays and nearby places."""
     return Lake(spark, output_root).write(Warehouse.open(spark, data_dir).gold, GOLD, MASTER_FEATURES)

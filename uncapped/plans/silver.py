@@ -13,14 +13,6 @@ from uncapped.session import run_together
 from uncapped.sources import tables
 from uncapped.sources.lake import FAILURE_REASON, SILVER, SOURCE_DATASET, Lake
 
-# The warehouse's name for the silver table of each source.
-SILVER_NAMES = {
-    tables.HOLIDAYS: "holidays",
-    tables.COORDINATES: "coordinates",
-    tables.SEASONALITY: "seasonality",
-    tables.OUTLETS: "outlets",
-    tables.TRANSACTIONS: "transactions",
-}
 # The second wave checks its keys against the silver tables of the first.
 _WAVES = ((tables.HOLIDAYS, tables.COORDINATES, tables.SEASONALITY), (tables.OUTLETS, tables.TRANSACTIONS))
 
@@ -37,7 +29,7 @@ def publish(warehouse: Warehouse, lake: Lake, table: str) -> Published:
     checked = warehouse.screening(table).materialized()
     writes = [lambda: lake.write(checked.kept, SILVER, table), lambda: lake.quarantine(checked.rejected, table)]
     published = Published(*run_together(lake.spark, writes))
-    setattr(warehouse, SILVER_NAMES[table], published.silver)
+    warehouse.use_silver(table, published.silver)
     return published
 
 
@@ -45,7 +37,8 @@ def publish_all(warehouse: Warehouse, lake: Lake) -> dict[str, Published]:
     """Write the whole silver layer, parents first. Every table is replaced, so a stopped run is simply run again."""
     published = {}
     for wave in _WAVES:
-        published.update(zip(wave, run_together(lake.spark, [partial(publish, warehouse, lake, name) for name in wave])))
+        writes = [partial(publish, warehouse, lake, table) for table in wave]
+        published.update(zip(wave, run_together(lake.spark, writes)))
     return published
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uncapped.functions.records import record
 from uncapped.operators import places, spatial
 from uncapped.operators.places import CATCHMENT_RADIUS_M
 from uncapped.operators.profiling import stack
@@ -24,7 +25,8 @@ def poi_classify(spark: SparkSession, data_dir: str) -> DataFrame:
         features = places.classify(read_table(spark, data_dir, table))
         return features.select(F.col(id_column).alias("feature_id"), "poi_type")
 
-    return stack("feature_kind", {"point": classified(MAP_POINTS, "poi_id"), "shape": classified(MAP_SHAPES, "shape_id")})
+    kinds = {"point": classified(MAP_POINTS, "poi_id"), "shape": classified(MAP_SHAPES, "shape_id")}
+    return stack("feature_kind", kinds)
 
 
 def outlet_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +62,8 @@ def poi_radius_sweep(spark: SparkSession, data_dir: str, radii_m: Sequence[int]
     """Count the nearby places at several radii, to choose the catchment radius of the demand features."""
 
     def counts_at(radius: int) -> Column:
-        counts = [F.col(places.count_column(kind, radius)).alias(f"n_{kind}") for kind in places.PLACE_TYPES]
-        return F.struct(F.lit(radius).alias("radius_m"), *counts)
+        counts = {f"n_{kind}": F.col(places.count_column(kind, radius)) for kind in places.PLACE_TYPES}
+        return record(radius_m=radius, **counts)
 
     place_map, positions = Warehouse.open(spark, data_dir).together("place_map", "positions")
     counted = place_map.count_around(positions, radii_m)

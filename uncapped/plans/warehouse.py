@@ -15,8 +15,17 @@ from uncapped.operators.places import PlaceMap
 from uncapped.operators.screening import Screening
 from uncapped.session import run_together
 from uncapped.sources import tables
+from uncapped.sources.lake import BRONZE, SILVER, Lake
 from uncapped.sources.scratch import materialize
 
+_SILVER_NAMES = {
+    tables.HOLIDAYS: "holidays",
+    tables.COORDINATES: "coordinates",
+    tables.SEASONALITY: "seasonality",
+    tables.OUTLETS: "outlets",
+    tables.TRANSACTIONS: "transactions",
+}
+
 
 class derived(cached_property):
     """A cached property that is computed once even if several threads ask for it at the same time."""
@@ -44,8 +53,17 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, reuse_transactions: bool = False) -> Warehouse:
-        """A warehouse over the Parquet source tables in a folder."""
-        return cls(spark, partial(tables.read_table, spark, data_dir), reuse_transactions)
+        """A warehouse over a folder of source tables, or over a lake, whose silver tables are not cleaned again."""
+        warehouse = cls(spark, partial(tables.read_table, spark, data_dir), reuse_transactions)
+        lake = Lake(spark, data_dir)
+        if all(lake.has(BRONZE, table) and lake.has(SILVER, table) for table in _SILVER_NAMES):
+            for table in _SILVER_NAMES:
+                warehouse.use_silver(table, lake.read(SILVER, table).drop(*tables.LINEAGE))
+        return warehouse
+
+    def use_silver(self, table: str, stored: DataFrame) -> None:
+        """Take a stored table as the silver table of a source."""
+        setattr(self, _SILVER_NAMES[table], stored)
 
     def together(self, *names: str) -> list:
         """Several of the tables, with their independent steps running side by side."""

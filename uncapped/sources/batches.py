@@ -85,7 +85,7 @@ class KeyedTable(BatchTable):
         self.compact_every = compact_every
 
     def upsert(self, changes: DataFrame, number: int) -> None:
-        """Insert or replace rows, unless the batch is committed already. A row with ``_removed`` set removes its key."""
+        """Insert or replace rows, unless the batch is committed already. A row marked ``_removed`` drops its key."""
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         if len(self.batches(before=number)) < self.compact_every:
@@ -103,7 +103,9 @@ class KeyedTable(BatchTable):
 
         def wanted(numbers: Sequence[int]) -> DataFrame:
             rows = self._scan_with_numbers(numbers)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
 
         numbers = self.batches(before)
         base = wanted(numbers[:1]).drop(_BATCH)

@@ -1,12 +1,12 @@
 """Headed CSV in and out, without losing white space, quotes or line breaks inside values."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from uncapped.sources import files
-from uncapped.sources.tables import SALES_SOURCES
 
 # Holds the raw text of a record that has too few or too many fields.
 UNPARSED = "_unparsed"
@@ -36,11 +36,12 @@ def read_csv_text(spark: SparkSession, paths: list[str], multiline: bool = True)
 
     Values may span lines, at the price of one task per file. Without ``multiline``, large files are split too.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, columnNameOfCorruptRecord=UNPARSED)
-    return reader.csv(paths, schema=reader.csv(paths).schema.add(UNPARSED, StringType()))
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    schema = reader.csv(paths).schema.add(UNPARSED, StringType())
+    return reader.csv(paths, schema=schema, columnNameOfCorruptRecord=UNPARSED)
 
 
-def find_sources(spark: SparkSession, input_dir: str) -> dict[str, list[str]]:
+def find_sources(spark: SparkSession, input_dir: str, known_tables: Sequence[str]) -> dict[str, list[str]]:
     """The CSV files, and folders of CSV files, in ``input_dir``, by the table that they belong to.
 
     ``outlet_master.csv`` and ``outlet_master_2025.csv`` both belong to the known table ``outlet_master``. Any other
@@ -51,6 +52,6 @@ def find_sources(spark: SparkSession, input_dir: str) -> dict[str, list[str]]:
         stem, _, extension = entry.name.partition(".")
         is_csv = extension.lower().split(".")[0] == "csv" or (entry.is_folder and not extension)
         if is_csv and stem and not stem.startswith("_"):
-            table = next((known for known in SALES_SOURCES if f"{stem}_".startswith(f"{known}_")), stem)
+            table = next((known for known in known_tables if f"{stem}_".startswith(f"{known}_")), stem)
             sources[table].append(entry.path)
     return dict(sources)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uncapped.sources import files
 from uncapped.sources.csv_files import write_csv
 from uncapped.sources.scratch import new_folder
 
@@ -33,6 +34,10 @@ class Lake:
         """The folder of a table or report."""
         return f"{self.root}/{layer}/{name}"
 
+    def has(self, layer: str, name: str) -> bool:
+        """Whether a table has been written to the end."""
+        return files.exists(self.spark, f"{self.path(layer, name)}/_SUCCESS")
+
     def read(self, layer: str, name: str) -> DataFrame:
         """Scan a stored table."""
         return self.spark.read.parquet(self.path(layer, name))

@@ -56,7 +56,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, drop the tables that ``materialize`` made inside, so that a long-running job does not pile them up."""
+    """On leaving, drop the tables that ``materialize`` made inside, so a long-running job does not pile them up."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

@@ -18,6 +18,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from uncapped.sources import files
+from uncapped.sources.lake import BRONZE
+
 TRANSACTIONS = "transactions_history"
 OUTLETS = "outlet_master"
 COORDINATES = "outlet_coordinates"
@@ -30,6 +33,7 @@ DELIVERY_LINES = "delivery_lines"
 
 # The sources that arrive as CSV and pass through the bronze and silver layers.
 SALES_SOURCES = (TRANSACTIONS, OUTLETS, COORDINATES, SEASONALITY, HOLIDAYS)
+MAP_TABLES = (MAP_POINTS, MAP_SHAPES)
 
 ROW_ID = "row_id"
 LINEAGE = ("_source_file", "_ingested_at")
@@ -75,11 +79,12 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a source table lies in ``data_dir``, as one Parquet file or a folder of them."""
-    return f"{data_dir}/{table}.parquet"
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a source table lies: in the bronze layer if ``data_dir`` is a lake, or else at ``<table>.parquet``."""
+    plain, landed = f"{data_dir}/{table}.parquet", f"{data_dir}/{BRONZE}/{table}"
+    return landed if not files.exists(spark, plain) and files.exists(spark, landed) else plain
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a source table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, data_dir, table))
