@@ -44,7 +44,8 @@ def _transactions(chance: random.Random) -> list[tuple]:
         lambda: 0.1,
         lambda: chance.randint(1, 400) / 4,
     ]
-    faults = [[None, "", "o1", "O1 "], [None], [None, 13, 0], [None, "", "D9"], [None, ""], *[[None, NAN, -1.0]] * 2, []]
+    bad_amounts = [None, NAN, -1.0]
+    faults = [[None, "", "o1", "O1 "], [None], [None, 13, 0], [None, "", "D9"], [None, ""], *[bad_amounts] * 2, []]
     rows = []
     for _ in range(1500):
         number = 0 if chance.random() < 1 / 3 else chance.randrange(38)
@@ -59,7 +60,7 @@ def _transactions(chance: random.Random) -> list[tuple]:
 
 
 def _outlets(chance: random.Random) -> list[tuple]:
-    types = ["Grocery", "Grocry", "grocery\t", " Kiosk　", "smmt", "HOTEL", "Café", "Ａ", "\U0001f600", " "]
+    types = ["Grocery", "Grocry", "grocery\t", "\u00a0Kiosk\u3000", "smmt", "HOTEL", "Café", "\uff21", "\U0001f600", " "]
     sizes = ["Small", "small", " Medium", "medium", "Large", "Extra Large"]
     rows = [(outlet, chance.choice(types), chance.choice(sizes), chance.choice([0, 2, 999])) for outlet in OUTLET_IDS]
     unlisted = {"O7", "O8"}
@@ -150,17 +151,19 @@ def _scored_pairs(chance: random.Random) -> list[tuple]:
     }
     faults = [[], [None], [None], [None], [None, NAN], [None, NAN]]
     rows = [
-        _spoil(chance, (name, chance.choice(OUTLET_IDS[:30]), 2022, chance.randint(1, 3), *values[name]()), faults, 0.05)
+        (name, chance.choice(OUTLET_IDS[:30]), 2022, chance.randint(1, 3), *values[name]())
         for name in chance.choices(list(values), k=300)
     ]
-    degenerate = [("single", 1.0, 2.0), *[("flat", 0.1, 0.1)] * 3, *[("Flat", -0.1, 0.2)] * 3, ("potential", -1e-6, 1.0)]
+    rows = [_spoil(chance, row, faults, 0.05) for row in rows]
+    degenerate = [("one", 1.0, 2.0), *[("flat", 0.1, 0.1)] * 3, *[("Flat", -0.1, 0.2)] * 3, ("potential", -1e-6, 1.0)]
     return [*rows, *[(name, "O1", 2022, 1, actual, predicted) for name, actual, predicted in degenerate]]
 
 
 def _delivery_lines(chance: random.Random) -> list[tuple]:
     header = "outlet_id,cal_year,cal_month,distributor_id,sku_id,volume_liters,total_bill_value"
-    numbers = ["", "NA", '"N/A"', " +7 ", "1.", ".5", "1e2", "1e999", "1d", "Infinity", '"1,5"', "-3", "٣", "7\t"]
-    faults = [["", "null", " O1", 'O"1'], [*numbers, "1234567890"], ["Jan", '"1"'], ["D9"], ['"open', '""'], *[numbers] * 2]
+    numbers = ["", "NA", '"N/A"', " +7 ", "1.", ".5", "1e2", "1e999", "1d", "Infinity", '"1,5"', "-3", "\u0663", "7\t"]
+    outlets = ["", "null", " O1", 'O"1']
+    faults = [outlets, [*numbers, "1234567890"], ["Jan", '"1"'], ["D9"], ['"open', '""'], *[numbers] * 2]
     rows = []
     for name in ("a.csv", "b.csv", "c.csv"):
         fields = [

@@ -43,7 +43,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE TABLE {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def stated(name: str, data_dir: str) -> pd.DataFrame:
@@ -51,15 +51,17 @@ def stated(name: str, data_dir: str) -> pd.DataFrame:
     return run_sql(sql.statement(name, sql.definitions()), data_dir).to_pandas()
 
 
-def assert_same_rows(actual: DataFrame | pd.DataFrame, expected: DataFrame | pd.DataFrame) -> None:
-    """The same columns and rows in any row order, with floating-point numbers equal to nine digits."""
+def _as_pandas(rows: DataFrame | pd.DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas() if isinstance(rows, DataFrame) else rows
 
-    def in_order(rows: DataFrame | pd.DataFrame) -> pd.DataFrame:
-        rows = rows.toArrow().to_pandas() if isinstance(rows, DataFrame) else rows
-        exact_first = sorted(rows.columns, key=lambda name: rows[name].dtype.kind == "f")
-        return rows.sort_values(exact_first).reset_index(drop=True)
 
-    pd.testing.assert_frame_equal(in_order(actual), in_order(expected), check_dtype=False, rtol=1e-9, atol=1e-7)
+def assert_same_rows(actual: DataFrame | pd.DataFrame, expected: DataFrame | pd.DataFrame) -> None:
+    """The same columns and rows in any row order, with floating-point numbers equal to nine digits."""
+    actual, expected = _as_pandas(actual), _as_pandas(expected)
+    assert list(actual.columns) == list(expected.columns)
+    exact_first = sorted(actual.columns, key=lambda name: actual[name].dtype.kind == "f")
+    actual, expected = (rows.sort_values(exact_first).reset_index(drop=True) for rows in (actual, expected))
+    pd.testing.assert_frame_equal(actual, expected, check_dtype=False, rtol=1e-9, atol=1e-7)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -19,35 +19,31 @@ UNUSUAL_SESSION = {
 }
 
 
-class Comparison:
+@pytest.fixture(scope="class")
+def compare(request, spark):
     """Runs the selected jobs of a test class a few at a time, as most are too small to keep the cores busy."""
+    data_dir = request.getfixturevalue(request.cls.folder_fixture)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
 
-    folder_fixture: str
-    session_settings: dict[str, str] = {}
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow().to_pandas()
 
-    @pytest.fixture(scope="class")
-    def compare(self, request, spark):
-        data_dir = request.getfixturevalue(self.folder_fixture)
-        selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with settings(spark, request.cls.session_settings), ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(run, name) for name in selected}
+        yield lambda name: assert_same_rows(results[name].result(), stated(name, data_dir))
+        pool.shutdown(cancel_futures=True)
 
-        def run(name):
-            return JOBS[name](spark, data_dir).toArrow().to_pandas()
 
-        with settings(spark, self.session_settings), ThreadPoolExecutor(4) as pool:
-            results = {name: pool.submit(run, name) for name in selected}
-            yield lambda name: assert_same_rows(results[name].result(), stated(name, data_dir))
-            pool.shutdown(cancel_futures=True)
-
-
-class TestTypicalTables(Comparison):
+class TestTypicalTables:
     folder_fixture = "small_dir"
+    session_settings = {}
 
     @pytest.mark.parametrize("name", JOBS)
     def test_job_matches_its_sql(self, compare, name):
         compare(name)
 
 
-class TestOddTablesInAnUnusualSession(Comparison):
+class TestOddTablesInAnUnusualSession:
     folder_fixture = "odd_dir"
     session_settings = UNUSUAL_SESSION
 
@@ -56,8 +52,9 @@ class TestOddTablesInAnUnusualSession(Comparison):
         compare(name)
 
 
-class TestEmptyTables(Comparison):
+class TestEmptyTables:
     folder_fixture = "empty_dir"
+    session_settings = {}
 
     @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_ROWS])
     def test_job_matches_its_sql(self, compare, name):

@@ -36,6 +36,18 @@ class TreeShape(NamedTuple):
     min_leaf_rows: int
 
 
+def split_gains(tree: list[Split], weights: np.ndarray, steps: np.ndarray) -> list[float]:
+    """How much of the weighted variance of a tree's steps each split accounts for, given both for every leaf."""
+    weights, steps, gains = weights.tolist(), steps.tolist(), []
+    for moved, split in reversed(list(enumerate(tree, 1))):
+        share = weights[moved] / (weights[split.leaf] + weights[moved])
+        contrast = steps[moved] - steps[split.leaf]
+        gains.append(weights[split.leaf] * share * contrast**2)
+        weights[split.leaf] += weights[moved]
+        steps[split.leaf] += share * contrast
+    return gains[::-1]
+
+
 class Features:
     """The feature values of a block, one row of ``values`` per feature. Nominal features hold category codes."""
 

@@ -19,15 +19,15 @@ from uncapped.sources.lake import FAILURE_REASON
 from uncapped.sources.scratch import materialize
 from uncapped.sources.tables import ROW_ID
 
-_COUNT = "_rows_so_far"
+_KEY, _COUNT = "_key", "_rows_so_far"
 
 
 class RepeatTracker:
-    """Tracks ``keys``. A row takes part only if it has a value in all of them and in the ``also_complete`` columns."""
+    """Tracks ``keys``, in which missing values count as equal. Rows that lack a ``required`` value take no part."""
 
-    def __init__(self, keys: Sequence[str], also_complete: Sequence[str] = ()):
+    def __init__(self, keys: Sequence[str], required: Sequence[str] = ()):
         self.keys = list(keys)
-        self.required = [*keys, *also_complete]
+        self.required = list(required)
 
     def track(self, feed: DataFrame) -> DataFrame:
         """The arriving rows, plus a row with the running count of each of their keys that is repeated."""
@@ -37,17 +37,17 @@ class RepeatTracker:
 
     def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """From a batch of ``track``'s output: the rows without an earlier copy, and the rest as rejects."""
-        rows = batch.filter(F.col(_COUNT).isNull()).drop(_COUNT)
-        repeated = batch.filter(F.col(_COUNT).isNotNull()).select(*self.keys, _COUNT)
-        members = lookup_join(rows.filter(self._takes_part()), repeated, self.keys, spread_by=[ROW_ID])
-        groups = members.groupBy(*self.keys).agg(
+        columns, key = batch.drop(_COUNT).columns, F.struct(*self.keys)
+        rows = batch.filter(F.col(_COUNT).isNull()).select(*columns, F.when(self._takes_part(), key).alias(_KEY))
+        repeated = batch.filter(F.col(_COUNT).isNotNull()).select(key.alias(_KEY), _COUNT)
+        members = lookup_join(rows, repeated, [_KEY], spread_by=[ROW_ID])
+        groups = members.groupBy(_KEY).agg(
             (F.max(_COUNT) > F.count("*")).alias("_seen_before"), F.min(ROW_ID).alias("_first_in_batch")
         )
-        marked = lookup_join(rows, materialize(groups), self.keys, "left", spread_by=[ROW_ID])
-        has_earlier = F.col("_seen_before") | (F.col(ROW_ID) > F.col("_first_in_batch"))
-        is_copy = (has_earlier & self._takes_part()).eqNullSafe(True)
-        copies = marked.filter(is_copy).select(*rows.columns, F.lit(DUPLICATED).alias(FAILURE_REASON))
-        return marked.filter(~is_copy).select(*rows.columns), copies
+        marked = lookup_join(rows, materialize(groups), [_KEY], "left", spread_by=[ROW_ID])
+        is_copy = (F.col("_seen_before") | (F.col(ROW_ID) > F.col("_first_in_batch"))).eqNullSafe(True)
+        copies = marked.filter(is_copy).select(*columns, F.lit(DUPLICATED).alias(FAILURE_REASON))
+        return marked.filter(~is_copy).select(*columns), copies
 
     def _takes_part(self) -> Column:
-        return reduce(and_, [F.col(column).isNotNull() for column in self.required])
+        return reduce(and_, [F.col(column).isNotNull() for column in self.required], F.lit(True))

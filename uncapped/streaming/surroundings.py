@@ -22,7 +22,7 @@ class SurroundingsStream(StreamJob):
         super().__init__(lake)
         self.place_map = place_map
         self.radius_m = radius_m
-        self.repeats = RepeatTracker(["outlet_id"], also_complete=["latitude", "longitude"])
+        self.repeats = RepeatTracker(["outlet_id"], required=["outlet_id", "latitude", "longitude"])
         self.counts = BatchTable(lake.spark, lake.path(GOLD, self.name))
         self.quarantine = BatchTable(lake.spark, lake.path(QUARANTINE, "coordinates_live"))
 
