@@ -60,7 +60,7 @@ def _transactions(chance: random.Random) -> list[tuple]:
 
 
 def _outlets(chance: random.Random) -> list[tuple]:
-    types = ["Grocery", "Grocry", "grocery\t", "\u00a0Kiosk\u3000", "smmt", "HOTEL", "Café", "\uff21", "\U0001f600", " "]
+    types = ["Bakry", "Grocry", "grocery\t", "\u00a0Kiosk\u3000", "smmt", "HOTEL", "Café", "\uff21", "\U0001f600", " "]
     sizes = ["Small", "small", " Medium", "medium", "Large", "Extra Large"]
     rows = [(outlet, chance.choice(types), chance.choice(sizes), chance.choice([0, 2, 999])) for outlet in OUTLET_IDS]
     unlisted = {"O7", "O8"}
