@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests import odd_tables
 from tests.support import assert_same_rows, rows_of, source_frame, stated, write_tables
 from uncapped.functions.geometry import EARTH_RADIUS_M
-from uncapped.operators import places, spatial
+from uncapped.operators import crowds, places, spatial
 from uncapped.plans import surroundings
 from uncapped.sources.tables import MAP_SHAPES
 
@@ -65,6 +66,24 @@ def test_the_radius_is_a_parameter(spark, odd_dir):
     assert_same_rows(surroundings.poi_features(spark, odd_dir, radius_m=500), expected)
 
 
+def test_odd_shapes_count_the_same_when_every_cell_is_treated_as_crowded(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(8)
+
+    def scribble() -> list[list[dict]]:
+        corners = random.uniform(-3000, 3000, 2) + random.normal(size=(5, 2)) * random.choice([1, 40, 150])
+        return [[degrees(*corner) for corner in corners]]
+
+    source = odd_tables.build()
+    source["map_shapes"] += [(n, n % 3 > 0, scribble(), None, "school") for n in range(1, 3000)]
+    folder, radii = write_tables(tmp_path, **source), (0, 500, 1500, 3000)
+    monkeypatch.setattr(crowds, "CROWDED_PIECES", 10**9)
+    pair_by_pair = surroundings.poi_radius_sweep(spark, folder, radii)
+    monkeypatch.setattr(crowds, "CROWDED_PIECES", 0)
+    by_tiles = surroundings.poi_radius_sweep(spark, folder, radii)
+    assert_same_rows(by_tiles, pair_by_pair)
+    assert_same_rows(by_tiles.filter("radius_m > 0"), stated("poi_radius_sweep", folder))
+
+
 def test_counts_in_a_crowded_town_equal_brute_force(spark, tmp_path):
     random = np.random.default_rng(3)
 

@@ -57,10 +57,17 @@ def distance_to_segment(origin: Point, start: Point, end: Point) -> Column:
     return distance(origin, along(start, end, F.least(F.greatest(reach, F.lit(0.0)), F.lit(1.0))))
 
 
-def is_near_bounding_box(origin: Point, start: Point, end: Point, reach: float) -> Column:
-    """Whether a segment's bounding box is within reach: a cheap test that every segment in reach passes."""
-    dx, dy = (F.greatest(F.least(a, b) - at, at - F.greatest(a, b), F.lit(0.0)) for at, a, b in zip(origin, start, end))
-    return (dx <= reach) & (dx * dx + dy * dy <= reach * reach)
+def distance_to_box(origin: Point, corner: Point, opposite: Point) -> Column:
+    """The distance to the nearest point of a box, 0 inside it. Nothing in the box can be nearer."""
+    sides = zip(origin, corner, opposite)
+    dx, dy = (F.greatest(F.least(a, b) - at, at - F.greatest(a, b), F.lit(0.0)) for at, a, b in sides)
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def distance_to_far_corner(origin: Point, corner: Point, opposite: Point) -> Column:
+    """The distance to the farthest point of a box. Nothing in the box can be farther."""
+    dx, dy = (F.greatest(F.abs(a - at), F.abs(b - at)) for at, a, b in zip(origin, corner, opposite))
+    return F.sqrt(dx * dx + dy * dy)
 
 
 def crosses_eastward_ray(origin: Point, start: Point, end: Point) -> Column:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uncapped.functions import geometry
 from uncapped.operators import spatial
+from uncapped.operators.crowds import Crowds, mark_crowds
 from uncapped.operators.joins import lookup_join
 from uncapped.session import run_together
 from uncapped.sources.scratch import materialize
@@ -61,13 +63,28 @@ class PlaceMap:
 
     spots: DataFrame
     edges: DataFrame
+    crowds: Crowds | None = None
 
     @classmethod
     def prepare(cls, map_points: DataFrame, map_shapes: DataFrame) -> PlaceMap:
-        """Classify and project a map. Points of one type at one position become a single weighted spot."""
+        """Classify and project a map, and set its crowded areas apart.
+
+        Points of one type at one position become a single spot that stands for ``n_places`` of them.
+        """
         spots = place_points(map_points).groupBy("x", "y", "poi_type").agg(F.count("*").alias("n_places"))
-        edges = place_edges(map_shapes)
-        return cls(*run_together(map_points.sparkSession, [lambda: materialize(spots), lambda: materialize(edges)]))
+        stores = [partial(materialize, spots), partial(materialize, place_edges(map_shapes))]
+        spots, edges = run_together(map_points.sparkSession, stores)
+        edges = edges.withColumn("n_places", F.lit(1))
+
+        marked = mark_crowds(edges.unionByName(spatial.point_edges(spots), allowMissingColumns=True))
+        if marked is None:
+            return cls(spots, edges)
+        others, is_spot = marked.filter(~F.col("in_crowd")), F.col("shape_id").isNull()
+        return cls(
+            others.filter(is_spot).withColumnsRenamed({"west": "x", "south": "y"}).select(*spots.columns),
+            others.filter(~is_spot).select(*edges.columns),
+            Crowds.of(marked.filter("in_crowd")),
+        )
 
     def count_around(self, outlets: DataFrame, radii_m: Sequence[int] = (CATCHMENT_RADIUS_M,)) -> DataFrame:
         """Add to each outlet one count column per place type and radius; outlets with nothing in reach get zeros.
@@ -80,15 +97,12 @@ class PlaceMap:
         located = outlets.withColumns({"x": x, "y": y})
         sites = located.select("x", "y").dropna().distinct()
 
-        reach = max(radii_m)
-        near_points, near_shapes = run_together(
-            outlets.sparkSession,
-            [
-                lambda: spatial.points_within(sites, self.spots, reach),
-                lambda: spatial.shapes_within(sites, self.edges, reach),
-            ],
-        )
-        nearby = near_points.unionByName(near_shapes.drop("shape_id").withColumn("n_places", F.lit(1)))
+        searches = [
+            lambda: spatial.points_within(sites, self.spots, max(radii_m)),
+            lambda: spatial.shapes_within(sites, self.edges, max(radii_m)).drop("shape_id"),
+            *([partial(self.crowds.around, sites, radii_m)] if self.crowds else []),
+        ]
+        nearby = reduce(DataFrame.unionByName, run_together(outlets.sparkSession, searches))
         counts = {
             count_column(place_type, radius): (F.col("poi_type") == place_type) & (F.col("distance_m") <= radius)
             for radius in radii_m

@@ -23,6 +23,7 @@ _CELL = ("_level", "_column", "_row")
 # The level of the grid on which distances are measured.
 _NEAR = -1
 _EDGE = ("start_x", "start_y", "end_x", "end_y")
+_OUTLINE = ("is_area", "west", "south", "extent")
 
 
 def project(rows: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def shape_edges(shapes: DataFrame) -> DataFrame:
     """One row per straight edge of each shape's ``paths``, projected, with the shape's other columns.
 
     The paths of an area are closed, and a lone vertex is an edge without length. A shape with any vertex that cannot
-    be projected is left out. ``area_west`` and ``area_extent`` describe an area's bounding box; lines have nulls.
+    be projected is left out. ``west``, ``south`` and ``extent`` describe the shape's bounding box.
     """
     carried = [column for column in shapes.columns if column not in ("paths", "is_area")]
     drawn = shapes.withColumn("vertices", F.flatten(F.array_compact("paths")))
@@ -48,9 +49,9 @@ def shape_edges(shapes: DataFrame) -> DataFrame:
     extent = F.greatest(north_east.x - south_west.x, north_east.y - south_west.y)
 
     is_area, path = F.col("is_area"), F.col("path")
-    box = {"area_west": F.when(is_area, south_west.x), "area_extent": F.when(is_area, extent)}
+    box = dict(zip(_OUTLINE, (is_area, *south_west, extent)))
     boxed = drawn.withColumns({**box, "paths": F.when(is_usable, F.col("paths"))})
-    paths = boxed.select(*carried, *box, "is_area", F.explode("paths").alias("path"))
+    paths = boxed.select(*carried, *box, F.explode("paths").alias("path"))
     final_end = F.when(is_area, path[0]).otherwise(F.element_at(path, -1))
     ends = F.array_append(F.slice(path, 2, F.size(path)), final_end)
     segments = F.when(F.size(path) > 0, F.arrays_zip(path.alias("start"), ends.alias("end")))
@@ -62,6 +63,12 @@ def shape_edges(shapes: DataFrame) -> DataFrame:
     return edges.select(*carried, *box, *[value.alias(name) for name, value in zip(_EDGE, projected)])
 
 
+def point_edges(points: DataFrame) -> DataFrame:
+    """Projected points as edges without length, in the columns of ``shape_edges``."""
+    at = point("x", "y")
+    return points.withColumns(dict(zip((*_OUTLINE, *_EDGE), (F.lit(False), *at, F.lit(0.0), *at, *at)))).drop("x", "y")
+
+
 def points_within(sites: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
     """Pair each site with each point at most ``radius_m`` away.
 
@@ -83,8 +90,8 @@ def shapes_within(sites: DataFrame, edges: DataFrame, radius_m: float) -> DataFr
     edges, so holes are outside. Returns the site's columns, the shape's carried columns and ``distance_m``.
     """
     width = _cell_width(radius_m)
-    shape = [column for column in edges.columns if column not in (*_EDGE, "area_west", "area_extent")]
-    rings = _with_level(edges.filter(F.col("area_extent").isNotNull() & (F.col("start_y") != F.col("end_y"))), width)
+    shape = [column for column in edges.columns if column not in (*_EDGE, *_OUTLINE)]
+    rings = _with_level(edges.filter(F.col("is_area") & (F.col("start_y") != F.col("end_y"))), width)
     levels = rings.agg(F.collect_set("_level")).first()[0]
 
     site_cells = _with_surrounding_cells(sites, width).unionByName(_with_cell_per_level(sites, levels, width))
@@ -94,7 +101,8 @@ def shapes_within(sites: DataFrame, edges: DataFrame, radius_m: float) -> DataFr
     site, start, end = point("x", "y"), point("start_x", "start_y"), point("end_x", "end_y")
     is_near = F.col("_level") == _NEAR
     gap = geometry.distance_to_segment(site, start, end)
-    is_in_reach = geometry.is_near_bounding_box(site, start, end, width) & (gap <= radius_m)
+    # The cheap test on the bounding box turns most pairs away.
+    is_in_reach = (geometry.distance_to_box(site, start, end) <= width) & (gap <= radius_m)
     hits = block_join(site_cells, edge_cells, _CELL).filter(
         F.when(is_near, is_in_reach).otherwise(geometry.crosses_eastward_ray(site, start, end))
     )
@@ -119,7 +127,8 @@ def _cell_of(position: Point, level: Column, width: Column) -> list[Column]:
     return [value.alias(name) for name, value in zip(_CELL, values)]
 
 
-def _cells_between(a: Column, b: Column, width: Column | float) -> Column:
+def cells_between(a: Column, b: Column, width: Column | float) -> Column:
+    """A generator of the numbers of the cells from one coordinate to another along an axis."""
     return F.explode(F.sequence(F.floor(a / width), F.floor(b / width)))
 
 
@@ -138,14 +147,14 @@ def _with_touched_cells(edges: DataFrame, width: float) -> DataFrame:
     last = geometry.along(start, end, F.col("_piece") / pieces)
     return (
         edges.withColumn("_piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .withColumn("_column", _cells_between(first.x, last.x, width))
-        .withColumn("_row", _cells_between(first.y, last.y, width))
+        .withColumn("_column", cells_between(first.x, last.x, width))
+        .withColumn("_row", cells_between(first.y, last.y, width))
         .withColumn("_level", F.lit(_NEAR))
     )
 
 
 def _with_level(rings: DataFrame, width: float) -> DataFrame:
-    oversize = F.greatest(F.col("area_extent") / (MAX_CELLS_ACROSS * width), F.lit(1.0))
+    oversize = F.greatest(F.col("extent") / (MAX_CELLS_ACROSS * width), F.lit(1.0))
     return rings.withColumn("_level", F.ceil(F.log(LEVEL_RATIO, oversize)).cast("int"))
 
 
@@ -157,5 +166,5 @@ def _with_cell_per_level(sites: DataFrame, levels: list[int], width: float) -> D
 def _with_cells_to_the_west(rings: DataFrame, width: float) -> DataFrame:
     """The cells of an area's bounding box from which an eastward ray can meet each edge."""
     east = F.greatest("start_x", "end_x")
-    in_columns = rings.withColumn("_column", _cells_between(F.col("area_west"), east, _level_width(width)))
-    return in_columns.withColumn("_row", _cells_between(F.col("start_y"), F.col("end_y"), _level_width(width)))
+    in_columns = rings.withColumn("_column", cells_between(F.col("west"), east, _level_width(width)))
+    return in_columns.withColumn("_row", cells_between(F.col("start_y"), F.col("end_y"), _level_width(width)))

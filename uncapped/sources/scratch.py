@@ -45,18 +45,30 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path, mode="errorifexists")
-    made = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = made.getFileSystem(spark._jsc.hadoopConfiguration())
-    if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(lambda: file_system.delete(made, True))
-    else:
-        file_system.deleteOnExit(made)
+    _drop_later(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions must stay as they are."""
+    shared_folder(rows.sparkSession)
+    stored = rows.checkpoint()
+    _drop_later(rows.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, drop the tables that ``materialize`` made inside, so a long-running job does not pile them up."""
+    """On leaving, drop the scratch tables that were made inside, so that a long job does not pile them up."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
+
+
+def _drop_later(spark: SparkSession, just_written: str) -> None:
+    made = spark._jvm.org.apache.hadoop.fs.Path(just_written)
+    file_system = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(lambda: file_system.delete(made, True))
+    else:
+        file_system.deleteOnExit(made)
