@@ -84,7 +84,9 @@ def test_odd_shapes_count_the_same_when_every_cell_is_treated_as_crowded(spark,
     assert_same_rows(by_tiles.filter("radius_m > 0"), stated("poi_radius_sweep", folder))
 
 
-def test_counts_in_a_crowded_town_equal_brute_force(spark, tmp_path):
+@pytest.mark.parametrize("crowded_pieces", [10**9, 1000], ids=["in blocks", "partly by tiles"])
+def test_counts_in_a_crowded_town_equal_brute_force(spark, tmp_path, monkeypatch, crowded_pieces):
+    monkeypatch.setattr(crowds, "CROWDED_PIECES", crowded_pieces)
     random = np.random.default_rng(3)
 
     def town(size: int) -> np.ndarray:

@@ -65,7 +65,7 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
 
 @pytest.mark.parametrize("compact_every", [2, 3, 100])
 def test_the_newest_row_of_a_key_wins_however_often_the_table_is_compacted(spark, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every)
+    table = KeyedTable(spark, str(tmp_path), ["key"], time_key="key", compact_every=compact_every)
     history = [[(1, 10), (2, 20), (3, 30)], [(1, 11), (4, 40)], [(2, None)], [], [(1, 12), (3, None)], [(3, 31)]]
     for number, rows in enumerate(history):
         table.upsert(changes(spark, *rows), number)

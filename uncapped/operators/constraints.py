@@ -100,12 +100,12 @@ def merge_moments(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
-def near_ceiling(
-    rows: DataFrame, moments: DataFrame, spread_by: str, scoring: ConstraintScoring = ConstraintScoring()
+def mark_near_ceiling(
+    rows: DataFrame, moments: DataFrame, spread_by: Sequence[str], scoring: ConstraintScoring = ConstraintScoring()
 ) -> DataFrame:
-    """The rows whose volume is near their outlet's maximum. A window would gather a large account in one task."""
-    compared = lookup_join(rows, moments.select("outlet_id", "max_vol"), ["outlet_id"], spread_by=[spread_by])
-    return compared.filter(F.col("volume_liters") >= scoring.near_ceiling * F.col("max_vol")).drop("max_vol")
+    """The rows of the outlets in ``moments``, with ``is_near_ceiling``. A window would gather a large account."""
+    compared = lookup_join(rows, moments.select("outlet_id", "max_vol"), ["outlet_id"], spread_by=spread_by)
+    return compared.withColumn("is_near_ceiling", F.col("volume_liters") >= scoring.near_ceiling * F.col("max_vol"))
 
 
 def score_outlets(
@@ -125,7 +125,7 @@ def score_outlets(
 def constraint_signals(transactions: DataFrame, scoring: ConstraintScoring = ConstraintScoring()) -> DataFrame:
     """Score every outlet from all its transactions, which are read twice."""
     moments = materialize(volume_moments(transactions))
-    near = near_ceiling(transactions, moments, "row_id", scoring)
+    near = mark_near_ceiling(transactions, moments, ["row_id"], scoring).filter("is_near_ceiling")
     return score_outlets(moments, near.groupBy("outlet_id").agg(F.count("*").alias("n_near_ceiling")), scoring)
 
 

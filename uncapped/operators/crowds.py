@@ -27,7 +27,8 @@ from uncapped.sources.scratch import materialize
 # The widths of a cell and of its tiles. As powers of two they nest exactly.
 TILE_WIDTHS_M = (2048.0, 256.0, 32.0, 4.0)
 SMALL_FEATURE_M = 256.0
-CROWDED_PIECES = 8192
+# Up to this many pieces in a cell, testing every pair costs less than the extra joins.
+CROWDED_PIECES = 32_768
 
 _TILE = ("_tile_x", "_tile_y")
 _SUBTILE = ("_subtile_x", "_subtile_y")
@@ -74,7 +75,7 @@ class Crowds:
         return cls(pieces, tiles)
 
     def around(self, sites: DataFrame, radii_m: Sequence[float]) -> DataFrame:
-        """Rows of a site's ``x`` and ``y``, a ``poi_type`` and ``n_places`` that add up to all places in reach.
+        """Rows of a site's columns, a ``poi_type`` and ``n_places`` that add up to all places in reach.
 
         Their ``distance_m`` is not a measured distance but the least of the radii that reaches them.
         """
@@ -90,21 +91,22 @@ class Crowds:
         settled, probes, keys = [], _with_cells_in_reach(sites, max(radii_m)), _TILE
         for tiles in self.tiles:
             met = block_join(probes, tiles, keys).filter(nearest.isNotNull())
-            outcomes = met.groupBy("x", "y", "poi_type", nearest.alias("distance_m"), *to_open)
+            outcomes = met.groupBy(*sites.columns, "poi_type", nearest.alias("distance_m"), *to_open)
             outcomes = materialize(outcomes.agg(F.sum("n_places").alias("n_places")))
             settled.append(outcomes.filter(F.col(_TILE[0]).isNull()).drop(*_TILE))
-            probes, keys = outcomes.select("x", "y", "poi_type", *_TILE).dropna(), (*_TILE, "poi_type")
+            probes, keys = outcomes.select(*sites.columns, "poi_type", *_TILE).dropna(), (*_TILE, "poi_type")
 
-        measured = self._measure(probes).withColumn("distance_m", least_radius(F.col("distance_m")))
+        measured = self._measure(probes, sites.columns).withColumn("distance_m", least_radius(F.col("distance_m")))
         return reduce(DataFrame.unionByName, settled, measured)
 
-    def _measure(self, probes: DataFrame) -> DataFrame:
+    def _measure(self, probes: DataFrame, site_columns: list[str]) -> DataFrame:
         """The distance from each site to each feature of the finest tiles that are still open."""
         edge = point("x", "y"), point("start_x", "start_y"), point("end_x", "end_y")
         is_inside = F.count_if(F.col("is_area") & geometry.crosses_eastward_ray(*edge)) % 2 == 1
         distance = F.when(is_inside, 0.0).otherwise(F.min(geometry.distance_to_segment(*edge)))
         pairs = block_join(probes, self.pieces.select("*", *_tile(TILE_WIDTHS_M[-1])), (*_TILE, "poi_type"))
-        return pairs.groupBy("x", "y", *_FEATURE).agg(distance.alias("distance_m")).drop("west", "south", "shape_id")
+        measured = pairs.groupBy(*site_columns, *_FEATURE).agg(distance.alias("distance_m"))
+        return measured.drop("west", "south", "shape_id")
 
 
 def _with_cells_in_reach(sites: DataFrame, radius_m: float) -> DataFrame:

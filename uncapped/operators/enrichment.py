@@ -15,36 +15,36 @@ def holiday_counts(holidays: DataFrame) -> DataFrame:
     return holidays.groupBy(*month).agg(F.count("*").alias("holiday_count"))
 
 
-def with_holiday_count(rows: DataFrame, holidays: DataFrame, spread_by: str) -> DataFrame:
-    """Add the ``holiday_count`` of each row's month, 0 if it has none."""
-    counted = lookup_join(rows, holiday_counts(holidays), MONTH, "left", spread_by=[spread_by])
-    return counted.fillna(0, "holiday_count")
+def with_holiday_count(rows: DataFrame, holidays: DataFrame, **spreading: object) -> DataFrame:
+    """Add the ``holiday_count`` of each row's month, 0 if it has none. ``spreading`` is as for ``lookup_join``."""
+    return lookup_join(rows, holiday_counts(holidays), MONTH, "left", **spreading).fillna(0, "holiday_count")
 
 
-def with_season_label(rows: DataFrame, seasonality: DataFrame, spread_by: str) -> DataFrame:
+def with_season_label(rows: DataFrame, seasonality: DataFrame, **spreading: object) -> DataFrame:
     """Add the ``seasonality_index`` that each row's distributor gave its month, null if it gave none."""
     labels = seasonality.select(*DISTRIBUTOR_MONTH, "seasonality_index")
-    return lookup_join(rows, labels, DISTRIBUTOR_MONTH, "left", spread_by=[spread_by])
+    return lookup_join(rows, labels, DISTRIBUTOR_MONTH, "left", **spreading)
 
 
-def outlet_locations(outlets: DataFrame, surroundings: DataFrame) -> DataFrame:
-    """Each master row, identified by ``outlet_row_id``, with the columns of its outlet's row in ``surroundings``."""
+def outlet_locations(outlets: DataFrame, per_outlet: DataFrame) -> DataFrame:
+    """Each master row, identified by ``outlet_row_id``, with the columns of its outlet's one row in ``per_outlet``."""
     listed = outlets.select(F.col("row_id").alias("outlet_row_id"), "outlet_id", *OUTLET_ATTRIBUTES)
-    return lookup_join(listed, surroundings, ["outlet_id"], "left", spread_by=["outlet_row_id"])
+    return lookup_join(listed, per_outlet, ["outlet_id"], "left", spread_by=["outlet_row_id"])
 
 
 def master_features(
-    transactions: DataFrame, outlets: DataFrame, surroundings: DataFrame, seasonality: DataFrame, holidays: DataFrame
+    transactions: DataFrame, outlets: DataFrame, per_outlet: DataFrame, seasonality: DataFrame, holidays: DataFrame
 ) -> DataFrame:
-    """The gold table: each transaction with its outlet, position, season label, holidays and nearby places.
+    """The gold table: each transaction with its outlet, season label, holidays and the columns of ``per_outlet``.
 
     A transaction without a master row is dropped, and one whose outlet has conflicting rows appears once per row.
-    Everything known per outlet is joined first, so the transactions are joined by outlet only once.
+    ``per_outlet`` holds the position and whatever else is known per outlet. It is joined to the master rows first, so
+    the transactions are joined by outlet only once.
     """
     sold = transactions.select("row_id", *TRANSACTION_FIELDS)
-    located = lookup_join(sold, outlet_locations(outlets, surroundings), ["outlet_id"], spread_by=["row_id"])
-    dated = with_holiday_count(with_season_label(located, seasonality, "row_id"), holidays, "row_id")
-    place_counts = [column for column in surroundings.columns if column.startswith("poi_")]
+    spreading = {"spread_by": ["row_id"], "key_source": sold}
+    located = lookup_join(sold, outlet_locations(outlets, per_outlet), ["outlet_id"], **spreading)
+    dated = with_holiday_count(with_season_label(located, seasonality, **spreading), holidays, **spreading)
     return dated.select(
         "row_id",
         "outlet_row_id",
@@ -54,7 +54,7 @@ def master_features(
         "longitude",
         "seasonality_index",
         "holiday_count",
-        *place_counts,
+        *per_outlet.drop("outlet_id", "latitude", "longitude").columns,
     )
 
 
@@ -67,7 +67,7 @@ def season_label_counts(supply: DataFrame, outlets: DataFrame, seasonality: Data
 
 def labelled_months(supply: DataFrame, seasonality: DataFrame) -> DataFrame:
     """Outlet-month totals with the season label of the month's first transaction that has one."""
-    labelled = with_season_label(supply, seasonality, "outlet_id").repartition("outlet_id")
+    labelled = with_season_label(supply, seasonality, spread_by=["outlet_id"]).repartition("outlet_id")
     labelled_from = F.when(F.col("seasonality_index").isNotNull(), F.col("first_row_id"))
     return outlet_months(labelled, F.min_by("seasonality_index", labelled_from).alias("seasonality_index"))
 

@@ -106,7 +106,7 @@ def monthly_training_frame(
     value are dropped, which clean inputs never cause.
     """
     labelled = with_constraint_label(months.join(surroundings, "outlet_id"), signals)
-    training = with_holiday_count(labelled, holidays, "outlet_id").filter(F.col("cal_year") <= last_year)
+    training = with_holiday_count(labelled, holidays, spread_by=["outlet_id"]).filter(F.col("cal_year") <= last_year)
     return training.select("outlet_id", *MONTHLY_FEATURES, "volume_liters", "constrained_share").dropna()
 
 
@@ -118,13 +118,12 @@ def category_codes(rows: DataFrame, columns: Sequence[str] = NOMINAL_FEATURES) -
     return ranked.select("column_name", "category", (F.col("rank") - 1).cast("int").alias("category_code"), "n_rows")
 
 
-def peer_pattern_frame(gold: DataFrame, statistics: DataFrame) -> DataFrame:
+def peer_pattern_frame(gold_with_statistics: DataFrame) -> DataFrame:
     """The gold rows of unconstrained outlets, labelled with the outlet's largest transaction scaled to the season.
 
     Despite the label's name, ``jan_target``, rows of all months count. Unknown features are 0.
     """
-    unconstrained = statistics.filter(~F.col("is_constrained")).select("outlet_id", *VOLUME_PATTERN)
-    rows = lookup_join(gold, unconstrained, ["outlet_id"], spread_by=["row_id"])
+    rows = gold_with_statistics.filter(~F.col("is_constrained"))
     seasonal = rows.withColumn("season_mult", season_multiplier(F.col("seasonality_index")))
     label = (F.col("max_vol") * F.col("season_mult")).alias("jan_target")
     labelled = seasonal.select("row_id", "outlet_row_id", "outlet_id", *PEER_PATTERN_FEATURES, label)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from uncapped.session import shuffle_partitions
 from uncapped.sources.scratch import materialize
 
-# A hot key is cut into slices of at most this fraction of an average shuffle partition.
-SLICE_OF_PARTITION = 0.25
+# A hot key is cut into slices of which an average shuffle partition holds at least this many.
+SLICES_PER_PARTITION = 10
 # The rows per side in one block of a many-to-many join.
 BLOCK_ROWS = 1024
 
@@ -46,11 +46,14 @@ def lookup_join(
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashes of the keys that need several slices. There are fewer than four for each shuffle partition."""
-    sizes = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.count("*").alias("_rows"))
-    slice_share = SLICE_OF_PARTITION / shuffle_partitions(facts.sparkSession)
-    slices = F.ceil(F.col("_rows") / (sizes.agg(F.sum("_rows")).scalar() * slice_share))
-    return materialize(sizes.select("_key_hash", slices.alias("_slices")).filter(F.col("_slices") > 1))
+    """Hashes of the keys that need several slices: fewer than there are slices in all, so safe to broadcast."""
+    all_slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    # The rollup adds the total as the largest row, so one pass gives both the sizes and their shares.
+    sizes = facts.select(F.xxhash64(*keys).alias("_key_hash")).rollup("_key_hash").count()
+    largest = materialize(sizes.orderBy(F.desc("count")).limit(all_slices + 1))
+    total = largest.agg(F.max("count")).first()[0] or 1
+    slices = largest.select("_key_hash", F.ceil(F.col("count") / total * all_slices).alias("_slices"))
+    return slices.dropna().filter(F.col("_slices") > 1)
 
 
 def _salted_join(

@@ -34,12 +34,11 @@ def peer_ceilings(transactions: DataFrame, outlets: DataFrame, signals: DataFram
     return ceilings.select("peer_group", *CEILING_COLUMNS)
 
 
-def with_peer_ceilings(gold: DataFrame, statistics: DataFrame, ceilings: DataFrame) -> DataFrame:
-    """Add to each gold row its outlet's statistics and its peer group's ceilings, null if the group has none."""
-    described = lookup_join(gold, statistics, ["outlet_id"], "left", spread_by=["row_id"])
-    grouped = described.withColumn("peer_group", peer_group())
+def with_peer_ceilings(gold: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """Add to each gold row its own peer group and that group's ceilings, null if the group has none."""
+    grouped = gold.withColumn("peer_group", peer_group())
     compared = lookup_join(grouped, ceilings, ["peer_group"], "left", spread_by=["row_id"])
-    return compared.select(*gold.columns, *statistics.drop("outlet_id").columns, "peer_group", *CEILING_COLUMNS)
+    return compared.select(*grouped.columns, *CEILING_COLUMNS)
 
 
 def headroom(profiles: DataFrame, distributors: DataFrame, signals: DataFrame, ceilings: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uncapped.functions import geometry
 from uncapped.operators import spatial
 from uncapped.operators.crowds import Crowds, mark_crowds
 from uncapped.operators.joins import lookup_join
@@ -49,7 +48,7 @@ def classify(features: DataFrame) -> DataFrame:
 
 def place_points(map_points: DataFrame) -> DataFrame:
     """The relevant map points, projected: ``poi_id``, ``poi_type``, ``x`` and ``y``."""
-    return spatial.project(classify(map_points).select("poi_id", "poi_type", "latitude", "longitude"))
+    return spatial.project(classify(map_points)).select("poi_id", "poi_type", "x", "y")
 
 
 def place_edges(map_shapes: DataFrame) -> DataFrame:
@@ -90,13 +89,10 @@ class PlaceMap:
         """Add to each outlet one count column per place type and radius; outlets with nothing in reach get zeros.
 
         Outlets that share a position are counted for once, and all radii share one join at the greatest.
-        ``outlets`` is read several times.
+        ``outlets`` is read more than once.
         """
-        position = F.col("latitude"), F.col("longitude")
-        x, y = (F.when(geometry.is_projectable(*position), axis) for axis in geometry.web_mercator(*position))
-        located = outlets.withColumns({"x": x, "y": y})
-        sites = located.select("x", "y").dropna().distinct()
-
+        position = ["latitude", "longitude"]
+        sites = materialize(spatial.project(outlets.select(*position).distinct()))
         searches = [
             lambda: spatial.points_within(sites, self.spots, max(radii_m)),
             lambda: spatial.shapes_within(sites, self.edges, max(radii_m)).drop("shape_id"),
@@ -108,8 +104,8 @@ class PlaceMap:
             for radius in radii_m
             for place_type in PLACE_TYPES
         }
-        per_site = nearby.groupBy("x", "y").agg(
+        per_site = nearby.groupBy(*position).agg(
             *[F.sum(F.when(counted, F.col("n_places"))).alias(name) for name, counted in counts.items()]
         )
-        counted = lookup_join(located, per_site, ["x", "y"], "left", spread_by=["outlet_id"])
+        counted = lookup_join(outlets, per_site, position, "left", spread_by=["outlet_id"])
         return counted.select(*outlets.columns, *[F.coalesce(name, F.lit(0)).alias(name) for name in counts])

@@ -66,7 +66,8 @@ def listed_months(months: DataFrame, profiles: DataFrame) -> DataFrame:
         "volume_liters": F.round(F.col("volume_liters") * F.col("n_master_rows"), VOLUME_DECIMALS),
         "total_bill_value": F.col("total_bill_value") * F.col("n_master_rows"),
     }
-    return months.join(profiles, "outlet_id").withColumns(scaled).drop("n_master_rows")
+    # Both sides grow with the outlets, and what follows goes by outlet anyway.
+    return months.join(profiles.hint("merge"), "outlet_id").withColumns(scaled).drop("n_master_rows")
 
 
 def with_best_month(months: DataFrame) -> DataFrame:

@@ -27,10 +27,9 @@ _OUTLINE = ("is_area", "west", "south", "extent")
 
 
 def project(rows: DataFrame) -> DataFrame:
-    """Replace ``latitude`` and ``longitude`` by ``x`` and ``y``, leaving out rows that cannot be projected."""
+    """Add ``x`` and ``y`` for the ``latitude`` and ``longitude``, leaving out rows that cannot be projected."""
     position = F.col("latitude"), F.col("longitude")
-    projected = rows.filter(geometry.is_projectable(*position)).select("*", *geometry.web_mercator(*position))
-    return projected.drop("latitude", "longitude")
+    return rows.filter(geometry.is_projectable(*position)).select("*", *geometry.web_mercator(*position))
 
 
 def shape_edges(shapes: DataFrame) -> DataFrame:

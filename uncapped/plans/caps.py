@@ -15,8 +15,7 @@ GOLD_WITH_PEERS = "gold_with_peers"
 
 def censoring_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag outlets whose monthly totals show two of three signs of a cap: too steady, repeated or too round."""
-    warehouse = Warehouse.open(spark, data_dir)
-    signals = targets.censoring_signals(sales.monthly_rollup(*warehouse.together("transactions", "profiles")))
+    signals = targets.censoring_signals(Warehouse.open(spark, data_dir).rollup)
     return signals.select("outlet_id", "n_months", "cv", "repeat_r", "round_r", "is_censored")
 
 
@@ -61,11 +60,10 @@ def approx_outlet_percentiles(spark: SparkSession, data_dir: str, rank_error: fl
 def flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three ways of spotting capped outlets: censoring, constraint score and low variation."""
     warehouse = Warehouse.open(spark, data_dir, reuse_transactions=True)
-    transactions, profiles = warehouse.together("transactions", "profiles")
     months, signals = run_together(
-        spark, [lambda: materialize(sales.outlet_months(transactions)), lambda: warehouse.signals]
+        spark, [lambda: materialize(sales.outlet_months(warehouse.transactions)), lambda: warehouse.signals]
     )
-    censoring = targets.censoring_signals(sales.listed_months(months, profiles))
+    censoring = targets.censoring_signals(sales.listed_months(months, warehouse.profiles))
     return constraints.flag_agreement(censoring, signals, exploration.monthly_variation(months))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uncapped.operators import sales, sketches, targets
+from uncapped.operators import sketches, targets
 from uncapped.operators.targets import COHORT, FORECAST_MONTH, FORECAST_YEAR
 from uncapped.plans.warehouse import Warehouse
 
@@ -17,9 +17,8 @@ def cohort_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cohort_ceiling(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
     """Estimate each cohort's median and 90th percentile of monthly volume in one pass, with nothing stored."""
-    warehouse = Warehouse.open(spark, data_dir)
     return sketches.approximate_percentiles(
-        sales.monthly_rollup(*warehouse.together("transactions", "profiles")),
+        Warehouse.open(spark, data_dir).rollup,
         COHORT,
         "volume_liters",
         {"approx_median": 0.5, "approx_p90": targets.COHORT_CEILING_FRACTION},

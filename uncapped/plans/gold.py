@@ -27,12 +27,13 @@ def outlet_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_features(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Build the gold table: clean transactions with outlet, position, season, holidays and nearby places."""
-    return Lake(spark, output_root).write(Warehouse.open(spark, data_dir).gold, GOLD, MASTER_FEATURES)
+    gold = Warehouse.open(spark, data_dir, reuse_transactions=True).gold
+    return Lake(spark, output_root).write(gold, GOLD, MASTER_FEATURES)
 
 
 def numeric_downcast(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store a copy of the gold table in the narrowest numeric types that hold its values, and list those types."""
-    gold = materialize(Warehouse.open(spark, data_dir).gold)
+    gold = materialize(Warehouse.open(spark, data_dir, reuse_transactions=True).gold)
     types = materialize(profiling.narrowest_types(gold, NARROW_INTEGERS, NARROW_FLOATS))
     Lake(spark, output_root).write(profiling.downcast(gold, types), GOLD, f"{MASTER_FEATURES}_compact")
     return types
@@ -52,7 +53,7 @@ def season_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the clean transactions to outlet-months and attach each outlet's best month."""
-    return sales.monthly_rollup(*Warehouse.open(spark, data_dir).together("transactions", "profiles"))
+    return Warehouse.open(spark, data_dir).rollup
 
 
 def monthly_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def monthly_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
         return lookup_join(warehouse.monthly, warehouse.cohorts, COHORT, spread_by=["outlet_id"])
 
     months, surroundings = run_together(spark, [compared_months, lambda: warehouse.surroundings])
-    dated = enrichment.with_holiday_count(months, warehouse.holidays, "outlet_id")
+    dated = enrichment.with_holiday_count(months, warehouse.holidays, spread_by=["outlet_id"])
     flags = warehouse.censoring.select("outlet_id", "historical_max_volume", "is_censored")
     panel = dated.join(surroundings, "outlet_id").join(flags, "outlet_id")
     added = ["latitude", "longitude", "seasonality_index", "holiday_count", *count_columns()]

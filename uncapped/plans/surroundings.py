@@ -37,14 +37,14 @@ def outlet_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_join_points(spark: SparkSession, data_dir: str, radius_m: int = CATCHMENT_RADIUS_M) -> DataFrame:
     """Pair every outlet with each relevant map point in reach."""
-    sites = spatial.project(Warehouse.open(spark, data_dir).positions)
+    sites = _sites(spark, data_dir)
     points = places.place_points(read_table(spark, data_dir, MAP_POINTS))
     return spatial.points_within(sites, points, radius_m).select("outlet_id", "poi_id", "poi_type", "distance_m")
 
 
 def radius_join_shapes(spark: SparkSession, data_dir: str, radius_m: int = CATCHMENT_RADIUS_M) -> DataFrame:
     """Pair every outlet with each relevant map line or area of which any piece is in reach."""
-    sites = spatial.project(Warehouse.open(spark, data_dir).positions)
+    sites = _sites(spark, data_dir)
     edges = materialize(places.place_edges(read_table(spark, data_dir, MAP_SHAPES)))
     return spatial.shapes_within(sites, edges, radius_m).select("outlet_id", "shape_id", "poi_type", "distance_m")
 
@@ -68,3 +68,7 @@ def poi_radius_sweep(spark: SparkSession, data_dir: str, radii_m: Sequence[int]
     place_map, positions = Warehouse.open(spark, data_dir).together("place_map", "positions")
     counted = place_map.count_around(positions, radii_m)
     return counted.select("outlet_id", F.inline(F.array(*map(counts_at, radii_m))))
+
+
+def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(spatial.project(Warehouse.open(spark, data_dir).coordinates).select("outlet_id", "x", "y"))

@@ -112,7 +112,7 @@ class Warehouse:
     @derived
     def profiles(self) -> DataFrame:
         """One row per listed outlet."""
-        return materialize(sales.outlet_profiles(self.outlets))
+        return sales.outlet_profiles(self.outlets)
 
     @derived
     def positions(self) -> DataFrame:
@@ -136,11 +136,15 @@ class Warehouse:
         transactions, surroundings = self.together("transactions", "surroundings")
         return enrichment.master_features(transactions, self.outlets, surroundings, self.seasonality, self.holidays)
 
+    @derived
+    def rollup(self) -> DataFrame:
+        """The monthly totals of the listed outlets with their best month, not stored, for jobs that read them once."""
+        return sales.monthly_rollup(self.transactions, self.profiles)
+
     @derived
     def monthly(self) -> DataFrame:
-        """The monthly totals of the listed outlets, with each month's first and last distributor."""
-        transactions, profiles = self.together("transactions", "profiles")
-        return materialize(sales.listed_months(sales.supplied_months(transactions), profiles))
+        """The stored monthly totals of the listed outlets, with each month's first and last distributor."""
+        return materialize(sales.listed_months(sales.supplied_months(self.transactions), self.profiles))
 
     @derived
     def distributors(self) -> DataFrame:
@@ -188,10 +192,17 @@ class Warehouse:
         """The benchmarks of each peer group."""
         return peers.peer_ceilings(self.transactions, self.outlets, self.signals)
 
+    @derived
+    def gold_with_statistics(self) -> DataFrame:
+        """The gold table with the statistics of each row's outlet."""
+        surroundings, statistics = self.together("surroundings", "statistics")
+        per_outlet = surroundings.join(statistics, "outlet_id")
+        return enrichment.master_features(self.transactions, self.outlets, per_outlet, self.seasonality, self.holidays)
+
     @derived
     def gold_with_peers(self) -> DataFrame:
         """The gold table with outlet statistics and peer benchmarks."""
-        return peers.with_peer_ceilings(*self.together("gold", "statistics", "peer_ceilings"))
+        return peers.with_peer_ceilings(*self.together("gold_with_statistics", "peer_ceilings"))
 
     @derived
     def calendar_months(self) -> DataFrame:
@@ -216,7 +227,7 @@ class Warehouse:
     @derived
     def peer_pattern_training(self) -> DataFrame:
         """The training rows of the peer-pattern model."""
-        return features.peer_pattern_frame(*self.together("gold", "statistics"))
+        return features.peer_pattern_frame(self.gold_with_statistics)
 
     @derived
     def clustered_targets(self) -> DataFrame:

@@ -76,23 +76,27 @@ class KeyedTable(BatchTable):
     """A table with one row per key, where a batch holds only the rows that changed. Keys must not be null.
 
     The newest row of a key wins on reading. Every ``compact_every`` batches the merged table is written in full, and
-    the older batches are never read again.
+    the older batches are never read again. If one of the keys is a ``time_key``, files are sorted by it, and a read
+    of matching rows skips what is older than all of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], time_key: str | None = None, compact_every: int = 16
+    ):
         super().__init__(spark, path)
         self.keys = list(keys)
+        self.time_key = time_key
         self.compact_every = compact_every
 
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Insert or replace rows, unless the batch is committed already. A row marked ``_removed`` drops its key."""
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        if len(self.batches(before=number)) < self.compact_every:
-            self._commit(changes, number, _PARTIAL)
-        else:
+        rows, kind = changes, _PARTIAL
+        if len(self.batches(before=number)) >= self.compact_every:
             unchanged = self.latest(before=number).join(changes, self.keys, "left_anti")
-            self._commit(changes.unionByName(unchanged), number, _FULL)
+            rows, kind = changes.unionByName(unchanged), _FULL
+        self._commit(rows.sortWithinPartitions(self.time_key) if self.time_key else rows, number, kind)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those of them that share the key columns of a row in ``matching``."""
@@ -105,6 +109,8 @@ class KeyedTable(BatchTable):
             rows = self._scan_with_numbers(numbers)
             if matching is None:
                 return rows
+            if self.time_key in matching.columns:
+                rows = rows.filter(F.col(self.time_key) >= matching.agg(F.min(self.time_key)).scalar())
             return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
 
         numbers = self.batches(before)

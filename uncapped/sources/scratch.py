@@ -9,6 +9,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from uncapped.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="uncapped-"))
         return (configured or context.getCheckpointDir()).rstrip("/")

@@ -1,10 +1,13 @@
 """What the streaming jobs share: reading a feed, and running a batch handler with a checkpoint."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from uncapped.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from uncapped.sources.lake import Lake
 from uncapped.sources.scratch import materialize, scratch_scope
 from uncapped.sources.tables import SCHEMAS
@@ -49,15 +52,9 @@ class StreamJob(ABC):
         """Start the query, or resume it from its checkpoint. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.plan(feed).writeStream.outputMode("update").foreachBatch(self._handle)
         writer = writer.option("checkpointLocation", self.lake.path("checkpoints", self.name))
-        settings = feed.sparkSession.conf
-        unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
-        for key in unset:
-            settings.set(key, STATE_SETTINGS[key])
-        try:
+        spark = feed.sparkSession
+        with _defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in unset:
-                settings.unset(key)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -67,3 +64,16 @@ class StreamJob(ABC):
         # Storing the batch runs the stateful plan exactly once, however many tables are fed from it.
         with scratch_scope():
             self.process(materialize(batch, self.lake.spark), number)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just long enough for a starting query to copy them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

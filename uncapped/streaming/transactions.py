@@ -11,7 +11,7 @@ from uncapped.functions.months import is_late
 from uncapped.operators import cleaning, constraints
 from uncapped.operators.screening import Screening
 from uncapped.session import run_together
-from uncapped.sources.batches import BatchTable, KeyedTable
+from uncapped.sources.batches import REMOVED, BatchTable, KeyedTable
 from uncapped.sources.lake import GOLD, QUARANTINE, SILVER, Lake, tag_dataset
 from uncapped.sources.scratch import materialize
 from uncapped.sources.tables import OUTLET_MONTH, TRANSACTION_KEY, TRANSACTION_MEASURES, TRANSACTIONS
@@ -64,7 +64,7 @@ class MonthlyVolume:
     """Outlet-month totals. A batch is added to the stored totals of the months it touches, however old they are."""
 
     def __init__(self, lake: Lake):
-        self.totals = KeyedTable(lake.spark, lake.path(GOLD, "monthly_volume_live"), OUTLET_MONTH)
+        self.totals = KeyedTable(lake.spark, lake.path(GOLD, "monthly_volume_live"), OUTLET_MONTH, "cal_year")
 
     def update(self, accepted: DataFrame, number: int) -> None:
         counts = F.lit(1).cast("long").alias("n_rows"), is_late().cast("long").alias("n_late_rows")
@@ -80,22 +80,27 @@ class ConstraintFlags:
     """Each outlet's constraint score and flag, as the batch job would give them, without rereading its history.
 
     The moments of a batch are merged into the stored ones. The ceiling rate must judge old rows against a new
-    maximum; as a maximum only grows, it is enough to remember the volumes that were near it when they arrived.
+    maximum; as a maximum only grows, it is enough to remember the volumes that are near the current one.
     """
 
     def __init__(self, lake: Lake, scoring: constraints.ConstraintScoring = constraints.ConstraintScoring()):
         self.scoring = scoring
         self.flags = KeyedTable(lake.spark, lake.path(GOLD, "constraint_flags_live"), ["outlet_id"])
-        self.peaks = BatchTable(lake.spark, lake.path(SILVER, "peak_volumes_live"))
+        self.peaks = KeyedTable(lake.spark, lake.path(SILVER, "peak_volumes_live"), ["outlet_id", "volume_liters"])
 
     def update(self, accepted: DataFrame, number: int) -> None:
         moments = constraints.volume_moments(accepted)
+        volumes = accepted.select(*self.peaks.keys, "row_id", F.lit(1).alias("n_rows"))
         if self.flags.batches(before=number):
             moments = constraints.merge_moments(moments, self.flags.read(before=number))
+            volumes = volumes.unionByName(self.peaks.read(before=number), allowMissingColumns=True)
         moments = materialize(moments)
 
-        near_on_arrival = constraints.near_ceiling(accepted, moments, "row_id", self.scoring)
-        self.peaks.append(near_on_arrival.groupBy("outlet_id", "volume_liters").count(), number)
-        still_near = constraints.near_ceiling(self.peaks.read(), moments, "volume_liters", self.scoring)
-        near_counts = still_near.groupBy("outlet_id").agg(F.sum("count").alias("n_near_ceiling"))
+        judged = constraints.mark_near_ceiling(volumes, moments, ["row_id", "volume_liters"], self.scoring)
+        is_near, is_stored = F.col("is_near_ceiling"), F.col("row_id").isNull()
+        peaks = judged.filter(is_near | is_stored).groupBy(*self.peaks.keys, (~is_near).alias(REMOVED))
+        self.peaks.upsert(peaks.agg(F.sum("n_rows").alias("n_rows")), number)
+
+        still_near = self.peaks.scan([number]).filter(~F.col(REMOVED))
+        near_counts = still_near.groupBy("outlet_id").agg(F.sum("n_rows").alias("n_near_ceiling"))
         self.flags.upsert(constraints.score_outlets(moments, near_counts, self.scoring), number)
