@@ -3,7 +3,8 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from uncapped.sources import files
@@ -26,21 +27,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, mode="overwrite")
 
 
-def read_csv_inferred(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Scan headed CSV files of an unknown layout, with column types inferred from all their values."""
-    return spark.read.options(**_DIALECT).csv(paths, inferSchema=True, multiLine=multiline, enforceSchema=False)
+    return _reader(spark, paths).csv(paths, inferSchema=True)
 
 
-def read_csv_text(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
-    """Scan CSV files that share one header, with every field as text and the ``_unparsed`` column added.
-
-    Values may span lines, at the price of one task per file. Without ``multiline``, large files are split too.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+def read_csv_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Scan CSV files that share one header, with every field as text and the ``_unparsed`` column added."""
+    reader = _reader(spark, paths)
     schema = reader.csv(paths).schema.add(UNPARSED, StringType())
     return reader.csv(paths, schema=schema, columnNameOfCorruptRecord=UNPARSED)
 
 
+def _reader(spark: SparkSession, paths: list[str]) -> DataFrameReader:
+    """A reader that splits large files over many tasks, unless a value spans lines and a split could cut it.
+
+    Such a value leaves a line with an odd number of quotes, which a parallel scan of the lines finds.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    open_lines = spark.read.text(paths).filter(quotes % 2 == 1).count()
+    return spark.read.options(**_DIALECT, multiLine=open_lines > 0, enforceSchema=False)
+
+
 def find_sources(spark: SparkSession, input_dir: str, known_tables: Sequence[str]) -> dict[str, list[str]]:
     """The CSV files, and folders of CSV files, in ``input_dir``, by the table that they belong to.
 

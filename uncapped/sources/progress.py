@@ -1,24 +1,19 @@
 """A record of which stages of a run have finished, so that a stopped run resumes where it was."""
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from uncapped.sources import files
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], settings: object) -> str:
     """A digest that changes when the settings do, or the name, size or time of any file under ``paths``."""
-
-    def walk(path: str) -> Iterator[files.Entry]:
-        for entry in files.list_folder(spark, path):
-            yield from walk(entry.path) if entry.is_folder else [entry]
-
-    digest = hashlib.sha256(repr(settings).encode())
-    for entry in (entry for path in paths for entry in walk(path)):
-        digest.update(repr(entry).encode())
-    return digest.hexdigest()
+    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    hashes = listing.select(F.xxhash64("path", "length", "modificationTime").alias("hash")).distinct()
+    return hashlib.sha256(repr((hashes.agg(F.bit_xor("hash")).first()[0], settings)).encode()).hexdigest()
 
 
 class Progress:
