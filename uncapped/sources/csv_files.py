@@ -16,6 +16,8 @@ UNPARSED = "_unparsed"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this would swallow NUL characters in quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
