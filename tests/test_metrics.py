@@ -30,7 +30,7 @@ def test_without_any_valid_pair_the_metrics_job_says_so(spark, empty_dir):
 
 
 def test_steps_follow_the_row_ids_however_they_are_spread(spark):
-    row_ids = [-(2**63), -(2**42), -1, 0, 2**20 - 1, 2**20, 2**42, 2**63 - 1]
+    row_ids = [-(2**63), -(2**47), -1, 0, 2**30 - 1, 2**30, 2**47, 2**63 - 1]
     steps = metrics.naive_errors(pairs(spark, [0, 8, 1, 7, 2, 6, 3, 5], [0] * 8, row_ids))
     assert rows_of(steps) == [("m", 8 + 7 + 6 + 5 + 4 + 3 + 2)]
 

@@ -41,8 +41,7 @@ def web_mercator(latitude: Column, longitude: Column) -> Point:
 
 def distance(a: Point, b: Point) -> Column:
     """The straight-line distance between two points."""
-    dx, dy = a.x - b.x, a.y - b.y
-    return F.sqrt(dx * dx + dy * dy)
+    return F.sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2)
 
 
 def along(start: Point, end: Point, fraction: Column) -> Point:
@@ -53,7 +52,7 @@ def along(start: Point, end: Point, fraction: Column) -> Point:
 def distance_to_segment(origin: Point, start: Point, end: Point) -> Column:
     """The distance to the nearest point of a segment, which may have no length."""
     dx, dy = end.x - start.x, end.y - start.y
-    reach = F.try_divide((origin.x - start.x) * dx + (origin.y - start.y) * dy, dx * dx + dy * dy)
+    reach = F.try_divide((origin.x - start.x) * dx + (origin.y - start.y) * dy, dx**2 + dy**2)
     return distance(origin, along(start, end, F.least(F.greatest(reach, F.lit(0.0)), F.lit(1.0))))
 
 
@@ -61,13 +60,13 @@ def distance_to_box(origin: Point, corner: Point, opposite: Point) -> Column:
     """The distance to the nearest point of a box, 0 inside it. Nothing in the box can be nearer."""
     sides = zip(origin, corner, opposite)
     dx, dy = (F.greatest(F.least(a, b) - at, at - F.greatest(a, b), F.lit(0.0)) for at, a, b in sides)
-    return F.sqrt(dx * dx + dy * dy)
+    return F.sqrt(dx**2 + dy**2)
 
 
 def distance_to_far_corner(origin: Point, corner: Point, opposite: Point) -> Column:
     """The distance to the farthest point of a box. Nothing in the box can be farther."""
     dx, dy = (F.greatest(F.abs(a - at), F.abs(b - at)) for at, a, b in zip(origin, corner, opposite))
-    return F.sqrt(dx * dx + dy * dy)
+    return F.sqrt(dx**2 + dy**2)
 
 
 def crosses_eastward_ray(origin: Point, start: Point, end: Point) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 def present(field: StructField) -> Column:
     """The value of a column, or null where it is missing."""
-    value = F.col("`" + field.name.replace("`", "``") + "`")
+    value = F.col(field.name)
     if isinstance(field.dataType, StringType):
         return F.when(value != "", value)
     if isinstance(field.dataType, (DoubleType, FloatType)):

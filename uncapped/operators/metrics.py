@@ -27,8 +27,8 @@ CALIBRATION_BINS = 10
 RISK_THRESHOLDS = tuple(tenths / 10 for tenths in range(1, 10))
 HEADLINE_METRICS = ("mae", "rmse", "mape", "r2", "n_samples")
 
-# Row ids are grouped by dropping this many low bits at a time, which bounds every window at about four million rows.
-_ID_BITS_PER_LEVEL = (20, 22, 22)
+# Row ids are grouped by dropping this many low bits at a time, which bounds every window at 131,072 rows.
+_ID_BITS_PER_LEVEL = (13, 17, 17, 17)
 
 
 def valid_pairs(scored: DataFrame, *model_names: str) -> DataFrame:

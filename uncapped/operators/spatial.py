@@ -97,17 +97,17 @@ def shapes_within(sites: DataFrame, edges: DataFrame, radius_m: float) -> DataFr
     edge_cells = _with_touched_cells(edges, width).select(*shape, *_EDGE, *_CELL)
     edge_cells = edge_cells.union(_with_cells_to_the_west(rings, width).select(*shape, *_EDGE, *_CELL))
 
-    site, start, end = point("x", "y"), point("start_x", "start_y"), point("end_x", "end_y")
+    pair = point("x", "y"), point("start_x", "start_y"), point("end_x", "end_y")
     is_near = F.col("_level") == _NEAR
-    gap = geometry.distance_to_segment(site, start, end)
-    # The cheap test on the bounding box turns most pairs away.
-    is_in_reach = (geometry.distance_to_box(site, start, end) <= width) & (gap <= radius_m)
-    hits = block_join(site_cells, edge_cells, _CELL).filter(
-        F.when(is_near, is_in_reach).otherwise(geometry.crosses_eastward_ray(site, start, end))
-    )
+    # The cheap test on an edge's bounding box turns most pairs away.
+    may_be_in_reach = geometry.distance_to_box(*pair) <= width
+    matters = F.when(is_near, may_be_in_reach).otherwise(geometry.crosses_eastward_ray(*pair))
+    hits = block_join(site_cells, edge_cells, _CELL).filter(matters)
+
     is_inside = F.count_if(~is_near) % 2 == 1
-    distance = F.when(is_inside, 0.0).otherwise(F.min(F.when(is_near, gap)))
-    return hits.groupBy(*sites.columns, *shape).agg(distance.alias("distance_m")).dropna(subset="distance_m")
+    distance = F.when(is_inside, 0.0).otherwise(F.min(F.when(is_near, geometry.distance_to_segment(*pair))))
+    measured = hits.groupBy(*sites.columns, *shape).agg(distance.alias("distance_m"))
+    return measured.filter(F.col("distance_m") <= radius_m)
 
 
 def _cell_width(radius_m: float) -> float:
