@@ -14,6 +14,8 @@ NEED_ROWS = ("regression_metrics", "table_profile")
 # What a job must not depend on. Without broadcasts, joins take the paths that they take on large tables.
 UNUSUAL_SESSION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "2",
     "spark.sql.session.timeZone": "Pacific/Auckland",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

@@ -22,6 +22,8 @@ from uncapped.sources.tables import LINEAGE, ROW_ID
 DUPLICATED = "duplicated_record"
 INCOMPLETE = "null_in_mandatory_field"
 
+_COPIES = "_copies"
+
 
 @dataclass(frozen=True)
 class Screening:
@@ -39,9 +41,8 @@ class Screening:
     # The rows still in the chain, with helper columns, and the (reason, passes) rules that they have yet to meet.
     rows: DataFrame
     rules: tuple[tuple[str, Column], ...] = ()
-    # The input of the ``deduplicate`` that produced ``rows``, and rejects from before that.
-    copies: DataFrame | None = None
-    set_aside: tuple[DataFrame, ...] = ()
+    # The chain whose kept rows were deduplicated or rewritten into ``rows``.
+    earlier: Screening | None = None
 
     @classmethod
     def of(cls, source: DataFrame, row_id: str = ROW_ID, *, keep_blanks: bool = False) -> Screening:
@@ -56,7 +57,15 @@ class Screening:
     @property
     def rejected(self) -> DataFrame:
         """Every rejection: the row in the types of the source, with its ``_failure_reason``."""
-        return reduce(DataFrame.unionByName, self._rejections)
+        rejects = self.verdicts.filter(F.col(FAILURE_REASON).isNotNull())
+        if _COPIES in self.rows.columns:
+            # Matching on the row id, not on the key, keeps a heavily repeated key spread out.
+            unrepeated = self.rows.filter(F.col(_COPIES) == 1).select(self.row_id)
+            repeated = self.earlier.kept.join(unrepeated, self.row_id, "left_anti")
+            rejects = rejects.unionByName(repeated.withColumn(FAILURE_REASON, F.lit(DUPLICATED)))
+        as_source = [F.col(field.name).cast(field.dataType) for field in self.source.schema]
+        rejects = rejects.select(*as_source, FAILURE_REASON)
+        return self.earlier.rejected.union(rejects) if self.earlier else rejects
 
     @property
     def verdicts(self) -> DataFrame:
@@ -127,19 +136,18 @@ class Screening:
         """
         keys = list(keys or self._business_columns)
         others = [column for column in self.source.columns if column not in (*keys, self.row_id)]
-        copies = self.kept
-        firsts = copies.groupBy(*keys).agg(
+        firsts = self.kept.groupBy(*keys).agg(
             F.min(self.row_id).alias(self.row_id),
-            F.count("*").alias("_copies"),
+            F.count("*").alias(_COPIES),
             *[F.min_by(column, self.row_id).alias(column) for column in others],
         )
-        return Screening(self.source, self.row_id, firsts, copies=copies, set_aside=self._rejections)
+        return Screening(self.source, self.row_id, firsts, earlier=self)
 
     def _convert(self, column: str, converted: Column) -> Screening:
         return self.require_convertible(column, converted)._rewrite(column, converted)
 
     def _rewrite(self, column: str, value: Column) -> Screening:
-        return Screening(self.source, self.row_id, self.kept.withColumn(column, value), set_aside=self._rejections)
+        return Screening(self.source, self.row_id, self.kept.withColumn(column, value), earlier=self)
 
     @property
     def _business_columns(self) -> list[str]:
@@ -153,14 +161,3 @@ class Screening:
     def _reasons(self) -> list[Column]:
         none = F.lit(None).cast("string")
         return [F.when(passes, none).otherwise(reason) for reason, passes in self.rules] or [none]
-
-    @property
-    def _rejections(self) -> tuple[DataFrame, ...]:
-        latest = [self.verdicts.filter(F.col(FAILURE_REASON).isNotNull())]
-        if self.copies is not None:
-            # Matching on the row id, not on the key, keeps a heavily repeated key spread out.
-            unrepeated = self.rows.filter(F.col("_copies") == 1).select(self.row_id)
-            repeated = self.copies.join(unrepeated, self.row_id, "left_anti")
-            latest.append(repeated.withColumn(FAILURE_REASON, F.lit(DUPLICATED)))
-        as_source = [F.col(field.name).cast(field.dataType) for field in self.source.schema]
-        return (*self.set_aside, *[rejects.select(*as_source, FAILURE_REASON) for rejects in latest])

@@ -2,6 +2,7 @@
 
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,37 +12,32 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
-    size: int
-    modified: int
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """The direct children of a folder, by name. A folder that does not exist has none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    entries = []
-    for status in file_system.listStatus(location):
-        child = status.getPath()
-        size, modified = status.getLen(), status.getModificationTime()
-        entries.append(Entry(child.getName(), child.toString(), status.isDirectory(), size, modified))
-    return sorted(entries)
+    children = [(status.getPath(), status.isDirectory()) for status in file_system.listStatus(location)]
+    return sorted(Entry(child.getName(), child.toString(), is_folder) for child, is_folder in children)
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -51,7 +47,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

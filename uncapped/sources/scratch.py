@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from uncapped.session import is_local
+from uncapped.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +47,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, mode="errorifexists")
     _drop_later(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -68,8 +69,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _drop_later(spark: SparkSession, just_written: str) -> None:
-    made = spark._jvm.org.apache.hadoop.fs.Path(just_written)
-    file_system = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, made = files.locate(spark, just_written)
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(lambda: file_system.delete(made, True))
     else:
