@@ -28,6 +28,11 @@ def share_of(condition: Column) -> Column:
     return F.try_divide(F.count_if(condition), F.count("*"))
 
 
+def weighted_mean(value: Column, weight: str) -> Column:
+    """Aggregate: the mean of a number, or the share of a condition, with each row counting by its weight."""
+    return F.try_divide(F.sum(value.cast("double") * F.col(weight)), F.sum(weight))
+
+
 def is_constant(value: Column | str) -> Column:
     """Aggregate: whether all values of a group are equal."""
     return F.min(value) == F.max(value)
