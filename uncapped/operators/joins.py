@@ -28,32 +28,39 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     key_source: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a table with few rows per key. ``how`` must not be right or full.
 
     A lookup whose size passes the broadcast check is broadcast. Otherwise hot keys are salted: their facts are
     spread over slices by a hash of the ``spread_by`` columns, and their lookup rows are repeated for each slice.
-    Hot keys are counted in ``key_source``, for callers that hold a cheaper table with much the same keys.
+    Hot keys are counted in ``key_source``, for callers that hold a cheaper table with much the same keys. Nothing
+    is counted if the lookup has one row per key with the number of its facts in the column ``counted_in``.
     """
     keys = list(keys)
     if not fits_broadcast(lookup):
         # The planner's size of a derived table is only an upper estimate; the size of a stored one is known.
-        lookup = materialize(lookup)
+        lookup = lookup if _is_stored(lookup) else materialize(lookup)
         if not fits_broadcast(lookup):
-            hot_keys = _hot_keys(facts if key_source is None else key_source, keys)
-            return _salted_join(facts, lookup, keys, how, spread_by, hot_keys)
+            key_hash = F.xxhash64(*keys).alias("_key_hash")
+            if counted_in:
+                sizes = lookup.select(key_hash, F.col(counted_in).alias("count"))
+            else:
+                sizes = materialize((facts if key_source is None else key_source).groupBy(key_hash).count())
+            return _salted_join(facts, lookup, keys, how, spread_by, _hot_keys(sizes))
     return facts.join(F.broadcast(lookup), keys, how)
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashes of the keys that need several slices: fewer than there are slices in all, so safe to broadcast."""
-    all_slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    # The rollup adds the total as the largest row, so one pass gives both the sizes and their shares.
-    sizes = facts.select(F.xxhash64(*keys).alias("_key_hash")).rollup("_key_hash").count()
-    largest = materialize(sizes.orderBy(F.desc("count")).limit(all_slices + 1))
-    total = largest.agg(F.max("count")).first()[0] or 1
-    slices = largest.select("_key_hash", F.ceil(F.col("count") / total * all_slices).alias("_slices"))
-    return slices.dropna().filter(F.col("_slices") > 1)
+def _is_stored(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
+def _hot_keys(sizes: DataFrame) -> DataFrame:
+    """The keys that need several slices. Each holds more than one slice's share, so they are few and safe to send."""
+    all_slices = SLICES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    slice_rows = max((sizes.agg(F.sum("count")).first()[0] or 0) / all_slices, 1)
+    hot = sizes.filter(F.col("count") > slice_rows)
+    return hot.select("_key_hash", F.ceil(F.col("count") / slice_rows).alias("_slices"))
 
 
 def _salted_join(

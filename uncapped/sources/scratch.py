@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -46,10 +46,22 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     table is made here under a new name, and goes at the end of the enclosing ``scratch_scope`` or of the application.
     """
     spark = reader or rows.sparkSession
+    with scratch_folder(spark) as path:
+        return _store(rows, path, spark)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and at once drop the scratch tables that it made on the way."""
+    with scratch_folder(spark) as path, scratch_scope():
+        return _store(step(), path, spark)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path to write to inside the block. What is written there lasts as long as a materialized table."""
     path = new_folder(spark, "scratch")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, mode="errorifexists")
+    yield path
     _drop_later(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -68,6 +80,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, mode="errorifexists")
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 def _drop_later(spark: SparkSession, just_written: str) -> None:
     file_system, made = files.locate(spark, just_written)
     if (cleanup := _cleanup.get()) is not None:
