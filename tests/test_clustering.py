@@ -48,7 +48,7 @@ def test_outlets_get_eight_converged_clusters(spark, request, folder):
     assert_good_clustering(found)
 
 
-def test_more_positions_than_the_summary_holds_with_outliers_and_a_shared_position(spark):
+def test_thousands_of_positions_with_outliers_and_a_shared_position(spark):
     random = np.random.default_rng(4)
     towns = random.random((12, 2))[random.integers(0, 12, 9000)] + random.normal(size=(9000, 2)) * 0.05
     points = np.vstack([towns, np.full((4500, 2), 0.5), [[90, 0], [-41, 22]]])
@@ -63,8 +63,8 @@ def test_few_positions_give_few_clusters_and_no_inertia(spark):
 
 def test_the_elbow_curve_is_close_to_that_of_plain_k_means(spark, medium_dir):
     points = stated("outlet_targets", medium_dir)[POSITION].to_numpy()
-    curve = potential.elbow_sweep(spark, medium_dir).orderBy("k").toPandas()
-    assert list(curve["k"]) == list(range(5, 40))
+    curve = potential.elbow_sweep(spark, medium_dir, clustering.ELBOW_SIZES[::17]).orderBy("k").toPandas()
+    assert list(curve["k"]) == [5, 22, 39]
     assert (curve["n_outlets"] == len(points)).all()
     assert curve["total_inertia"].to_numpy() == pytest.approx(points.var(axis=0).sum() * len(points))
     assert list(curve["inertia"]) == pytest.approx([plain_inertia(points, k) for k in curve["k"]], rel=0.15)

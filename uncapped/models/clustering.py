@@ -1,46 +1,40 @@
-"""K-means on latitude and longitude, for many numbers of clusters and many starts at once.
+"""K-means on latitude and longitude: the best of several MLlib starts, each on all positions."""
 
-MLlib's ``KMeans`` fits one start at a time, so a sweep over 35 sizes with ten starts each would read the positions
-thousands of times. Here all runs share their passes. Starts are seeded on a grid summary of bounded size, in which
-an outlier keeps a cell of its own. They are then compared, and the best refined, on all positions.
-"""
-
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uncapped.functions.geometry import Point, distance, point
 from uncapped.functions.records import record
 from uncapped.operators.joins import lookup_join
-from uncapped.operators.sketches import approximate_distinct
-from uncapped.session import ship_with_tasks, shuffle_partitions
-from uncapped.sources.scratch import materialize
-
-ship_with_tasks(__name__)
+from uncapped.session import run_together, shuffle_partitions
+from uncapped.sources.scratch import checkpoint, materialize, scratch_scope
 
 GEO_CLUSTERS = 8
 ELBOW_SIZES = range(5, 40)
-SUMMARY_CELLS = 4096
+CONCURRENT_STARTS = 10
+# Every iteration is a Spark job, so smaller tasks than this cost more to schedule than they save.
+MIN_TASK_POSITIONS = 65_536
 
 _POSITION = ["latitude", "longitude"]
-# The summary grid has 2^level cells per degree. At the coarsest level the whole globe fits into the summary.
-_GRID_LEVELS = range(-3, 45)
-_MOVES = "run int, center int, weight double, pull_latitude double, pull_longitude double, inertia double"
+# Far outliers use up the first steps of the seeding, so MLlib's two steps may find fewer centres than asked for.
+_SEEDING_STEPS = 5
 
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """A run has converged once no centre would move by more than ``tolerance`` times the typical cluster radius."""
+    """A start has converged once no centre moves by more than ``tolerance`` times the spread of the positions."""
 
     starts: int = 10
     seed: int = 42
     max_iterations: int = 300
-    tolerance: float = 0.008
+    tolerance: float = 0.001
 
 
 @dataclass(frozen=True)
@@ -54,32 +48,31 @@ class Clustering:
 def fit_kmeans(
     rows: DataFrame, sizes: Sequence[int], settings: KMeansSettings = KMeansSettings()
 ) -> dict[int, Clustering]:
-    """The best clustering of the rows' positions for each number of clusters in ``sizes``."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    counted = rows.groupBy(*_POSITION).agg(F.count("*").cast("double").alias("weight"))
-    positions = materialize(counted.repartition(partitions, *_POSITION))
-    summary = _summarize(positions)
-    if len(summary) == 0:
-        return {size: Clustering([], 0.0) for size in sizes}
-
-    size_of_run = [size for _ in range(settings.starts) for size in sizes]
-    runs = rows.sparkSession.range(len(size_of_run), numPartitions=min(partitions, len(size_of_run)))
-    seeded = runs.mapInPandas(partial(_seed_in_task, summary, size_of_run, settings), "run int, centers array<double>")
-    centers = {run: np.reshape(flat, (-1, 2)) for run, flat in seeded.collect()}
-
-    fitted = {}
-    for _ in range(settings.max_iterations):
-        moves = _measure(positions, centers)
-        worst_first = sorted(centers, key=lambda run: (np.float32(moves[run][:, 3].sum()), run), reverse=True)
-        best_runs = {size_of_run[run]: run for run in worst_first}
-        for size, run in best_runs.items():
-            occupied = centers[run][moves[run][:, 0] > 0]
-            fitted[size] = Clustering(sorted(map(tuple, occupied.tolist())), float(moves[run][:, 3].sum()))
-        moved = {run: _moved(centers[run], moves[run], settings.tolerance) for run in best_runs.values()}
-        centers = {run: new for run, new in moved.items() if new is not None}
-        if not centers:
-            break
-    return fitted
+    """The best clustering of the rows' positions for each number of clusters in ``sizes``.
+
+    Rows that share a position are one weighted point. With no more positions than clusters, each is its own centre.
+    """
+    spark = rows.sparkSession
+    with scratch_scope():
+        counted = materialize(rows.groupBy(*_POSITION).agg(F.count("*").alias("weight")))
+        n_positions, variance = counted.agg(F.count("*"), sum(map(F.var_pop, _POSITION))).first()
+        tasks = min(n_positions // MIN_TASK_POSITIONS + 1, shuffle_partitions(spark))
+        ordered = counted.repartition(tasks, *_POSITION).sortWithinPartitions(*_POSITION)
+        positions = checkpoint(VectorAssembler(inputCols=_POSITION, outputCol="features").transform(ordered))
+
+        def run(size: int, start: int) -> Clustering:
+            if size >= n_positions:
+                return Clustering(sorted(map(tuple, counted.select(*_POSITION).take(size))), 0.0)
+            learner = KMeans(k=size, weightCol="weight", initSteps=_SEEDING_STEPS, seed=settings.seed + start)
+            learner.setParams(maxIter=settings.max_iterations, tol=settings.tolerance * math.sqrt(variance))
+            model = learner.fit(positions)
+            centers = zip(model.clusterCenters(), model.summary.clusterSizes)
+            return Clustering(sorted(tuple(at.tolist()) for at, held in centers if held), model.summary.trainingCost)
+
+        starts = [(size, start) for size in sizes for start in range(settings.starts if size < n_positions else 1)]
+        found = run_together(spark, [partial(run, *start) for start in starts], CONCURRENT_STARTS)
+    worst_first = sorted(zip(starts, found), key=lambda pair: pair[1].inertia, reverse=True)
+    return {size: clustering for (size, _), clustering in worst_first}
 
 
 def with_nearest_center(rows: DataFrame, centers: Sequence[tuple[float, float]]) -> DataFrame:
@@ -118,89 +111,3 @@ def elbow_curve(
     overall = outlets.agg(F.count("*").alias("n_outlets"), total.alias("total_inertia"))
     curve = F.array(*[record(k=k, inertia=fitted[k].inertia) for k in sizes])
     return overall.select("*", F.inline(curve)).select("k", "n_outlets", "total_inertia", "inertia")
-
-
-def _summarize(positions: DataFrame) -> np.ndarray:
-    """The latitude, longitude and weight of the occupied cells of the finest grid that has few enough of them."""
-
-    def cell(level: Column) -> list[Column]:
-        return [F.floor(F.col(axis) * F.pow(F.lit(2.0), level)) for axis in _POSITION]
-
-    def centroid(axis: str) -> Column:
-        mean = F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")
-        return F.when(F.count("*") == 1, F.min(axis)).otherwise(mean).alias(axis)
-
-    cells = positions
-    if positions.count() > SUMMARY_CELLS:
-        gridded = positions.withColumn("level", F.explode(F.sequence(F.lit(_GRID_LEVELS[0]), F.lit(_GRID_LEVELS[-1]))))
-        named = gridded.withColumn("cell", F.xxhash64(*cell(F.col("level"))))
-        occupied = named.groupBy("level").agg(approximate_distinct("cell").alias("cells"))
-        level = occupied.filter(F.col("cells") <= SUMMARY_CELLS).agg(F.max("level")).first()[0]
-        cells = positions.groupBy(*cell(F.lit(level))).agg(*map(centroid, _POSITION), F.sum("weight").alias("weight"))
-    return np.array(sorted(cells.select(*_POSITION, "weight").collect()))
-
-
-def _measure(positions: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """One pass over all positions. Per run, ``_assign``'s table summed over the partitions."""
-    partial_moves = positions.mapInPandas(partial(_assign_in_task, centers), _MOVES)
-    sums = [F.sum(column) for column in partial_moves.columns[2:]]
-    moves = {run: np.zeros((len(of_run), len(sums))) for run, of_run in centers.items()}
-    for run, center, *totals in partial_moves.groupBy("run", "center").agg(*sums).collect():
-        moves[run][center] = totals
-    return moves
-
-
-def _moved(centers: np.ndarray, moves: np.ndarray, tolerance: float) -> np.ndarray | None:
-    """Each centre moved to the mean of its members, or None if the run has converged."""
-    weight, pull, inertia = moves[:, :1], moves[:, 1:3], moves[:, 3]
-    shift = pull / np.maximum(weight, 1)
-    has_converged = (shift**2).sum(axis=1).max() <= tolerance**2 * inertia.sum() / weight.sum()
-    return None if has_converged else centers + shift
-
-
-def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return (points[:, :1] - centers[:, 0]) ** 2 + (points[:, 1:2] - centers[:, 1]) ** 2
-
-
-def _assign(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: their weight, two summed offsets and summed squared distance."""
-    nearest = _squared_distances(points, centers).argmin(axis=1)
-    weight, offset = points[:, 2], points[:, :2] - centers[nearest]
-    amounts = weight, weight * offset[:, 0], weight * offset[:, 1], weight * (offset**2).sum(axis=1)
-    return np.column_stack([np.bincount(nearest, amount, len(centers)) for amount in amounts])
-
-
-def _assign_in_task(centers: dict[int, np.ndarray], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = pd.DataFrame([(run, center) for run, of_run in centers.items() for center in range(len(of_run))])
-    totals = np.zeros((len(names), 4))
-    for batch in batches:
-        points = batch[[*_POSITION, "weight"]].to_numpy()
-        totals += np.concatenate([_assign(points, of_run) for of_run in centers.values()])
-    yield pd.concat([names, pd.DataFrame(totals)], axis=1, ignore_index=True)
-
-
-def _seed_in_task(
-    summary: np.ndarray, size_of_run: list[int], settings: KMeansSettings, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    for run in (run for batch in batches for run in batch["id"]):
-        centers = _spread_centers(summary, size_of_run[run], np.random.default_rng([settings.seed, run]))
-        for _ in range(settings.max_iterations):
-            moved = _moved(centers, _assign(summary, centers), settings.tolerance / 4)
-            if moved is None:
-                break
-            centers = moved
-        yield pd.DataFrame([(run, centers.ravel())])
-
-
-def _spread_centers(points: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far-off candidates, take the one that helps most."""
-    weight = points[:, 2]
-    chosen = [random.choice(len(points), p=weight / weight.sum())]
-    cost = weight * _squared_distances(points, points[chosen])[:, 0]
-    while len(chosen) < size and cost.sum() > 0:
-        candidates = random.choice(len(points), 2 + int(np.log(size)), p=cost / cost.sum())
-        costs = np.minimum(cost[:, None], weight[:, None] * _squared_distances(points, points[candidates]))
-        best = costs.sum(axis=0).argmin()
-        chosen.append(candidates[best])
-        cost = costs[:, best]
-    return points[chosen, :2]

@@ -6,6 +6,7 @@ brackets are then moved to a bracket's edge. The wanted order statistics stay as
 are left for ``percentile`` to hold.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -29,6 +30,7 @@ def summarize(
     *aggregates: Column,
     weight: str | None = None,
     many_groups: bool = False,
+    n_rows: float = math.inf,
     max_held_values: int = MAX_HELD_VALUES,
 ) -> DataFrame:
     """Like ``rows.groupBy(*keys).agg(*aggregates)``, with exact percentiles added.
@@ -37,6 +39,7 @@ def summarize(
     values are ignored, and a row counts ``weight`` times if that names a positive integer column. With
     ``many_groups``, the rows of each small group are brought together first, which is cheaper than shipping a
     partial result for every few rows. ``rows`` is read more than once, so it should be a stored table or close to one.
+    A caller that knows ``n_rows`` may spare the search for large groups.
     """
     # A struct key joins null-safely, and its constant field gives the ungrouped case a key as well.
     group = F.struct(*keys, F.lit(0).alias("_all"))
@@ -48,7 +51,7 @@ def summarize(
     groups = prepared.groupBy("_group").agg(F.count("*").alias("_held"), *ranges)
     large = groups.filter(F.col("_held") > max_held_values)
     bounded = prepared.withColumn("_is_large", F.lit(False))
-    if not large.isEmpty():
+    if n_rows > max_held_values and not large.isEmpty():
         bracket = partial(_bracket, prepared, materialize(large), rows.columns, max_held_values)
         found = run_together(rows.sparkSession, [partial(bracket, value, fractions[value]) for value in values])
         for value, brackets in zip(values, found):

@@ -49,13 +49,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent actions at the same time, so that small ones do not leave the cluster idle.
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None) -> list[T]:
+    """Run independent actions at the same time, or ``at_once`` at a time, so that small ones do not leave the cluster idle.
 
     Results come back in the order of ``actions``. The caller's job group and tags apply to all of them.
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         futures = [pool.submit(contextvars.copy_context().run, action) for action in actions]
         return [future.result() for future in futures]
 

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -72,6 +73,42 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return stored
 
 
+class RollingCheckpoint:
+    """Holds the state of a long loop: cached at every step, and stored in the shared folder every ``period`` steps.
+
+    A lost executor costs at most one period of work, and only the states that the loop may still read are kept.
+    """
+
+    def __init__(self, period: int):
+        self.period = period
+        self.steps = 0
+        self.cached: deque[DataFrame] = deque()
+        self.stored: deque[ExitStack] = deque()
+
+    def __enter__(self) -> "RollingCheckpoint":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._keep_last(0)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Take ``rows``, which derive from the last state, as the new state."""
+        self.steps += 1
+        if self.steps % self.period == 0:
+            with scratch_scope():
+                rows = checkpoint(rows)
+                self.stored.append(_cleanup.get().pop_all())
+        self.cached.append(rows.persist())
+        self._keep_last(2)
+        return rows
+
+    def _keep_last(self, count: int) -> None:
+        while len(self.cached) > count:
+            self.cached.popleft().unpersist()
+        while len(self.stored) > count:
+            self.stored.popleft().close()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, drop the scratch tables that were made inside, so that a long job does not pile them up."""
