@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
+from uncapped.functions.names import named
+
 
 def present(field: StructField) -> Column:
     """The value of a column, or null where it is missing."""
-    value = F.col(field.name)
+    value = named(field.name)
     if isinstance(field.dataType, StringType):
         return F.when(value != "", value)
     if isinstance(field.dataType, (DoubleType, FloatType)):

@@ -1,16 +1,24 @@
 """Headed CSV in and out, without losing white space, quotes or line breaks inside values."""
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from uncapped.functions.csv_fields import FIELD, QUOTED_TEXT
 from uncapped.sources import files
 
 # Holds the raw text of a record that has too few or too many fields.
 UNPARSED = "_unparsed"
+PLACE = "_place"
+
+_OPENS_VALUE = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+_CLOSES_VALUE = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\z'
 
 # RFC 4180 quoting, and no trimming of values.
 _DIALECT = {
@@ -31,24 +39,72 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv_inferred(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Scan headed CSV files of an unknown layout, with column types inferred from all their values."""
-    return _reader(spark, paths).csv(paths, inferSchema=True)
+    groups = _reading_groups(spark, paths)
+    fields = []
+    for alike in zip(*[reader.csv(members, inferSchema=True).schema for reader, members in groups]):
+        kinds = {field.dataType for field in alike}
+        fields.append(StructField(alike[0].name, kinds.pop() if len(kinds) == 1 else StringType()))
+    return _scan(groups, StructType(fields))
 
 
 def read_csv_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Scan CSV files that share one header, with every field as text and the ``_unparsed`` column added."""
-    reader = _reader(spark, paths)
-    schema = reader.csv(paths).schema.add(UNPARSED, StringType())
-    return reader.csv(paths, schema=schema, columnNameOfCorruptRecord=UNPARSED)
+    groups = _reading_groups(spark, paths)
+    headers = (reader.csv(members).schema for reader, members in groups)
+    return _scan(groups, max(headers, key=len).add(UNPARSED, StringType()))
+
+
+def with_place(scan: DataFrame) -> DataFrame:
+    """Add to a file scan each row's ``_place``: its file, the split of that file, and a counter within the split."""
+    split = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
+    return scan.withColumn(PLACE, F.struct(*split, F.monotonically_increasing_id().alias("counter")))
+
+
+def _scan(groups: list[tuple[DataFrameReader, list[str]]], schema: StructType) -> DataFrame:
+    scans = [reader.csv(members, schema=schema, columnNameOfCorruptRecord=UNPARSED) for reader, members in groups]
+    return reduce(DataFrame.union, map(with_place, scans))
+
+
+def _reading_groups(spark: SparkSession, paths: list[str]) -> list[tuple[DataFrameReader, list[str]]]:
+    """The files by how they must be read: line by line in many tasks, or whole if a quoted value spans lines."""
+    lines = spark.read.text(paths)
+    spanning = _files_with_spanning_values(lines)
+    by_mode = {False: paths}
+    if spanning:
+        others = {files.absolute(spark, unquote(path)) for path in lines.inputFiles()} - spanning
+        by_mode = {False: _literally(others), True: _literally(spanning)}
+    return [
+        (spark.read.options(**_DIALECT, multiLine=mode, enforceSchema=False), members)
+        for mode, members in by_mode.items()
+        if members
+    ]
 
 
-def _reader(spark: SparkSession, paths: list[str]) -> DataFrameReader:
-    """A reader that splits large files over many tasks, unless a value spans lines and a split could cut it.
+def _files_with_spanning_values(lines: DataFrame) -> set[str]:
+    """The files in which a line that leaves a quoted value open is followed by one that properly closes it.
 
-    Such a value leaves a line with an odd number of quotes, which a parallel scan of the lines finds.
+    Both such lines have an odd number of quotes, so only those are looked at. In any other file an unclosed quote
+    spoils just its own line. In these it could swallow the rows after it, so there it is an error.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    open_lines = spark.read.text(paths).filter(quotes % 2 == 1).count()
-    return spark.read.options(**_DIALECT, multiLine=open_lines > 0, enforceSchema=False)
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    odd = with_place(lines.filter(quotes % 2 == 1)).select(
+        f"{PLACE}.*", line.rlike(_OPENS_VALUE).alias("opens"), line.rlike(_CLOSES_VALUE).alias("closes")
+    )
+    in_file = Window.partitionBy("file").orderBy("start", "counter")
+    is_in_turn = F.when(F.row_number().over(in_file) % 2 == 1, F.col("opens")).otherwise(F.col("closes"))
+    judged = odd.withColumns({"is_in_turn": is_in_turn, "spans": F.lag("opens").over(in_file) & F.col("closes")})
+    is_sound = F.bool_and("is_in_turn") & (F.count("*") % 2 == 0)
+    spanning = judged.groupBy("file").agg(is_sound.alias("is_sound"), F.bool_or("spans").alias("spans"))
+    found = {row.file: row.is_sound for row in spanning.filter("spans").collect()}
+    if broken := sorted(path for path in found if not found[path]):
+        raise ValueError(f"{broken} have an unclosed quote as well as values that span lines, so their rows are unclear.")
+    return {files.absolute(lines.sparkSession, unquote(path)) for path in found}
+
+
+def _literally(paths: set[str]) -> list[str]:
+    """Paths with the characters escaped that Spark would take as a pattern."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in sorted(paths)]
 
 
 def find_sources(spark: SparkSession, input_dir: str, known_tables: Sequence[str]) -> dict[str, list[str]]:
