@@ -57,8 +57,9 @@ def test_nothing_is_windowed_over_single_transactions(plans_of):
 
 
 def test_beyond_the_size_limit_only_the_bounded_hot_key_lists_are_broadcast(plans_of, no_broadcast):
-    broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)#", plans_of("gold_with_peers"))
-    assert set(broadcast_keys) == {"_key_hash"}
+    plans = plans_of("gold_with_peers")
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plans)) == {"_key_hash"}
+    assert "TakeOrderedAndProject" not in plans
 
 
 def test_the_raw_transactions_are_read_once(plans_of):

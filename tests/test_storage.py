@@ -1,5 +1,6 @@
 """The lake, the batch tables and the scratch folder."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -65,14 +66,15 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
 
 @pytest.mark.parametrize("compact_every", [2, 3, 100])
 def test_the_newest_row_of_a_key_wins_however_often_the_table_is_compacted(spark, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path), ["key"], time_key="key", compact_every=compact_every)
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key % 3", compact_every=compact_every)
     history = [[(1, 10), (2, 20), (3, 30)], [(1, 11), (4, 40)], [(2, None)], [], [(1, 12), (3, None)], [(3, 31)]]
     for number, rows in enumerate(history):
         table.upsert(changes(spark, *rows), number)
     assert rows_of(table.read()) == [(1, 12), (3, 31), (4, 40)]
     assert rows_of(table.read(before=2)) == [(1, 11), (2, 20), (3, 30), (4, 40)]
     assert rows_of(table.read(matching=spark.createDataFrame([(2,), (4,)], "key int"))) == [(4, 40)]
-    assert len(table.batches()) <= compact_every
+    assert rows_of(table.changes(4)) == [(1, 12, False), (3, None, True)]
+    assert max(Counter(Path(file).parent.name for file in table.read().inputFiles()).values()) <= compact_every
 
 
 def test_a_stage_runs_again_only_if_it_was_stopped_or_its_inputs_changed(spark, tmp_path):

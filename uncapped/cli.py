@@ -9,15 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from uncapped import plans
+from uncapped.operators.cleaning import CleaningRules
 from uncapped.session import build_session
 
 # The job parameters that can be set from the command line, with their type and meaning.
 OPTIONS = {
     "output_root": (str, "the lake to write to"),
     "map_dir": (str, "the folder of the two map tables"),
+    "reference_dir": (str, "the folder or lake with the known outlets and distributors"),
+    "model_root": (str, "the lake that holds the saved model"),
     "radius_m": (int, "the catchment radius in projected metres"),
     "clusters": (int, "the number of geographic clusters"),
     "rank_error": (float, "the allowed rank error, as a share of the rows"),
+    "quantiles": (lambda text: tuple(map(float, text.split(","))), "the band edges, such as 0.25,0.5,0.75"),
     "year": (int, "the year whose January is predicted"),
 }
 
@@ -48,6 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
             kind, meaning = OPTIONS[option]
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, type=kind, help=meaning, required=option == "output_root")
+        if "rules" in inspect.signature(job).parameters:
+            command.add_argument("--holiday-format", help="the Spark datetime pattern of the holiday dates")
+            command.add_argument("--strict-labels", action="store_true", help="reject unknown outlet types and sizes")
     return parser
 
 
@@ -55,6 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     given = build_parser().parse_args(arguments)
     options = {name: value for name, value in vars(given).items() if name in OPTIONS and value is not None}
+    if rules := {name: value for name in ("holiday_format", "strict_labels") if (value := vars(given).get(name))}:
+        options["rules"] = CleaningRules(**rules)
     result = jobs()[given.job](build_session(given.master), given.folder, **options)
     if given.save:
         result.write.parquet(given.save)

@@ -1,17 +1,27 @@
 """The cleaning chain of each source. The order of the rules is part of the result."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from uncapped.functions.labels import OUTLET_SIZES, OUTLET_TYPES
 from uncapped.operators.screening import Screening
-from uncapped.sources.tables import DISTRIBUTOR_MONTH, TRANSACTION_FIELDS, TRANSACTION_KEY
+from uncapped.sources.tables import DISTRIBUTOR_MONTH, TRANSACTION_KEY
 
 
-def screen_holidays(raw: DataFrame) -> Screening:
+@dataclass(frozen=True)
+class CleaningRules:
+    """``holiday_format`` is a Spark datetime pattern, by default yyyy-MM-dd. ``strict_labels`` rejects unknown ones."""
+
+    holiday_format: str | None = None
+    strict_labels: bool = False
+
+
+def screen_holidays(raw: DataFrame, date_format: str | None = None) -> Screening:
     """Complete, distinct holidays on real calendar days. A day may be listed under several types."""
-    return Screening.of(raw).require_complete().deduplicate().parse_dates("holiday_date")
+    parsed = Screening.of(raw).require_complete().deduplicate().parse_dates("holiday_date", date_format)
+    return parsed.cast("holiday_date", "date") if date_format else parsed
 
 
 def screen_coordinates(raw: DataFrame) -> Screening:
@@ -24,20 +34,21 @@ def screen_seasonality(raw: DataFrame) -> Screening:
     return Screening.of(raw).deduplicate(DISTRIBUTOR_MONTH).require_complete()
 
 
-def screen_outlets(raw: DataFrame, coordinates: DataFrame, keys: Sequence[str] | None = None) -> Screening:
-    """Complete outlet rows with standard labels and a clean position. Unknown labels are kept.
+def screen_outlets(
+    raw: DataFrame, coordinates: DataFrame, keys: Sequence[str] | None = None, strict_labels: bool = False
+) -> Screening:
+    """Complete outlet rows with standard labels and a clean position. Unknown labels stay unless ``strict_labels``.
 
     By default only whole rows count as copies, so an outlet with conflicting rows keeps them all. Pass
     ``keys=["outlet_id"]`` to keep only its first row.
     """
-    complete = Screening.of(raw).require_complete()
-    return _clean_outlet_labels(complete).deduplicate(keys).require_parent("outlet_id", coordinates)
+    cleaned = _clean_outlet_labels(Screening.of(raw).require_complete(), strict_labels)
+    return cleaned.deduplicate(keys).require_parent("outlet_id", coordinates)
 
 
 def screen_outlet_labels(raw: DataFrame) -> Screening:
-    """Strict mode: clean the outlet labels and reject those that are still outside the vocabularies."""
-    cleaned = _clean_outlet_labels(Screening.of(raw, keep_blanks=True))
-    return cleaned.require_known("outlet_type", OUTLET_TYPES).require_known("outlet_size", OUTLET_SIZES)
+    """The strict label check alone: clean the labels and reject those that are still outside the vocabularies."""
+    return _clean_outlet_labels(Screening.of(raw, keep_blanks=True), is_strict=True)
 
 
 def screen_transactions(raw: DataFrame, coordinates: DataFrame, seasonality: DataFrame) -> Screening:
@@ -48,7 +59,7 @@ def screen_transactions(raw: DataFrame, coordinates: DataFrame, seasonality: Dat
 def require_valid_sale(chain: Screening, coordinates: DataFrame, seasonality: DataFrame) -> Screening:
     """A sale is complete, names a clean outlet and distributor, and has no negative volume or bill."""
     return (
-        chain.require_complete(list(TRANSACTION_FIELDS))
+        chain.require_complete()
         .require_parent("outlet_id", coordinates)
         .require_parent("distributor_id", seasonality)
         .require_range("volume_liters", low=0)
@@ -56,5 +67,8 @@ def require_valid_sale(chain: Screening, coordinates: DataFrame, seasonality: Da
     )
 
 
-def _clean_outlet_labels(chain: Screening) -> Screening:
-    return chain.clean_labels("outlet_type", OUTLET_TYPES).clean_labels("outlet_size", OUTLET_SIZES)
+def _clean_outlet_labels(chain: Screening, is_strict: bool) -> Screening:
+    cleaned = chain.clean_labels("outlet_type", OUTLET_TYPES).clean_labels("outlet_size", OUTLET_SIZES)
+    if not is_strict:
+        return cleaned
+    return cleaned.require_known("outlet_type", OUTLET_TYPES).require_known("outlet_size", OUTLET_SIZES)

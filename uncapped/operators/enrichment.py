@@ -1,13 +1,28 @@
 """The star join behind the gold table, and views of it that are computed without building it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uncapped.functions.names import free_name, named
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.profiling import value_counts
 from uncapped.operators.sales import outlet_months, outlet_profiles
+from uncapped.sources import tables
 from uncapped.sources.tables import DISTRIBUTOR_MONTH, MONTH, OUTLET_ATTRIBUTES, TRANSACTION_FIELDS
 
+GOLD_COLUMNS = (
+    "row_id",
+    "outlet_row_id",
+    *TRANSACTION_FIELDS,
+    *OUTLET_ATTRIBUTES,
+    "latitude",
+    "longitude",
+    "seasonality_index",
+    "holiday_count",
+)
+
 
 def holiday_counts(holidays: DataFrame) -> DataFrame:
     """The number of holiday rows per month; a day listed under two types counts twice."""
@@ -20,42 +35,53 @@ def with_holiday_count(rows: DataFrame, holidays: DataFrame, **spreading: object
     return lookup_join(rows, holiday_counts(holidays), MONTH, "left", **spreading).fillna(0, "holiday_count")
 
 
-def with_season_label(rows: DataFrame, seasonality: DataFrame, **spreading: object) -> DataFrame:
+def with_season_label(
+    rows: DataFrame, seasonality: DataFrame, extras: Sequence[str] = (), **spreading: object
+) -> DataFrame:
     """Add the ``seasonality_index`` that each row's distributor gave its month, null if it gave none."""
-    labels = seasonality.select(*DISTRIBUTOR_MONTH, "seasonality_index")
+    labels = seasonality.select(*DISTRIBUTOR_MONTH, "seasonality_index", *extras)
     return lookup_join(rows, labels, DISTRIBUTOR_MONTH, "left", **spreading)
 
 
-def outlet_locations(outlets: DataFrame, per_outlet: DataFrame) -> DataFrame:
+def outlet_locations(outlets: DataFrame, per_outlet: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """Each master row, identified by ``outlet_row_id``, with the columns of its outlet's one row in ``per_outlet``."""
-    listed = outlets.select(F.col("row_id").alias("outlet_row_id"), "outlet_id", *OUTLET_ATTRIBUTES)
+    listed = outlets.select(F.col("row_id").alias("outlet_row_id"), "outlet_id", *OUTLET_ATTRIBUTES, *extras)
     return lookup_join(listed, per_outlet, ["outlet_id"], "left", spread_by=["outlet_row_id"])
 
 
 def master_features(
-    transactions: DataFrame, outlets: DataFrame, per_outlet: DataFrame, seasonality: DataFrame, holidays: DataFrame
+    transactions: DataFrame,
+    outlets: DataFrame,
+    per_outlet: DataFrame,
+    seasonality: DataFrame,
+    holidays: DataFrame,
+    reserved: Sequence[str] = (),
 ) -> DataFrame:
     """The gold table: each transaction with its outlet, season label, holidays and the columns of ``per_outlet``.
 
     A transaction without a master row is dropped, and one whose outlet has conflicting rows appears once per row.
     ``per_outlet`` holds the position and whatever else is known per outlet. It is joined to the master rows first, so
-    the transactions are joined by outlet only once.
+    the transactions are joined by outlet only once. The extra columns of the transactions, outlets and seasonality
+    come last. One whose name is taken or ``reserved`` gets that of its source in front.
     """
-    sold = transactions.select("row_id", *TRANSACTION_FIELDS)
+    columns = [*GOLD_COLUMNS, *per_outlet.drop("outlet_id", "latitude", "longitude").columns]
+    extras = {}
+
+    def with_extras(rows: DataFrame, table: str) -> tuple[DataFrame, list[str]]:
+        """The rows with their extra columns under neutral names, and those names."""
+        neutral = {f"_{table}_{number}": name for number, name in enumerate(tables.extra_columns(rows, table))}
+        for alias, name in neutral.items():
+            extras[alias] = free_name(name, [*columns, *reserved, *extras.values()], f"{table}_")
+        carried = [named(name).alias(alias) for alias, name in neutral.items()]
+        return rows.select(*tables.core_columns(table), *carried), list(neutral)
+
+    sold, _ = with_extras(transactions, tables.TRANSACTIONS)
+    outlets, outlet_extras = with_extras(outlets, tables.OUTLETS)
     spreading = {"spread_by": ["row_id"], "key_source": sold}
-    located = lookup_join(sold, outlet_locations(outlets, per_outlet), ["outlet_id"], **spreading)
-    dated = with_holiday_count(with_season_label(located, seasonality, **spreading), holidays, **spreading)
-    return dated.select(
-        "row_id",
-        "outlet_row_id",
-        *TRANSACTION_FIELDS,
-        *OUTLET_ATTRIBUTES,
-        "latitude",
-        "longitude",
-        "seasonality_index",
-        "holiday_count",
-        *per_outlet.drop("outlet_id", "latitude", "longitude").columns,
-    )
+    located = lookup_join(sold, outlet_locations(outlets, per_outlet, outlet_extras), ["outlet_id"], **spreading)
+    labelled = with_season_label(located, *with_extras(seasonality, tables.SEASONALITY), **spreading)
+    dated = with_holiday_count(labelled, holidays, **spreading)
+    return dated.select(*columns, *[F.col(alias).alias(name) for alias, name in extras.items()])
 
 
 def season_label_counts(supply: DataFrame, outlets: DataFrame, seasonality: DataFrame) -> DataFrame:

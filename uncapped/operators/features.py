@@ -83,10 +83,14 @@ def peer_features(frame: DataFrame) -> DataFrame:
     return by_month.join(overall, "peer_group")
 
 
-def with_volume_features(frame: DataFrame) -> DataFrame:
-    """Add the history and peer features. Unknown ones are all filled with the median volume of the whole frame."""
+def with_volume_features(frame: DataFrame, basis: DataFrame | None = None) -> DataFrame:
+    """Add the history and peer features. Unknown ones are all filled with one median volume.
+
+    The peer percentiles and that median come from the months of ``basis``, by default from the whole frame.
+    """
+    basis = frame if basis is None else basis
     peers, median = run_together(
-        frame.sparkSession, [lambda: peer_features(frame), lambda: percentile_of(frame, "volume_liters", 0.5)]
+        frame.sparkSession, [lambda: peer_features(basis), lambda: percentile_of(basis, "volume_liters", 0.5)]
     )
     compared = lookup_join(frame, peers, ["peer_group", "cal_month"], "left", spread_by=["outlet_id"])
     sparse = (*HISTORY_WINDOWS, *PEER_FEATURES)
@@ -105,11 +109,27 @@ def monthly_training_frame(
     ``months`` comes from ``with_volume_features``, so those are computed before the cutoff. Rows that still lack a
     value are dropped, which clean inputs never cause.
     """
-    labelled = with_constraint_label(months.join(surroundings, "outlet_id"), signals)
-    training = with_holiday_count(labelled, holidays, spread_by=["outlet_id"]).filter(F.col("cal_year") <= last_year)
+    labelled = with_constraint_label(_with_context(months, surroundings, holidays), signals)
+    training = labelled.filter(F.col("cal_year") <= last_year)
     return training.select("outlet_id", *MONTHLY_FEATURES, "volume_liters", "constrained_share").dropna()
 
 
+def next_january_frame(
+    months: DataFrame, surroundings: DataFrame, holidays: DataFrame, last_year: int = LAST_TRAINING_YEAR
+) -> DataFrame:
+    """The features of the January after ``last_year``, for each outlet as it was in its latest month before that."""
+    past = months.filter(F.col("cal_year") <= last_year)
+    latest = past.groupBy("outlet_id").agg(F.max_by(F.struct("*"), F.struct(*MONTH)).alias("month")).select("month.*")
+    january = latest.drop("volume_liters").withColumns({"cal_year": F.lit(last_year + 1), "cal_month": F.lit(1)})
+    extended = with_volume_features(past.unionByName(january, allowMissingColumns=True), basis=months)
+    ahead = extended.filter(F.col("cal_year") > last_year)
+    return _with_context(ahead, surroundings, holidays).select("outlet_id", *MONTHLY_FEATURES)
+
+
+def _with_context(months: DataFrame, surroundings: DataFrame, holidays: DataFrame) -> DataFrame:
+    return with_holiday_count(months.join(surroundings, "outlet_id"), holidays, spread_by=["outlet_id"])
+
+
 def category_codes(rows: DataFrame, columns: Sequence[str] = NOMINAL_FEATURES) -> DataFrame:
     """Number each column's distinct values from 0 in code point order, with the rows that carry each."""
     values = rows.unpivot([], list(columns), "column_name", "category").dropna()

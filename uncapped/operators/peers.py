@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uncapped.functions.labels import peer_group
+from uncapped.functions.names import named
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import summarize
 from uncapped.operators.ranking import with_group_rank
@@ -38,7 +39,7 @@ def with_peer_ceilings(gold: DataFrame, ceilings: DataFrame) -> DataFrame:
     """Add to each gold row its own peer group and that group's ceilings, null if the group has none."""
     grouped = gold.withColumn("peer_group", peer_group())
     compared = lookup_join(grouped, ceilings, ["peer_group"], "left", spread_by=["row_id"])
-    return compared.select(*grouped.columns, *CEILING_COLUMNS)
+    return compared.select(*map(named, grouped.columns), *CEILING_COLUMNS)
 
 
 def headroom(profiles: DataFrame, distributors: DataFrame, signals: DataFrame, ceilings: DataFrame) -> DataFrame:

@@ -73,17 +73,26 @@ class PlaceMap:
         spots = place_points(map_points).groupBy("x", "y", "poi_type").agg(F.count("*").alias("n_places"))
         stores = [partial(materialize, spots), partial(materialize, place_edges(map_shapes))]
         spots, edges = run_together(map_points.sparkSession, stores)
-        edges = edges.withColumn("n_places", F.lit(1))
-
-        marked = mark_crowds(edges.unionByName(spatial.point_edges(spots), allowMissingColumns=True))
+        return cls(spots, edges.withColumn("n_places", F.lit(1))).with_crowds_apart()
+
+    @property
+    def pieces(self) -> DataFrame:
+        """All features as edges; those of spots have no length."""
+        pieces = self.edges.unionByName(spatial.point_edges(self.spots), allowMissingColumns=True)
+        return pieces.union(self.crowds.pieces.select(*pieces.columns)) if self.crowds else pieces
+
+    def restricted_to(self, pieces: DataFrame, crowds: Crowds | None = None) -> PlaceMap:
+        """The map that consists of some of this one's ``pieces``."""
+        is_spot = F.col("shape_id").isNull()
+        spots = pieces.filter(is_spot).withColumnsRenamed({"west": "x", "south": "y"}).select(*self.spots.columns)
+        return PlaceMap(spots, pieces.filter(~is_spot).select(*self.edges.columns), crowds)
+
+    def with_crowds_apart(self) -> PlaceMap:
+        """The same map, with the small features of its crowded cells ready to be counted by tiles."""
+        marked = mark_crowds(self.pieces)
         if marked is None:
-            return cls(spots, edges)
-        others, is_spot = marked.filter(~F.col("in_crowd")), F.col("shape_id").isNull()
-        return cls(
-            others.filter(is_spot).withColumnsRenamed({"west": "x", "south": "y"}).select(*spots.columns),
-            others.filter(~is_spot).select(*edges.columns),
-            Crowds.of(marked.filter("in_crowd")),
-        )
+            return self
+        return self.restricted_to(marked.filter(~F.col("in_crowd")), Crowds.of(marked.filter("in_crowd")))
 
     def count_around(self, outlets: DataFrame, radii_m: Sequence[int] = (CATCHMENT_RADIUS_M,)) -> DataFrame:
         """Add to each outlet one count column per place type and radius; outlets with nothing in reach get zeros.

@@ -14,6 +14,7 @@ from uncapped.functions.geometry import is_plausible_position
 from uncapped.functions.labels import Vocabulary
 from uncapped.functions.missing import missing_as_null
 from uncapped.functions.months import parse_iso_date
+from uncapped.functions.names import free_name, named
 from uncapped.operators.joins import lookup_join
 from uncapped.sources.lake import FAILURE_REASON
 from uncapped.sources.scratch import materialize
@@ -22,8 +23,6 @@ from uncapped.sources.tables import LINEAGE, ROW_ID
 DUPLICATED = "duplicated_record"
 INCOMPLETE = "null_in_mandatory_field"
 
-_COPIES = "_copies"
-
 
 @dataclass(frozen=True)
 class Screening:
@@ -43,6 +42,8 @@ class Screening:
     rules: tuple[tuple[str, Column], ...] = ()
     # The chain whose kept rows were deduplicated or rewritten into ``rows``.
     earlier: Screening | None = None
+    # If they were deduplicated, the columns by which.
+    keys: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, source: DataFrame, row_id: str = ROW_ID, *, keep_blanks: bool = False) -> Screening:
@@ -52,31 +53,28 @@ class Screening:
     @property
     def kept(self) -> DataFrame:
         """The rows that pass every rule."""
-        return self.rows.filter(self._passes).select(*self.source.columns)
+        return self.rows.filter(self._passes).select(*self._columns)
 
     @property
     def rejected(self) -> DataFrame:
         """Every rejection: the row in the types of the source, with its ``_failure_reason``."""
         rejects = self.verdicts.filter(F.col(FAILURE_REASON).isNotNull())
-        if _COPIES in self.rows.columns:
-            # Matching on the row id, not on the key, keeps a heavily repeated key spread out.
-            unrepeated = self.rows.filter(F.col(_COPIES) == 1).select(self.row_id)
-            repeated = self.earlier.kept.join(unrepeated, self.row_id, "left_anti")
-            rejects = rejects.unionByName(repeated.withColumn(FAILURE_REASON, F.lit(DUPLICATED)))
-        as_source = [F.col(field.name).cast(field.dataType) for field in self.source.schema]
+        if self.keys:
+            rejects = rejects.union(self._repeated().select(*self._columns, F.lit(DUPLICATED)))
+        as_source = [named(field.name).cast(field.dataType) for field in self.source.schema]
         rejects = rejects.select(*as_source, FAILURE_REASON)
         return self.earlier.rejected.union(rejects) if self.earlier else rejects
 
     @property
     def verdicts(self) -> DataFrame:
         """The rows still in the chain, each with the reason of the first rule it breaks, or null."""
-        return self.rows.select(*self.source.columns, F.coalesce(*self._reasons).alias(FAILURE_REASON))
+        return self.rows.select(*self._columns, F.coalesce(*self._reasons).alias(FAILURE_REASON))
 
     @property
     def violations(self) -> DataFrame:
         """The rows still in the chain, once for every rule they break, as if each rule stood alone."""
         broken = F.explode(F.array_compact(F.array(*self._reasons))).alias(FAILURE_REASON)
-        return self.rows.filter(~self._passes.eqNullSafe(True)).select(*self.source.columns, broken)
+        return self.rows.filter(~self._passes.eqNullSafe(True)).select(*self._columns, broken)
 
     def materialized(self) -> Screening:
         """Do the chain's shuffles and joins once, for callers that read both the kept and the rejected rows."""
@@ -89,7 +87,7 @@ class Screening:
     def require_complete(self, columns: Sequence[str] | None = None) -> Screening:
         """Reject rows with a missing value in any of ``columns``, by default in any business column."""
         columns = columns or self._business_columns
-        return self.require(reduce(and_, [F.col(column).isNotNull() for column in columns]), INCOMPLETE)
+        return self.require(reduce(and_, [named(column).isNotNull() for column in columns]), INCOMPLETE)
 
     def require_range(self, column: str, low: float = float("-inf"), high: float = float("inf")) -> Screening:
         """Reject values outside ``[low, high]``. Missing values pass."""
@@ -106,7 +104,7 @@ class Screening:
 
     def require_parent(self, column: str, parent: DataFrame, parent_column: str | None = None) -> Screening:
         """Reject rows whose key is missing or has no exact match in ``parent``."""
-        found = f"_has_parent_{len(self.rules)}"
+        found = free_name("_has_parent", self.rows.columns)
         keys = parent.select(F.col(parent_column or column).alias(column)).distinct().withColumn(found, F.lit(True))
         rows = lookup_join(self.rows, keys, [column], "left", spread_by=[self.row_id], key_source=self.source)
         return replace(self, rows=rows).require(F.col(found), f"invalid_fk_{column}")
@@ -134,14 +132,21 @@ class Screening:
         Every member of a repeated group is reported as rejected, the kept one too, so that the copies can be
         compared. This is an aggregation, not a window: copies collapse before the shuffle, however many there are.
         """
-        keys = list(keys or self._business_columns)
+        keys = tuple(keys or self._business_columns)
         others = [column for column in self.source.columns if column not in (*keys, self.row_id)]
-        firsts = self.kept.groupBy(*keys).agg(
+        firsts = self.kept.groupBy(*map(named, keys)).agg(
             F.min(self.row_id).alias(self.row_id),
-            F.count("*").alias(_COPIES),
-            *[F.min_by(column, self.row_id).alias(column) for column in others],
+            F.count("*").alias(self._copies),
+            *[F.min_by(named(column), self.row_id).alias(column) for column in others],
         )
-        return Screening(self.source, self.row_id, firsts, earlier=self)
+        return Screening(self.source, self.row_id, firsts, earlier=self, keys=keys)
+
+    def _repeated(self) -> DataFrame:
+        """The rows whose key came more than once. Only those keys are looked up, as structs so that nulls match."""
+        name, key = free_name("_key", self.rows.columns), F.struct(*map(named, self.keys))
+        repeated = self.rows.filter(F.col(self._copies) > 1).select(key.alias(name), self._copies)
+        keyed = self.earlier.kept.withColumn(name, key)
+        return lookup_join(keyed, repeated, [name], spread_by=[self.row_id], counted_in=self._copies)
 
     def _convert(self, column: str, converted: Column) -> Screening:
         return self.require_convertible(column, converted)._rewrite(column, converted)
@@ -149,6 +154,14 @@ class Screening:
     def _rewrite(self, column: str, value: Column) -> Screening:
         return Screening(self.source, self.row_id, self.kept.withColumn(column, value), earlier=self)
 
+    @property
+    def _columns(self) -> list[Column]:
+        return [named(column) for column in self.source.columns]
+
+    @property
+    def _copies(self) -> str:
+        return free_name("_copies", self.source.columns)
+
     @property
     def _business_columns(self) -> list[str]:
         return [column for column in self.source.columns if column not in (self.row_id, *LINEAGE)]

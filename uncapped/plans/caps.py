@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from uncapped.operators import constraints, exploration, peers, sales, sketches, targets
 from uncapped.plans.warehouse import Warehouse
 from uncapped.session import run_together
-from uncapped.sources.lake import GOLD, SILVER, Lake
+from uncapped.sources.lake import Lake
 from uncapped.sources.scratch import materialize
 
-OUTLET_STATISTICS = "outlet_stats"
-GOLD_WITH_PEERS = "gold_with_peers"
-
 
 def censoring_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag outlets whose monthly totals show two of three signs of a cap: too steady, repeated or too round."""
@@ -26,8 +23,8 @@ def low_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_detection(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Score every outlet's transactions for signs of a cap, save the statistics and report how many are flagged."""
-    warehouse, lake = Warehouse.open(spark, data_dir, reuse_transactions=True), Lake(spark, output_root)
-    statistics = lake.write(warehouse.statistics, SILVER, OUTLET_STATISTICS)
+    lake = Lake(spark, output_root)
+    statistics = Warehouse.open(spark, data_dir, reuse_transactions=True, lake=lake).store("statistics")
     lake.export_json(constraints.flag_totals(statistics), "constraint_totals")
     return statistics
 
@@ -74,8 +71,8 @@ def peer_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_with_peers(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the gold table with outlet statistics and peer ceilings added, and return the benchmark columns."""
-    warehouse = Warehouse.open(spark, data_dir, reuse_transactions=True)
-    written = Lake(spark, output_root).write(warehouse.gold_with_peers, GOLD, GOLD_WITH_PEERS)
+    warehouse = Warehouse.open(spark, data_dir, reuse_transactions=True, lake=Lake(spark, output_root))
+    written = warehouse.store("gold_with_peers")
     sale = ("row_id", "outlet_row_id", "outlet_id", "volume_liters")
     return written.select(*sale, "max_vol", "constraint_score", "is_constrained", "peer_group", *peers.CEILING_COLUMNS)
 
@@ -83,4 +80,4 @@ def gold_with_peers(spark: SparkSession, data_dir: str, output_root: str | None
 def peer_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the constrained outlets by how far their largest transaction falls short of their peers' ceiling."""
     warehouse = Warehouse.open(spark, data_dir, reuse_transactions=True)
-    return peers.headroom(*warehouse.together("profiles", "distributors", "signals", "peer_ceilings"))
+    return peers.headroom(*warehouse.together("profiles", "distributors", "flags", "peer_ceilings"))

@@ -48,5 +48,6 @@ def target_backtest(spark: SparkSession, data_dir: str, year: int = FORECAST_YEA
     """Test the ceiling estimate on the past: build targets from before ``year`` and compare with its January sales."""
     warehouse = Warehouse.open(spark, data_dir)
     actuals = warehouse.monthly.filter((F.col("cal_year") == year) & (F.col("cal_month") == FORECAST_MONTH))
-    warehouse.monthly = warehouse.monthly.filter(F.col("cal_year") < year)
-    return targets.compare_with_actuals(warehouse.targets, actuals)
+    past = warehouse.monthly.filter(F.col("cal_year") < year)
+    then = targets.outlet_targets(targets.censoring_signals(past), targets.cohort_ceilings(past), warehouse.coordinates)
+    return targets.compare_with_actuals(then, actuals)

@@ -1,5 +1,7 @@
 """Jobs that evaluate stored predictions. Pairs that lack an actual or a prediction are ignored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from uncapped.operators import metrics
@@ -28,9 +30,14 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.regression_metrics(_pairs(spark, data_dir))
 
 
-def segment_matrix(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Break each model's errors down by quartile band of the actual value."""
-    matrix = materialize(metrics.errors_by_volume_band(_pairs(spark, data_dir)))
+def segment_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    quantiles: Sequence[float] = metrics.VOLUME_BAND_FRACTIONS,
+) -> DataFrame:
+    """Break each model's errors down by bands of the actual value, with edges at its quartiles or other quantiles."""
+    matrix = materialize(metrics.errors_by_volume_band(_pairs(spark, data_dir), quantiles))
     Lake(spark, output_root).export_csv(matrix.orderBy(MODEL, "band"), "errors_by_volume")
     return matrix
 

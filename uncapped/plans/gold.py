@@ -12,8 +12,6 @@ from uncapped.sources.lake import GOLD, Lake
 from uncapped.sources.scratch import materialize
 from uncapped.sources.tables import MONTH, TRANSACTION_MEASURES
 
-MASTER_FEATURES = "master_features"
-
 # The gold columns that may be narrowed to a smaller integer or floating-point type.
 NARROW_INTEGERS = (*MONTH, *count_columns())
 NARROW_FLOATS = (*TRANSACTION_MEASURES, "cooler_count", "latitude", "longitude")
@@ -22,20 +20,20 @@ NARROW_FLOATS = (*TRANSACTION_MEASURES, "cooler_count", "latitude", "longitude")
 def outlet_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every clean outlet row with its position, ready for a map."""
     warehouse = Warehouse.open(spark, data_dir)
-    return enrichment.outlet_locations(warehouse.outlets, warehouse.coordinates.drop("row_id"))
+    return enrichment.outlet_locations(warehouse.outlets, warehouse.positions)
 
 
 def master_features(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Build the gold table: clean transactions with outlet, position, season, holidays and nearby places."""
-    gold = Warehouse.open(spark, data_dir, reuse_transactions=True).gold
-    return Lake(spark, output_root).write(gold, GOLD, MASTER_FEATURES)
+    gold = Warehouse.open(spark, data_dir, reuse_transactions=True, lake=Lake(spark, output_root)).store("gold")
+    return gold.select(*enrichment.GOLD_COLUMNS, *count_columns())
 
 
 def numeric_downcast(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store a copy of the gold table in the narrowest numeric types that hold its values, and list those types."""
     gold = materialize(Warehouse.open(spark, data_dir, reuse_transactions=True).gold)
     types = materialize(profiling.narrowest_types(gold, NARROW_INTEGERS, NARROW_FLOATS))
-    Lake(spark, output_root).write(profiling.downcast(gold, types), GOLD, f"{MASTER_FEATURES}_compact")
+    Lake(spark, output_root).write(profiling.downcast(gold, types), GOLD, "master_features_compact")
     return types
 
 

@@ -1,5 +1,6 @@
 """Jobs that clean the sales sources into the silver layer and the quarantine."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -7,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uncapped.operators import cleaning
+from uncapped.operators.cleaning import CleaningRules
 from uncapped.operators.profiling import stack
 from uncapped.plans.warehouse import Warehouse
 from uncapped.session import run_together
 from uncapped.sources import tables
-from uncapped.sources.lake import FAILURE_REASON, SILVER, SOURCE_DATASET, Lake
+from uncapped.sources.lake import FAILURE_REASON, SOURCE_DATASET, Lake
+from uncapped.sources.scratch import scratch_scope
 
 # The second wave checks its keys against the silver tables of the first.
 _WAVES = ((tables.HOLIDAYS, tables.COORDINATES, tables.SEASONALITY), (tables.OUTLETS, tables.TRANSACTIONS))
@@ -24,60 +27,65 @@ class Published(NamedTuple):
     quarantine: DataFrame
 
 
-def publish(warehouse: Warehouse, lake: Lake, table: str) -> Published:
-    """Write one source's silver table and quarantine. The warehouse reads the written table from then on."""
-    checked = warehouse.screening(table).materialized()
-    writes = [lambda: lake.write(checked.kept, SILVER, table), lambda: lake.quarantine(checked.rejected, table)]
-    published = Published(*run_together(lake.spark, writes))
-    warehouse.use_silver(table, published.silver)
-    return published
+def publish(warehouse: Warehouse, table: str) -> Published:
+    """Write one source's quarantine and then its silver table, so that a current table has its rejects beside it."""
+    checked = warehouse.screening(table)
+    with scratch_scope():
+        checked = checked.materialized()
+        quarantine = warehouse.catalog.lake.quarantine(checked.rejected, table)
+        return Published(warehouse.catalog.store(table, lambda: checked.kept), quarantine)
 
 
-def publish_all(warehouse: Warehouse, lake: Lake) -> dict[str, Published]:
-    """Write the whole silver layer, parents first. Every table is replaced, so a stopped run is simply run again."""
+def publish_all(warehouse: Warehouse, wanted: Collection[str] = tables.SALES_SOURCES) -> dict[str, Published]:
+    """Write the silver layer, or the ``wanted`` tables of it, parents first."""
+    warehouse.catalog.record_origin()
     published = {}
-    for wave in _WAVES:
-        writes = [partial(publish, warehouse, lake, table) for table in wave]
-        published.update(zip(wave, run_together(lake.spark, writes)))
+    for wave in ([table for table in wave if table in wanted] for wave in _WAVES):
+        published.update(zip(wave, run_together(warehouse.spark, [partial(publish, warehouse, table) for table in wave])))
     return published
 
 
-def silver_holidays(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def silver_holidays(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, rules: CleaningRules | None = None
+) -> DataFrame:
     """Validate the holiday list and parse its dates. Dates that do not parse keep their raw text in the quarantine."""
-    return publish(Warehouse.open(spark, data_dir), Lake(spark, output_root), tables.HOLIDAYS).silver
+    return _clean(spark, data_dir, output_root, tables.HOLIDAYS, rules)
 
 
 def silver_coordinates(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Keep one valid position per outlet, quarantining missing, repeated and impossible coordinates."""
-    silver = publish(Warehouse.open(spark, data_dir), Lake(spark, output_root), tables.COORDINATES).silver
+    silver = _clean(spark, data_dir, output_root, tables.COORDINATES)
     return silver.select("outlet_id", "row_id", "latitude", "longitude")
 
 
-def silver_outlets(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def silver_outlets(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, rules: CleaningRules | None = None
+) -> DataFrame:
     """Standardise outlet types and sizes, quarantining incomplete and repeated rows and outlets without a position."""
-    return publish(Warehouse.open(spark, data_dir), Lake(spark, output_root), tables.OUTLETS).silver
+    return _clean(spark, data_dir, output_root, tables.OUTLETS, rules)
 
 
 def silver_seasonality(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Keep one season label per distributor and month, quarantining repeated and incomplete rows."""
-    silver = publish(Warehouse.open(spark, data_dir), Lake(spark, output_root), tables.SEASONALITY).silver
+    silver = _clean(spark, data_dir, output_root, tables.SEASONALITY)
     return silver.select(*tables.DISTRIBUTOR_MONTH, "row_id", "seasonality_index")
 
 
 def silver_transactions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Deduplicate the transactions and validate them against the clean outlets and distributors."""
-    silver = publish(Warehouse.open(spark, data_dir), Lake(spark, output_root), tables.TRANSACTIONS).silver
-    return silver.select("row_id", *tables.TRANSACTION_FIELDS)
+    return _clean(spark, data_dir, output_root, tables.TRANSACTIONS).select("row_id", *tables.TRANSACTION_FIELDS)
 
 
-def silver_layer_build(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def silver_layer_build(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, rules: CleaningRules | None = None
+) -> DataFrame:
     """Build the whole silver layer and account for every input row from what was written.
 
     The kept first copy of a repeated key is in both silver and the quarantine, so for each dataset
     ``n_input = n_silver + n_quarantined - n_both``.
     """
-    warehouse = Warehouse.open(spark, data_dir)
-    published = publish_all(warehouse, Lake(spark, output_root))
+    warehouse = Warehouse.open(spark, data_dir, lake=Lake(spark, output_root), rules=rules)
+    published = publish_all(warehouse)
     return stack("dataset", {table: _account(warehouse.source(table), written) for table, written in published.items()})
 
 
@@ -106,6 +114,13 @@ def rejection_list(quarantined: DataFrame) -> DataFrame:
     )
 
 
+def _clean(
+    spark: SparkSession, data_dir: str, output_root: str | None, table: str, rules: CleaningRules | None = None
+) -> DataFrame:
+    warehouse = Warehouse.open(spark, data_dir, lake=Lake(spark, output_root), rules=rules)
+    return publish_all(warehouse, [table])[table].silver
+
+
 def _account(source: DataFrame, written: Published) -> DataFrame:
     quarantined = written.quarantine.select("row_id").distinct()
     counted = {

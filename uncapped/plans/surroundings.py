@@ -14,7 +14,6 @@ from uncapped.sources.lake import GOLD, Lake
 from uncapped.sources.scratch import materialize
 from uncapped.sources.tables import MAP_POINTS, MAP_SHAPES, read_table
 
-POI_FEATURES = "poi_features"
 SWEEP_RADII_M = (500, 1500, 3000)
 
 
@@ -52,10 +51,17 @@ def radius_join_shapes(spark: SparkSession, data_dir: str, radius_m: int = CATCH
 def poi_features(
     spark: SparkSession, data_dir: str, output_root: str | None = None, radius_m: int = CATCHMENT_RADIUS_M
 ) -> DataFrame:
-    """Count the schools, hospitals, markets, bus stops, supermarkets and tourist sites in reach of every outlet."""
-    place_map, positions = Warehouse.open(spark, data_dir).together("place_map", "positions")
-    counts = place_map.count_around(positions, [radius_m])
-    return Lake(spark, output_root).write(counts.drop("latitude", "longitude"), GOLD, POI_FEATURES)
+    """Count the schools, hospitals, markets, bus stops, supermarkets and tourist sites in reach of every outlet.
+
+    Later jobs reuse the stored counts only if they are at the usual radius.
+    """
+    lake = Lake(spark, output_root)
+    warehouse = Warehouse.open(spark, data_dir, lake=lake)
+    if radius_m == CATCHMENT_RADIUS_M:
+        return warehouse.store("place_counts")
+    place_map, positions = warehouse.together("place_map", "positions")
+    counts = place_map.count_around(positions, [radius_m]).drop("latitude", "longitude")
+    return lake.write(counts, GOLD, "poi_features")
 
 
 def poi_radius_sweep(spark: SparkSession, data_dir: str, radii_m: Sequence[int] = SWEEP_RADII_M) -> DataFrame:

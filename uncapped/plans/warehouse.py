@@ -4,66 +4,67 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
-from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from uncapped.models import clustering
 from uncapped.operators import cleaning, constraints, enrichment, features, peers, sales, targets
+from uncapped.operators.cleaning import CleaningRules
 from uncapped.operators.places import PlaceMap
 from uncapped.operators.screening import Screening
+from uncapped.plans import catalog
+from uncapped.plans.catalog import Catalog
 from uncapped.session import run_together
 from uncapped.sources import tables
-from uncapped.sources.lake import BRONZE, SILVER, Lake
+from uncapped.sources.lake import Lake
 from uncapped.sources.scratch import materialize
 
-_SILVER_NAMES = {
-    tables.HOLIDAYS: "holidays",
-    tables.COORDINATES: "coordinates",
-    tables.SEASONALITY: "seasonality",
-    tables.OUTLETS: "outlets",
-    tables.TRANSACTIONS: "transactions",
-}
-
 
 class derived(cached_property):
-    """A cached property that is computed once even if several threads ask for it at the same time."""
+    """A table that is computed once, even if several threads ask for it, and not at all if a lake has it current."""
 
     def __get__(self, warehouse, owner=None):
         if warehouse is None:
             return self
         with warehouse.locks[self.attrname]:
+            if self.attrname in catalog.STORED and (stored := warehouse.catalog.find(self.attrname)) is not None:
+                return vars(warehouse).setdefault(self.attrname, stored)
             return super().__get__(warehouse, owner)
 
 
 class Warehouse:
     """The dependency graph from the source tables to the training frames.
 
-    Tables that several steps read are stored in the shared folder. The clean transactions are by far the largest, so
-    they are stored only for jobs that ask for it with ``reuse_transactions``. A job that has written a table to the
-    lake assigns it here, as in ``warehouse.gold = lake.write(...)``, and what is derived afterwards reads that copy.
+    A table that a lake holds in its current version is read from there. Others that several steps read are stored in
+    the shared folder. The clean transactions are by far the largest, so they are stored there only for jobs that ask
+    for it with ``reuse_transactions``.
     """
 
-    def __init__(self, spark: SparkSession, source: Callable[[str], DataFrame], reuse_transactions: bool = False):
-        self.spark = spark
-        self.source = source
+    def __init__(self, known: Catalog, reuse_transactions: bool = False):
+        self.catalog = known
+        self.spark = known.spark
+        self.source = known.source
         self.reuse_transactions = reuse_transactions
         self.locks = defaultdict(threading.Lock)
+        self._silver = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, reuse_transactions: bool = False) -> Warehouse:
-        """A warehouse over a folder of source tables, or over a lake, whose silver tables are not cleaned again."""
-        warehouse = cls(spark, partial(tables.read_table, spark, data_dir), reuse_transactions)
-        lake = Lake(spark, data_dir)
-        if all(lake.has(BRONZE, table) and lake.has(SILVER, table) for table in _SILVER_NAMES):
-            for table in _SILVER_NAMES:
-                warehouse.use_silver(table, lake.read(SILVER, table).drop(*tables.LINEAGE))
-        return warehouse
-
-    def use_silver(self, table: str, stored: DataFrame) -> None:
-        """Take a stored table as the silver table of a source."""
-        setattr(self, _SILVER_NAMES[table], stored)
+    def open(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        reuse_transactions: bool = False,
+        lake: Lake | None = None,
+        rules: CleaningRules | None = None,
+    ) -> Warehouse:
+        """A warehouse over a folder of source tables or over a lake. It stores tables in ``lake``."""
+        return cls(Catalog(spark, str(data_dir), lake, rules), reuse_transactions)
+
+    def store(self, name: str) -> DataFrame:
+        """Write one of the tables to the lake, unless it is current there. Later steps read the stored copy."""
+        setattr(self, name, self.catalog.store(name, partial(getattr, self, name)))
+        return getattr(self, name)
 
     def together(self, *names: str) -> list:
         """Several of the tables, with their independent steps running side by side."""
@@ -71,43 +72,55 @@ class Warehouse:
 
     def screening(self, table: str) -> Screening:
         """The cleaning chain of one of the sales sources."""
-        raw = self.source(table)
-        if table == tables.TRANSACTIONS:
-            return cleaning.screen_transactions(raw, self.coordinates, self.seasonality)
-        if table == tables.OUTLETS:
-            return cleaning.screen_outlets(raw, self.coordinates)
-        standalone = {
-            tables.COORDINATES: cleaning.screen_coordinates,
-            tables.SEASONALITY: cleaning.screen_seasonality,
-            tables.HOLIDAYS: cleaning.screen_holidays,
+        raw, rules = self.source(table), self.catalog.rules
+        chains = {
+            tables.TRANSACTIONS: lambda: cleaning.screen_transactions(raw, *self.together("coordinates", "seasonality")),
+            tables.OUTLETS: lambda: cleaning.screen_outlets(raw, self.coordinates, strict_labels=rules.strict_labels),
+            tables.COORDINATES: lambda: cleaning.screen_coordinates(raw),
+            tables.SEASONALITY: lambda: cleaning.screen_seasonality(raw),
+            tables.HOLIDAYS: lambda: cleaning.screen_holidays(raw, rules.holiday_format),
         }
-        return standalone[table](raw)
+        return chains[table]()
+
+    def silver(self, table: str) -> DataFrame:
+        """The current clean rows of a sales source, with its extra columns."""
+        with self.locks[table]:
+            if table not in self._silver:
+                rows = self.catalog.find(table)
+                if rows is None:
+                    rows = self.screening(table).kept.drop(*tables.LINEAGE)
+                    rows = materialize(rows) if self.reuse_transactions or table != tables.TRANSACTIONS else rows
+                rows = rows.drop(*tables.LINEAGE)
+                self._silver[table] = self.catalog.amended(rows) if table == tables.TRANSACTIONS else rows
+            return self._silver[table]
+
+    def _core(self, table: str) -> DataFrame:
+        return self.silver(table).select(*tables.core_columns(table))
 
     @derived
     def holidays(self) -> DataFrame:
         """The silver holidays."""
-        return self.screening(tables.HOLIDAYS).kept
+        return self._core(tables.HOLIDAYS)
 
     @derived
     def coordinates(self) -> DataFrame:
         """The silver coordinates."""
-        return self.screening(tables.COORDINATES).kept
+        return self._core(tables.COORDINATES)
 
     @derived
     def seasonality(self) -> DataFrame:
         """The silver season labels."""
-        return self.screening(tables.SEASONALITY).kept
+        return self._core(tables.SEASONALITY)
 
     @derived
     def outlets(self) -> DataFrame:
         """The silver outlet master."""
-        return self.screening(tables.OUTLETS).kept
+        return self._core(tables.OUTLETS)
 
     @derived
     def transactions(self) -> DataFrame:
         """The silver transactions."""
-        kept = self.screening(tables.TRANSACTIONS).kept
-        return materialize(kept.select("row_id", *tables.TRANSACTION_FIELDS)) if self.reuse_transactions else kept
+        return self._core(tables.TRANSACTIONS)
 
     @derived
     def profiles(self) -> DataFrame:
@@ -117,24 +130,35 @@ class Warehouse:
     @derived
     def positions(self) -> DataFrame:
         """Each outlet's latitude and longitude."""
-        return materialize(self.coordinates.select("outlet_id", "latitude", "longitude"))
+        return self.coordinates.drop("row_id")
 
     @derived
     def place_map(self) -> PlaceMap:
         """The relevant map features, projected."""
         return PlaceMap.prepare(self.source(tables.MAP_POINTS), self.source(tables.MAP_SHAPES))
 
+    @derived
+    def place_counts(self) -> DataFrame:
+        """Each outlet's nearby-place counts."""
+        return self.surroundings.drop("latitude", "longitude")
+
     @derived
     def surroundings(self) -> DataFrame:
         """Each outlet's position and nearby-place counts."""
+        if (stored := self.catalog.find("place_counts")) is not None:
+            return self.positions.join(stored, "outlet_id")
         place_map, positions = self.together("place_map", "positions")
         return materialize(place_map.count_around(positions))
 
     @derived
     def gold(self) -> DataFrame:
         """The transactions with everything that is known about their outlet and month."""
-        transactions, surroundings = self.together("transactions", "surroundings")
-        return enrichment.master_features(transactions, self.outlets, surroundings, self.seasonality, self.holidays)
+        return self._enriched(self.together("surroundings", "transactions", "outlets", "holidays")[0])
+
+    def _enriched(self, per_outlet: DataFrame) -> DataFrame:
+        sold, outlets, seasonality = map(self.silver, (tables.TRANSACTIONS, tables.OUTLETS, tables.SEASONALITY))
+        added_later = ("peer_group", *peers.CEILING_COLUMNS)
+        return enrichment.master_features(sold, outlets, per_outlet, seasonality, self.holidays, added_later)
 
     @derived
     def rollup(self) -> DataFrame:
@@ -187,17 +211,24 @@ class Warehouse:
         """The signals and the spread together."""
         return constraints.outlet_statistics(*self.together("signals", "volume_spread"))
 
+    @derived
+    def flags(self) -> DataFrame:
+        """Each outlet's constraint flag and largest transaction."""
+        stored = self.catalog.find("statistics")
+        return (self.signals if stored is None else stored).select("outlet_id", "is_constrained", "max_vol")
+
     @derived
     def peer_ceilings(self) -> DataFrame:
         """The benchmarks of each peer group."""
-        return peers.peer_ceilings(self.transactions, self.outlets, self.signals)
+        return peers.peer_ceilings(self.transactions, self.outlets, self.flags)
 
     @derived
     def gold_with_statistics(self) -> DataFrame:
         """The gold table with the statistics of each row's outlet."""
-        surroundings, statistics = self.together("surroundings", "statistics")
-        per_outlet = surroundings.join(statistics, "outlet_id")
-        return enrichment.master_features(self.transactions, self.outlets, per_outlet, self.seasonality, self.holidays)
+        if (stored := self.catalog.find("gold_with_peers")) is not None:
+            return stored
+        surroundings, statistics, *_ = self.together("surroundings", "statistics", "outlets", "holidays")
+        return self._enriched(surroundings.join(statistics, "outlet_id"))
 
     @derived
     def gold_with_peers(self) -> DataFrame:
@@ -212,7 +243,7 @@ class Warehouse:
     @derived
     def month_frame(self) -> DataFrame:
         """The calendar months with their constraint label."""
-        return features.with_constraint_label(*self.together("calendar_months", "signals"))
+        return features.with_constraint_label(*self.together("calendar_months", "flags"))
 
     @derived
     def month_features(self) -> DataFrame:
@@ -222,7 +253,7 @@ class Warehouse:
     @derived
     def monthly_training(self) -> DataFrame:
         """The training rows of the constraint and frontier models."""
-        return features.monthly_training_frame(*self.together("month_features", "signals", "surroundings", "holidays"))
+        return features.monthly_training_frame(*self.together("month_features", "flags", "surroundings", "holidays"))
 
     @derived
     def peer_pattern_training(self) -> DataFrame:

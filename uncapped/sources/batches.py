@@ -5,10 +5,12 @@ marker is made last. Readers therefore see all of a batch or none of it, and a b
 Each table has one writer at a time.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from uncapped.sources import files
 from uncapped.sources.lake import CODEC
@@ -16,110 +18,131 @@ from uncapped.sources.lake import CODEC
 # Marks a row of a keyed table that only records that its key is gone.
 REMOVED = "_removed"
 
-_BATCH = "batch"
-_PARTIAL, _FULL = "partial", "full"
+# Ways to partition a keyed table, as SQL over its keys. Each gives a bounded number of partitions for any values.
+BY_MONTH = "pmod(cal_year * 12L + cal_month, 1200)"
+BY_OUTLET = "pmod(xxhash64(outlet_id), 32)"
 
+_BATCH, _PART = "_batch", "_part"
+_LAYOUT = "_layout.json"
 
-class BatchTable:
-    """An append-only table."""
+
+class BatchLog:
+    """The committed batches of a table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schema = None
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the batches that make up the table, now or as it was ``before`` a given batch."""
-        current = []
-        for number, kind in self._commits():
-            if before is None or number < before:
-                current = [number] if kind == _FULL else [*current, number]
-        return current
+        """The numbers of the committed batches, now or ``before`` a given batch."""
+        names = [entry.name for entry in files.list_folder(self.spark, f"{self.path}/_commits")]
+        return sorted(number for number in map(int, filter(str.isdigit, names)) if before is None or number < before)
 
     def next_batch(self) -> int:
         """The number after that of the last batch."""
         return max(self.batches(), default=-1) + 1
 
-    def append(self, rows: DataFrame, number: int) -> DataFrame:
-        """Commit ``rows`` as a batch, unless it is committed already, and return a scan of the stored batch."""
-        self._commit(rows, number, _PARTIAL)
-        return self.scan([number])
-
-    def read(self) -> DataFrame:
-        """The whole table."""
-        return self.scan(self.batches())
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/batch={number}"
 
-    def scan(self, numbers: Sequence[int]) -> DataFrame:
-        """All rows stored in some of the batches."""
-        return self._scan_with_numbers(numbers).drop(_BATCH)
+    def _commit(self, number: int) -> None:
+        files.write_marker(self.spark, f"{self.path}/_commits/{number}")
 
-    def _scan_with_numbers(self, numbers: Sequence[int]) -> DataFrame:
+    def _require(self, numbers: Sequence[int]) -> Sequence[int]:
         if not numbers:
             raise FileNotFoundError(f"No batch has been committed to {self.path}.")
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(*[f"{self.path}/{_BATCH}={number}" for number in numbers])
+        return numbers
 
-    def _commits(self) -> list[tuple[int, str]]:
-        names = [entry.name.partition(".") for entry in files.list_folder(self.spark, f"{self.path}/_commits")]
-        return sorted((int(number), kind) for number, _, kind in names if number.isdigit())
 
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
+class BatchTable(BatchLog):
+    """An append-only table."""
+
+    def append(self, rows: DataFrame, number: int) -> DataFrame:
+        """Commit ``rows`` as a batch, unless it is committed already, and return a scan of the stored batch."""
         if number >= self.next_batch():
-            rows.write.parquet(f"{self.path}/{_BATCH}={number}", mode="overwrite", compression=CODEC)
-            files.write_marker(self.spark, f"{self.path}/_commits/{number}.{kind}")
-            self._schema = rows.schema
+            rows.write.parquet(self._folder(number), mode="overwrite", compression=CODEC)
+            self._commit(number)
+        return self.spark.read.schema(rows.schema).parquet(self._folder(number))
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        return self.spark.read.parquet(*map(self._folder, self._require(self.batches())))
 
 
-class KeyedTable(BatchTable):
+class KeyedTable(BatchLog):
     """A table with one row per key, where a batch holds only the rows that changed. Keys must not be null.
 
-    The newest row of a key wins on reading. Every ``compact_every`` batches the merged table is written in full, and
-    the older batches are never read again. If one of the keys is a ``time_key``, files are sorted by it, and a read
-    of matching rows skips what is older than all of them.
+    The newest row of a key wins on reading. Rows are stored by ``partition``, and each batch records which batches
+    make up each partition. So a read of matching rows opens only their partitions, and a partition is rewritten in
+    full only when it has itself changed ``compact_every`` times. A table keeps the partitioning of its first batch.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], time_key: str | None = None, compact_every: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str], partition: str = "0", compact_every: int = 16
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.time_key = time_key
+        self.partition = partition
         self.compact_every = compact_every
 
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Insert or replace rows, unless the batch is committed already. A row marked ``_removed`` drops its key."""
+        if number < self.next_batch():
+            return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        rows, kind = changes, _PARTIAL
-        if len(self.batches(before=number)) >= self.compact_every:
-            unchanged = self.latest(before=number).join(changes, self.keys, "left_anti")
-            rows, kind = changes.unionByName(unchanged), _FULL
-        self._commit(rows.sortWithinPartitions(self.time_key) if self.time_key else rows, number, kind)
+        layout = self._layout(number) if self.batches() else {"partition": self.partition, "chains": {}}
+        rows, chains = changes.withColumn(_BATCH, F.lit(number)), layout["chains"]
+        if long := [part for part, chain in chains.items() if len(chain) >= self.compact_every]:
+            rows = rows.unionByName(self._newest(layout, long).join(changes, self.keys, "left_anti"))
+            chains = chains | dict.fromkeys(long, [])
+
+        placed = rows.withColumn(_PART, F.expr(layout["partition"])).hint("rebalance", _PART)
+        writer = placed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(number), mode="overwrite", partitionBy=_PART, compression=CODEC)
+        for entry in files.list_folder(self.spark, self._folder(number)):
+            if part := entry.name.partition(f"{_PART}=")[2]:
+                chains[part] = [*chains.get(part, []), number]
+        layout |= {"chains": chains, "schema": rows.schema.jsonValue()}
+        files.write_marker(self.spark, f"{self._folder(number)}/{_LAYOUT}", json.dumps(layout))
+        self._commit(number)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those of them that share the key columns of a row in ``matching``."""
+        """The current rows, or those that equal a row of ``matching`` in its columns, which must fix the partition."""
         return self.latest(matching, before).filter(~F.col(REMOVED)).drop(REMOVED)
 
     def latest(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Like ``read``, but with the rows of removed keys and the ``_removed`` column."""
-
-        def wanted(numbers: Sequence[int]) -> DataFrame:
-            rows = self._scan_with_numbers(numbers)
-            if matching is None:
-                return rows
-            if self.time_key in matching.columns:
-                rows = rows.filter(F.col(self.time_key) >= matching.agg(F.min(self.time_key)).scalar())
-            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-
-        numbers = self.batches(before)
-        base = wanted(numbers[:1]).drop(_BATCH)
-        if len(numbers) == 1:
+        layout = self._layout(before)
+        parts = list(layout["chains"])
+        if matching is not None:
+            touched = {str(part) for (part,) in matching.selectExpr(layout["partition"]).distinct().collect()}
+            parts = [part for part in parts if part in touched]
+        return self._newest(layout, parts, matching).drop(_BATCH)
+
+    def changes(self, number: int) -> DataFrame:
+        """The rows that one batch inserted, replaced or removed."""
+        layout = self._layout(number + 1)
+        written = [(number, part) for part, chain in layout["chains"].items() if number in chain]
+        return self._scan(layout, written).filter(F.col(_BATCH) == number).drop(_BATCH)
+
+    def _layout(self, before: int | None) -> dict:
+        last = self._require(self.batches(before))[-1]
+        return json.loads(files.read_marker(self.spark, f"{self._folder(last)}/{_LAYOUT}"))
+
+    def _newest(self, layout: dict, parts: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        """Only the changes are ranked. The first batch of a partition, most of it, is merely filtered by their keys."""
+        chains = layout["chains"]
+        base = self._scan(layout, [(chains[part][0], part) for part in parts], matching)
+        later = [(number, part) for part in parts for number in chains[part][1:]]
+        if not later:
             return base
-        # Only the changes are ranked. The base, which is most of the table, is merely filtered by their keys.
-        newest = changes = wanted(numbers[1:])
-        if len(numbers) > 2:
-            recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-            newest = changes.withColumn("_recency", recency).filter(F.col("_recency") == 1)
-        return newest.select(*base.columns).unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
+        changes = self._scan(layout, later, matching)
+        recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
+        newest = changes.withColumn("_recency", recency).filter(F.col("_recency") == 1).drop("_recency")
+        return newest.unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
+
+    def _scan(self, layout: dict, pieces: Sequence[tuple[int, str]], matching: DataFrame | None = None) -> DataFrame:
+        folders = [f"{self._folder(number)}/{_PART}={part}" for number, part in pieces]
+        rows = self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(*folders)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi").to(rows.schema)

@@ -1,8 +1,12 @@
 """The output lake: Parquet layers, the quarantine and report files under one root."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from uncapped.functions.names import free_name, named
 from uncapped.sources import files
 from uncapped.sources.csv_files import write_csv
 from uncapped.sources.scratch import new_folder
@@ -12,11 +16,14 @@ SILVER = "silver"
 GOLD = "gold"
 QUARANTINE = "quarantine"
 REPORTS = "reports"
+MODELS = "models"
 
 FAILURE_REASON = "_failure_reason"
 SOURCE_DATASET = "_source_dataset"
 CODEC = "zstd"
 
+_VERSION, _SCHEMA = "_version", "_schema.json"
+
 
 def tag_dataset(rejected: DataFrame, dataset: str) -> DataFrame:
     """Record on rejected rows which dataset they came from."""
@@ -38,15 +45,34 @@ class Lake:
         """Whether a table has been written to the end."""
         return files.exists(self.spark, f"{self.path(layer, name)}/_SUCCESS")
 
+    def version(self, layer: str, name: str) -> str | None:
+        """What a table was built from, if its writer said so and finished."""
+        return files.read_marker(self.spark, f"{self.path(layer, name)}/{_VERSION}")
+
     def read(self, layer: str, name: str) -> DataFrame:
         """Scan a stored table."""
-        return self.spark.read.parquet(self.path(layer, name))
-
-    def write(self, rows: DataFrame, layer: str, name: str) -> DataFrame:
-        """Store a table as zstd Parquet and return a scan of what was stored."""
         path = self.path(layer, name)
-        rows.write.parquet(path, mode="overwrite", compression=CODEC)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        stated = files.read_marker(self.spark, f"{path}/{_SCHEMA}")
+        if stated is None:
+            return self.spark.read.parquet(path)
+        schema = StructType.fromJson(json.loads(stated))
+        return self.spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
+
+    def write(
+        self, rows: DataFrame, layer: str, name: str, version: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
+        """Store a table as zstd Parquet and return a scan of what was stored.
+
+        The ``version`` is recorded last and inside the table's folder, so it goes whenever the table is replaced.
+        """
+        path = self.path(layer, name)
+        _overwrite(rows, path, partition_by)
+        if partition_by:
+            # The files lack the partition column, and an empty table has no files.
+            files.write_marker(self.spark, f"{path}/{_SCHEMA}", rows.schema.json())
+        if version:
+            files.write_marker(self.spark, f"{path}/{_VERSION}", version)
+        return self.read(layer, name) if partition_by else self.spark.read.schema(rows.schema).parquet(path)
 
     def quarantine(self, rejected: DataFrame, dataset: str, name: str | None = None) -> DataFrame:
         """Store a dataset's rejects as one table per reason, at ``quarantine/<dataset>/reason=<reason>``.
@@ -54,11 +80,10 @@ class Lake:
         All of these tables are replaced together, so a reason that no longer occurs leaves no stale rows. A second
         check of the same dataset passes a folder ``name`` of its own. Returns a scan of all the tables.
         """
-        path = self.path(QUARANTINE, name or dataset)
-        tagged = tag_dataset(rejected, dataset).withColumn("reason", F.col(FAILURE_REASON))
-        writer = tagged.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy="reason", compression=CODEC)
-        return self.spark.read.schema(tagged.schema).parquet(path).drop("reason")
+        path, reason = self.path(QUARANTINE, name or dataset), free_name("reason", rejected.columns, "failure_")
+        tagged = tag_dataset(rejected, dataset).withColumn(reason, F.col(FAILURE_REASON))
+        _overwrite(tagged, path, reason)
+        return self.spark.read.schema(tagged.schema).parquet(path).drop(reason)
 
     def export_csv(self, rows: DataFrame, name: str) -> None:
         """Write a report as headed CSV. Sorted rows stay sorted across the part files, taken by name."""
@@ -69,3 +94,8 @@ class Lake:
         path = self.path(REPORTS, name)
         records.write.json(path, mode="overwrite", ignoreNullFields=False)
         return self.spark.read.schema(records.schema).json(path, mode="FAILFAST")
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression=CODEC)

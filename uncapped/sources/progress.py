@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from uncapped.sources import files
+from uncapped.sources.scratch import scratch_scope
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], settings: object) -> str:
@@ -25,9 +26,10 @@ class Progress:
         self.inputs = inputs
 
     def run(self, stage: str, work: Callable[[], object]) -> None:
-        """Do a stage's work, unless it has been finished for the same inputs."""
+        """Do a stage's work, unless it has been finished for the same inputs. Its scratch tables go with its end."""
         marker = f"{self.folder}/{stage}"
         if files.read_marker(self.spark, marker) != self.inputs:
             files.write_marker(self.spark, marker, "started")
-            work()
+            with scratch_scope():
+                work()
             files.write_marker(self.spark, marker, self.inputs)

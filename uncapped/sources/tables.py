@@ -86,5 +86,19 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan a source table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, data_dir, table))
+    """Scan a source table under its declared schema. A sales source keeps any further columns that it has."""
+    path, schema = table_path(spark, data_dir, table), SCHEMAS[table]
+    if table in SALES_SOURCES:
+        others = [field for field in spark.read.parquet(path).schema if field.name.lower() not in schema.names]
+        schema = StructType([*schema, *others])
+    return spark.read.schema(schema).parquet(path)
+
+
+def core_columns(table: str) -> list[str]:
+    """The columns of a sales source that the analyses use."""
+    return [name for name in SCHEMAS[table].names if name != "received_at"]
+
+
+def extra_columns(rows: DataFrame, table: str) -> list[str]:
+    """The other columns in rows of a sales source, but for the lineage."""
+    return [name for name in rows.columns if name not in (*core_columns(table), *LINEAGE)]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from uncapped.operators.places import CATCHMENT_RADIUS_M, PlaceMap
+from uncapped.operators.regions import RegionalMap
 from uncapped.operators.screening import Screening
 from uncapped.session import run_together
 from uncapped.sources.batches import BatchTable
@@ -20,7 +21,7 @@ class SurroundingsStream(StreamJob):
 
     def __init__(self, lake: Lake, place_map: PlaceMap, radius_m: int = CATCHMENT_RADIUS_M):
         super().__init__(lake)
-        self.place_map = place_map
+        self.regions = RegionalMap(place_map)
         self.radius_m = radius_m
         self.repeats = RepeatTracker(["outlet_id"], required=["outlet_id", "latitude", "longitude"])
         self.counts = BatchTable(lake.spark, lake.path(GOLD, self.name))
@@ -35,7 +36,8 @@ class SurroundingsStream(StreamJob):
 
         def accept() -> None:
             outlets = materialize(checked.kept.drop("row_id"))
-            self.counts.append(self.place_map.count_around(outlets, [self.radius_m]), number)
+            nearby = self.regions.near(outlets, self.radius_m)
+            self.counts.append(nearby.count_around(outlets, [self.radius_m]), number)
 
         def reject() -> None:
             self.quarantine.append(tag_dataset(checked.rejected.unionByName(copies), COORDINATES), number)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from uncapped.functions.months import is_late
 from uncapped.operators import cleaning, constraints
+from uncapped.operators.constraints import ConstraintScoring
 from uncapped.operators.screening import Screening
 from uncapped.session import run_together
-from uncapped.sources.batches import REMOVED, BatchTable, KeyedTable
+from uncapped.sources.batches import BY_MONTH, BY_OUTLET, REMOVED, BatchTable, KeyedTable
 from uncapped.sources.lake import GOLD, QUARANTINE, SILVER, Lake, tag_dataset
+from uncapped.sources.ledger import Ledger
 from uncapped.sources.scratch import materialize
 from uncapped.sources.tables import OUTLET_MONTH, TRANSACTION_KEY, TRANSACTION_MEASURES, TRANSACTIONS
 from uncapped.streaming.job import StreamJob
@@ -29,7 +31,8 @@ class Summary(Protocol):
 class TransactionStream(StreamJob):
     """Keeps a silver table that equals a batch rebuild, provided that batches arrive in the order of their row ids.
 
-    The first copy of a key decides, however much later another arrives and even if the first was rejected.
+    The first copy of a key decides, however much later another arrives and even if the first was rejected. Batch
+    jobs on the same lake see the accepted rows as part of its silver transactions.
     """
 
     name = "transactions_live"
@@ -40,7 +43,7 @@ class TransactionStream(StreamJob):
         self.seasonality = materialize(seasonality.select("distributor_id"))
         self.summaries = summaries
         self.repeats = RepeatTracker(TRANSACTION_KEY)
-        self.silver = BatchTable(lake.spark, lake.path(SILVER, self.name))
+        self.silver = Ledger(lake).streamed
         self.quarantine = BatchTable(lake.spark, lake.path(QUARANTINE, self.name))
 
     def plan(self, feed: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ class MonthlyVolume:
     """Outlet-month totals. A batch is added to the stored totals of the months it touches, however old they are."""
 
     def __init__(self, lake: Lake):
-        self.totals = KeyedTable(lake.spark, lake.path(GOLD, "monthly_volume_live"), OUTLET_MONTH, "cal_year")
+        self.totals = KeyedTable(lake.spark, lake.path(GOLD, "monthly_volume_live"), OUTLET_MONTH, BY_MONTH)
 
     def update(self, accepted: DataFrame, number: int) -> None:
         counts = F.lit(1).cast("long").alias("n_rows"), is_late().cast("long").alias("n_late_rows")
@@ -83,17 +86,19 @@ class ConstraintFlags:
     maximum; as a maximum only grows, it is enough to remember the volumes that are near the current one.
     """
 
-    def __init__(self, lake: Lake, scoring: constraints.ConstraintScoring = constraints.ConstraintScoring()):
+    def __init__(self, lake: Lake, scoring: ConstraintScoring = ConstraintScoring(), partition: str = BY_OUTLET):
         self.scoring = scoring
-        self.flags = KeyedTable(lake.spark, lake.path(GOLD, "constraint_flags_live"), ["outlet_id"])
-        self.peaks = KeyedTable(lake.spark, lake.path(SILVER, "peak_volumes_live"), ["outlet_id", "volume_liters"])
+        self.flags = KeyedTable(lake.spark, lake.path(GOLD, "constraint_flags_live"), ["outlet_id"], partition)
+        peak = ["outlet_id", "volume_liters"]
+        self.peaks = KeyedTable(lake.spark, lake.path(SILVER, "peak_volumes_live"), peak, partition)
 
     def update(self, accepted: DataFrame, number: int) -> None:
         moments = constraints.volume_moments(accepted)
         volumes = accepted.select(*self.peaks.keys, "row_id", F.lit(1).alias("n_rows"))
         if self.flags.batches(before=number):
-            moments = constraints.merge_moments(moments, self.flags.read(before=number))
-            volumes = volumes.unionByName(self.peaks.read(before=number), allowMissingColumns=True)
+            touched = materialize(accepted.select("outlet_id").distinct())
+            moments = constraints.merge_moments(moments, self.flags.read(touched, before=number))
+            volumes = volumes.unionByName(self.peaks.read(touched, before=number), allowMissingColumns=True)
         moments = materialize(moments)
 
         judged = constraints.mark_near_ceiling(volumes, moments, ["row_id", "volume_liters"], self.scoring)
@@ -101,6 +106,6 @@ class ConstraintFlags:
         peaks = judged.filter(is_near | is_stored).groupBy(*self.peaks.keys, (~is_near).alias(REMOVED))
         self.peaks.upsert(peaks.agg(F.sum("n_rows").alias("n_rows")), number)
 
-        still_near = self.peaks.scan([number]).filter(~F.col(REMOVED))
+        still_near = self.peaks.changes(number).filter(~F.col(REMOVED))
         near_counts = still_near.groupBy("outlet_id").agg(F.sum("n_rows").alias("n_near_ceiling"))
         self.flags.upsert(constraints.score_outlets(moments, near_counts, self.scoring), number)
