@@ -59,7 +59,7 @@ def screen_transactions(raw: DataFrame, coordinates: DataFrame, seasonality: Dat
 def require_valid_sale(chain: Screening, coordinates: DataFrame, seasonality: DataFrame) -> Screening:
     """A sale is complete, names a clean outlet and distributor, and has no negative volume or bill."""
     return (
-        chain.require_complete()
+        chain.require_complete(optional=["received_at"])
         .require_parent("outlet_id", coordinates)
         .require_parent("distributor_id", seasonality)
         .require_range("volume_liters", low=0)

@@ -84,9 +84,9 @@ class Screening:
         """Reject rows for which a condition is false or unknown."""
         return replace(self, rules=(*self.rules, (reason, passes)))
 
-    def require_complete(self, columns: Sequence[str] | None = None) -> Screening:
-        """Reject rows with a missing value in any of ``columns``, by default in any business column."""
-        columns = columns or self._business_columns
+    def require_complete(self, columns: Sequence[str] | None = None, optional: Sequence[str] = ()) -> Screening:
+        """Reject rows with a missing value in any of ``columns``, by default in any business column not ``optional``."""
+        columns = columns or [column for column in self._business_columns if column not in optional]
         return self.require(reduce(and_, [named(column).isNotNull() for column in columns]), INCOMPLETE)
 
     def require_range(self, column: str, low: float = float("-inf"), high: float = float("inf")) -> Screening:
