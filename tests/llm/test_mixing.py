@@ -54,7 +54,8 @@ def test_by_default_sources_weigh_the_square_root_of_their_size_and_no_python_ru
 
 
 def test_odd_rows(spark):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(0, 50_000)), (5, "", None, "void")]
+    rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(0, 50_000))]
+    rows.append((5, "", None, "void"))
     odd = with_clashing_columns(documents(spark, rows))
     mixed = mix_sources(odd, {None: 1, "void": 1}, epochs=20, annotate=False)
     counts = dict(mixed.groupBy("doc_id").count().collect())

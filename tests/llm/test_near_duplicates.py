@@ -50,13 +50,13 @@ def test_a_large_family_a_chain_and_a_shared_passage_match_brute_force_with_few_
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
     long, words = prose(4, 150_000), prose(5, 104).split()
     rows = [
-        *[(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS "), (5, "two\tWORDS "), (None, "two words")],
-        *[(6, "É"), (7, "é"), (8, long), (9, edited(long, 0, 50)), (10, long[: len(long) // 2])],
-        *[(11, " ".join(words)), (12, " ".join(words[:84])), (13, " ".join(words[21:]))],
+        (1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS "), (5, "two\tWORDS "), (None, "two words"),
+        (6, "É"), (7, "é"), (8, long), (9, edited(long, 0, 50)), (10, long[: len(long) // 2]),
+        (11, " ".join(words)), (12, " ".join(words[:84])), (13, " ".join(words[21:])),
     ]
     assert rows_of(near_duplicate_groups(with_clashing_columns(documents(spark, rows))), "doc_id", "component_id") == [
-        *[(None, None), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (5, 4)],
-        *[(6, 6), (7, 7), (8, 8), (9, 8), (10, 10), (11, 11), (12, 11), (13, 13)],
+        (None, None), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (5, 4),
+        (6, 6), (7, 7), (8, 8), (9, 8), (10, 10), (11, 11), (12, 11), (13, 13),
     ]
 
 
@@ -66,7 +66,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 @pytest.mark.parametrize("n_shared", [2, 20, 2000])
 def test_sketches_fill_every_bin_and_estimate_the_similarity_as_well_as_independent_hashes(n_shared):
-    texts = [f"{prose(pair, n_shared)} {prose(1000 * side + pair, n_shared // 2)}" for pair in range(200) for side in (1, 2)]
+    texts = [f"{prose(number // 2, n_shared)} {prose(1000 + number, n_shared // 2)}" for number in range(400)]
     sketches = ShingleSets.of(pa.array(texts), 1).sketches(128)
     assert (sketches < np.iinfo(np.uint64).max).all()
     agreement = (sketches[::2] == sketches[1::2]).mean(axis=1)

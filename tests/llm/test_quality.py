@@ -60,13 +60,15 @@ def test_sharded_scoring_equals_the_textbook_model(spark, small_dir, monkeypatch
     grams, row_of = models.alphabet.trigrams(batch)
     logs = [math.log(textbook[model ^ 1](tuple(gram))) for model, *gram in map(unpacked, grams)]
     expected = dict(zip(batch["doc_id"].to_pylist(), np.exp(-np.bincount(row_of, logs) / np.bincount(row_of))))
-    assert dict(rows_of(quality.perplexities(docs, models), "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-5)
+    found = rows_of(quality.perplexities(docs, models), "doc_id", "perplexity")
+    assert dict(found) == pytest.approx(expected, rel=1e-5)
 
 
 def test_words_become_frequent_words_shapes_or_stutters():
     texts = ["the Paris, Oslo, BUY!!", "", "x " * 4, "x " * 9]
-    grams, row_of = Alphabet({"en": ["the"]}, 5).trigrams(pa.record_batch({"text": texts, "lang": ["en"] * 4, "half": [1] * 4}))
-    (the, paris, oslo, buy, end), empty, few, many = ([unpacked(g)[3] for g in grams[row_of == row]] for row in range(4))
+    batch = pa.record_batch({"text": texts, "lang": ["en"] * 4, "half": [1] * 4})
+    grams, row_of = Alphabet({"en": ["the"]}, 5).trigrams(batch)
+    (the, paris, oslo, buy, end), empty, few, many = (list(grams[row_of == row] & 0xFFFF) for row in range(4))
     assert unpacked(grams[0]) == (1, BOUNDARY, BOUNDARY, the)
     assert paris == oslo and len({the, paris, buy, end}) == 4 and [end] == empty == [BOUNDARY]
     assert many == [few[0]] * 7 + [STUTTER, STUTTER, BOUNDARY]
@@ -89,12 +91,12 @@ def test_odd_rows(spark):
     docs, trusted = (with_clashing_columns(documents(spark, rows)) for rows in (plain + odd, plain))
     found = {row.doc_id: row for row in quality.judge_quality(docs, trusted).collect()}
     assert [(found[n].n_words, found[n].perplexity is None, found[n].kept) for n in (None, *range(1, 9))] == [
-        *[(30, False, True), (0, True, False), (0, True, False), (30, False, True), (30, True, True)],
-        *[(60, False, True), (30, False, True), (200_000, False, True), (3, False, False)],
+        (30, False, True), (0, True, False), (0, True, False), (30, False, True), (30, True, True),
+        (60, False, True), (30, False, True), (200_000, False, True), (3, False, False),
     ]
     assert found[5].perplexity == pytest.approx(found[6].perplexity)
 
 
 def test_without_trusted_text_everything_with_words_stays(spark):
-    nothing = documents(spark, [])
-    assert rows_of(quality.drop_low_quality(documents(spark, [(1, "word", "en"), (2, "")]), nothing), "doc_id") == [(1,)]
+    docs, nothing = documents(spark, [(1, "word", "en"), (2, "")]), documents(spark, [])
+    assert rows_of(quality.drop_low_quality(docs, nothing), "doc_id") == [(1,)]

@@ -48,14 +48,14 @@ def test_a_passage_in_most_documents_is_spread_over_small_shards(spark, monkeypa
 def test_odd_rows_and_white_space(spark):
     long = prose(1, 150_000)
     rows = [
-        *[(None, "a b c"), (1, "a b c a b c"), (1, "a b c x y z"), (2, "first\n a\tb  c\n\nlast "), (3, "a b"), (4, None)],
-        *[(5, ""), (6, "A b c x y z"), (6, "A b c x y z"), (7, long), (8, f"{long} end")],
+        (None, "a b c"), (1, "a b c a b c"), (1, "a b c x y z"), (2, "first\n a\tb  c\n\nlast "), (3, "a b"),
+        (4, None), (5, ""), (6, "A b c x y z"), (6, "A b c x y z"), (7, long), (8, f"{long} end"),
     ]
     found = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), window=3)
     assert rows_of(found, "doc_id", "text", "removed_spans") == [
-        *[(None, "a b c", []), (1, "a b c a b c", []), (1, "a b c x y z", []), (2, "first\n last ", [[1, 4]])],
-        *[(3, "a b", []), (4, "", []), (5, "", []), (6, "A ", [[1, 6]]), (6, "A ", [[1, 6]])],
-        *[(7, long, []), (8, "end", [[0, 150_000]])],
+        (None, "a b c", []), (1, "a b c a b c", []), (1, "a b c x y z", []), (2, "first\n last ", [[1, 4]]),
+        (3, "a b", []), (4, "", []), (5, "", []), (6, "A ", [[1, 6]]), (6, "A ", [[1, 6]]),
+        (7, long, []), (8, "end", [[0, 150_000]]),
     ]
 
 

@@ -31,16 +31,18 @@ def brute_force(text: str) -> list[str]:
 
 
 def test_the_base_spans_equal_plain_regular_expressions(spark, tmp_path):
-    parts = ["token", "Secret", "API_key", "ſecret", "=", "=", " : ", '"', " ", "\n", "AKIA", "ABCDEF7", "abcdef01", "🙂"]
+    parts = ["token", "Secret", "API_key", "ſecret", "=", "=", " : ", '"', " ", "\n"]
+    parts += ["AKIA", "ABCDEF7", "abcdef01", "🙂"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(1500)]
-    texts += [*ODD_TEXTS, "token=secret: abcdefghijklmnop", f"{prose(0, 100_000)} {' '.join(map(made_up, range(5000)))}"]
+    texts += [*ODD_TEXTS, "token=secret: abcdefghijklmnop"]
+    texts.append(" ".join([prose(0, 100_000), *map(made_up, range(5000))]))
     report = queries.secret_spans(spark, corpus_folder(tmp_path, list(enumerate(texts))))
     assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
     for row, text in zip(report.orderBy("doc_id").collect(), texts, strict=True):
         spans = brute_force(text or "")
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [sum(kind in span for span in spans) for kind in PLAIN_RULES]
+        assert all(row[f"n_{kind}"] == sum(kind in span for span in spans) for kind in PLAIN_RULES)
         assert [span for span in row.spans.split(",") if span.startswith(tuple(PLAIN_RULES))] == spans
 
 
@@ -54,7 +56,7 @@ def test_ownership_separates_copied_examples_from_live_credentials(spark, no_bro
     fields = [f"secrets.{name}" for name in ("kind", "n_repositories", "n_owners", "verdict")]
     assert rows_of(found.select("doc_id", *fields)) == [
         (None, ["hex"], [2], [2], ["shared"]),
-        *[(doc_id, ["hex"], [2], [1], ["live"]) for doc_id in (1, 2, 2)],
+        (doc_id, ["hex"], [2], [1], ["live"]) for doc_id in (1, 2, 2),
         (3, ["hex"], [2], [2], ["shared"]),
         (4, ["assign"], [1], [1], ["placeholder"]),
         (5, ["opaque"], [1], [1], ["live"]),

@@ -55,8 +55,8 @@ def test_odd_rows_and_a_category_that_never_occurs(spark, trained):
     rows.append((5, " ".join(f"calm{n}" for n in range(100_000)) + " BLOCKHEAD!"))
     scores = trained[0].classify(with_clashing_columns(documents(spark, rows)))
     assert rows_of(scores, "doc_id", "is_insult", "is_abuse", "never_probability") == [
-        *[(None, True, True, 0), (1, False, False, 0), (2, False, False, 0), (3, False, True, 0), (3, False, True, 0)],
-        *[(4, False, False, 0), (5, True, True, 0)],
+        (None, True, True, 0), (1, False, False, 0), (2, False, False, 0), (3, False, True, 0), (3, False, True, 0),
+        (4, False, False, 0), (5, True, True, 0),
     ]
 
 

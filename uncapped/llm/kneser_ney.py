@@ -32,7 +32,7 @@ def suffix_mask(length: int) -> int:
 
 
 def estimate(trigrams: DataFrame, n_symbols: int) -> DataFrame:
-    """From a stored table of distinct ``gram`` and ``count``: the ``weight`` of every seen ``gram`` of orders 0 to 3."""
+    """From a stored table of distinct ``gram`` and ``count``: the ``weight`` of every ``gram`` of orders 0 to 3."""
     bigrams = materialize(trigrams.groupBy(_suffix(2).alias("gram")).count())
     unigrams = bigrams.groupBy(_suffix(1).alias("gram")).count()
     first, second, third = (

@@ -41,7 +41,8 @@ CROWDED_STRETCHES = 2048
 
 # The version tells apart different texts under one id.
 _ROW = ["doc_id", "version"]
-_STRETCH = "doc_id long, version int, key long, start int, n_windows int"
+_PLACE = "doc_id long, version int, key long, start int"
+_STRETCH = f"{_PLACE}, n_windows int"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, crowded: int = CROWDED_STRETCHES) -> DataFrame:
@@ -53,7 +54,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowded: int = C
     without an id has no place in the order, so it neither loses words nor causes a loss. Other columns are left out.
     """
     texts = plain_texts(docs).withColumn("version", F.hash("text"))
-    spans = materialize_step(docs.sparkSession, partial(_repeated_spans, texts.dropna(subset="doc_id"), window, crowded))
+    named = texts.dropna(subset="doc_id")
+    spans = materialize_step(docs.sparkSession, partial(_repeated_spans, named, window, crowded))
     schema = "doc_id long, text string, n_words long, n_removed long, removed_spans array<array<int>>"
     return join_notes(texts, spans, _ROW, "left").mapInArrow(_cut_spans, schema)
 
@@ -68,7 +70,7 @@ def _repeated_spans(texts: DataFrame, window: int, crowded: int) -> DataFrame:
 
     shards = max(math.ceil(stretches.count() / SHARD_STRETCHES), 1)
     cut = _with_stretches(texts, stretches.withColumn("key", F.pmod(F.xxhash64("key"), shards)))
-    routed = cut.mapInArrow(partial(_stretch_texts, window), "doc_id long, version int, key long, start int, text string")
+    routed = cut.mapInArrow(partial(_stretch_texts, window), f"{_PLACE}, text string")
     spans = routed.groupBy("key").applyInArrow(
         lambda shard: later_occurrences(shard, window), "doc_id long, version int, start int, end int"
     )

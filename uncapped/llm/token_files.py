@@ -29,7 +29,7 @@ SHARDS_PER_FILE = 8
 FORMAT = "rans-token-shards/1"
 
 _MANIFEST = "_manifest.json"
-_SHARD_SCHEMA = "start long, n_tokens long, doc_ids array<long>, lengths array<long>, table binary, blocks array<binary>"
+_SHARD = "start long, n_tokens long, doc_ids array<long>, lengths array<long>, table binary, blocks array<binary>"
 # New words are tokenized in long lines with this between them, which costs half as much as one call for each.
 _DIVIDER = " \x01 "
 _WORDS_PER_LINE = 256
@@ -87,7 +87,7 @@ def write_token_files(
     encoder = once_per_worker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
     order = ["doc_id", F.xxhash64("text")]
     ranges = plain_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = ranges.mapInArrow(partial(_write_shards, encoder, end_id, block_tokens, shard_tokens), _SHARD_SCHEMA)
+    shards = ranges.mapInArrow(partial(_write_shards, encoder, end_id, block_tokens, shard_tokens), _SHARD)
     writer = shards.withColumn("range", F.spark_partition_id()).write.option("maxRecordsPerFile", SHARDS_PER_FILE)
     writer.parquet(folder, mode="errorifexists", compression="none")
 
@@ -114,7 +114,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"{_SHARD_SCHEMA}, range int").parquet(folder)
+    return spark.read.schema(f"{_SHARD}, range int").parquet(folder)
 
 
 def _write_shards(

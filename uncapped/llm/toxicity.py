@@ -72,7 +72,8 @@ class ClassifierChain:
         results = []
         for category, chance in zip(self.links, _chances(scored)):
             probability = F.when(F.col("log_terms") > 0, F.col(chance)).otherwise(0.0)
-            results += [probability.alias(f"{category}_probability"), (probability >= threshold).alias(f"is_{category}")]
+            results.append(probability.alias(f"{category}_probability"))
+            results.append((probability >= threshold).alias(f"is_{category}"))
         return scored.select("doc_id", *results)
 
 
