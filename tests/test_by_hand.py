@@ -1,6 +1,6 @@
 """Jobs on a tiny set of tables, against results that were worked out by hand.
 
-Outlet A always sells 10 litres. B varies and changes its distributor. C has two conflicting master rows, and U has none.
+Outlet A always sells 10 litres. B varies and changes its distributor. C has two master rows, and U has none.
 """
 
 from datetime import date, datetime
@@ -14,35 +14,43 @@ from uncapped.session import run_together
 
 JANUARY, MARCH, NEXT_MARCH = datetime(2024, 1, 31), datetime(2024, 3, 1), datetime(2025, 3, 1)
 SALES = [
-    *[("A", 2024, 1, "D1", 10, JANUARY), ("A", 2024, 2, "D1", 10, MARCH), ("A", 2025, 1, "D1", 10, NEXT_MARCH)],
-    *[("B", 2024, 1, "D1", 0, JANUARY), ("B", 2024, 2, "D1", 41, MARCH), ("B", 2025, 1, "D2", 61, NEXT_MARCH)],
-    *[("C", 2024, 1, "D1", 3, JANUARY), ("U", 2024, 13, "D1", 7, NEXT_MARCH)],
-    *[("A", 2024, 1, "D1", 10, MARCH), ("A", 2024, 1, "D1", nan, MARCH), ("a", 2024, 1, None, 1, JANUARY)],
+    ("A", 2024, 1, "D1", 10, JANUARY), ("A", 2024, 2, "D1", 10, MARCH), ("A", 2025, 1, "D1", 10, NEXT_MARCH),
+    ("B", 2024, 1, "D1", 0, JANUARY), ("B", 2024, 2, "D1", 41, MARCH), ("B", 2025, 1, "D2", 61, NEXT_MARCH),
+    ("C", 2024, 1, "D1", 3, JANUARY), ("U", 2024, 13, "D1", 7, NEXT_MARCH),
+    ("A", 2024, 1, "D1", 10, MARCH), ("A", 2024, 1, "D1", nan, MARCH), ("a", 2024, 1, None, 1, JANUARY),
 ]
 RISKS = [(0, -0.5), (1, 0.05), (0, 0.1), (2, 1), (1, 3), (None, 0.5), (1, nan)]
 TABLES = {
     "transactions_history": [(*key, "K", volume, 1, received) for *key, volume, received in SALES],
-    "outlet_master": [("A", "Kiosk", "Small", 1), ("B", "Kiosk", "Small", 1), ("C", "Hotel", "Large", 1), ("C", "Bar", "Large", 1)],
+    "outlet_master": [
+        ("A", "Kiosk", "Small", 1), ("B", "Kiosk", "Small", 1), ("C", "Hotel", "Large", 1), ("C", "Bar", "Large", 1),
+    ],
     "outlet_coordinates": [("A", 0, 180), ("B", 45, -90), ("C", -45, 1), ("U", 90, 0)],
     "distributor_seasonality": [("D1", 2024, 1, "Moderate"), ("D1", 2024, 2, "moderate"), ("D2", 2025, 1, "Favorable")],
-    "holiday_list": [*(("2024-01-01", kind) for kind in ("Bank", "bank", "Bank")), ("2024-02-29", "A"), ("2023-02-29", "A")],
+    "holiday_list": [
+        ("2024-01-01", "Bank"), ("2024-01-01", "bank"), ("2024-01-01", "Bank"),
+        ("2024-02-29", "Public"), ("2023-02-29", "Public"),
+    ],
     "scored_pairs": [*(("constraint", "A", 2022, 1, *pair) for pair in RISKS), ("potential", "B", 2022, 1, 1, 100)],
     "delivery_lines": [("f", line) for line in ("header", "A,2026,1,D1,7,1.5,NA", "B,2026,Jan,D1,8,2,", "cut,off")],
 }
 EXPECTED = {
     "outlet_mercator": [("A", 20037508.343, 0), ("B", -10018754.171, 5621521.486), ("C", 111319.491, -5621521.486)],
     "outlet_locations": [
-        *[("A", 1, "Kiosk", "Small", 1, 0, 180), ("B", 2, "Kiosk", "Small", 1, 45, -90)],
-        *[("C", 3, "Hotel", "Large", 1, -45, 1), ("C", 4, "Bar", "Large", 1, -45, 1)],
+        ("A", 1, "Kiosk", "Small", 1, 0, 180), ("B", 2, "Kiosk", "Small", 1, 45, -90),
+        ("C", 3, "Hotel", "Large", 1, -45, 1), ("C", 4, "Bar", "Large", 1, -45, 1),
     ],
     "holiday_counts": [(2024, 1, 2), (2024, 2, 1)],
     "calibration_bins": [(0, 2, 0.025, 0.5, 0.475), (1, 1, 0.1, 0, 0.1), (9, 2, 1, 1.5, 0.5)],
-    "constraint_classification": [(0.1, 3, 3, 2 / 3, 2 / 3, 2 / 3), *((n / 10, 2, 3, 1, 2 / 3, 0.8) for n in range(2, 10))],
+    "constraint_classification": [
+        (0.1, 3, 3, 2 / 3, 2 / 3, 2 / 3),
+        *((n / 10, 2, 3, 1, 2 / 3, 0.8) for n in range(2, 10)),
+    ],
     # Before 2025 the small kiosks sold 0, 10, 10 and 41, and the targets 6, 31.7 and 41 are capped at 40.814.
     "target_backtest": [("Kiosk", False, 1, 40.814, 61, 20.186, 1), ("Kiosk", True, 1, 31.7, 10, 21.7, 0)],
     # With 2025, the cohort ceiling is 51, and the targets 6, 51 and 61 are capped at 60.8.
     "hidden_demand_by_distributor": [
-        *[("D1", "Hotel", 1, 0, 6, 6, 0), ("D1", "Kiosk", 1, 1, 10, 51, 41), ("D2", "Kiosk", 1, 0, 61, 60.8, 0)]
+        ("D1", "Hotel", 1, 0, 6, 6, 0), ("D1", "Kiosk", 1, 1, 10, 51, 41), ("D2", "Kiosk", 1, 0, 61, 60.8, 0),
     ],
     "duplicate_groups": [(1, "A", 2024, 1, "D1", "K", 10, 3, 2)],
     "orphan_keys": [
@@ -51,37 +59,39 @@ EXPECTED = {
         ("transactions_history", "outlet_master", "a", 1, 11),
     ],
     "delivery_type_inference": [
-        *[("f", "cal_month", "string", 2, 0), ("f", "cal_year", "integer", 2, 0), ("f", "distributor_id", "string", 2, 0)],
-        *[("f", "outlet_id", "string", 2, 0), ("f", "sku_id", "integer", 2, 0), ("f", "total_bill_value", "empty", 0, 2)],
+        ("f", "cal_month", "string", 2, 0), ("f", "cal_year", "integer", 2, 0), ("f", "distributor_id", "string", 2, 0),
+        ("f", "outlet_id", "string", 2, 0), ("f", "sku_id", "integer", 2, 0), ("f", "total_bill_value", "empty", 0, 2),
         ("f", "volume_liters", "double", 2, 0),
     ],
     "season_label_counts": [("Favorable", 1, 3), ("Moderate", 4, 1), ("moderate", 2, 2)],
     "category_codes": [
-        *[("distributor_id", "D1", 0, 6), ("distributor_id", "D2", 1, 1), ("outlet_size", "Large", 0, 1)],
-        *[("outlet_size", "Small", 1, 6), ("outlet_type", "Hotel", 0, 1), ("outlet_type", "Kiosk", 1, 6)],
-        *[("peer_group", "Hotel_D1", 0, 1), ("peer_group", "Kiosk_D1", 1, 5), ("peer_group", "Kiosk_D2", 2, 1)],
+        ("distributor_id", "D1", 0, 6), ("distributor_id", "D2", 1, 1), ("outlet_size", "Large", 0, 1),
+        ("outlet_size", "Small", 1, 6), ("outlet_type", "Hotel", 0, 1), ("outlet_type", "Kiosk", 1, 6),
+        ("peer_group", "Hotel_D1", 0, 1), ("peer_group", "Kiosk_D1", 1, 5), ("peer_group", "Kiosk_D2", 2, 1),
     ],
     "peer_features": [
-        *[("Hotel_D1", 1, 6, 6, 6, 6, 6), ("Kiosk_D1", 1, 10, 10, 10, 10, 28.6)],
-        *[("Kiosk_D1", 2, 25.5, 33.25, 37.9, 10, 28.6), ("Kiosk_D2", 1, 61, 61, 61, 61, 61)],
+        ("Hotel_D1", 1, 6, 6, 6, 6, 6), ("Kiosk_D1", 1, 10, 10, 10, 10, 28.6),
+        ("Kiosk_D1", 2, 25.5, 33.25, 37.9, 10, 28.6), ("Kiosk_D2", 1, 61, 61, 61, 61, 61),
     ],
     "history_coverage": [(4, 1.5, sqrt(1 / 3), 1, 1, 1.5, 2, 2)],
     "low_variation": [
-        *[("A", 10, 0, 10, 10, 0, True), ("B", 34, sqrt(967), 0, 61, sqrt(967) / 34, False)],
-        *[("C", 3, None, 3, 3, None, False), ("U", 7, None, 7, 7, None, False)],
+        ("A", 10, 0, 10, 10, 0, True), ("B", 34, sqrt(967), 0, 61, sqrt(967) / 34, False),
+        ("C", 3, None, 3, 3, None, False), ("U", 7, None, 7, 7, None, False),
     ],
     "seasonal_profile": [(1, 5, 16.8), (2, 2, 25.5), (13, 1, 7)],
     "gold_reconciliation": [
-        *[(2024, 1, 3, 13, 0, 0, 1, 3, 4, 16), (2024, 2, 2, 51, 0, 0, 0, 0, 2, 51)],
-        *[(2024, 13, 1, 7, 1, 7, 0, 0, 0, 0), (2025, 1, 2, 71, 0, 0, 0, 0, 2, 71)],
+        (2024, 1, 3, 13, 0, 0, 1, 3, 4, 16), (2024, 2, 2, 51, 0, 0, 0, 0, 2, 51),
+        (2024, 13, 1, 7, 1, 7, 0, 0, 0, 0), (2025, 1, 2, 71, 0, 0, 0, 0, 2, 71),
     ],
     "distributor_data_quality": [
-        *[("", date(2024, 1, 1), 1, 0, 0, 1, 0, 0), ("D1", date(2024, 1, 1), 3, 3, 0, 0, 1, 0)],
-        *[("D1", date(2024, 3, 1), 4, 2, 2, 0, 0.5, 2), ("D1", date(2025, 3, 1), 2, 2, 0, 0, 1, 2)],
+        ("", date(2024, 1, 1), 1, 0, 0, 1, 0, 0), ("D1", date(2024, 1, 1), 3, 3, 0, 0, 1, 0),
+        ("D1", date(2024, 3, 1), 4, 2, 2, 0, 0.5, 2), ("D1", date(2025, 3, 1), 2, 2, 0, 0, 1, 2),
         ("D2", date(2025, 3, 1), 1, 1, 0, 0, 1, 1),
     ],
     # The constraint scores are 0.95 for A, 0 for B and 0.65 for C and U.
-    "flag_agreement": [(False, False, False, 1, 1 / 3, 0), (False, True, False, 1, 1 / 3, 0.65), (True, True, True, 1, 1 / 3, 0.95)],
+    "flag_agreement": [
+        (False, False, False, 1, 1 / 3, 0), (False, True, False, 1, 1 / 3, 0.65), (True, True, True, 1, 1 / 3, 0.95),
+    ],
     "constraint_threshold_sweep": [
         *((threshold, 3, 0.75, 40 / 142) for threshold in (0, 0.25, 0.3, 0.4, 0.6)),
         *((threshold, 1, 0.25, 30 / 142) for threshold in (0.675, 0.8)),

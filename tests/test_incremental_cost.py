@@ -37,7 +37,8 @@ def files_read(monkeypatch) -> set[str]:
 def test_one_late_row_opens_one_partition_of_each_stored_table(spark, lake, files_read):
     history, late_row = (source_frame(spark, tables.TRANSACTIONS, rows) for rows in (HISTORY, LATE_ROW))
     attributes = dict.fromkeys([*tables.OUTLET_ATTRIBUTES, "n_master_rows"], F.lit(1))
-    monthly = refresh.MonthlyRefresh(lake, history, history, history.select("outlet_id").distinct().withColumns(attributes))
+    profiles = history.select("outlet_id").distinct().withColumns(attributes)
+    monthly = refresh.MonthlyRefresh(lake, history, history, profiles)
     for number, batch in enumerate([history, late_row]):
         stored = len(list(Path(lake.root).rglob("*.parquet")))
         files_read.clear()
@@ -76,5 +77,6 @@ def test_one_new_outlet_opens_a_few_regions_of_the_map_and_misses_no_place(spark
     assert rows_of(counts, "poi_school_3000m", "poi_hospital_3000m") == [(4, 1)]
 
     nearby = regions.pieces_near(outlet, 3000)
-    (opened,) = re.findall(r"PartitionFilters: \[folder#\w+ IN \(([\d,]+)\)", nearby._jdf.queryExecution().simpleString())
+    plan = nearby._jdf.queryExecution().simpleString()
+    (opened,) = re.findall(r"PartitionFilters: \[folder#\w+ IN \(([\d,]+)\)", plan)
     assert len(opened.split(",")) <= 8 and nearby.count() < 300

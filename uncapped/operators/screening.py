@@ -85,7 +85,7 @@ class Screening:
         return replace(self, rules=(*self.rules, (reason, passes)))
 
     def require_complete(self, columns: Sequence[str] | None = None, optional: Sequence[str] = ()) -> Screening:
-        """Reject rows with a missing value in any of ``columns``, by default in any business column not ``optional``."""
+        """Reject rows with a missing value in any of ``columns``, by default all business columns not ``optional``."""
         columns = columns or [column for column in self._business_columns if column not in optional]
         return self.require(reduce(and_, [named(column).isNotNull() for column in columns]), INCOMPLETE)
 

@@ -53,9 +53,11 @@ STORED = {
 
 
 class Catalog:
-    """The sources in ``data_dir``, and the tables stored there or in the output ``lake``, as they are when first used."""
+    """The sources in ``data_dir``, and the tables stored there or in the output ``lake``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, lake: Lake | None = None, rules: CleaningRules | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, lake: Lake | None = None, rules: CleaningRules | None = None
+    ):
         self.spark = spark
         self.lake = lake
         self.lakes = list({held.root: held for held in filter(None, [Lake(spark, data_dir), lake])}.values())

@@ -41,7 +41,8 @@ def publish_all(warehouse: Warehouse, wanted: Collection[str] = tables.SALES_SOU
     warehouse.catalog.record_origin()
     published = {}
     for wave in ([table for table in wave if table in wanted] for wave in _WAVES):
-        published.update(zip(wave, run_together(warehouse.spark, [partial(publish, warehouse, table) for table in wave])))
+        writes = [partial(publish, warehouse, table) for table in wave]
+        published.update(zip(wave, run_together(warehouse.spark, writes)))
     return published
 
 

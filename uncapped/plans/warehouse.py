@@ -73,8 +73,9 @@ class Warehouse:
     def screening(self, table: str) -> Screening:
         """The cleaning chain of one of the sales sources."""
         raw, rules = self.source(table), self.catalog.rules
+        parents = partial(self.together, "coordinates", "seasonality")
         chains = {
-            tables.TRANSACTIONS: lambda: cleaning.screen_transactions(raw, *self.together("coordinates", "seasonality")),
+            tables.TRANSACTIONS: lambda: cleaning.screen_transactions(raw, *parents()),
             tables.OUTLETS: lambda: cleaning.screen_outlets(raw, self.coordinates, strict_labels=rules.strict_labels),
             tables.COORDINATES: lambda: cleaning.screen_coordinates(raw),
             tables.SEASONALITY: lambda: cleaning.screen_seasonality(raw),

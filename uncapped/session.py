@@ -50,7 +50,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None) -> list[T]:
-    """Run independent actions at the same time, or ``at_once`` at a time, so that small ones do not leave the cluster idle.
+    """Run independent actions together, or ``at_once`` at a time, so that small ones do not leave the cluster idle.
 
     Results come back in the order of ``actions``. The caller's job group and tags apply to all of them.
     """

@@ -98,7 +98,7 @@ def _files_with_spanning_values(lines: DataFrame) -> set[str]:
     spanning = judged.groupBy("file").agg(is_sound.alias("is_sound"), F.bool_or("spans").alias("spans"))
     found = {row.file: row.is_sound for row in spanning.filter("spans").collect()}
     if broken := sorted(path for path in found if not found[path]):
-        raise ValueError(f"{broken} have an unclosed quote as well as values that span lines, so their rows are unclear.")
+        raise ValueError(f"{broken} have an unclosed quote beside values that span lines, so their rows are unclear.")
     return {files.absolute(lines.sparkSession, unquote(path)) for path in found}
 
 

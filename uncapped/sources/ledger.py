@@ -5,6 +5,8 @@ both. The three are merged on reading. So a correction costs only its own rows,
 outlives a rebuild of the history.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from uncapped.sources import files
@@ -21,9 +23,10 @@ class Ledger:
 
     def __init__(self, lake: Lake):
         self.spark = lake.spark
-        self.refreshed = KeyedTable(lake.spark, lake.path(SILVER, "transactions_incremental"), TRANSACTION_KEY, BY_MONTH)
+        keyed = partial(KeyedTable, lake.spark, keys=TRANSACTION_KEY, partition=BY_MONTH)
+        self.refreshed = keyed(lake.path(SILVER, "transactions_incremental"))
         self.streamed = BatchTable(lake.spark, lake.path(SILVER, "transactions_live"))
-        self.corrections = KeyedTable(lake.spark, lake.path(SILVER, "transaction_corrections"), TRANSACTION_KEY, BY_MONTH)
+        self.corrections = keyed(lake.path(SILVER, "transaction_corrections"))
 
     def state(self) -> tuple[int, int]:
         """Changes with every streamed or corrected batch."""
