@@ -26,7 +26,7 @@ TILE_ROWS = 1024
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The partitions are learned from at most ``sample_rows`` vectors, which the driver holds.
+    """The partitions are learned from at most ``sample_rows`` vectors, which are held in memory.
 
     The number of probes is the least that reaches ``target_recall`` on at most ``trial_queries`` of the queries.
     """
