@@ -1,6 +1,9 @@
 """Near-duplicate detection: similarity sketches, banding, and exact verification on the whole texts.
 
 Documents with the same shingle set are first reduced to one. The rest fall into a bucket per band of their sketch.
+The members of crowded buckets, such as a large family of variants, are dealt anew by their rarest shingles, of which
+two linked documents must share one (the prefix filter of Xiao, Wang, Lin and Yu, 2008).
+
 A bucket is never expanded into all its pairs, nor gathered in one task. Its members are compared with a pivot, the
 verified links are merged into components, and the pivot leaves. A bucket whose members all lie in one component is
 finished. The others go on with ever more pivots until nobody is left, so no bucket is capped and no link is lost.
@@ -15,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uncapped.llm.components import connected_components
@@ -25,7 +28,7 @@ from uncapped.llm.words import fold_windows, text_slices
 from uncapped.operators.joins import lookup_join
 from uncapped.sources.scratch import materialize, materialize_step
 
-# In a larger bucket it pays to count the shingles that a member shares with nobody, which rules out most pairs.
+# The members of a larger bucket are dealt anew by their rarest shingles, which rules out most of their pairs.
 CROWDED_BUCKET = 8
 # Each pass over the unfinished buckets takes this many times more pivots than the one before.
 PIVOT_GROWTH = 16
@@ -82,18 +85,13 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     copies = lookup_join(linkable, originals, ["digest"], spread_by=["doc_id"], counted_in="n")
     components = connected_components(copies.select("doc_id", "node"))
 
-    banded = sets.select("node", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").count().filter(F.col("count") > 1)
-    banded = materialize(lookup_join(banded, shared, ["bucket"], spread_by=["node"], counted_in="count"))
+    banded = materialize(_shared(sets.select("node", F.explode("buckets").alias("band")), "band"))
     candidates = materialize(_texts_of(banded, texts).distinct())
-    crowded = _texts_of(banded.filter(F.col("count") > CROWDED_BUCKET), candidates)
-    profiles = sets.drop("buckets").withColumn("set_key", _set_key()).join(
-        _private_shingles(crowded, similarity), "set_key", "left"
-    )
-    private = F.when(F.col("count") > CROWDED_BUCKET, F.coalesce("n_private", F.lit(0))).otherwise(0)
-    members = banded.join(profiles, "node").select(
-        "bucket", "node", "n_shingles", "signature", (F.col("n_shingles") - private).alias("n_shareable")
-    )
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    rare = _rare_shingle_buckets(_texts_of(banded.filter(is_crowded), candidates), similarity)
+    placed = banded.filter(~is_crowded).drop("count").unionByName(rare, allowMissingColumns=True)
+    members = placed.join(sets.select("node", "n_shingles", "signature"), "node")
+    members = members.withColumn("n_shareable", F.least("n_shareable", "n_shingles"))
     components = _link_buckets(members, components, candidates, similarity)
 
     labelled = sketched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -101,20 +99,28 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return labelled.select("doc_id", "n_shingles", component_id, F.col("component").isNull().alias("kept"))
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not theirs alone, with that key as their ``bucket`` and the ``count`` of its rows."""
+    counts = rows.groupBy(key).count().filter(F.col("count") > 1)
+    return lookup_join(rows, counts, [key], spread_by=["node"], counted_in="count").withColumnRenamed(key, "bucket")
+
+
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     return IdSet(members.select(F.col("node").alias("doc_id"))).members(texts)
 
 
-def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per shingle set, how many of its shingles no other of these texts has."""
-    shingles = texts.mapInArrow(partial(_list_shingles, similarity), "digest binary, shingles array<long>")
-    listed = shingles.withColumn("set_key", _set_key()).select("set_key", F.explode("shingles").alias("shingle"))
-    holders = listed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_key").alias("set_key"))
-    return holders.filter(F.col("n") == 1).groupBy("set_key").agg(F.count("*").alias("n_private"))
-
+def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put each text in the ``bucket`` of every shingle that could be the rarest one it shares with a linked text.
 
-def _set_key() -> Column:
-    return F.xxhash64("digest")
+    If a shingle is that one, only it and the more common ones can be shared: ``n_shareable`` counts those.
+    """
+    versions, schema = texts.withColumn("version", F.hash("text")), "node long, version int, shingles array<long>"
+    sets = materialize(versions.mapInArrow(partial(_list_shingles, similarity), schema))
+    listed = sets.select("node", "version", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    commonest_first = Window.partitionBy("node", "version").orderBy(F.desc("count"), "bucket")
+    ranked = _shared(listed, "shingle").withColumn("n_shareable", F.row_number().over(commonest_first).cast("long"))
+    is_enough = similarity.is_reached(F.col("n_shareable"), F.col("size") + F.col("n_shareable"))
+    return ranked.filter(is_enough).select("bucket", "node", "n_shareable")
 
 
 def _link_buckets(members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,20 +141,29 @@ def _link_buckets(members: DataFrame, components: DataFrame, texts: DataFrame, s
 def _choose_pivots(members: DataFrame, n_pivots: int, similarity: Similarity) -> DataFrame:
     """The members that might still gain a link in their bucket, about ``n_pivots`` of each bucket as ``is_pivot``.
 
-    One pivot is the member with the least share of private shingles: as a rule, the original of a family of copies.
+    One pivot is the member that can share the most of its shingles: as a rule, the original of a family of copies.
+    The others are drawn from outside the bucket's largest component, as the bucket is finished once those have left.
     """
-    buckets = members.groupBy("bucket").agg(
+    groups = members.groupBy("bucket", "component").agg(
         F.count("*").alias("size"),
         F.min("n_shingles").alias("smallest"),
-        F.min_by("node", F.struct(-F.col("n_shareable") / F.col("n_shingles"), "node")).alias("centre"),
-        (F.min("component") != F.max("component")).alias("is_open"),
+        F.min(F.struct(-F.col("n_shareable") / F.col("n_shingles"), "node")).alias("centre"),
+    )
+    buckets = groups.groupBy("bucket").agg(
+        F.sum("size").alias("size"),
+        F.min("smallest").alias("smallest"),
+        F.min("centre")["node"].alias("centre"),
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
+        (F.sum("size") - F.max("size")).alias("n_outside"),
     )
-    joined = lookup_join(members, buckets.filter("is_open"), ["bucket"], spread_by=["node"], counted_in="size")
+    unfinished = buckets.filter(F.col("n_outside") > 0)
+    joined = lookup_join(members, unfinished, ["bucket"], spread_by=["node"], counted_in="size")
     viable = joined.filter(
         similarity.is_reached(F.col("n_shareable"), F.col("n_shingles") + F.greatest("smallest", "n_shareable"))
     )
-    is_drawn = uniform_draw("node", F.lit(n_pivots)) * F.col("size") < n_pivots - 1
-    return viable.select(*members.columns, ((F.col("node") == F.col("centre")) | is_drawn).alias("is_pivot"))
+    is_drawn = uniform_draw("node", F.lit(n_pivots)) * F.col("n_outside") < n_pivots - 1
+    is_pivot = (F.col("node") == F.col("centre")) | (is_drawn & (F.col("component") != F.col("largest")))
+    return viable.select(*members.columns, is_pivot.alias("is_pivot"))
 
 
 def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -203,7 +218,7 @@ def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
     for batch in text_slices(batches):
         sets = ShingleSets.of(batch["text"], similarity.shingle_words)
         shingles = pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
-        yield pa.record_batch({"digest": _digests(sets), "shingles": shingles})
+        yield pa.record_batch({"node": batch["doc_id"], "version": batch["version"], "shingles": shingles})
 
 
 def _keep_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
