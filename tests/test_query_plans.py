@@ -56,9 +56,9 @@ def test_nothing_is_windowed_over_single_transactions(plans_of):
     assert "Window" not in plans_of("gold_with_peers")
 
 
-def test_beyond_the_size_limit_only_the_bounded_hot_key_lists_are_broadcast(plans_of, no_broadcast):
+def test_beyond_the_size_limit_nothing_is_broadcast_or_gathered_in_one_task(plans_of, no_broadcast):
     plans = plans_of("gold_with_peers")
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plans)) == {"_key_hash"}
+    assert "_salt" in plans and "BroadcastHashJoin" not in plans
     assert "TakeOrderedAndProject" not in plans
 
 

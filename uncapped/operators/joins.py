@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,7 @@ def lookup_join(
                 sizes = lookup.select(key_hash, F.col(counted_in).alias("count"))
             else:
                 sizes = materialize((facts if key_source is None else key_source).groupBy(key_hash).count())
-            return _salted_join(facts, lookup, keys, how, spread_by, _hot_keys(sizes))
+            return _salted_join(facts, lookup, keys, how, spread_by, _slices_needed(sizes))
     return facts.join(F.broadcast(lookup), keys, how)
 
 
@@ -55,19 +56,26 @@ def _is_stored(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
 
 
-def _hot_keys(sizes: DataFrame) -> DataFrame:
-    """The keys that need several slices. Each holds more than one slice's share, so they are few and safe to send."""
+def _slices_needed(sizes: DataFrame) -> Column:
+    """From a row's ``_key_hash``: the slices of its key, rounded up to a power of two, or null if one will do.
+
+    Each hot key holds more than one slice's share of the rows, so there are fewer of them than slices in all.
+    """
     all_slices = SLICES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
-    slice_rows = max((sizes.agg(F.sum("count")).first()[0] or 0) / all_slices, 1)
-    hot = sizes.filter(F.col("count") > slice_rows)
-    return hot.select("_key_hash", F.ceil(F.col("count") / slice_rows).alias("_slices"))
+    slice_rows = F.greatest(sizes.agg(F.sum("count")).scalar() / all_slices, F.lit(1))
+    hot = sizes.withColumn("needed", F.col("count") / slice_rows).filter(F.col("needed") > 1)
+    by_power = defaultdict(list)
+    for key_hash, power in hot.select("_key_hash", F.ceil(F.log2("needed"))).collect():
+        by_power[power].append(f"{key_hash}L")
+    tiers = [F.when(F.expr(f"_key_hash IN ({', '.join(keys)})"), 2**power) for power, keys in by_power.items()]
+    return F.coalesce(*tiers, F.lit(None).cast("long"))
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], hot_keys: DataFrame
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], slices: Column
 ) -> DataFrame:
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
+        marked = rows.withColumn("_key_hash", F.xxhash64(*keys)).withColumn("_slices", slices)
         return marked.withColumn("_salt", salt).drop("_key_hash", "_slices")
 
     spread = salted(facts, _one_slice("_slices", spread_by))
