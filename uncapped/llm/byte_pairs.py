@@ -8,7 +8,6 @@ Decoding joins ids with their bytes and concatenates them in an ordered aggregat
 import base64
 import heapq
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -40,6 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONG_WORD_BYTES = 128
 # The rows that one query starts from, which bounds DuckDB's memory.
 QUERY_ROWS = 1 << 18
+REMEMBERED_WORDS = 600_000
 
 MERGE_TABLE = """
 CREATE TABLE merges AS
@@ -117,6 +117,19 @@ def decode_tokens(rows: DataFrame, ranks_file: str) -> DataFrame:
     return rows.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
 
+def encode_and_decode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two."""
+    codec = once_per_worker(docs.sparkSession, BytePairCodec, read_ranks(ranks_file), pattern)
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(codec().encode, value_slices(batches)):
+            yield pa.StructArray.from_arrays([ids, codec().decode(ids)], ["token_ids", "decoded"])
+
+    both = round_trip(whole_text())
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
 class BytePairCodec:
     """A vocabulary in an in-process DuckDB database that uses one thread, as a task has one core."""
 
@@ -124,7 +137,8 @@ class BytePairCodec:
         self.ranks = ranks
         self.pattern = regex.compile(pattern)
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-        self.memo = TokenMemo(self._phrase_ids)
+        self.memo = TokenMemo(self._phrase_ids, REMEMBERED_WORDS)
+        self.word_memo = TokenMemo(self._word_ids, REMEMBERED_WORDS)
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         vocabulary = {"id": pa.array(ranks.values(), pa.int32()), "digits": [token.hex() for token in ranks]}
         self.database.from_arrow(pa.table(vocabulary)).create("vocabulary")
@@ -163,15 +177,11 @@ class BytePairCodec:
         coded = from_raw_bytes(data, cuts, pa.string()).dictionary_encode()
         return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
-    @cached_property
-    def _word_memo(self) -> TokenMemo:
-        return TokenMemo(self._word_ids)
-
     def _phrase_ids(self, phrases: pa.Array) -> pa.ListArray:
         split = list(map(self.pattern.findall, phrases.to_numpy(zero_copy_only=False)))
         coded = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
         words = Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(np.fromiter(map(len, split), np.int64)))
-        ids, offsets = self._word_memo.encode(words)
+        ids, offsets = self.word_memo.encode(words)
         return pa.ListArray.from_arrays(offsets, ids)
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:

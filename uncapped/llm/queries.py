@@ -6,7 +6,7 @@ The results are reports that can be compared between runs: they carry digests in
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uncapped.llm.byte_pairs import decode_tokens, encode_texts
+from uncapped.llm.byte_pairs import encode_and_decode
 from uncapped.llm.corpus import IdSet, read_corpus_table, tokenizer_file
 from uncapped.llm.exact_duplicates import mark_exact_duplicates, normalized_text
 from uncapped.llm.mixing import mix_sources
@@ -114,7 +114,7 @@ def with_checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
         "ids_sha256": F.sha2("token_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode_tokens(encode_texts(docs, ranks_file), ranks_file).withColumns(checks).drop("decoded")
+    return encode_and_decode(docs, ranks_file).withColumns(checks).drop("decoded")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

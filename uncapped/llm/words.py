@@ -24,14 +24,20 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def value_slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Text or binary arrays without nulls, cut to bound the working memory."""
     for values in arrays:
-        yield from (values[start:end] for start, end in slice_bounds(byte_sizes(values), SLICE_BYTES))
+        yield from _slices(values, byte_sizes(values))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
     """Batches cut by the size of the given columns, by default ``text``, to bound the working memory."""
     for batch in batches:
-        sizes = sum(byte_sizes(batch[column]) for column in columns or ["text"])
-        yield from (batch.slice(start, end - start) for start, end in slice_bounds(sizes, SLICE_BYTES))
+        yield from _slices(batch, sum(byte_sizes(batch[column]) for column in columns or ["text"]))
+
+
+def _slices(whole: T, sizes: np.ndarray) -> Iterator[T]:
+    for start, end in slice_bounds(sizes, SLICE_BYTES):
+        yield whole[start:end]
+        # Workers outlive their tasks, and Arrow would hold on to the memory of the largest slice.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_sizes(values: pa.Array) -> np.ndarray:
