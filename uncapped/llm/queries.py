@@ -40,7 +40,8 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Write the corpus as token files, and read back each document's place and the CRC-32 of its ids."""
     with scratch_folder(spark) as folder:
         write_token_files(_documents(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
