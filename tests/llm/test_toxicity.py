@@ -1,23 +1,26 @@
+import math
 import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import sample_folder
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import rows_of
 from uncapped.llm import toxicity
-from uncapped.llm.toxicity import ChainSettings, train_chain
+from uncapped.llm.toxicity import ChainSettings, LexiconMatcher, train_chain
 
 
-def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, medium_dir):
-    docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+@pytest.mark.parametrize(("sample", "least_recall"), [("sf0.01", 0.5), ("sf0.1", 0.9)])
+def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, sample, least_recall):
+    docs, labels = (spark.read.parquet(f"{sample_folder(sample)}/{name}.parquet") for name in ("documents", "labels"))
     training = labels.filter("doc_id % 4 > 0").withColumn("spam", 1 - F.col("quality"))
     scores = train_chain(docs, training, ["spam", "toxic"]).classify(docs).toPandas()
     held_out = scores.merge(labels.filter("doc_id % 4 = 0").toPandas())
     flagged = held_out.groupby("toxic")["is_toxic"].mean()
     assert len(scores) == docs.count()
-    assert flagged[1] >= 0.5 and flagged[0] <= 0.02
+    assert flagged[1] >= least_recall and flagged[0] <= 0.02
     assert (held_out["is_spam"] == (held_out["quality"] == 0)).mean() >= 0.95
 
 
@@ -47,7 +50,7 @@ def test_later_models_learn_from_out_of_fold_probabilities_of_a_bounded_sample(t
     assert in_sample["luck_probability"].corr(in_sample["luck"]) > 0.8
     assert abs(second["chance_0"].corr(second["label_0"])) < 0.2
     assert third["chance_1"].corr(third["label_1"]) > 0.9
-    assert chain.links["abuse"].model.stages[1].getInputCols()[-2:] == ["chance_0", "chance_1"]
+    assert chain.links["abuse"].model.stages[-2].getInputCols()[-2:] == ["chance_0", "chance_1"]
 
 
 def test_odd_rows_and_a_category_that_never_occurs(spark, trained):
@@ -60,6 +63,23 @@ def test_odd_rows_and_a_category_that_never_occurs(spark, trained):
     ]
 
 
+def test_the_lexicon_holds_the_words_that_mark_a_category_but_not_those_of_one_copied_text(spark):
+    # The words jibe0 to jibe19 stand for insults, and are made up for the test.
+    rows = [(n, f"{prose(n, 30, 20)} own{n} " + (f"jibe{n % 20}" if n < 80 else "")) for n in range(400)]
+    rows += [(n, "jibe0 bystander") for n in range(-30, 0)]
+    labels = spark.createDataFrame([(n, int(n < 80)) for n, _ in rows], "doc_id long, insult int")
+    chain = train_chain(documents(spark, rows), labels, ["insult"])
+    assert set(chain.links["insult"].model.stages[0].lexicon) == {f"jibe{n}" for n in range(20)}
+    unseen = documents(spark, [(1, f"{prose(999, 30, 20)} jibe7"), (2, f"{prose(999, 30, 20)} bystander")])
+    assert rows_of(chain.classify(unseen), "doc_id", "is_insult") == [(1, True), (2, False)]
+
+
+@pytest.mark.parametrize(("lexicon", "hits"), [(["a", "'\\", "z"], 2), ([], 0)])
+def test_lexicon_hits_are_counted(spark, lexicon, hits):
+    rows = spark.createDataFrame([([],), (["a", "b", "'\\"],)], "terms array<string>")
+    assert rows_of(LexiconMatcher(lexicon).transform(rows), "log_hits") == [(0,), (pytest.approx(math.log1p(hits)),)]
+
+
 def test_empty_tables(spark):
     chain = train_chain(documents(spark, []), spark.createDataFrame([], "doc_id long, a int, b int"), ["a", "b"])
     assert chain.classify(documents(spark, [])).isEmpty()

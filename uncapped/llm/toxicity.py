@@ -3,13 +3,17 @@
 Categories are predicted in turn. Each model sees a document's words and the probabilities of the categories before
 it. In training those probabilities are out-of-fold, from models that never saw the document, so a later model trusts
 them only as far as they hold on new text. Scoring is one scan, in the JVM, with no shuffle.
+
+Most abusive words are too rare to earn a weight of their own, above all in the smaller languages. So each model also
+learns a lexicon of the terms that mark its category, and sees how many of them a document has. That is a count
+and not a share, so padding does not dilute it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -30,16 +34,32 @@ _EXAMPLES_PER_TASK = 8192
 class ChainSettings:
     """At most ``max_examples`` labelled documents, drawn by a hash of their id, are trained on.
 
-    Each model uses the ``max_terms`` terms that depend most on its label, by the chi-squared statistic.
+    Each model uses the ``max_terms`` terms that depend most on its label, by the chi-squared statistic. Its lexicon
+    is those of them that at least ``lexicon_support`` positive examples have, and whose share of positive examples is
+    nearer to 1 than to the base rate.
     """
 
     max_examples: int = 20_000
     max_terms: int = 1000
+    lexicon_support: int = 3
     folds: int = 3
     penalty: float = 1e-4
     max_iterations: int = 40
 
 
+class LexiconMatcher(Transformer):
+    """Adds ``log_hits``: how many of a document's distinct ``terms`` are in a lexicon, on a log scale."""
+
+    def __init__(self, lexicon: Sequence[str]):
+        super().__init__()
+        self.lexicon = list(lexicon)
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        # No term holds a space, so the lexicon can enter the plan as one text instead of one literal per term.
+        hits = F.size(F.array_intersect(F.split(F.lit(" ".join(self.lexicon)), " "), "terms"))
+        return rows.withColumn("log_hits", F.log1p(hits))
+
+
 @dataclass(frozen=True)
 class Link:
     """The model of one category. Without examples of both classes it is the constant ``base_rate``."""
@@ -118,7 +138,8 @@ def _chances(rows: DataFrame) -> list[str]:
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    listed = examples.select("fold", "label", F.explode("terms").alias("term"))
+    """Per term and fold, the texts that have the term. Copies count once, or their rare words would look telling."""
+    listed = examples.select("fold", "label", "terms").distinct().withColumn("term", F.explode("terms"))
     return materialize(listed.groupBy("term", "fold").agg(F.count("*").alias("n"), F.sum("label").alias("n_positive")))
 
 
@@ -131,12 +152,16 @@ def _fit_link(examples: DataFrame, term_counts: DataFrame, settings: ChainSettin
 
     n, n_positive = F.sum("n"), F.sum("n_positive")
     dependence = F.try_divide(F.pow(n_positive - n * base_rate, 2), n * (n_examples - n))
-    scored = term_counts.filter(kept).groupBy("term").agg(n.alias("n"), dependence.alias("dependence"))
+    is_marker = (n_positive >= settings.lexicon_support) & (n_positive / n > (1 + base_rate) / 2)
+    measures = n.alias("n"), dependence.alias("dependence"), is_marker.alias("is_marker")
+    scored = term_counts.filter(kept).groupBy("term").agg(*measures)
     best = scored.filter(F.col("n") > 1).orderBy(F.desc("dependence"), "term").take(settings.max_terms)
     vocabulary = [row["term"] for row in best] or [""]
+    inputs = ["presence", "log_hits", "log_terms", "repetition", *_chances(examples)]
     stages = [
+        LexiconMatcher([row["term"] for row in best if row["is_marker"]]),
         CountVectorizerModel.from_vocabulary(vocabulary, "terms", "presence", binary=True),
-        VectorAssembler(inputCols=["presence", "log_terms", "repetition", *_chances(examples)], outputCol="features"),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
     vectors = materialize(PipelineModel(stages).transform(examples).select("features", "label"))
     learner = LogisticRegression(
