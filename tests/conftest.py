@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
 
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01.", returncode=2)
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1.", returncode=2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

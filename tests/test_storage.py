@@ -64,6 +64,35 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     assert rows_of(BatchTable(spark, str(tmp_path)).read()) == [(0,), (1,), (5,)]
 
 
+def test_many_batches_are_read_from_few_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), compact_every=3)
+    numbers = range(0, 20, 2)
+    for number in numbers:
+        table.append(spark.range(number, number + 1, numPartitions=1), number)
+    assert rows_of(table.read()) == list(zip(numbers))
+    assert len(table.read().inputFiles()) == 2
+    assert rows_of(table.append(spark.range(99), 4)) == [(4,)]
+    assert spark.read.parquet(str(tmp_path)).count() == len(numbers)
+
+
+def test_a_merge_that_is_cut_short_loses_no_row_or_column_and_is_made_up_for(spark, tmp_path, monkeypatch):
+    table, write_marker = BatchTable(spark, str(tmp_path), compact_every=2), files.write_marker
+
+    def stop_at_a_merge(session, path):
+        if "_merge_commits" in path:
+            raise Stopped
+        write_marker(session, path)
+
+    table.append(spark.sql("SELECT 0 AS id"), 0)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "write_marker", stop_at_a_merge)
+        table.append(spark.sql("SELECT 1 AS id, 'new' AS note"), 1)
+    assert rows_of(table.read()) == [(0, None), (1, "new")]
+    table.append(spark.sql("SELECT 2 AS id"), 2)
+    assert rows_of(table.read()) == [(0, None), (1, "new"), (2, None)]
+    assert len(table.read().inputFiles()) == 2
+
+
 @pytest.mark.parametrize("compact_every", [2, 3, 100])
 def test_the_newest_row_of_a_key_wins_however_often_the_table_is_compacted(spark, tmp_path, compact_every):
     table = KeyedTable(spark, str(tmp_path), ["key"], "key % 3", compact_every=compact_every)

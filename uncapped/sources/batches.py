@@ -6,7 +6,10 @@ Each table has one writer at a time.
 """
 
 import json
+import uuid
 from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,19 +57,67 @@ class BatchLog:
         return numbers
 
 
+class _Run(NamedTuple):
+    """Successive batches whose rows lie in one folder."""
+
+    numbers: list[int]
+    folder: str
+
+
 class BatchTable(BatchLog):
-    """An append-only table."""
+    """An append-only table.
+
+    Every ``compact_every`` batches are merged into one folder, as are that many merged folders, and so on. The folders
+    that a read opens, and the times that a row is rewritten, both grow with the logarithm of the number of batches. A
+    merge has a marker of its own, and what it replaces stays in place for running readers and replayed batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
+        if compact_every < 2:
+            raise ValueError("A merge takes at least two batches.")
+        super().__init__(spark, path)
+        self.compact_every = compact_every
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Commit ``rows`` as a batch, unless it is committed already, and return a scan of the stored batch."""
         if number >= self.next_batch():
             rows.write.parquet(self._folder(number), mode="overwrite", compression=CODEC)
             self._commit(number)
+            while runs := self._due_for_merging():
+                self._merge(runs)
         return self.spark.read.schema(rows.schema).parquet(self._folder(number))
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self.spark.read.parquet(*map(self._folder, self._require(self.batches())))
+        return self._scan(self._runs())
+
+    def _scan(self, runs: Sequence[_Run]) -> DataFrame:
+        return self.spark.read.parquet(*(run.folder for run in runs), mergeSchema=True)
+
+    def _runs(self) -> list[_Run]:
+        """The committed batches, in the longest runs that have been merged."""
+        widest = {}
+        for entry in files.list_folder(self.spark, f"{self.path}/_merge_commits"):
+            first, last = map(int, entry.name.split("-")[:2])
+            merge = last, f"{self.path}/_merged/{entry.name}"
+            widest[first] = max(merge, widest.get(first, merge))
+        runs, last = [], -1
+        for number in self._require(self.batches()):
+            if number > last:
+                last, folder = widest.get(number, (number, self._folder(number)))
+                runs.append(_Run([], folder))
+            runs[-1].numbers.append(number)
+        return runs
+
+    def _due_for_merging(self) -> list[_Run]:
+        """The oldest runs of one length of which there are enough, so a merge that was cut short is made up for."""
+        levels = (list(runs) for _, runs in groupby(self._runs(), lambda run: len(run.numbers)))
+        return next((runs[: self.compact_every] for runs in levels if len(runs) >= self.compact_every), [])
+
+    def _merge(self, runs: Sequence[_Run]) -> None:
+        name = f"{runs[0].numbers[0]}-{runs[-1].numbers[-1]}-{uuid.uuid4().hex}"
+        self._scan(runs).hint("rebalance").write.parquet(f"{self.path}/_merged/{name}", compression=CODEC)
+        files.write_marker(self.spark, f"{self.path}/_merge_commits/{name}")
 
 
 class KeyedTable(BatchLog):
