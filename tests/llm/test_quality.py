@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 from uncapped.llm import quality, queries
 from uncapped.llm.alphabet import STUTTER, Alphabet
 from uncapped.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS
@@ -76,13 +76,28 @@ def test_words_become_frequent_words_shapes_or_stutters():
 
 def test_clean_documents_stay_and_junk_goes(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir).toPandas()
-    assert sorted(verdicts["doc_id"]) == sorted(pd.read_parquet(f"{medium_dir}/documents.parquet")["doc_id"])
-    by_language = verdicts.groupby("lang")
+    texts = pd.read_parquet(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"])
+    assert sorted(verdicts["doc_id"]) == sorted(texts["doc_id"])
+    by_language = verdicts.merge(texts).drop_duplicates(["lang", "text"]).groupby("lang")
     assert list(by_language["typical_perplexity"].first()) == pytest.approx(list(by_language["perplexity"].median()))
     kept = verdicts.merge(pd.read_parquet(f"{medium_dir}/labels.parquet")).groupby("quality")["kept"].mean()
     assert kept[1] >= 0.97 and kept[0] <= 0.05
 
 
+def test_large_groups_of_copies_move_neither_the_models_nor_the_threshold(spark):
+    clean = [(n, prose(n, 200, vocabulary=9), "en") for n in range(40)]
+    # The junk is made up for the test.
+    junk = [(n, "BUY!! NOW$$ | 50% " * 20, "en") for n in range(1000, 1300)]
+    copies = [(n, clean[0][1], "en") for n in range(2000, 2200)]
+
+    def judged(trusted: list[tuple], others: list[tuple]) -> pd.DataFrame:
+        return quality.judge_quality(documents(spark, trusted + others), documents(spark, trusted)).toPandas()
+
+    crowded = judged(clean + copies, junk)
+    assert set(crowded.query("not kept")["doc_id"]) == set(range(1000, 1300))
+    assert_same_rows(crowded.query("doc_id <= 1000"), judged(clean, junk[:1]))
+
+
 def test_odd_rows(spark):
     plain = [(n, prose(n, 200, vocabulary=9), "en" if n % 2 else None) for n in range(100, 140)]
     short = prose(1, 30, vocabulary=9)

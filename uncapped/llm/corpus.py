@@ -58,6 +58,10 @@ class IdSet:
         """The documents whose id is in the set, with all their columns."""
         return self._flagged(docs, "inner").filter("is_member").select("row.*")
 
+    def reusable_members(self, docs: DataFrame) -> DataFrame:
+        """``members`` for several readers: stored if picking them takes a shuffle, so that it takes only one."""
+        return self.members(docs) if fits_broadcast(self.bitmap) else materialize(self.members(docs))
+
     def others(self, docs: DataFrame) -> DataFrame:
         """The documents whose id is not in the set, with all their columns."""
         return self._flagged(docs, "left").filter(~F.col("is_member")).select("row.*")

@@ -7,6 +7,7 @@ even a word pair that fills a third of the corpus is spread over the cluster.
 
 The trusted text is dealt by a hash into two halves with a model each. A document is scored by the model of the half
 that its own text would not fall in, so trusted documents and their copies gain nothing from having been seen.
+Exact copies count once, in the models and in the quantiles, or one much-copied text would set its language's standard.
 """
 
 import math
@@ -18,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uncapped.llm.alphabet import Alphabet
@@ -61,17 +62,18 @@ class LanguageModels:
 def judge_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_words``, ``perplexity``, ``typical_perplexity`` of the language, and ``kept``.
 
-    Both tables have ``doc_id``, ``text`` and ``lang``. The models count all of ``trusted``, and the quantiles are
-    exact over all of ``docs``. A null language is the language "". A null or wordless text is rejected. A document
-    for which there is no trusted text to judge by has no perplexity and is kept. Rows that repeat an id, or have
-    none, are judged together as one document of their least language. Other columns are left out.
+    Both tables have ``doc_id``, ``text`` and ``lang``. The models count all distinct texts of ``trusted``, and the
+    quantiles are exact over all those of ``docs``. A null language is the language "". A null or wordless text is
+    rejected. A document for which there is no trusted text to judge by has no perplexity and is kept. Rows that repeat
+    an id, or have none, are judged together as one document of their least language. Other columns are left out.
     """
     scores = materialize_step(docs.sparkSession, lambda: perplexities(docs, train(trusted, settings.frequent_words)))
-    typical = summarize(scores, ["lang"], {"perplexity": {"typical_perplexity": settings.quantile}})
+    by_text = materialize(scores.groupBy("lang", "digest").agg(F.min("perplexity").alias("perplexity")).drop("digest"))
+    typical = summarize(by_text, ["lang"], {"perplexity": {"typical_perplexity": settings.quantile}})
     ratio = F.col("perplexity") / F.col("typical_perplexity")
     kept = (F.col("n_words") > 0) & F.coalesce(ratio.between(1 / settings.tolerance, settings.tolerance), F.lit(True))
     judged = lookup_join(scores, typical, ["lang"], spread_by=["doc_id"])
-    return judged.select(*scores.columns, "typical_perplexity", kept.alias("kept"))
+    return judged.select("doc_id", "lang", "n_words", "perplexity", "typical_perplexity", kept.alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -80,8 +82,9 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySetti
 
 
 def train(trusted: DataFrame, frequent_words: int) -> LanguageModels:
-    """Estimate two models for each language of ``trusted``, one from each half."""
-    texts = _halved(trusted)
+    """Estimate two models for each language of ``trusted``, one from each half of its distinct texts."""
+    originals = _halved(trusted).groupBy("lang", _digest()).agg(F.min("doc_id").alias("doc_id"))
+    texts = IdSet(originals).reusable_members(_halved(trusted))
     alphabet = Alphabet.learn(texts, frequent_words)
     modelled = texts.filter(F.col("lang").isin(list(alphabet.frequent_words)))
     counted = modelled.mapInArrow(partial(_count_trigrams, alphabet), "gram long, count long")
@@ -91,7 +94,7 @@ def train(trusted: DataFrame, frequent_words: int) -> LanguageModels:
 
 
 def perplexities(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Per ``doc_id``: ``lang``, ``n_words`` and the ``perplexity`` over all its words and its end."""
+    """Per ``doc_id``: ``lang``, its text's ``digest``, ``n_words``, and the ``perplexity`` of all words and the end."""
     partitions = shuffle_partitions(docs.sparkSession)
     shards = max(MIN_SHARDS, math.ceil(models.weights.count() / SHARD_GRAMS))
     replicas = math.ceil(partitions / shards)
@@ -109,13 +112,16 @@ def perplexities(docs: DataFrame, models: LanguageModels) -> DataFrame:
         _join_shard, "doc_id long, n_trigrams long, log_probability double"
     )
 
-    listed = _halved(docs).select("doc_id", "lang").unionByName(sums, allowMissingColumns=True)
+    listed = _halved(docs).select("doc_id", "lang", _digest()).unionByName(sums, allowMissingColumns=True)
     n_words = F.coalesce(F.sum("n_trigrams"), F.lit(0)) - F.count("lang")
     is_scored = (n_words > 0) & (F.sum("log_probability") != 0)
     perplexity = F.when(is_scored, F.exp(-F.sum("log_probability") / F.sum("n_trigrams")))
-    return listed.groupBy("doc_id").agg(
-        F.min("lang").alias("lang"), n_words.alias("n_words"), perplexity.alias("perplexity")
-    )
+    least = [F.min(name).alias(name) for name in ("lang", "digest")]
+    return listed.groupBy("doc_id").agg(*least, n_words.alias("n_words"), perplexity.alias("perplexity"))
+
+
+def _digest() -> Column:
+    return F.xxhash64("text").alias("digest")
 
 
 def _halved(docs: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def trusted_documents(docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the folder's ``labels`` mark as of good quality."""
-    return IdSet(read_corpus_table(docs.sparkSession, data_dir, "labels").filter(F.col("quality") == 1)).members(docs)
+    good = read_corpus_table(docs.sparkSession, data_dir, "labels").filter(F.col("quality") == 1)
+    return IdSet(good).reusable_members(docs)
 
 
 def with_checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
