@@ -74,6 +74,16 @@ def test_the_lexicon_holds_the_words_that_mark_a_category_but_not_those_of_one_c
     assert rows_of(chain.classify(unseen), "doc_id", "is_insult") == [(1, True), (2, False)]
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_other_insults(spark):
+    # The words jibe0 to jibe19 stand for insults, and are made up for the test.
+    rows = [(n, f"{prose(n, 30, 60)} " + (f"jibe{n % 20}" if n < 80 else "")) for n in range(800)]
+    rows += [(n, "jibe0 bystander") for n in range(-400, 0)]
+    labels = spark.createDataFrame([(n, int(n < 80)) for n, _ in rows], "doc_id long, insult int")
+    chain = train_chain(documents(spark, rows), labels, ["insult"], ChainSettings(max_terms=40))
+    unseen = documents(spark, [(n, f"{prose(1000 + n, 30, 60)} jibe{n}") for n in range(25)])
+    assert rows_of(chain.classify(unseen), "doc_id", "is_insult") == [(n, n < 20) for n in range(25)]
+
+
 @pytest.mark.parametrize(("lexicon", "hits"), [(["a", "'\\", "z"], 2), ([], 0)])
 def test_lexicon_hits_are_counted(spark, lexicon, hits):
     rows = spark.createDataFrame([([],), (["a", "b", "'\\"],)], "terms array<string>")

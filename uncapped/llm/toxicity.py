@@ -103,7 +103,7 @@ def train_chain(
     """Fit a chain to ``labels``, which has ``doc_id`` and a 0/1 column for each of the ``categories``.
 
     A null label leaves the document out of that category's training only. Labels without an id or a document are
-    ignored, and of conflicting labels for one id the 1 counts.
+    ignored, and of conflicting labels for one id the 1 counts. Copies of a text with equal labels are one example.
     """
     columns = [F.max(F.col(name).cast("double")).alias(f"label_{number}") for number, name in enumerate(categories)]
     links = {}
@@ -111,8 +111,10 @@ def train_chain(
         labelled = labels.dropna(subset="doc_id").groupBy("doc_id").agg(*columns)
         present = materialize(labelled.join(docs.select("doc_id"), "doc_id", "left_semi"))
         drawn = materialize(bounded_sample(present, "doc_id", settings.max_examples))
-        # The sample is bounded by ``max_examples``. Copies of a text share a fold, so none can vouch for another.
-        examples = _features(IdSet(drawn).members(docs)).join(F.broadcast(drawn), "doc_id")
+        # The sample is bounded by ``max_examples``.
+        sampled = _features(IdSet(drawn).members(docs)).join(F.broadcast(drawn), "doc_id")
+        # Copies count once, or they would shift the base rate and their rare words would look telling.
+        examples = sampled.groupBy(*sampled.drop("doc_id").columns).agg(F.min("doc_id").alias("doc_id"))
         examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64("terms"), settings.folds)))
         for number, category in enumerate(categories):
             held_out = range(settings.folds if number + 1 < len(categories) else 0)
@@ -138,8 +140,8 @@ def _chances(rows: DataFrame) -> list[str]:
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """Per term and fold, the texts that have the term. Copies count once, or their rare words would look telling."""
-    listed = examples.select("fold", "label", "terms").distinct().withColumn("term", F.explode("terms"))
+    """Per term and fold, how many examples have the term, and how many of those are positive."""
+    listed = examples.select("fold", "label", F.explode("terms").alias("term"))
     return materialize(listed.groupBy("term", "fold").agg(F.count("*").alias("n"), F.sum("label").alias("n_positive")))
 
 
