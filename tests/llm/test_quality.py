@@ -49,8 +49,8 @@ def test_sharded_scoring_equals_the_textbook_model(spark, small_dir, monkeypatch
     trusted = docs.filter("doc_id % 3 > 0")
     models = quality.train(trusted, 150)
 
-    training = defaultdict(list)
-    for gram in models.alphabet.trigrams(quality._halved(trusted).toArrow().combine_chunks().to_batches()[0])[0]:
+    training, distinct = defaultdict(list), trusted.dropDuplicates(["lang", "text"])
+    for gram in models.alphabet.trigrams(quality._halved(distinct).toArrow().combine_chunks().to_batches()[0])[0]:
         training[unpacked(gram)[0]].append(unpacked(gram)[1:])
     textbook = {model: textbook_model(grams, models.alphabet.size) for model, grams in training.items()}
     for history in (training[0][0][:2], training[0][50][:2]):
