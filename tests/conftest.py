@@ -41,6 +41,11 @@ def medium_dir() -> str:
     return sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())

@@ -1,20 +1,43 @@
 import math
+import random
+import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 from uncapped.llm import quality, queries
-from uncapped.llm.alphabet import STUTTER, Alphabet
+from uncapped.llm.alphabet import STUTTER, readings
 from uncapped.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS
 
 
-def unpacked(gram: int) -> tuple[int, ...]:
-    return tuple(int(gram) >> shift & 0xFFFF for shift in (48, 32, 16, 0))
+def trigrams_of(symbols: list) -> list[tuple]:
+    padded = [BOUNDARY, BOUNDARY, *symbols, BOUNDARY]
+    return list(zip(padded, padded[1:], padded[2:]))
+
+
+def symbols_of(texts: list[str]) -> list[list[list[int]]]:
+    """For each reading and text, the symbols of the words and of the end."""
+    batch = pa.record_batch({"text": texts, "lang": ["en"] * len(texts), "half": [1] * len(texts)})
+    return [[grams.third[row_of == row].tolist() for row in range(len(texts))] for grams, row_of in readings(batch)]
+
+
+def clean_texts(data_dir: str, language: str) -> list[str]:
+    docs = pd.read_parquet(f"{data_dir}/documents.parquet").merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
+    return list(docs[(docs["quality"] == 1) & (docs["lang"] == language)]["text"])
+
+
+def judged_by_kind(spark, trusted: list[str], **kinds: list[str]):
+    """The verdicts on some kinds of text, grouped by kind. The ids of the trusted texts are unrelated to theirs."""
+    rows = pd.DataFrame([(kind, text) for kind, texts in kinds.items() for text in texts], columns=["kind", "text"])
+    tables = (documents(spark, list(enumerate(texts))) for texts in (rows["text"], trusted))
+    return quality.judge_quality(*tables).toPandas().join(rows, on="doc_id").groupby("kind")
 
 
 def textbook_model(trigrams: list[tuple], n_symbols: int):
@@ -46,41 +69,58 @@ def textbook_model(trigrams: list[tuple], n_symbols: int):
 def test_sharded_scoring_equals_the_textbook_model(spark, small_dir, monkeypatch, no_broadcast):
     monkeypatch.setattr(quality, "MIN_SHARDS", 3)
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").repartition(4)
-    trusted = docs.filter("doc_id % 3 > 0")
-    models = quality.train(trusted, 150)
-
-    training, distinct = defaultdict(list), trusted.dropDuplicates(["lang", "text"])
-    for gram in models.alphabet.trigrams(quality._halved(distinct).toArrow().combine_chunks().to_batches()[0])[0]:
-        training[unpacked(gram)[0]].append(unpacked(gram)[1:])
-    textbook = {model: textbook_model(grams, models.alphabet.size) for model, grams in training.items()}
-    for history in (training[0][0][:2], training[0][50][:2]):
-        assert sum(textbook[0]((*history, word)) for word in range(1, models.alphabet.size + 1)) == pytest.approx(1)
-
-    batch = quality._halved(docs).toArrow().combine_chunks().to_batches()[0]
-    grams, row_of = models.alphabet.trigrams(batch)
-    logs = [math.log(textbook[model ^ 1](tuple(gram))) for model, *gram in map(unpacked, grams)]
-    expected = dict(zip(batch["doc_id"].to_pylist(), np.exp(-np.bincount(row_of, logs) / np.bincount(row_of))))
-    found = rows_of(quality.perplexities(docs, models), "doc_id", "perplexity")
-    assert dict(found) == pytest.approx(expected, rel=1e-5)
-
-
-def test_words_become_frequent_words_shapes_or_stutters():
-    texts = ["the Paris, Oslo, BUY!!", "", "x " * 4, "x " * 9]
-    batch = pa.record_batch({"text": texts, "lang": ["en"] * 4, "half": [1] * 4})
-    grams, row_of = Alphabet({"en": ["the"]}, 5).trigrams(batch)
-    (the, paris, oslo, buy, end), empty, few, many = (list(grams[row_of == row] & 0xFFFF) for row in range(4))
-    assert unpacked(grams[0]) == (1, BOUNDARY, BOUNDARY, the)
+    texts = quality._texts(docs).withColumn("half", F.pmod("digest", F.lit(2)))
+    found = quality.perplexities(texts, quality.train(texts.filter("doc_id % 3 > 0"))).collect()
+
+    rows = texts.collect()
+    words = [words_of(row.text) for row in rows]
+    shapes = [symbols[:-1] for symbols in symbols_of([row.text for row in rows])[1]]
+    for name, reading in zip(quality.SIGNALS, [words, shapes]):
+        training, textbook = defaultdict(list), {}
+        for row, symbols in zip(rows, reading):
+            if row.doc_id % 3 > 0:
+                training[row.lang, row.half] += trigrams_of(symbols)
+        for model, grams in training.items():
+            vocabulary = {gram[2] for gram in grams} | {None}
+            textbook[model] = textbook_model(grams, len(vocabulary))
+            for history in (grams[0][:2], grams[50][:2]):
+                assert sum(textbook[model]((*history, word)) for word in vocabulary) == pytest.approx(1)
+        expected = {}
+        for row, symbols in zip(rows, reading):
+            logs = [math.log(textbook[row.lang, 1 - row.half](gram)) for gram in trigrams_of(symbols)]
+            expected[row.doc_id] = math.exp(-np.mean(logs))
+        assert {row.doc_id: row[name] for row in found} == pytest.approx(expected, rel=1e-5)
+
+
+def test_texts_are_read_as_words_and_as_shapes_or_stutters():
+    words, shapes = symbols_of(["the Paris, Oslo, BUY!!", "", "x " * 4, "x " * 9])
+    (the, paris, oslo, buy, end), empty, few, many = shapes
+    assert len(set(words[0])) == 5 and words[3] == [words[2][0]] * 9 + [BOUNDARY]
     assert paris == oslo and len({the, paris, buy, end}) == 4 and [end] == empty == [BOUNDARY]
     assert many == [few[0]] * 7 + [STUTTER, STUTTER, BOUNDARY]
 
 
+def test_gibberish_between_the_common_words_goes(spark, large_dir):
+    clean, draw = clean_texts(large_dir, "en"), random.Random(0)
+    common = dict(Counter(words_of(" ".join(clean))).most_common(200))
+
+    def garbled(word: str) -> str:
+        return word if word in common else re.sub("[a-z]", lambda _: draw.choice(string.ascii_lowercase), word)
+
+    # The gibberish is made up for the test. It keeps the common words, the capitals and the punctuation.
+    gibberish = [" ".join(map(garbled, words)) for words in map(words_of, clean) if len(words) >= 200]
+    kept = judged_by_kind(spark, clean, clean=clean, gibberish=gibberish)["kept"].mean()
+    assert kept["clean"] >= 0.97 and kept["gibberish"] <= 0.05
+
+
 def test_clean_documents_stay_and_junk_goes(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir).toPandas()
     texts = pd.read_parquet(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"])
     assert sorted(verdicts["doc_id"]) == sorted(texts["doc_id"])
-    by_language = verdicts.merge(texts).drop_duplicates(["lang", "text"]).groupby("lang")
+    labelled = verdicts.merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
+    by_language = labelled.query("quality == 1").merge(texts).drop_duplicates(["lang", "text"]).groupby("lang")
     assert list(by_language["typical_perplexity"].first()) == pytest.approx(list(by_language["perplexity"].median()))
-    kept = verdicts.merge(pd.read_parquet(f"{medium_dir}/labels.parquet")).groupby("quality")["kept"].mean()
+    kept = labelled.groupby("quality")["kept"].mean()
     assert kept[1] >= 0.97 and kept[0] <= 0.05
 
 

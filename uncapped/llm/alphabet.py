@@ -1,89 +1,52 @@
-"""The symbols that the language models read: each language's most frequent words, and the shapes of all others.
+"""The two readings of a text that the language models count: all its words, and their shapes, as 64-bit hashes.
 
-A shape keeps a word's case, digits and punctuation: ``Paris,`` is ``Aa,`` and ``BUY!!`` is ``A!!``. A model of
-frequent words and shapes judges how a text is written, not whether its topic occurs in the trusted text.
+A shape keeps a word's case, digits and punctuation: ``Paris,`` is ``Aa,`` and ``BUY!!`` is ``A!!``. The words show
+whether a text is in its language. The shapes show how it is written, also where the trusted text lacks its words.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from uncapped.llm.kneser_ney import BOUNDARY, MODEL_SHIFT, SYMBOL_BITS
-from uncapped.llm.words import Words, fold_windows, window_starts
+from uncapped.llm.kneser_ney import BOUNDARY, Trigrams
+from uncapped.llm.words import Words, fold_windows, hash_pairs, scramble, window_starts
 
-# A word that comes this many times in a row is a symbol of its own from then on, as its shape would hide that.
+# A word that comes this many times in a row has a shape of its own from then on, as its usual one would hide that.
 STUTTER_WORDS = 8
 STUTTER = BOUNDARY + 1
-SHAPE_SYMBOLS = 4096
-MAX_LANGUAGES = 4096
 
-_FIRST_SHAPE = STUTTER + 1
-_FIRST_WORD = _FIRST_SHAPE + SHAPE_SYMBOLS
 # What each run of small or caseless letters, of capitals and of digits becomes in a shape.
 _SHAPE_RUNS = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9"))
 
 
-@dataclass(frozen=True)
-class Alphabet:
-    """The frequent words of each language that has trusted text."""
+def readings(batch: pa.RecordBatch) -> Iterator[tuple[Trigrams, np.ndarray]]:
+    """For the words of ``text`` and then for their shapes: all trigrams, and the row of each.
 
-    frequent_words: dict[str, list[str]]
-    words_per_language: int
-
-    @classmethod
-    def learn(cls, texts: DataFrame, words_per_language: int) -> "Alphabet":
-        """Count all words of ``text`` by ``lang``, and keep the most frequent."""
-        if not 0 < words_per_language < (1 << SYMBOL_BITS) - _FIRST_WORD:
-            raise ValueError(f"A language cannot have {words_per_language} frequent words.")
-        words = texts.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-        counts = words.filter(F.col("word") != "").groupBy("lang", "word").count().filter(F.col("count") > 1)
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-        frequent = counts.withColumn("rank", rank).filter(F.col("rank") <= words_per_language)
-        lists = frequent.groupBy("lang").agg(F.sort_array(F.collect_list("word"))).take(MAX_LANGUAGES + 1)
-        if len(lists) > MAX_LANGUAGES:
-            raise ValueError(f"The trusted text has more than {MAX_LANGUAGES} languages.")
-        return cls(dict(sorted(lists)), words_per_language)
-
-    @property
-    def size(self) -> int:
-        """The number of symbols."""
-        return _FIRST_WORD + self.words_per_language - 1
-
-    def trigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """All trigrams of ``text``, under the model for ``lang`` and ``half`` (0 or 1), and the row of each."""
-        numbers = {language: number for number, language in enumerate(self.frequent_words)}
-        halves = batch["half"].to_numpy().astype(np.int64)
-        grams, row_of = [], []
-        for language in batch["lang"].unique().to_pylist():
-            rows = np.flatnonzero(pc.equal(batch["lang"], language))
-            words = Words.of(batch["text"].take(rows))
-            symbols, text_of = _symbol_triples(words, self.frequent_words.get(language, []))
-            models = 2 * numbers.get(language, len(numbers)) + halves[rows]
-            grams.append((models << MODEL_SHIFT)[text_of] | symbols)
-            row_of.append(rows[text_of])
-        return np.concatenate(grams), np.concatenate(row_of)
+    Each reading has a model for every ``lang`` and ``half`` (0 or 1).
+    """
+    words = Words.of(batch["text"])
+    languages, halves = _hashes(batch["lang"]), batch["half"].to_numpy().astype(np.uint64)
+    edges = np.concatenate([words.offsets[:-1], words.offsets[:-1], words.offsets[1:]])
+    starts, row_of = window_starts(words.offsets + 3 * np.arange(len(words.offsets)), 3)
+    for reading, symbols in enumerate([words.hashes(), _shapes(words)]):
+        models = scramble(hash_pairs(languages, halves + 2 * reading))
+        padded = np.insert(symbols, edges, BOUNDARY)
+        yield Trigrams(models[row_of], padded[starts], padded[starts + 1], padded[starts + 2]), row_of
 
 
-def _symbol_triples(words: Words, frequent: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ranks = pc.index_in(words.vocabulary, value_set=pa.array(frequent, pa.string())).fill_null(-1).to_numpy()
-    symbols = np.where(ranks >= 0, _FIRST_WORD + ranks, _shape_symbols(words.vocabulary))[words.codes]
+def _shapes(words: Words) -> np.ndarray:
+    shapes = words.vocabulary
+    for run, mark in _SHAPE_RUNS:
+        shapes = pc.replace_substring_regex(shapes, run, mark)
+    symbols = _hashes(shapes)[words.codes]
     is_repeat = np.append(False, words.codes[1:] == words.codes[:-1])
     is_repeat[words.offsets[words.offsets < len(is_repeat)]] = False
     symbols[np.flatnonzero(fold_windows(is_repeat, STUTTER_WORDS - 1, np.logical_and)) + STUTTER_WORDS - 2] = STUTTER
-
-    edges = np.concatenate([words.offsets[:-1], words.offsets[:-1], words.offsets[1:]])
-    padded = np.insert(symbols, edges, BOUNDARY)
-    starts, text_of = window_starts(words.offsets + 3 * np.arange(len(words.offsets)), 3)
-    return ((padded[:-2] << 2 * SYMBOL_BITS) | (padded[1:-1] << SYMBOL_BITS) | padded[2:])[starts], text_of
+    return symbols
 
 
-def _shape_symbols(words: pa.Array) -> np.ndarray:
-    for run, mark in _SHAPE_RUNS:
-        words = pc.replace_substring_regex(words, run, mark)
-    shapes = words.dictionary_encode()
-    hashes = Words(shapes.dictionary, shapes.indices.to_numpy(), np.array([0, len(words)])).hashes()
-    return _FIRST_SHAPE + (hashes % SHAPE_SYMBOLS).astype(np.int64)
+def _hashes(values: pa.Array) -> np.ndarray:
+    coded = values.dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), np.array([0, len(values)])).hashes()

@@ -1,16 +1,20 @@
 """Interpolated modified Kneser-Ney trigram models (Chen and Goodman, 1998), estimated by DataFrame operations.
 
-An n-gram is one long integer: the number of its model, then three 16-bit symbols. Symbols start at 1 and a shorter
-n-gram has leading zeros, so many models and all three orders share one table.
+Models and symbols are 64-bit hashes, so a vocabulary has no limit and needs no list. An n-gram's key is the exclusive
+or of its model and its symbols, each rotated by its place, so many models and all orders share one table. All the
+symbols that a model has not seen count as one more symbol.
 
 The result is in additive form. With ``P(w | h) = own(h w) + backoff(h) * P(w | shorter h)``, a seen n-gram weighs
 ``log P(w | h) - log(backoff(h) * P(w | shorter h))``, plus the log of the backoff that it has as the next word's
 history. The log probability of a text is then the sum of the weights of all suffixes of all its trigrams, an unseen one
-weighing nothing. So a text can be scored in parts, by whichever shard holds each trigram.
+weighing nothing. So a text can be scored in parts, by whichever shard holds each n-gram.
 """
 
-import math
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,80 +22,109 @@ from uncapped.operators.joins import lookup_join
 from uncapped.sources.scratch import materialize
 
 ORDER = 3
-SYMBOL_BITS = 16
-MODEL_SHIFT = ORDER * SYMBOL_BITS
-# Every text is preceded by two of this symbol and followed by one.
-BOUNDARY = 1
+# Every text is preceded by two of this symbol and followed by one. Like a hash, it has no pattern in its bits.
+BOUNDARY = 0x6A09E667F3BCC908
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_ROTATION_BITS = 21
 
-def suffix_mask(length: int) -> int:
-    """The bits of an n-gram that hold its model and its last ``length`` symbols."""
-    return (-1 << MODEL_SHIFT) | ((1 << length * SYMBOL_BITS) - 1)
 
+class Trigrams(NamedTuple):
+    """The model and the symbols of some trigrams, as unsigned integers."""
 
-def estimate(trigrams: DataFrame, n_symbols: int) -> DataFrame:
-    """From a stored table of distinct ``gram`` and ``count``: the ``weight`` of every ``gram`` of orders 0 to 3."""
-    bigrams = materialize(trigrams.groupBy(_suffix(2).alias("gram")).count())
-    unigrams = bigrams.groupBy(_suffix(1).alias("gram")).count()
-    first, second, third = (
-        rows.withColumn("order", F.lit(order)) for order, rows in enumerate([unigrams, bigrams, trigrams], 1)
-    )
-    smoothed = materialize(_smoothed(first.union(second).union(third)))
+    model: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    third: np.ndarray
 
-    levels = [smoothed.filter(F.col("order") == 1).withColumn("lower", F.lit(1 / n_symbols))]
-    for order in range(2, ORDER + 1):
-        probability = F.col("own") + F.col("backoff") * F.col("lower")
-        shorter = levels[-1].select(F.col("gram").alias("suffix"), probability.alias("lower"))
-        grams = smoothed.filter(F.col("order") == order).withColumn("suffix", _suffix(order - 1))
-        # No suffix is hot: it ends at most one n-gram per symbol.
-        levels.append(grams.join(shorter, "suffix").drop("suffix"))
+    def suffix_keys(self) -> np.ndarray:
+        """A row for each length from 0 to 3, with the key of each trigram's suffix of that length."""
+        keys = [self.model, self.model ^ self.third]
+        for symbols, bits in ((self.second, _ROTATION_BITS), (self.first, 2 * _ROTATION_BITS)):
+            keys.append(keys[-1] ^ (symbols << bits | symbols >> 64 - bits))
+        return np.stack(keys).view(np.int64)
 
-    gain = F.log1p(F.col("own") / (F.col("backoff") * F.col("lower")))
-    gains = levels[0].unionByName(levels[1]).unionByName(levels[2]).select("gram", gain.alias("weight"))
-    uniform = F.when(F.col("order") == 1, -math.log(n_symbols)).otherwise(0)
-    backoffs = smoothed.filter("is_first").select(_charged_history(), F.log("backoff") + uniform)
-    return gains.union(backoffs).groupBy("gram").agg(F.sum("weight").cast("float").alias("weight"))
 
+def estimate(trigrams: DataFrame) -> DataFrame:
+    """From a stored table of distinct ``Trigrams`` and their ``count``: the ``weight`` of each key ``gram``.
+
+    An n-gram that is also a history has two rows, whose weights add up.
+    """
+    bigrams = materialize(trigrams.groupBy("model", "second", "third").count())
+    unigrams = materialize(bigrams.groupBy("model", "third").count())
 
-def _suffix(length: int) -> Column:
-    return F.col("gram").bitwiseAND(suffix_mask(length))
+    lowest = materialize(_smoothed(unigrams, 1).withColumn("lower", 1 / (F.col("n_grams") + 1)))
+    middle = materialize(_interpolated(_smoothed(bigrams, 2), lowest))
+    highest = _interpolated(_smoothed(trigrams, 3), middle)
+    backoff = F.col("backoff")
+    return _weights(lowest, backoff * F.col("lower")).union(_weights(middle.union(highest), backoff))
 
 
-def _history() -> Column:
-    return _suffix(0).bitwiseOR(F.shiftright(F.col("gram") - _suffix(0), SYMBOL_BITS))
+def _key(symbols: Sequence[Column | str]) -> Column:
+    places = zip(reversed(symbols), range(0, 64, _ROTATION_BITS))
+    rotated = (F.shiftleft(symbol, bits).bitwiseOR(F.shiftrightunsigned(symbol, -bits % 64)) for symbol, bits in places)
+    return reduce(lambda key, symbol: key.bitwiseXOR(symbol), rotated, F.col("model"))
 
 
-def _charged_history() -> Column:
+def _charged(history: Column) -> Column:
     """The opening history ends no trigram, so its backoff is charged to the closing boundary, once in every text."""
-    is_opening = _history() - _suffix(0) == (BOUNDARY << SYMBOL_BITS | BOUNDARY)
-    return F.when(is_opening, _suffix(0) + BOUNDARY).otherwise(_history())
-
-
-def _smoothed(grams: DataFrame) -> DataFrame:
-    """Each n-gram's discounted share of its history, and the share that the history leaves to the lower order."""
-    grams = grams.withColumn("model", _suffix(0))
-    with_discounts = lookup_join(grams, _discounts(grams), ["model", "order"], spread_by=["gram"])
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    # No history is hot: it begins at most one n-gram per symbol.
-    history = Window.partitionBy(_history())
-    total = F.sum("count").over(history)
-    return with_discounts.select("gram", "order", "count", discount.alias("discount")).select(
+    return F.when(history == _key([F.lit(BOUNDARY)] * 2), _key([F.lit(BOUNDARY)])).otherwise(history)
+
+
+def _smoothed(grams: DataFrame, order: int) -> DataFrame:
+    """Each n-gram's discounted share of its history, and the share that the history leaves to the lower order.
+
+    One n-gram of each history names, in ``charged``, the key that carries this backoff.
+    """
+    symbols = Trigrams._fields[-order:]
+    keyed = lookup_join(grams, _discounts(grams), ["model"], spread_by=symbols).select(
+        _key(symbols).alias("gram"),
+        _key(symbols[:-1]).alias("history"),
+        _key(symbols[1:]).alias("suffix"),
+        F.element_at("discounts", F.least("count", F.lit(3)).cast("int")).alias("discount"),
+        "model",
+        "count",
+        "n_grams",
+    )
+    sums = {"total": F.sum("count"), "spared": F.sum("discount"), "least": F.min("gram")}
+    if order == 1:
+        # The whole vocabulary has the same empty history, which a window would bring to one task.
+        totals = keyed.groupBy("history").agg(*(value.alias(name) for name, value in sums.items()))
+        summed = lookup_join(keyed, totals, ["history"], spread_by=["gram"])
+    else:
+        # However often a history occurs, it has one row for each distinct symbol that follows it.
+        summed = keyed.withColumns({name: value.over(Window.partitionBy("history")) for name, value in sums.items()})
+    return summed.select(
         "gram",
-        "order",
-        ((F.col("count") - F.col("discount")) / total).alias("own"),
-        (F.sum("discount").over(history) / total).alias("backoff"),
-        (F.col("gram") == F.min("gram").over(history)).alias("is_first"),
+        "suffix",
+        "n_grams",
+        ((F.col("count") - F.col("discount")) / F.col("total")).alias("own"),
+        (F.col("spared") / F.col("total")).alias("backoff"),
+        F.when(F.col("gram") == F.col("least"), _charged(F.col("history"))).alias("charged"),
     )
 
 
+def _interpolated(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Add ``lower``, the probability of each n-gram's suffix."""
+    probability = F.col("own") + F.col("backoff") * F.col("lower")
+    suffixes = shorter.select(F.col("gram").alias("suffix"), probability.alias("lower"))
+    return grams.join(suffixes, "suffix").drop("suffix", "n_grams")
+
+
+def _weights(grams: DataFrame, charge: Column) -> DataFrame:
+    gain = F.log1p(F.col("own") / (F.col("backoff") * F.col("lower")))
+    parts = F.stack(F.lit(2), "gram", gain.cast("float"), "charged", F.log(charge).cast("float"))
+    return grams.select(parts.alias("gram", "weight")).filter(F.col("gram").isNotNull())
+
+
 def _discounts(grams: DataFrame) -> DataFrame:
-    """Per model and order, the three discounts that follow from how many n-grams have each count up to 4."""
+    """Per model, ``n_grams`` and the three discounts that follow from how many of them have each count up to 4."""
     n = {count: F.count_if(F.col("count") == count) for count in range(1, 5)}
     scale = F.try_divide(n[1], n[1] + 2 * n[2])
     discounts = []
     for count, fallback in enumerate(FALLBACK_DISCOUNTS, 1):
         discount = count - (count + 1) * scale * F.try_divide(n[count + 1], n[count])
         discounts.append(F.when((discount > 0) & (discount < count), discount).otherwise(fallback))
-    return grams.groupBy("model", "order").agg(F.array(*discounts).alias("discounts"))
+    per_model = grams.groupBy("model").agg(F.count("*").alias("n_grams"), F.array(*discounts).alias("discounts"))
+    return materialize(per_model)

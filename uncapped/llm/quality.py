@@ -1,9 +1,9 @@
-"""A quality filter: each document's perplexity under a trigram model of trusted text in its language.
+"""A quality filter: each document's perplexity under trigram models of trusted text in its language.
 
-The model is a table of any size and is never broadcast. It is cut into shards by the last two symbols of each n-gram.
-A batch of documents sends every shard one compressed packet of its distinct trigrams and where they occur, the shard
-joins these with its n-grams, and the partial sums are added up by document. Each shard is served by several tasks, so
-even a word pair that fills a third of the corpus is spread over the cluster.
+One model reads the words, over the whole trusted vocabulary, and a second reads their shapes. The models are a table of
+any size that is never broadcast, but cut into shards by the n-grams' keys. A batch of documents sends every shard
+compressed packets of its distinct n-grams and where they occur, the shard joins these with its own, and the partial
+sums are added up by document. A packet names an n-gram once for each document, so a common one makes no shard hot.
 
 The trusted text is dealt by a hash into two halves with a model each. A document is scored by the model of the half
 that its own text would not fall in, so trusted documents and their copies gain nothing from having been seen.
@@ -22,9 +22,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uncapped.llm.alphabet import Alphabet
+from uncapped.llm.alphabet import readings
 from uncapped.llm.corpus import IdSet, plain_texts, whole_text
-from uncapped.llm.kneser_ney import ORDER, estimate, suffix_mask
+from uncapped.llm.kneser_ney import ORDER, Trigrams, estimate
 from uncapped.llm.words import run_starts, text_slices
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import summarize
@@ -34,46 +34,35 @@ from uncapped.sources.scratch import materialize, materialize_step
 MIN_SHARDS = 16
 # The most n-grams in an average shard, which a task holds in memory at 12 bytes each.
 SHARD_GRAMS = 1 << 22
-
-_LARGE_PRIME = 1_000_003
+# The perplexities of a text, in the order of its readings.
+SIGNALS = ("perplexity", "shape_perplexity")
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """A document is kept if its perplexity is within ``tolerance`` times, either way, of its language's ``quantile``.
+    """Each signal is cut ``margin`` times beyond its lower and upper ``tail`` quantile in held-out trusted text.
 
-    Junk is far less predictable than typical text, and filler far more. Unlike a cut at a fixed rank, this rejects
-    next to nothing of a corpus that is already clean.
+    Junk is less predictable than trusted text, and filler more. The margin spares clean text where the trusted texts
+    are few or all alike. A short text strays further from the median by chance, so distances are scaled by the root of
+    the length up to ``steady_words``, beyond which topic outweighs chance. A text with ``varied_words`` distinct words
+    is spared the words' lower cut: it is predictable because it quotes trusted text, not because it is filler.
     """
 
-    frequent_words: int = 200
-    quantile: float = 0.5
-    tolerance: float = 4.0
-
-
-@dataclass(frozen=True)
-class LanguageModels:
-    """The symbols, and the stored ``gram`` and ``weight`` of all models."""
-
-    alphabet: Alphabet
-    weights: DataFrame
+    tail: float = 0.01
+    margin: float = 1.25
+    steady_words: int = 200
+    varied_words: int = 200
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """Per ``doc_id``: ``lang``, ``n_words``, ``perplexity``, ``typical_perplexity`` of the language, and ``kept``.
+    """Per ``doc_id``: ``lang``, ``n_words``, the ``SIGNALS``, their ``typical_``, ``min_`` and ``max_``, and ``kept``.
 
-    Both tables have ``doc_id``, ``text`` and ``lang``. The models count all distinct texts of ``trusted``, and the
-    quantiles are exact over all those of ``docs``. A null language is the language "". A null or wordless text is
-    rejected. A document for which there is no trusted text to judge by has no perplexity and is kept. Rows that repeat
-    an id, or have none, are judged together as one document of their least language. Other columns are left out.
+    Both tables have ``doc_id``, ``text`` and ``lang``. The models and the exact quantiles count all distinct texts of
+    ``trusted``. A null language is the language "". A null or wordless text is rejected. A document for which there is
+    too little trusted text to judge by has no cuts and is kept. Rows that repeat an id, or have none, are judged
+    together as one document of their least language. Other columns are left out.
     """
-    scores = materialize_step(docs.sparkSession, lambda: perplexities(docs, train(trusted, settings.frequent_words)))
-    by_text = materialize(scores.groupBy("lang", "digest").agg(F.min("perplexity").alias("perplexity")).drop("digest"))
-    typical = summarize(by_text, ["lang"], {"perplexity": {"typical_perplexity": settings.quantile}})
-    ratio = F.col("perplexity") / F.col("typical_perplexity")
-    kept = (F.col("n_words") > 0) & F.coalesce(ratio.between(1 / settings.tolerance, settings.tolerance), F.lit(True))
-    judged = lookup_join(scores, typical, ["lang"], spread_by=["doc_id"])
-    return judged.select("doc_id", "lang", "n_words", "perplexity", "typical_perplexity", kept.alias("kept"))
+    return materialize_step(docs.sparkSession, partial(_judge, _texts(docs), _texts(trusted), settings))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -81,96 +70,149 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySetti
     return IdSet(judge_quality(docs, trusted, settings).filter("kept")).members(docs)
 
 
-def train(trusted: DataFrame, frequent_words: int) -> LanguageModels:
-    """Estimate two models for each language of ``trusted``, one from each half of its distinct texts."""
-    originals = _halved(trusted).groupBy("lang", _digest()).agg(F.min("doc_id").alias("doc_id"))
-    texts = IdSet(originals).reusable_members(_halved(trusted))
-    alphabet = Alphabet.learn(texts, frequent_words)
-    modelled = texts.filter(F.col("lang").isin(list(alphabet.frequent_words)))
-    counted = modelled.mapInArrow(partial(_count_trigrams, alphabet), "gram long, count long")
-    trigrams = counted.groupBy("gram").agg(F.sum("count").alias("count"))
-    weights = materialize_step(trusted.sparkSession, lambda: estimate(materialize(trigrams), alphabet.size))
-    return LanguageModels(alphabet, weights)
+def train(texts: DataFrame) -> DataFrame:
+    """The stored ``gram`` and ``weight`` of the models of ``text``, for each ``lang`` and ``half``."""
+    counted = texts.mapInArrow(_count_trigrams, "model long, first long, second long, third long, count long")
+    trigrams = counted.groupBy(*Trigrams._fields).agg(F.sum("count").alias("count"))
+    return materialize_step(texts.sparkSession, lambda: estimate(materialize(trigrams)))
 
 
-def perplexities(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Per ``doc_id``: ``lang``, its text's ``digest``, ``n_words``, and the ``perplexity`` of all words and the end."""
-    partitions = shuffle_partitions(docs.sparkSession)
-    shards = max(MIN_SHARDS, math.ceil(models.weights.count() / SHARD_GRAMS))
+def perplexities(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per ``doc_id``: ``lang``, ``n_words``, ``n_distinct``, and the ``SIGNALS`` under the other ``half``'s models.
+
+    They cover all words and the end. A document of just one text and language also has that text's ``digest``.
+    """
+    partitions = shuffle_partitions(texts.sparkSession)
+    shards = max(MIN_SHARDS, math.ceil(weights.count() / SHARD_GRAMS))
     replicas = math.ceil(partitions / shards)
 
     # A retried task may cut other batches, but it holds the same documents, so they go to the same replica.
-    texts = _halved(docs).withColumns({"half": 1 - F.col("half"), "replica": F.spark_partition_id() % replicas})
+    crossed = texts.withColumns({"half": 1 - F.col("half"), "replica": F.spark_partition_id() % replicas})
     schema = "shard long, replica int, is_packet boolean, payload binary"
-    packets = texts.mapInArrow(partial(_packets, models.alphabet, shards), schema)
-    tables = _sharded(models.weights, shards).groupBy("shard").applyInArrow(_pack_shard, "shard long, payload binary")
+    packets = crossed.mapInArrow(partial(_packets, shards), schema)
+    sharded = weights.withColumn("shard", F.pmod("gram", F.lit(shards)))
+    tables = sharded.groupBy("shard").applyInArrow(_pack_shard, "shard long, payload binary")
     replica = F.explode(F.sequence(F.lit(0), F.lit(replicas - 1)))
     dealt = packets.union(tables.select("shard", replica, F.lit(False), "payload")).repartitionById(
         shards * replicas, (F.col("shard") * replicas + F.col("replica")).cast("int")
     )
     sums = dealt.sortWithinPartitions("shard", "is_packet").mapInArrow(
-        _join_shard, "doc_id long, n_trigrams long, log_probability double"
+        _join_shard, "doc_id long, reading long, n_grams long, log_probability double"
     )
 
-    listed = _halved(docs).select("doc_id", "lang", _digest()).unionByName(sums, allowMissingColumns=True)
-    n_words = F.coalesce(F.sum("n_trigrams"), F.lit(0)) - F.count("lang")
-    is_scored = (n_words > 0) & (F.sum("log_probability") != 0)
-    perplexity = F.when(is_scored, F.exp(-F.sum("log_probability") / F.sum("n_trigrams")))
-    least = [F.min(name).alias(name) for name in ("lang", "digest")]
-    return listed.groupBy("doc_id").agg(*least, n_words.alias("n_words"), perplexity.alias("perplexity"))
+    n_distinct = F.size(F.array_remove(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+")), "")).alias("n_distinct")
+    listed = texts.select("doc_id", "lang", "digest", n_distinct).unionByName(sums, allowMissingColumns=True)
+    n_trigrams = (F.coalesce(F.sum("n_grams"), F.lit(0)) / (len(SIGNALS) * (ORDER + 1))).cast("long")
+    n_words = n_trigrams - F.count("lang")
+    signals = []
+    for reading, name in enumerate(SIGNALS):
+        total = F.sum(F.when(F.col("reading") == reading, F.col("log_probability")))
+        signals.append(F.when((n_words > 0) & (total != 0), F.exp(-total / n_trigrams)).alias(name))
+    is_one_text = (F.min("digest") == F.max("digest")) & (F.min("lang") == F.max("lang"))
+    return listed.groupBy("doc_id").agg(
+        F.min("lang").alias("lang"),
+        F.when(is_one_text, F.min("digest")).alias("digest"),
+        n_words.alias("n_words"),
+        F.max("n_distinct").alias("n_distinct"),
+        *signals,
+    )
 
 
-def _digest() -> Column:
-    return F.xxhash64("text").alias("digest")
+def _texts(docs: DataFrame) -> DataFrame:
+    language = F.coalesce(F.col("lang").cast("string"), F.lit(""))
+    return plain_texts(docs, language.alias("lang"), F.xxhash64(whole_text()).alias("digest"))
 
 
-def _halved(docs: DataFrame) -> DataFrame:
-    language = F.coalesce(F.col("lang").cast("string"), F.lit(""))
-    return plain_texts(docs, language.alias("lang"), F.pmod(F.xxhash64(whole_text()), 2).alias("half"))
+def _judge(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
+    docs, originals = _halved(docs, trusted)
+    weights = train(originals)
+    scores = materialize(perplexities(docs, weights))
+    standards = _standards(_held_out(originals, scores, weights), settings)
+
+    cuts, kept = {}, F.col("n_words") > 0
+    for name in SIGNALS:
+        typical = F.col(f"typical_{name}")
+        low = typical * F.exp(F.col(f"low_{name}") / _steadiness(settings)) / settings.margin
+        high = typical * F.exp(F.col(f"high_{name}") / _steadiness(settings)) * settings.margin
+        if name == "perplexity":
+            low = F.when(F.col("n_distinct") < settings.varied_words, low)
+        cuts |= {f"typical_{name}": typical, f"min_{name}": low, f"max_{name}": high}
+        kept &= F.coalesce(F.col(name).between(low, high), F.lit(True))
+    judged = lookup_join(scores, standards, ["lang"], "left", spread_by=["doc_id"]).withColumns(cuts)
+    return judged.select("doc_id", "lang", "n_words", *SIGNALS, *cuts, kept.alias("kept"))
+
+
+def _halved(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents, and each distinct trusted text of each language, all with their ``half``."""
+    firsts = trusted.groupBy("lang", "digest").agg(F.min("doc_id").alias("doc_id"))
+    originals = IdSet(firsts).members(trusted).dropDuplicates(["lang", "digest"])
+    half = F.pmod("digest", F.lit(2))
+    return docs.withColumn("half", half), materialize(originals.withColumn("half", half))
+
+
+def _held_out(originals: DataFrame, scores: DataFrame, weights: DataFrame) -> DataFrame:
+    """The scores of the texts that the models count. Only those that are not among the documents are scored anew."""
+    keys = ["lang", "digest"]
+    found = materialize(scores.dropDuplicates(keys).join(originals, keys, "left_semi"))
+    missing = originals.join(found, keys, "left_anti").withColumn("doc_id", F.xxhash64(*keys))
+    return found if missing.isEmpty() else found.unionByName(materialize(perplexities(missing, weights)))
+
+
+def _standards(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
+    """Per language and signal: the ``typical_`` value, and the ``low_`` and ``high_`` scaled distance from it."""
+    typical = materialize(summarize(held_out, ["lang"], {name: {f"typical_{name}": 0.5} for name in SIGNALS}))
+    distances = {name: F.log(F.col(name) / F.col(f"typical_{name}")) * _steadiness(settings) for name in SIGNALS}
+    scaled = materialize(lookup_join(held_out, typical, ["lang"], spread_by=["digest"]).withColumns(distances))
+    tails = {name: {f"low_{name}": settings.tail, f"high_{name}": 1 - settings.tail} for name in SIGNALS}
+    return materialize(summarize(scaled, ["lang"], tails).join(typical, "lang"))
 
 
-def _sharded(weights: DataFrame, shards: int) -> DataFrame:
-    """A trigram lies with its bigram. The few n-grams that are shorter still go to every shard."""
-    pair = F.col("gram").bitwiseAND(suffix_mask(2))
-    is_short = pair == F.col("gram").bitwiseAND(suffix_mask(1))
-    own_shard, every_shard = F.array(pair % _LARGE_PRIME % shards), F.sequence(F.lit(0), F.lit(shards - 1))
-    return weights.withColumn("shard", F.explode(F.when(is_short, every_shard).otherwise(own_shard)))
+def _steadiness(settings: QualitySettings) -> Column:
+    return F.sqrt(F.least("n_words", F.lit(settings.steady_words)) + 1)
 
 
-def _count_trigrams(alphabet: Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        counted = pa.array(alphabet.trigrams(batch)[0]).value_counts()
-        yield pa.record_batch({"gram": counted.field("values"), "count": counted.field("counts")})
+        for trigrams, _ in readings(batch):
+            keys = trigrams.suffix_keys()[ORDER]
+            order = np.argsort(keys)
+            firsts = np.flatnonzero(run_starts(keys[order]))
+            distinct = {name: values[order[firsts]].view(np.int64) for name, values in trigrams._asdict().items()}
+            yield pa.record_batch(distinct | {"count": np.diff(firsts, append=len(keys))})
 
 
 def _pack_shard(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("gram")
-    payload = _pack(rows["gram"].to_numpy(), rows["weight"].to_numpy().view(np.int32))
-    return pa.table({"shard": rows["shard"][:1], "payload": [payload]})
+    grams, gram_of = np.unique(rows["gram"].to_numpy(), return_inverse=True)
+    weights = np.bincount(gram_of, rows["weight"].to_numpy()).astype(np.float32)
+    return pa.table({"shard": rows["shard"][:1], "payload": [_pack(grams, weights.view(np.int32))]})
 
 
-def _packets(alphabet: Alphabet, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A packet lists documents, distinct trigrams, and a cell of the table of the two for each occurrence."""
+def _packets(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A packet lists documents, the distinct n-grams of one reading, and the counts in the table of the two."""
     for batch in text_slices(batches):
-        grams, row_of = alphabet.trigrams(batch)
-        coded = pa.array(grams).dictionary_encode()
-        distinct = coded.dictionary.to_numpy()
-        shard_of = (distinct & suffix_mask(2)) % _LARGE_PRIME % shards
-        order = np.lexsort([distinct, shard_of])
-        cells = np.sort(np.argsort(order)[coded.indices.to_numpy()] * len(batch) + row_of)
-        firsts = np.flatnonzero(run_starts(shard_of[order]))
         ids = batch["doc_id"].fill_null(0).to_numpy(), batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
-        origins = firsts * len(batch)
-        parts = zip(origins, np.split(distinct[order], firsts[1:]), np.split(cells, cells.searchsorted(origins[1:])))
-        payloads = [_pack(*ids, own_grams, own_cells - origin) for origin, own_grams, own_cells in parts]
-        yield pa.record_batch(
-            {
-                "shard": shard_of[order[firsts]],
-                "replica": pa.repeat(batch["replica"][0], len(firsts)),
-                "is_packet": np.ones(len(firsts), bool),
-                "payload": payloads,
-            }
-        )
+        for reading, (trigrams, row_of) in enumerate(readings(batch)):
+            coded = pa.array(trigrams.suffix_keys().ravel()).dictionary_encode()
+            distinct = coded.dictionary.to_numpy()
+            shard_of = distinct % shards
+            order = np.argsort(distinct)
+            order = order[np.argsort(shard_of[order].astype(np.min_scalar_type(shards)), stable=True)]
+            ranks = np.empty_like(order)
+            ranks[order] = np.arange(len(order))
+            occurrences = ranks[coded.indices.to_numpy()].reshape(ORDER + 1, -1) * len(batch) + row_of
+            cells, counts = np.unique(occurrences, return_counts=True)
+            firsts = np.flatnonzero(run_starts(shard_of[order]))
+            origins = firsts * len(batch)
+            ends = cells.searchsorted(origins[1:])
+            parts = zip(origins, np.split(distinct[order], firsts[1:]), np.split(cells, ends), np.split(counts, ends))
+            yield pa.record_batch(
+                {
+                    "shard": shard_of[order[firsts]],
+                    "replica": pa.repeat(batch["replica"][0], len(firsts)),
+                    "is_packet": np.ones(len(firsts), bool),
+                    "payload": [_pack([reading], *ids, grams, own - origin, n) for origin, grams, own, n in parts],
+                }
+            )
 
 
 def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,19 +223,18 @@ def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not row["is_packet"].as_py():
             known, weights = columns[0], columns[1].astype(np.int32).view(np.float32)
             continue
-        doc_ids, has_no_id, grams, cells = columns
-        totals = np.zeros(len(grams))
-        for suffixes in (grams & suffix_mask(length) for length in range(ORDER + 1)):
-            places = np.minimum(known.searchsorted(suffixes), len(known) - 1)
-            totals += np.where(known[places] == suffixes, weights[places], 0)
+        reading, doc_ids, has_no_id, grams, cells, counts = columns
+        places = np.minimum(known.searchsorted(grams), len(known) - 1)
+        found = np.where(known[places] == grams, weights[places], 0)
         gram_of, row_of = np.divmod(cells, len(doc_ids))
-        n_trigrams = np.bincount(row_of, minlength=len(doc_ids))
+        n_grams = np.bincount(row_of, counts, len(doc_ids)).astype(np.int64)
         sums = {
             "doc_id": pa.array(doc_ids, mask=has_no_id > 0),
-            "n_trigrams": n_trigrams,
-            "log_probability": np.bincount(row_of, totals[gram_of], len(doc_ids)),
+            "reading": reading.repeat(len(doc_ids)),
+            "n_grams": n_grams,
+            "log_probability": np.bincount(row_of, found[gram_of] * counts, len(doc_ids)),
         }
-        yield pa.record_batch(sums).filter(n_trigrams > 0)
+        yield pa.record_batch(sums).filter(n_grams > 0)
 
 
 def _pack(*columns: np.ndarray) -> bytes:
