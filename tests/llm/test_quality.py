@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
+from tests.llm.corpora import documents, edited, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 from uncapped.llm import quality, queries
 from uncapped.llm.alphabet import STUTTER, readings
 from uncapped.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS
+from uncapped.llm.near_duplicates import near_duplicate_groups
 
 
 def trigrams_of(symbols: list) -> list[tuple]:
@@ -118,7 +119,9 @@ def test_clean_documents_stay_and_junk_goes(spark, medium_dir):
     texts = pd.read_parquet(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"])
     assert sorted(verdicts["doc_id"]) == sorted(texts["doc_id"])
     labelled = verdicts.merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
-    by_language = labelled.query("quality == 1").merge(texts).drop_duplicates(["lang", "text"]).groupby("lang")
+    families = near_duplicate_groups(spark.read.parquet(f"{medium_dir}/documents.parquet")).drop("kept").toPandas()
+    trusted = labelled.query("quality == 1").merge(families).sort_values("doc_id")
+    by_language = trusted.drop_duplicates(["lang", "component_id"]).groupby("lang")
     assert list(by_language["typical_perplexity"].first()) == pytest.approx(list(by_language["perplexity"].median()))
     kept = labelled.groupby("quality")["kept"].mean()
     assert kept[1] >= 0.97 and kept[0] <= 0.05
@@ -138,6 +141,29 @@ def test_large_groups_of_copies_move_neither_the_models_nor_the_threshold(spark)
     assert_same_rows(crowded.query("doc_id <= 1000"), judged(clean, junk[:1]))
 
 
+def test_a_family_of_a_third_of_the_rows_sets_no_standard_and_shuffled_text_and_filler_go(spark, large_dir):
+    clean, draw = clean_texts(large_dir, "de"), random.Random(0)
+    long = [words for words in map(words_of, clean) if len(words) >= 200]
+    # The variants, the shuffled texts and the filler are made up for the test.
+    shuffled = [" ".join(draw.sample(words, len(words))) for words in long[:100]]
+    common = [word for word, _ in Counter(words_of(" ".join(clean))).most_common(5)]
+    filler = [" ".join(draw.choices(common, k=300)) for _ in range(10)]
+    family = [edited(" ".join(long[0]), seed, 1) for seed in range(len(clean + shuffled + filler) // 2)]
+
+    judged = judged_by_kind(spark, clean + family[::2], clean=clean, family=family, shuffled=shuffled, filler=filler)
+    assert judged["perplexity"].min()["family"] > judged["perplexity"].median()["clean"] / 4
+    kept = judged["kept"].mean()
+    assert kept["clean"] >= 0.97 and kept["family"] == 1 and kept["shuffled"] <= 0.05 and kept["filler"] == 0
+
+
+def test_trusted_texts_set_the_cuts_without_being_among_the_documents(spark):
+    trusted = [prose(n, 200, vocabulary=9) for n in range(40)]
+    # The junk is made up for the test.
+    junk = [f"BUY!! NOW$$ | {n}% " * 20 for n in range(10)]
+    kept = judged_by_kind(spark, trusted, clean=[prose(99, 200, vocabulary=9)], junk=junk)["kept"].mean()
+    assert dict(kept) == {"clean": 1, "junk": 0}
+
+
 def test_odd_rows(spark):
     plain = [(n, prose(n, 200, vocabulary=9), "en" if n % 2 else None) for n in range(100, 140)]
     short = prose(1, 30, vocabulary=9)

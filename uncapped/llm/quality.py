@@ -5,9 +5,9 @@ any size that is never broadcast, but cut into shards by the n-grams' keys. A ba
 compressed packets of its distinct n-grams and where they occur, the shard joins these with its own, and the partial
 sums are added up by document. A packet names an n-gram once for each document, so a common one makes no shard hot.
 
-The trusted text is dealt by a hash into two halves with a model each. A document is scored by the model of the half
-that its own text would not fall in, so trusted documents and their copies gain nothing from having been seen.
-Exact copies count once, in the models and in the quantiles, or one much-copied text would set its language's standard.
+Exact and near copies form a family, and the families are dealt by a hash into two halves with their own models. A
+document is scored by the models of the other half, so trusted texts and their variants gain nothing from having been
+seen. A family counts once, in the models and in the quantiles, or one much-copied text would set the standard.
 """
 
 import math
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from uncapped.llm.alphabet import readings
 from uncapped.llm.corpus import IdSet, plain_texts, whole_text
 from uncapped.llm.kneser_ney import ORDER, Trigrams, estimate
+from uncapped.llm.near_duplicates import near_duplicate_groups
 from uncapped.llm.words import run_starts, text_slices
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import summarize
@@ -57,10 +58,10 @@ class QualitySettings:
 def judge_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_words``, the ``SIGNALS``, their ``typical_``, ``min_`` and ``max_``, and ``kept``.
 
-    Both tables have ``doc_id``, ``text`` and ``lang``. The models and the exact quantiles count all distinct texts of
-    ``trusted``. A null language is the language "". A null or wordless text is rejected. A document for which there is
-    too little trusted text to judge by has no cuts and is kept. Rows that repeat an id, or have none, are judged
-    together as one document of their least language. Other columns are left out.
+    Both tables have ``doc_id``, ``text`` and ``lang``. The models and the exact quantiles count every family of copies
+    in ``trusted``, by the text of its least id. A null language is the language "". A null or wordless text is
+    rejected. A document for which there is too little trusted text to judge by is kept. Rows that repeat an id, or have
+    none, are judged together as one document of their least language. Other columns are left out.
     """
     return materialize_step(docs.sparkSession, partial(_judge, _texts(docs), _texts(trusted), settings))
 
@@ -100,7 +101,8 @@ def perplexities(texts: DataFrame, weights: DataFrame) -> DataFrame:
         _join_shard, "doc_id long, reading long, n_grams long, log_probability double"
     )
 
-    n_distinct = F.size(F.array_remove(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+")), "")).alias("n_distinct")
+    vocabulary = F.array_remove(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+")), "")
+    n_distinct = F.size(vocabulary).alias("n_distinct")
     listed = texts.select("doc_id", "lang", "digest", n_distinct).unionByName(sums, allowMissingColumns=True)
     n_trigrams = (F.coalesce(F.sum("n_grams"), F.lit(0)) / (len(SIGNALS) * (ORDER + 1))).cast("long")
     n_words = n_trigrams - F.count("lang")
@@ -143,11 +145,32 @@ def _judge(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> Da
 
 
 def _halved(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents, and each distinct trusted text of each language, all with their ``half``."""
-    firsts = trusted.groupBy("lang", "digest").agg(F.min("doc_id").alias("doc_id"))
-    originals = IdSet(firsts).members(trusted).dropDuplicates(["lang", "digest"])
-    half = F.pmod("digest", F.lit(2))
-    return docs.withColumn("half", half), materialize(originals.withColumn("half", half))
+    """The documents, and one trusted text of each family and language, all with their family's ``half``."""
+    families = materialize_step(docs.sparkSession, partial(_families, docs, trusted))
+    family = F.coalesce("family", "digest")
+    half = F.pmod(family, F.lit(2))
+
+    distinct = trusted.groupBy("lang", "digest").agg(F.min("doc_id").alias("doc_id"))
+    by_family = distinct.join(families, "digest", "left").groupBy("lang", family)
+    least = by_family.agg(F.min(F.struct("doc_id", "digest", half.alias("half"))).alias("least"))
+    firsts = materialize(least.select("lang", "least.*"))
+    picked = IdSet(firsts).members(trusted).dropDuplicates(["lang", "digest"])
+    originals = materialize(picked.join(firsts.drop("doc_id"), ["lang", "digest"]))
+
+    moved = materialize(families.filter(half != F.pmod("digest", F.lit(2))))
+    return lookup_join(docs, moved, ["digest"], "left", spread_by=["doc_id"]).withColumn("half", half), originals
+
+
+def _families(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Per text's ``digest``, its ``family``: the least digest that near copies link it to, unless that is its own."""
+    listed = docs.withColumn("table", F.lit(0)).union(trusted.withColumn("table", F.lit(1)))
+    least = listed.groupBy("digest").agg(F.min(F.struct("table", "doc_id")).alias("least"))
+    firsts = materialize(least.select("least.*"))
+    own, other = (IdSet(firsts.filter(F.col("table") == n)).members(rows) for n, rows in enumerate([docs, trusted]))
+    # The ids of the two tables need not be related, so texts go by their digests.
+    groups = near_duplicate_groups(own.union(other).withColumn("doc_id", F.col("digest")))
+    variants = groups.filter(~F.col("kept")).select("doc_id", "component_id")
+    return variants.toDF("digest", "family").distinct()
 
 
 def _held_out(originals: DataFrame, scores: DataFrame, weights: DataFrame) -> DataFrame:
