@@ -22,7 +22,7 @@ def made_up(seed: int) -> str:
 
 def brute_force(text: str) -> list[str]:
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -46,6 +46,12 @@ def test_the_base_spans_equal_plain_regular_expressions(spark, tmp_path):
         assert [span for span in row.spans.split(",") if span.startswith(tuple(PLAIN_RULES))] == spans
 
 
+def test_an_assignment_spans_its_name_and_tells_where_its_value_starts(spark):
+    found = find_secrets(documents(spark, [(1, "🙂 Token = '0123456789abcdef' password=short")]))
+    spans = [(secret.kind, secret.start, secret.value_start, secret.end) for secret in found.first().secrets]
+    assert spans == [("assign", 2, 11, 27), ("hex", 11, 11, 27)]
+
+
 def test_ownership_separates_copied_examples_from_live_credentials(spark, no_broadcast):
     loose, copied_loose = "Zq8Lw3Xn7Rt2Vy6Kp9Hs4Gm", "Jd5Ns8Qw1Zx4Cv7Bm2Lk9Tp"
     rows = [(n, f"{made_up(0)} {copied_loose}", None, f"owner{n % 7}") for n in range(100, 3100)]
