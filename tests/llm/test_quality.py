@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stage_metrics
 from uncapped.llm import quality, queries
 from uncapped.llm.alphabet import STUTTER, readings
 from uncapped.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS
 from uncapped.llm.near_duplicates import near_duplicate_groups
+from uncapped.llm.packing import pack, unpack
 
 
 def trigrams_of(symbols: list) -> list[tuple]:
@@ -93,6 +94,30 @@ def test_sharded_scoring_equals_the_textbook_model(spark, small_dir, monkeypatch
         assert {row.doc_id: row[name] for row in found} == pytest.approx(expected, rel=1e-5)
 
 
+def test_scores_depend_neither_on_the_shards_nor_on_which_words_have_short_codes(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 300, vocabulary=10 + 20 * n), "en") for n in range(30)])
+    texts = quality._texts(docs).withColumn("half", F.pmod("doc_id", F.lit(2)))
+    monkeypatch.setattr(quality, "MIN_SHARDS", 1)
+    whole = quality.perplexities(texts, quality.train(texts)).toPandas()
+    monkeypatch.setattr(quality, "MIN_SHARDS", 70)
+    monkeypatch.setattr("uncapped.llm.trigrams.SHORT_CODES", 20)
+    assert_same_rows(quality.perplexities(texts, quality.train(texts)), whole)
+
+
+def test_training_moves_few_bytes_for_each_word(spark):
+    docs = documents(spark, [(n, prose(n, 2000, vocabulary=500), "en") for n in range(200)])
+    texts = quality._texts(docs).withColumn("half", F.pmod("doc_id", F.lit(2)))
+    with stage_metrics(spark) as stages:
+        quality.train(texts)
+    assert sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < 20 * 200 * 2000
+
+
+def test_packing_keeps_small_large_and_negative_values_and_empty_columns():
+    columns = [[0, 1, 2**24 - 2, 2**24 - 1, 2**24, -1, 2**63 - 1, -(2**63)], [], [7]]
+    packed = pack(*(np.array(column, np.int64) for column in columns))
+    assert [column.view(np.int64).tolist() for column in unpack(packed)] == columns
+
+
 def test_texts_are_read_as_words_and_as_shapes_or_stutters():
     words, shapes = symbols_of(["the Paris, Oslo, BUY!!", "", "x " * 4, "x " * 9])
     (the, paris, oslo, buy, end), empty, few, many = shapes

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import json
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -95,3 +96,20 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def stage_metrics(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's metrics of each stage that ran inside it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    ran = [number for number in numbers if (stage := tracker.getStageInfo(number)) and stage.numCompletedTasks]
+    assert ran
+    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, ran))

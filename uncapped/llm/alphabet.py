@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from uncapped.llm.kneser_ney import BOUNDARY, Trigrams
+from uncapped.llm.kneser_ney import BOUNDARY
+from uncapped.llm.trigrams import Trigrams
 from uncapped.llm.words import Words, fold_windows, hash_pairs, scramble, window_starts
 
 # A word that comes this many times in a row has a shape of its own from then on, as its usual one would hide that.

@@ -1,130 +1,196 @@
-"""Interpolated modified Kneser-Ney trigram models (Chen and Goodman, 1998), estimated by DataFrame operations.
+"""Interpolated modified Kneser-Ney trigram models (Chen and Goodman, 1998), kept as counts in shards.
 
-Models and symbols are 64-bit hashes, so a vocabulary has no limit and needs no list. An n-gram's key is the exclusive
-or of its model and its symbols, each rotated by its place, so many models and all orders share one table. All the
-symbols that a model has not seen count as one more symbol.
+Models and symbols are 64-bit hashes, so a vocabulary has no limit and many models share one table. All the symbols that
+a model has not seen count as one more symbol.
 
-The result is in additive form. With ``P(w | h) = own(h w) + backoff(h) * P(w | shorter h)``, a seen n-gram weighs
-``log P(w | h) - log(backoff(h) * P(w | shorter h))``, plus the log of the backoff that it has as the next word's
-history. The log probability of a text is then the sum of the weights of all suffixes of all its trigrams, an unseen one
-weighing nothing. So a text can be scored in parts, by whichever shard holds each n-gram.
+With ``P(w | h) = own(h w) + backoff(h) * P(w | shorter h)``, nearly all that a trigram needs follows from the trigrams
+with the same middle symbol, which lie in its shard. So the trigrams stay packed where they are. Only what spans shards
+is aggregated and joined back to them: the unigram counts, the bigram counts of split symbols, and the discounts.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uncapped.operators.joins import lookup_join
+from uncapped.functions.records import record
+from uncapped.llm.packing import differences, pack, unpack
+from uncapped.llm.trigrams import Dealer, Trigrams, tally
+from uncapped.llm.words import hash_pairs
 from uncapped.sources.scratch import materialize
 
-ORDER = 3
 # Every text is preceded by two of this symbol and followed by one. Like a hash, it has no pattern in its bits.
 BOUNDARY = 0x6A09E667F3BCC908
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_ROTATION_BITS = 21
 
-
-class Trigrams(NamedTuple):
-    """The model and the symbols of some trigrams, as unsigned integers."""
-
-    model: np.ndarray
-    first: np.ndarray
-    second: np.ndarray
-    third: np.ndarray
-
-    def suffix_keys(self) -> np.ndarray:
-        """A row for each length from 0 to 3, with the key of each trigram's suffix of that length."""
-        keys = [self.model, self.model ^ self.third]
-        for symbols, bits in ((self.second, _ROTATION_BITS), (self.first, 2 * _ROTATION_BITS)):
-            keys.append(keys[-1] ^ (symbols << bits | symbols >> 64 - bits))
-        return np.stack(keys).view(np.int64)
-
-
-def estimate(trigrams: DataFrame) -> DataFrame:
-    """From a stored table of distinct ``Trigrams`` and their ``count``: the ``weight`` of each key ``gram``.
-
-    An n-gram that is also a history has two rows, whose weights add up.
+def estimate(trigrams: DataFrame, shards: int, dealer: Callable[[], Dealer]) -> DataFrame:
+    """From each ``shard``'s stored ``payload`` of distinct trigrams and counts: the ``payload`` of each ``part``."""
+    columns = ("order", "shard", "slices", "model", "second", "third", "count", "n")
+    schema = ", ".join(f"`{name}` long" for name in columns)
+    shares = materialize(trigrams.mapInArrow(partial(_shares, dealer, columns), schema))
+    words, pairs = (shares.filter(F.col("n").isNull() & (F.col("order") == order)) for order in (1, 2))
+    frequencies = shares.select("model", "order", "count", "n").dropna()
+
+    count = F.sum("count").alias("count")
+    bigrams = materialize(pairs.groupBy("shard", "slices", "model", "second", "third").agg(count))
+    endings = words.select("model", "third", "count").union(bigrams.select("model", "third", F.lit(1)))
+    unigrams = materialize(endings.groupBy("model", "third").agg(count))
+    summed = [grams.select("model", F.lit(order), "count", F.lit(1)) for order, grams in ((1, unigrams), (2, bigrams))]
+    orders = materialize(_discounts(reduce(DataFrame.union, summed, frequencies)))
+
+    own_shards = F.explode(F.sequence("shard", F.col("shard") + F.col("slices") - 1))
+    copies = bigrams.withColumn("shard", own_shards).withColumn("shard", F.col("shard") % shards)
+    copied_words = copies.select("shard", "model", F.explode(F.array("second", "third"))).distinct()
+    needed = words.select("shard", "model", "third").union(copied_words).join(unigrams, ["model", "third"])
+    everywhere = orders.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    parts = {
+        "trigrams": trigrams,
+        "bigrams": _packed(copies, "model", "second", "third", "count"),
+        "unigrams": _packed(needed, "model", "third", "count"),
+        "discounts": _packed(everywhere.select("*", F.inline("discounts")), "model", "order", "count", "discount"),
+        "models": _packed(everywhere.filter(F.col("order") == 1), "model", "total", "unseen"),
+    }
+    return reduce(DataFrame.unionByName, [rows.withColumn("part", F.lit(name)) for name, rows in parts.items()])
+
+
+class _Table(NamedTuple):
+    """Values by sorted keys."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> "_Table":
+        order = np.argsort(keys)
+        return cls(keys[order], values[order])
+
+    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), default)
+        places = np.minimum(self.keys.searchsorted(keys), len(self.keys) - 1)
+        return np.where(self.keys[places] == keys, self.values[places], default)
+
+
+class Shard:
+    """What the models know of one shard's trigrams, from the parts that ``estimate`` gave it."""
+
+    def __init__(self, parts: Mapping[str, bytes], dealer: Dealer):
+        def columns(part: str, width: int) -> list[np.ndarray]:
+            return [steps.cumsum() for steps in unpack(parts.get(part) or pack(*[[]] * width))]
+
+        model, order, count, discount = columns("discounts", 4)
+        self.discounts = _Table.of(hash_pairs(model + order, count), discount.view(np.float64))
+        model, total, unseen = columns("models", 3)
+        totals, self.unseen = _Table.of(model, total), _Table.of(model, unseen.view(np.float64))
+        model, symbol, count = columns("unigrams", 3)
+        own = (count - self._discount(model, 1, count)) / totals.get(model, 1.0)
+        self.unigrams = _Table.of(hash_pairs(model, symbol), own)
+
+        grams, counts = Trigrams.unpacked(parts.get("trigrams") or pack(*[[]] * 5))
+        self.trigrams = self._smoothed(3, grams.model, grams.keys("second", "first"), grams.third, counts)
+        pairs, counts = _bigrams(grams)
+        is_whole = dealer.spread(pairs)[1] == 1
+        held = zip((pairs.model, pairs.second, pairs.third, counts), columns("bigrams", 4))
+        model, second, third, count = (np.concatenate([local[is_whole], split]) for local, split in held)
+        self.bigrams = self._smoothed(2, model, hash_pairs(model, second), third, count)
+
+    def weights(self, grams: Trigrams) -> np.ndarray:
+        """Numbers whose sum over all trigrams of a text is its log probability, or 0 under an unknown model.
+
+        The last symbol's unigram probability is known here only if it has followed the middle one, and is a plain
+        factor otherwise. So it is left to the next trigram, in whose middle it stands; the closing boundary's is left
+        to the text's first trigram.
+        """
+        unseen, middle = self.unseen.get(grams.model, 1.0), grams.keys("second")
+        probability = lowest = self.unigrams.get(grams.keys("third"), 0.0) + unseen
+        for (own, backoff), history in ((self.bigrams, middle), (self.trigrams, hash_pairs(middle, grams.first))):
+            probability = own.get(hash_pairs(history, grams.third), 0.0) + backoff.get(history, 1.0) * probability
+        return np.log(probability / lowest * (self.unigrams.get(middle, 0.0) + unseen))
+
+    def _discount(self, model: np.ndarray, order: int, count: np.ndarray) -> np.ndarray:
+        return self.discounts.get(hash_pairs(model + order, np.minimum(count, len(FALLBACK_DISCOUNTS))), 0.0)
+
+    def _smoothed(
+        self, order: int, model: np.ndarray, history: np.ndarray, symbol: np.ndarray, count: np.ndarray
+    ) -> tuple[_Table, _Table]:
+        """Each n-gram's discounted share of its history, and the share that each history leaves to the lower order."""
+        discount = self._discount(model, order, count)
+        histories, history_of = np.unique(history, return_inverse=True)
+        totals = np.bincount(history_of, count)
+        own = _Table.of(hash_pairs(history, symbol), (count - discount) / totals[history_of])
+        return own, _Table(histories, np.bincount(history_of, discount) / totals)
+
+
+def _bigrams(grams: Trigrams) -> tuple[Trigrams, np.ndarray]:
+    """One of the distinct trigrams for each bigram that ends any, and how many it ends."""
+    places, counts = tally(grams.keys("second", "third"))
+    return grams.take(places), counts
+
+
+def _shares(
+    dealer: Callable[[], Dealer], columns: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What each shard adds to the counts that span shards.
+
+    A row with ``n`` tells how many whole n-grams have a ``count``. The others add their ``count`` to a split bigram
+    or to a unigram; every symbol whose unigram the shard needs has a row, if only with a count of 0.
     """
-    bigrams = materialize(trigrams.groupBy("model", "second", "third").count())
-    unigrams = materialize(bigrams.groupBy("model", "third").count())
-
-    lowest = materialize(_smoothed(unigrams, 1).withColumn("lower", 1 / (F.col("n_grams") + 1)))
-    middle = materialize(_interpolated(_smoothed(bigrams, 2), lowest))
-    highest = _interpolated(_smoothed(trigrams, 3), middle)
-    backoff = F.col("backoff")
-    return _weights(lowest, backoff * F.col("lower")).union(_weights(middle.union(highest), backoff))
-
-
-def _key(symbols: Sequence[Column | str]) -> Column:
-    places = zip(reversed(symbols), range(0, 64, _ROTATION_BITS))
-    rotated = (F.shiftleft(symbol, bits).bitwiseOR(F.shiftrightunsigned(symbol, -bits % 64)) for symbol, bits in places)
-    return reduce(lambda key, symbol: key.bitwiseXOR(symbol), rotated, F.col("model"))
-
-
-def _charged(history: Column) -> Column:
-    """The opening history ends no trigram, so its backoff is charged to the closing boundary, once in every text."""
-    return F.when(history == _key([F.lit(BOUNDARY)] * 2), _key([F.lit(BOUNDARY)])).otherwise(history)
 
-
-def _smoothed(grams: DataFrame, order: int) -> DataFrame:
-    """Each n-gram's discounted share of its history, and the share that the history leaves to the lower order.
-
-    One n-gram of each history names, in ``charged``, the key that carries this backoff.
+    def rows(model: np.ndarray, **values: np.ndarray | int) -> Iterator[pa.RecordBatch]:
+        given = {name: np.broadcast_to(value, len(model)) for name, value in (values | {"model": model}).items()}
+        empty = pa.nulls(len(model), pa.int64())
+        table = pa.table({name: given[name].astype(np.int64) if name in given else empty for name in columns})
+        return iter(table.to_batches(max_chunksize=1 << 16))
+
+    for batch in batches:
+        for shard, payload in zip(batch["shard"].to_pylist(), batch["payload"]):
+            grams, counts = Trigrams.unpacked(payload.as_py())
+            pairs, pair_counts = _bigrams(grams)
+            home, slices = dealer().spread(pairs)
+            whole, split = slices == 1, slices > 1
+            for order, model, count in ((3, grams.model, counts), (2, pairs.model[whole], pair_counts[whole])):
+                places, n = tally(hash_pairs(model, count))
+                yield from rows(model[places], order=order, count=count[places], n=n)
+            shared = pairs.take(split)._asdict()
+            yield from rows(**shared, order=2, shard=home[split], slices=slices[split], count=pair_counts[split])
+            model, symbol = np.tile(pairs.model, 2), np.concatenate([pairs.third, pairs.second])
+            places, count = tally(hash_pairs(model, symbol), np.append(whole, np.zeros(len(whole), np.int64)))
+            yield from rows(model[places], order=1, shard=shard, third=symbol[places], count=count)
+
+
+def _discounts(frequencies: DataFrame) -> DataFrame:
+    """Per model and order: the ``discounts`` that follow from how many n-grams have each count up to 4.
+
+    For the lowest order, ``total`` is the sum of the counts and ``unseen`` the probability of an unseen symbol.
     """
-    symbols = Trigrams._fields[-order:]
-    keyed = lookup_join(grams, _discounts(grams), ["model"], spread_by=symbols).select(
-        _key(symbols).alias("gram"),
-        _key(symbols[:-1]).alias("history"),
-        _key(symbols[1:]).alias("suffix"),
-        F.element_at("discounts", F.least("count", F.lit(3)).cast("int")).alias("discount"),
-        "model",
-        "count",
-        "n_grams",
-    )
-    sums = {"total": F.sum("count"), "spared": F.sum("discount"), "least": F.min("gram")}
-    if order == 1:
-        # The whole vocabulary has the same empty history, which a window would bring to one task.
-        totals = keyed.groupBy("history").agg(*(value.alias(name) for name, value in sums.items()))
-        summed = lookup_join(keyed, totals, ["history"], spread_by=["gram"])
-    else:
-        # However often a history occurs, it has one row for each distinct symbol that follows it.
-        summed = keyed.withColumns({name: value.over(Window.partitionBy("history")) for name, value in sums.items()})
-    return summed.select(
-        "gram",
-        "suffix",
-        "n_grams",
-        ((F.col("count") - F.col("discount")) / F.col("total")).alias("own"),
-        (F.col("spared") / F.col("total")).alias("backoff"),
-        F.when(F.col("gram") == F.col("least"), _charged(F.col("history"))).alias("charged"),
+    n = {count: F.sum(F.when(F.col("count") == count, F.col("n")).otherwise(0)) for count in range(1, 5)}
+    scale = F.try_divide(n[1], n[1] + 2 * n[2])
+    discounts = {}
+    for count, fallback in enumerate(FALLBACK_DISCOUNTS, 1):
+        discount = count - (count + 1) * scale * F.try_divide(n[count + 1], n[count])
+        discounts[count] = F.when((discount > 0) & (discount < count), discount).otherwise(fallback)
+    n_grams, total = F.sum("n"), F.sum(F.col("n") * F.col("count"))
+    spared = discounts[1] * n[1] + discounts[2] * n[2] + discounts[3] * (n_grams - n[1] - n[2])
+    return frequencies.groupBy("model", "order").agg(
+        F.array(*(record(count=count, discount=discount) for count, discount in discounts.items())).alias("discounts"),
+        total.alias("total"),
+        (spared / total / (n_grams + 1)).alias("unseen"),
     )
 
 
-def _interpolated(grams: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Add ``lower``, the probability of each n-gram's suffix."""
-    probability = F.col("own") + F.col("backoff") * F.col("lower")
-    suffixes = shorter.select(F.col("gram").alias("suffix"), probability.alias("lower"))
-    return grams.join(suffixes, "suffix").drop("suffix", "n_grams")
+def _packed(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select("shard", *columns).groupBy("shard").applyInArrow(_pack_rows, "shard long, payload binary")
 
 
-def _weights(grams: DataFrame, charge: Column) -> DataFrame:
-    gain = F.log1p(F.col("own") / (F.col("backoff") * F.col("lower")))
-    parts = F.stack(F.lit(2), "gram", gain.cast("float"), "charged", F.log(charge).cast("float"))
-    return grams.select(parts.alias("gram", "weight")).filter(F.col("gram").isNotNull())
-
-
-def _discounts(grams: DataFrame) -> DataFrame:
-    """Per model, ``n_grams`` and the three discounts that follow from how many of them have each count up to 4."""
-    n = {count: F.count_if(F.col("count") == count) for count in range(1, 5)}
-    scale = F.try_divide(n[1], n[1] + 2 * n[2])
-    discounts = []
-    for count, fallback in enumerate(FALLBACK_DISCOUNTS, 1):
-        discount = count - (count + 1) * scale * F.try_divide(n[count + 1], n[count])
-        discounts.append(F.when((discount > 0) & (discount < count), discount).otherwise(fallback))
-    per_model = grams.groupBy("model").agg(F.count("*").alias("n_grams"), F.array(*discounts).alias("discounts"))
-    return materialize(per_model)
+def _pack_rows(rows: pa.Table) -> pa.Table:
+    """A shard's rows in order, as differences. Fractions go by their bits."""
+    ordered = rows.drop_columns("shard").sort_by([(name, "ascending") for name in rows.column_names[1:]])
+    columns = [column.to_numpy() for column in ordered.columns]
+    steps = [differences(values.view(np.uint64) if values.dtype.kind == "f" else values) for values in columns]
+    return pa.table({"shard": [rows["shard"][0].as_py()], "payload": [pack(*steps)]})

@@ -1,39 +1,39 @@
 """A quality filter: each document's perplexity under trigram models of trusted text in its language.
 
 One model reads the words, over the whole trusted vocabulary, and a second reads their shapes. The models are a table of
-any size that is never broadcast, but cut into shards by the n-grams' keys. A batch of documents sends every shard
-compressed packets of its distinct n-grams and where they occur, the shard joins these with its own, and the partial
-sums are added up by document. A packet names an n-gram once for each document, so a common one makes no shard hot.
+any size that is never broadcast, but cut into shards by the trigrams' middle symbols. A batch of documents sends every
+shard a compressed packet of its trigrams and where they occur, the shard joins these with its own, and the partial
+sums are added up by document. A packet names a trigram once for each document, so a common one makes no shard hot.
 
 Exact and near copies form a family, and the families are dealt by a hash into two halves with their own models. A
 document is scored by the models of the other half, so trusted texts and their variants gain nothing from having been
 seen. A family counts once, in the models and in the quantiles, or one much-copied text would set the standard.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uncapped.llm.alphabet import readings
 from uncapped.llm.corpus import IdSet, plain_texts, whole_text
-from uncapped.llm.kneser_ney import ORDER, Trigrams, estimate
+from uncapped.llm.kneser_ney import Shard, estimate
 from uncapped.llm.near_duplicates import near_duplicate_groups
-from uncapped.llm.words import run_starts, text_slices
+from uncapped.llm.packing import differences
+from uncapped.llm.trigrams import Dealer, Trigrams, plan_shards, tally
+from uncapped.llm.words import hash_pairs, text_slices
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import summarize
-from uncapped.session import shuffle_partitions
-from uncapped.sources.scratch import materialize, materialize_step
+from uncapped.sources.scratch import materialize, materialize_step, scratch_scope
 
 MIN_SHARDS = 16
-# The most n-grams in an average shard, which a task holds in memory at 12 bytes each.
+# The most trusted trigrams of an average shard, repeats included. A task holds the distinct ones in memory.
 SHARD_GRAMS = 1 << 22
 # The perplexities of a text, in the order of its readings.
 SIGNALS = ("perplexity", "shape_perplexity")
@@ -55,6 +55,14 @@ class QualitySettings:
     varied_words: int = 200
 
 
+class Models(NamedTuple):
+    """The stored ``parts`` of the models' ``shards``, and the ``dealer`` that finds a trigram's shard."""
+
+    parts: DataFrame
+    shards: int
+    dealer: Callable[[], Dealer]
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_words``, the ``SIGNALS``, their ``typical_``, ``min_`` and ``max_``, and ``kept``.
 
@@ -71,45 +79,46 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySetti
     return IdSet(judge_quality(docs, trusted, settings).filter("kept")).members(docs)
 
 
-def train(texts: DataFrame) -> DataFrame:
-    """The stored ``gram`` and ``weight`` of the models of ``text``, for each ``lang`` and ``half``."""
-    counted = texts.mapInArrow(_count_trigrams, "model long, first long, second long, third long, count long")
-    trigrams = counted.groupBy(*Trigrams._fields).agg(F.sum("count").alias("count"))
-    return materialize_step(texts.sparkSession, lambda: estimate(materialize(trigrams)))
+def train(texts: DataFrame) -> Models:
+    """The models of ``text`` for each ``lang`` and ``half``. The texts are read twice."""
+    counted = texts.mapInArrow(_count_symbols, "symbol long, count long")
+    with scratch_scope():
+        symbols = materialize(counted.groupBy("symbol").agg(F.sum("count").alias("count")))
+        shards, dealer = plan_shards(symbols, MIN_SHARDS, SHARD_GRAMS)
+    schema = "shard long, payload binary"
+    packets = texts.mapInArrow(partial(_training_packets, dealer), schema)
+    trigrams = packets.repartitionById(shards, F.col("shard").cast("int")).mapInArrow(partial(_merge, dealer), schema)
+    parts = materialize_step(texts.sparkSession, lambda: estimate(materialize(trigrams), shards, dealer))
+    return Models(parts, shards, dealer)
 
 
-def perplexities(texts: DataFrame, weights: DataFrame) -> DataFrame:
+def perplexities(texts: DataFrame, models: Models) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_words``, ``n_distinct``, and the ``SIGNALS`` under the other ``half``'s models.
 
     They cover all words and the end. A document of just one text and language also has that text's ``digest``.
     """
-    partitions = shuffle_partitions(texts.sparkSession)
-    shards = max(MIN_SHARDS, math.ceil(weights.count() / SHARD_GRAMS))
-    replicas = math.ceil(partitions / shards)
+    replicas = max(texts.sparkSession.sparkContext.defaultParallelism // models.shards, 1)
 
     # A retried task may cut other batches, but it holds the same documents, so they go to the same replica.
     crossed = texts.withColumns({"half": 1 - F.col("half"), "replica": F.spark_partition_id() % replicas})
-    schema = "shard long, replica int, is_packet boolean, payload binary"
-    packets = crossed.mapInArrow(partial(_packets, shards), schema)
-    sharded = weights.withColumn("shard", F.pmod("gram", F.lit(shards)))
-    tables = sharded.groupBy("shard").applyInArrow(_pack_shard, "shard long, payload binary")
-    replica = F.explode(F.sequence(F.lit(0), F.lit(replicas - 1)))
-    dealt = packets.union(tables.select("shard", replica, F.lit(False), "payload")).repartitionById(
-        shards * replicas, (F.col("shard") * replicas + F.col("replica")).cast("int")
+    packets = crossed.mapInArrow(partial(_scoring_packets, models.dealer), "shard long, replica int, payload binary")
+    parts = models.parts.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
+    dealt = parts.unionByName(packets, allowMissingColumns=True).repartitionById(
+        models.shards * replicas, (F.col("shard") * replicas + F.col("replica")).cast("int")
     )
-    sums = dealt.sortWithinPartitions("shard", "is_packet").mapInArrow(
-        _join_shard, "doc_id long, reading long, n_grams long, log_probability double"
+    sums = dealt.sortWithinPartitions(F.col("part").isNull()).mapInArrow(
+        partial(_join_shard, models.dealer), "doc_id long, reading long, log_probability double"
     )
+    totals = [F.sum(F.when(F.col("reading") == n, F.col("log_probability"))).alias(s) for n, s in enumerate(SIGNALS)]
 
-    vocabulary = F.array_remove(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+")), "")
-    n_distinct = F.size(vocabulary).alias("n_distinct")
-    listed = texts.select("doc_id", "lang", "digest", n_distinct).unionByName(sums, allowMissingColumns=True)
-    n_trigrams = (F.coalesce(F.sum("n_grams"), F.lit(0)) / (len(SIGNALS) * (ORDER + 1))).cast("long")
-    n_words = n_trigrams - F.count("lang")
-    signals = []
-    for reading, name in enumerate(SIGNALS):
-        total = F.sum(F.when(F.col("reading") == reading, F.col("log_probability")))
-        signals.append(F.when((n_words > 0) & (total != 0), F.exp(-total / n_trigrams)).alias(name))
+    split = texts.withColumn("words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
+    sizes = F.size("words").alias("n_words"), F.size(F.array_distinct("words")).alias("n_distinct")
+    described = split.select("doc_id", "lang", "digest", *sizes)
+    listed = described.unionByName(sums.groupBy("doc_id").agg(*totals), allowMissingColumns=True)
+    n_words, signals = F.sum("n_words"), []
+    for name in SIGNALS:
+        total = F.sum(name)
+        signals.append(F.when((n_words > 0) & (total != 0), F.exp(-total / (n_words + F.count("lang")))).alias(name))
     is_one_text = (F.min("digest") == F.max("digest")) & (F.min("lang") == F.max("lang"))
     return listed.groupBy("doc_id").agg(
         F.min("lang").alias("lang"),
@@ -127,9 +136,9 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _judge(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
     docs, originals = _halved(docs, trusted)
-    weights = train(originals)
-    scores = materialize(perplexities(docs, weights))
-    standards = _standards(_held_out(originals, scores, weights), settings)
+    models = train(originals)
+    scores = materialize(perplexities(docs, models))
+    standards = _standards(_held_out(originals, scores, models), settings)
 
     cuts, kept = {}, F.col("n_words") > 0
     for name in SIGNALS:
@@ -173,12 +182,12 @@ def _families(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return variants.toDF("digest", "family").distinct()
 
 
-def _held_out(originals: DataFrame, scores: DataFrame, weights: DataFrame) -> DataFrame:
+def _held_out(originals: DataFrame, scores: DataFrame, models: Models) -> DataFrame:
     """The scores of the texts that the models count. Only those that are not among the documents are scored anew."""
     keys = ["lang", "digest"]
     found = materialize(scores.dropDuplicates(keys).join(originals, keys, "left_semi"))
     missing = originals.join(found, keys, "left_anti").withColumn("doc_id", F.xxhash64(*keys))
-    return found if missing.isEmpty() else found.unionByName(materialize(perplexities(missing, weights)))
+    return found if missing.isEmpty() else found.unionByName(materialize(perplexities(missing, models)))
 
 
 def _standards(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
@@ -194,80 +203,69 @@ def _steadiness(settings: QualitySettings) -> Column:
     return F.sqrt(F.least("n_words", F.lit(settings.steady_words)) + 1)
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        for trigrams, _ in readings(batch):
+            symbols, counts = np.unique(trigrams.second, return_counts=True)
+            yield pa.record_batch({"symbol": symbols.view(np.int64), "count": counts})
+
+
+def _training_packets(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A packet lists distinct trigrams of one reading and their counts."""
     for batch in text_slices(batches):
         for trigrams, _ in readings(batch):
-            keys = trigrams.suffix_keys()[ORDER]
-            order = np.argsort(keys)
-            firsts = np.flatnonzero(run_starts(keys[order]))
-            distinct = {name: values[order[firsts]].view(np.int64) for name, values in trigrams._asdict().items()}
-            yield pa.record_batch(distinct | {"count": np.diff(firsts, append=len(keys))})
+            places, counts = tally(trigrams.keys("second", "first", "third"))
+            yield _counted_packets(dealer(), dealer().coded(trigrams.take(places)), counts)
+
+
+def _merge(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the packets of one shard to a single one."""
+    packets = [Trigrams.unpacked(payload.as_py()) for batch in batches for payload in batch["payload"]]
+    if packets:
+        *columns, counts = map(np.concatenate, zip(*[(*trigrams, counts) for trigrams, counts in packets]))
+        packets.clear()
+        trigrams = Trigrams(*columns)
+        places, counts = tally(trigrams.keys("second", "first", "third"), counts)
+        yield _counted_packets(dealer(), trigrams.take(places), counts)
 
 
-def _pack_shard(rows: pa.Table) -> pa.Table:
-    grams, gram_of = np.unique(rows["gram"].to_numpy(), return_inverse=True)
-    weights = np.bincount(gram_of, rows["weight"].to_numpy()).astype(np.float32)
-    return pa.table({"shard": rows["shard"][:1], "payload": [_pack(grams, weights.view(np.int32))]})
+def _counted_packets(dealer: Dealer, coded: Trigrams, counts: np.ndarray) -> pa.RecordBatch:
+    payloads = {shard: coded.take(own).packed(counts[own]) for shard, own in dealer.deal(coded, coded.first)}
+    return pa.record_batch({"shard": list(payloads), "payload": list(payloads.values())})
 
 
-def _packets(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A packet lists documents, the distinct n-grams of one reading, and the counts in the table of the two."""
+def _scoring_packets(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A packet lists each document's distinct trigrams of one reading, with their counts and the document's place."""
     for batch in text_slices(batches):
-        ids = batch["doc_id"].fill_null(0).to_numpy(), batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+        ids, has_no_id = batch["doc_id"].fill_null(0).to_numpy(), np.asarray(batch["doc_id"].is_null())
         for reading, (trigrams, row_of) in enumerate(readings(batch)):
-            coded = pa.array(trigrams.suffix_keys().ravel()).dictionary_encode()
-            distinct = coded.dictionary.to_numpy()
-            shard_of = distinct % shards
-            order = np.argsort(distinct)
-            order = order[np.argsort(shard_of[order].astype(np.min_scalar_type(shards)), stable=True)]
-            ranks = np.empty_like(order)
-            ranks[order] = np.arange(len(order))
-            occurrences = ranks[coded.indices.to_numpy()].reshape(ORDER + 1, -1) * len(batch) + row_of
-            cells, counts = np.unique(occurrences, return_counts=True)
-            firsts = np.flatnonzero(run_starts(shard_of[order]))
-            origins = firsts * len(batch)
-            ends = cells.searchsorted(origins[1:])
-            parts = zip(origins, np.split(distinct[order], firsts[1:]), np.split(cells, ends), np.split(counts, ends))
-            yield pa.record_batch(
-                {
-                    "shard": shard_of[order[firsts]],
-                    "replica": pa.repeat(batch["replica"][0], len(firsts)),
-                    "is_packet": np.ones(len(firsts), bool),
-                    "payload": [_pack([reading], *ids, grams, own - origin, n) for origin, grams, own, n in parts],
-                }
-            )
-
-
-def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's n-grams arrive first and are held; its packets stream past them."""
-    known, weights = np.zeros(1, np.int64), np.zeros(1, np.float32)
+            row_of = row_of.astype(np.uint64)
+            places, counts = tally(hash_pairs(trigrams.keys("second", "first", "third"), row_of))
+            coded, row_of, payloads = dealer().coded(trigrams.take(places)), row_of[places], {}
+            for shard, own in dealer().deal(coded, row_of):
+                is_listed = np.zeros(len(batch), bool)
+                is_listed[row_of[own]] = True
+                steps = np.diff((is_listed.cumsum() - 1)[row_of[own]], prepend=0) % is_listed.sum()
+                documents = differences(ids[is_listed]), has_no_id[is_listed]
+                payloads[shard] = coded.take(own).packed(counts[own], steps, *documents, [reading])
+            replicas = pa.repeat(batch["replica"][0], len(payloads))
+            yield pa.record_batch({"shard": list(payloads), "replica": replicas, "payload": list(payloads.values())})
+
+
+def _join_shard(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of one shard arrive first and are held; its packets stream past them."""
+    parts, shard = {}, None
     for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
-        columns = _unpack(row["payload"].as_py())
-        if not row["is_packet"].as_py():
-            known, weights = columns[0], columns[1].astype(np.int32).view(np.float32)
+        if row["part"].is_valid:
+            parts[row["part"].as_py()] = row["payload"].as_py()
             continue
-        reading, doc_ids, has_no_id, grams, cells, counts = columns
-        places = np.minimum(known.searchsorted(grams), len(known) - 1)
-        found = np.where(known[places] == grams, weights[places], 0)
-        gram_of, row_of = np.divmod(cells, len(doc_ids))
-        n_grams = np.bincount(row_of, counts, len(doc_ids)).astype(np.int64)
-        sums = {
-            "doc_id": pa.array(doc_ids, mask=has_no_id > 0),
-            "reading": reading.repeat(len(doc_ids)),
-            "n_grams": n_grams,
-            "log_probability": np.bincount(row_of, found[gram_of] * counts, len(doc_ids)),
-        }
-        yield pa.record_batch(sums).filter(n_grams > 0)
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Integer arrays as differences, byte plane by byte plane: sorted ones shrink to about a byte per value."""
-    values = np.concatenate([[len(columns), *map(len, columns)], *columns], dtype="<i8")
-    return zstandard.compress(np.diff(values, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(payload: bytes) -> list[np.ndarray]:
-    planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(8, -1)
-    values = np.ascontiguousarray(planes.T).view("<i8").cumsum()
-    lengths, values = values[1 : values[0] + 1], values[values[0] + 1 :]
-    return np.split(values, np.cumsum(lengths)[:-1])
+        shard = shard or Shard(parts, dealer())
+        trigrams, counts, steps, id_steps, has_no_id, reading = Trigrams.unpacked(row["payload"].as_py())
+        row_of = (steps.cumsum() % len(id_steps)).astype(np.int64)
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(id_steps.cumsum().view(np.int64), mask=has_no_id > 0),
+                "reading": reading.view(np.int64).repeat(len(id_steps)),
+                "log_probability": np.bincount(row_of, shard.weights(trigrams) * counts),
+            }
+        )
