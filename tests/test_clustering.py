@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 
 from tests.support import assert_same_rows, stated
 from uncapped.models import clustering
@@ -72,3 +73,11 @@ def test_the_elbow_curve_is_close_to_that_of_plain_k_means(spark, medium_dir):
 
 def test_no_outlets_give_no_clusters(spark, empty_dir):
     assert potential.geo_clusters(spark, empty_dir).isEmpty()
+
+
+def test_only_the_best_start_counts_its_members(spark, monkeypatch):
+    asked, sizes = [], KMeansSummary.clusterSizes
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", property(lambda self: asked.append(self.k) or sizes.fget(self)))
+    outlets = spark.createDataFrame([(float(n), float(n % 7)) for n in range(40)], POSITION)
+    clustering.fit_kmeans(outlets, [3], clustering.KMeansSettings(starts=3))
+    assert asked == [3]
