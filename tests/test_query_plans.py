@@ -70,3 +70,8 @@ def test_filters_and_column_choices_reach_the_scan(plans_of):
     (scan,) = re.findall("FileScan.*", plans_of("calibration_bins"))
     assert "EqualTo(model_name,constraint)" in scan
     assert scan.endswith("struct<model_name:string,y_true:double,y_pred:double>")
+
+
+def test_a_profile_groups_one_column_at_a_time(plans_of):
+    plans = plans_of("table_profile")
+    assert "Expand" not in plans and not re.search("ReadSchema: struct<[^>]*,", plans)
