@@ -1,8 +1,10 @@
 from datetime import date, datetime
 
-from tests.support import rows_of, source_frame
+import pytest
+
+from tests.support import assert_same_rows, rows_of, settings, source_frame, stage_metrics
 from uncapped.functions.labels import OUTLET_TYPES
-from uncapped.operators import cleaning
+from uncapped.operators import cleaning, joins
 from uncapped.operators.screening import DUPLICATED, INCOMPLETE, Screening
 from uncapped.sources import tables
 from uncapped.sources.lake import FAILURE_REASON
@@ -96,3 +98,23 @@ def test_conflicting_outlet_rows_stay_unless_the_key_is_the_outlet(spark):
     coordinates = source_frame(spark, tables.COORDINATES, [(1, "O")])
     assert rows_of(cleaning.screen_outlets(raw, coordinates).kept, "row_id") == [(1,), (2,)]
     assert rows_of(cleaning.screen_outlets(raw, coordinates, keys=["outlet_id"]).kept, "row_id") == [(1,)]
+
+
+def test_parents_beyond_the_broadcast_limit_do_not_make_the_rows_move(spark):
+    rows = spark.range(200_000).selectExpr("id AS row_id", "nullif(id div 100, 7) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}), stage_metrics(spark) as stages:
+        rejected = reasons(Screening.of(rows).require_parent("id", spark.range(1, 2000)))
+    assert rejected == [(row_id, "invalid_fk_id") for row_id in (*range(100), *range(700, 800))]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 20_000
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_sifting_changes_no_verdict_however_full_the_sieve_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    key = "CASE id % 50 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE string(id % 4500) END AS key"
+    chain = Screening.of(spark.range(5000).selectExpr("-id AS row_id", key, "id AS _slot", "id AS `a.b`"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        sifted, plain = chain.deduplicate(["key"], sift=True), chain.deduplicate(["key"])
+        assert_same_rows(sifted.kept, plain.kept)
+        assert_same_rows(sifted.rejected, plain.rejected)
+        assert (sifted.suspects.count() < 1300) == (words > 1)

@@ -51,9 +51,9 @@ def screen_outlet_labels(raw: DataFrame) -> Screening:
     return _clean_outlet_labels(Screening.of(raw, keep_blanks=True), is_strict=True)
 
 
-def screen_transactions(raw: DataFrame, coordinates: DataFrame, seasonality: DataFrame) -> Screening:
+def screen_transactions(raw: DataFrame, coordinates: DataFrame, seasonality: DataFrame, sift: bool = True) -> Screening:
     """The first copy of each transaction key, if it is a valid sale. A later copy never replaces a bad first one."""
-    return require_valid_sale(Screening.of(raw).deduplicate(TRANSACTION_KEY), coordinates, seasonality)
+    return require_valid_sale(Screening.of(raw).deduplicate(TRANSACTION_KEY, sift=sift), coordinates, seasonality)
 
 
 def require_valid_sale(chain: Screening, coordinates: DataFrame, seasonality: DataFrame) -> Screening:

@@ -1,11 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uncapped.functions.names import free_name, named
 from uncapped.session import shuffle_partitions
 from uncapped.sources.scratch import materialize
 
@@ -13,12 +16,18 @@ from uncapped.sources.scratch import materialize
 SLICES_PER_PARTITION = 10
 # The rows per side in one block of a many-to-many join.
 BLOCK_ROWS = 1024
+# The most 64-bit words in a sieve, which is broadcast, and the keys that share a word until that size is reached.
+SIEVE_WORDS = 1 << 20
+KEYS_PER_WORD = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_join(
@@ -43,11 +52,11 @@ def lookup_join(
         # The planner's size of a derived table is only an upper estimate; the size of a stored one is known.
         lookup = lookup if _is_stored(lookup) else materialize(lookup)
         if not fits_broadcast(lookup):
-            key_hash = F.xxhash64(*keys).alias("_key_hash")
+            hashed = F.xxhash64(*keys).alias("_key_hash")
             if counted_in:
-                sizes = lookup.select(key_hash, F.col(counted_in).alias("count"))
+                sizes = lookup.select(hashed, F.col(counted_in).alias("count"))
             else:
-                sizes = materialize((facts if key_source is None else key_source).groupBy(key_hash).count())
+                sizes = materialize((facts if key_source is None else key_source).groupBy(hashed).count())
             return _salted_join(facts, lookup, keys, how, spread_by, _slices_needed(sizes))
     return facts.join(F.broadcast(lookup), keys, how)
 
@@ -65,8 +74,8 @@ def _slices_needed(sizes: DataFrame) -> Column:
     slice_rows = F.greatest(sizes.agg(F.sum("count")).scalar() / all_slices, F.lit(1))
     hot = sizes.withColumn("needed", F.col("count") / slice_rows).filter(F.col("needed") > 1)
     by_power = defaultdict(list)
-    for key_hash, power in hot.select("_key_hash", F.ceil(F.log2("needed"))).collect():
-        by_power[power].append(f"{key_hash}L")
+    for hashed, power in hot.select("_key_hash", F.ceil(F.log2("needed"))).collect():
+        by_power[power].append(f"{hashed}L")
     tiers = [F.when(F.expr(f"_key_hash IN ({', '.join(keys)})"), 2**power) for power, keys in by_power.items()]
     return F.coalesce(*tiers, F.lit(None).cast("long"))
 
@@ -83,6 +92,36 @@ def _salted_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """The hash by which ``sieve`` knows a row's keys."""
+    return F.xxhash64(*map(named, keys)).alias("key_hash")
+
+
+def sieve(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose ``key_hash`` may be among ``hashes`` and those whose is not.
+
+    This is a Bloom filter of bounded size: the more hashes, the more rows come first without need, but no match is
+    ever missed. With broadcasts switched off all rows come first. Each of the two parts reads ``rows``.
+    """
+    if _broadcast_limit(rows) < 0:
+        return rows, rows.limit(0)
+    hashes = materialize(hashes.select("key_hash"))
+    n_words = min(math.ceil((hashes.count() + 1) / KEYS_PER_WORD), SIEVE_WORDS)
+    slot, word = (free_name(name, rows.columns) for name in ("_slot", "_word"))
+
+    def bits(hashed: Column) -> Column:
+        places = [F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
+        ones = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+        return reduce(lambda some, one: some.bitwiseOR(one), ones)
+
+    slots = hashes.groupBy(F.pmod("key_hash", F.lit(n_words)).alias(slot))
+    words = materialize(slots.agg(F.bit_or(bits(F.col("key_hash"))).alias(word)))
+    probed = rows.withColumn(slot, F.pmod(key_hash(keys), F.lit(n_words))).join(F.broadcast(words), slot, "left")
+    may_match = F.bitwise_not(F.coalesce(word, F.lit(0))).bitwiseAND(bits(key_hash(keys))) == 0
+    columns = list(map(named, rows.columns))
+    return probed.filter(may_match).select(*columns), probed.filter(~may_match).select(*columns)
+
+
 def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Inner join for keys with many rows on both sides, such as the cells of a spatial grid.
 

@@ -15,7 +15,7 @@ from uncapped.functions.labels import Vocabulary
 from uncapped.functions.missing import missing_as_null
 from uncapped.functions.months import parse_iso_date
 from uncapped.functions.names import free_name, named
-from uncapped.operators.joins import lookup_join
+from uncapped.operators.joins import fits_broadcast, key_hash, lookup_join, sieve
 from uncapped.sources.lake import FAILURE_REASON
 from uncapped.sources.scratch import materialize
 from uncapped.sources.tables import LINEAGE, ROW_ID
@@ -42,8 +42,9 @@ class Screening:
     rules: tuple[tuple[str, Column], ...] = ()
     # The chain whose kept rows were deduplicated or rewritten into ``rows``.
     earlier: Screening | None = None
-    # If they were deduplicated, the columns by which.
+    # If they were deduplicated, the columns by which, and those of them that may have had a copy.
     keys: tuple[str, ...] = ()
+    suspects: DataFrame | None = None
 
     @classmethod
     def of(cls, source: DataFrame, row_id: str = ROW_ID, *, keep_blanks: bool = False) -> Screening:
@@ -103,11 +104,19 @@ class Screening:
         return self.require(F.col(column).isin(*vocabulary.labels), f"{column}_unknown_value")
 
     def require_parent(self, column: str, parent: DataFrame, parent_column: str | None = None) -> Screening:
-        """Reject rows whose key is missing or has no exact match in ``parent``."""
-        found = free_name("_has_parent", self.rows.columns)
-        keys = parent.select(F.col(parent_column or column).alias(column)).distinct().withColumn(found, F.lit(True))
+        """Reject rows whose key is missing or has no exact match in ``parent``.
+
+        If the parents are too many to broadcast, the keys without one are looked up instead. The rows are shuffled
+        only if those are too many as well.
+        """
+        listed = free_name("_is_listed", self.rows.columns)
+        keys, passes = parent.select(F.col(parent_column or column).alias(column)).distinct(), F.col(listed)
+        if not fits_broadcast(keys):
+            used = (self.earlier.kept if self.keys else self.rows).select(column).distinct()
+            keys, passes = used.join(keys, column, "left_anti"), F.col(column).isNotNull() & F.col(listed).isNull()
+        keys = keys.withColumn(listed, F.lit(True))
         rows = lookup_join(self.rows, keys, [column], "left", spread_by=[self.row_id], key_source=self.source)
-        return replace(self, rows=rows).require(F.col(found), f"invalid_fk_{column}")
+        return replace(self, rows=rows).require(passes, f"invalid_fk_{column}")
 
     def clean_labels(self, column: str, vocabulary: Vocabulary) -> Screening:
         """Strip and correct the labels of a column. Rows rejected earlier keep their raw text."""
@@ -126,26 +135,34 @@ class Screening:
         """Reject rows that have a value in ``column`` but none in its converted form."""
         return self.require(F.col(column).isNull() | converted.isNotNull(), f"{column}_type_mismatch")
 
-    def deduplicate(self, keys: Sequence[str] | None = None) -> Screening:
+    def deduplicate(self, keys: Sequence[str] | None = None, *, sift: bool = False) -> Screening:
         """Keep the first row per key, by default per business row; missing values count as equal.
 
         Every member of a repeated group is reported as rejected, the kept one too, so that the copies can be
         compared. This is an aggregation, not a window: copies collapse before the shuffle, however many there are.
+        With ``sift``, a large table first has the hashes of its keys counted, and only rows that may have a copy are
+        shuffled. That takes two more scans.
         """
         keys = tuple(keys or self._business_columns)
         others = [column for column in self.source.columns if column not in (*keys, self.row_id)]
-        firsts = self.kept.groupBy(*map(named, keys)).agg(
+        suspects, singles = self.kept, None
+        if sift and not fits_broadcast(self.source):
+            repeated = suspects.groupBy(key_hash(keys)).count().filter(F.col("count") > 1)
+            suspects, singles = sieve(suspects, keys, repeated)
+        firsts = suspects.groupBy(*map(named, keys)).agg(
             F.min(self.row_id).alias(self.row_id),
             F.count("*").alias(self._copies),
             *[F.min_by(named(column), self.row_id).alias(column) for column in others],
         )
-        return Screening(self.source, self.row_id, firsts, earlier=self, keys=keys)
+        if singles is not None:
+            firsts = firsts.unionByName(singles.withColumn(self._copies, F.lit(1)))
+        return Screening(self.source, self.row_id, firsts, earlier=self, keys=keys, suspects=suspects)
 
     def _repeated(self) -> DataFrame:
         """The rows whose key came more than once. Only those keys are looked up, as structs so that nulls match."""
         name, key = free_name("_key", self.rows.columns), F.struct(*map(named, self.keys))
         repeated = self.rows.filter(F.col(self._copies) > 1).select(key.alias(name), self._copies)
-        keyed = self.earlier.kept.withColumn(name, key)
+        keyed = self.suspects.withColumn(name, key)
         return lookup_join(keyed, repeated, [name], spread_by=[self.row_id], counted_in=self._copies)
 
     def _convert(self, column: str, converted: Column) -> Screening:

@@ -70,12 +70,12 @@ class Warehouse:
         """Several of the tables, with their independent steps running side by side."""
         return run_together(self.spark, [partial(getattr, self, name) for name in names])
 
-    def screening(self, table: str) -> Screening:
-        """The cleaning chain of one of the sales sources."""
+    def screening(self, table: str, sift: bool = True) -> Screening:
+        """The cleaning chain of one of the sales sources. ``sift`` is as for deduplicating the transactions."""
         raw, rules = self.source(table), self.catalog.rules
         parents = partial(self.together, "coordinates", "seasonality")
         chains = {
-            tables.TRANSACTIONS: lambda: cleaning.screen_transactions(raw, *parents()),
+            tables.TRANSACTIONS: lambda: cleaning.screen_transactions(raw, *parents(), sift),
             tables.OUTLETS: lambda: cleaning.screen_outlets(raw, self.coordinates, strict_labels=rules.strict_labels),
             tables.COORDINATES: lambda: cleaning.screen_coordinates(raw),
             tables.SEASONALITY: lambda: cleaning.screen_seasonality(raw),
@@ -89,8 +89,9 @@ class Warehouse:
             if table not in self._silver:
                 rows = self.catalog.find(table)
                 if rows is None:
-                    rows = self.screening(table).kept.drop(*tables.LINEAGE)
-                    rows = materialize(rows) if self.reuse_transactions or table != tables.TRANSACTIONS else rows
+                    is_reused = self.reuse_transactions or table != tables.TRANSACTIONS
+                    rows = self.screening(table, sift=is_reused).kept.drop(*tables.LINEAGE)
+                    rows = materialize(rows) if is_reused else rows
                 rows = rows.drop(*tables.LINEAGE)
                 self._silver[table] = self.catalog.amended(rows) if table == tables.TRANSACTIONS else rows
             return self._silver[table]
