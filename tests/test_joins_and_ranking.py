@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, largest_partition_share, settings
-from uncapped.operators.joins import block_join, fits_broadcast, lookup_join
+from tests.support import assert_same_rows, largest_partition_share, settings, stage_metrics
+from uncapped.operators.joins import anti_join, block_join, fits_broadcast, lookup_join, semi_join
 from uncapped.operators.ranking import with_group_rank, with_row_number
 
 
@@ -29,6 +29,15 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, facts, how
     assert largest_partition_share(joined) < 0.15 < 0.33 < largest_partition_share(plain)
 
 
+@pytest.mark.parametrize(("join", "how"), [(semi_join, "left_semi"), (anti_join, "left_anti")])
+def test_a_sieved_join_equals_a_plain_one_and_leaves_most_rows_in_place(spark, facts, join, how):
+    others = spark.range(60).selectExpr("int(nullif(id % 50, 0)) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), stage_metrics(spark) as stages:
+        joined = join(facts, others, ["key"]).toPandas()
+    assert_same_rows(joined, facts.join(others, "key", how))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3000
+
+
 def test_only_a_small_table_passes_the_broadcast_check(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
