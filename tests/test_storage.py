@@ -8,7 +8,16 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, assert_same_rows, read_json_report, rows_of, stated, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    read_json_report,
+    rows_of,
+    settings,
+    stage_metrics,
+    stated,
+    write_tables,
+)
 from uncapped.plans import caps, gold, silver
 from uncapped.sources import files, scratch, tables
 from uncapped.sources.batches import BatchTable, KeyedTable
@@ -138,3 +147,13 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_changes_beyond_the_broadcast_limit_do_not_make_a_keyed_table_move(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "0 AS n"), 0)
+    table.upsert(changes(spark, (0, None), (1, 5)), 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), stage_metrics(spark) as stages:
+        whole, some = table.read().collect(), table.read(matching=spark.range(3).toDF("key")).collect()
+    assert sorted(whole) == [(1, 5), *[(key, 0) for key in range(2, 20_000)]] and sorted(some) == [(1, 5), (2, 0)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000
