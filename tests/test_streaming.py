@@ -8,14 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Stopped, arrow_table, assert_same_rows, rows_of, source_frame, stated
+from tests.support import Stopped, arrow_table, assert_same_rows, rows_of, settings, source_frame, stage_metrics, stated
 from uncapped.operators import metrics
 from uncapped.plans.warehouse import Warehouse
 from uncapped.sources import files, tables
 from uncapped.sources.lake import FAILURE_REASON
+from uncapped.sources.scratch import materialize
 from uncapped.streaming.deliveries import DeliveryLanding
 from uncapped.streaming.errors import ErrorMonitor
 from uncapped.streaming.job import read_feed
+from uncapped.streaming.repeats import RepeatTracker
 from uncapped.streaming.surroundings import SurroundingsStream
 from uncapped.streaming.transactions import ConstraintFlags, MonthlyVolume, TransactionStream
 
@@ -133,3 +135,12 @@ def test_errors_are_tracked_in_any_order_of_arrival(spark, lake, odd_dir, delive
     feed = deliver(tables.SCORED_PAIRS, reversed(in_id_order(odd_dir, tables.SCORED_PAIRS, 3)))
     job = run_with_a_stop(lambda: ErrorMonitor(lake), feed, "_commits/1")
     assert_same_rows(job.errors.read(), metrics.monthly_errors(tables.read_table(spark, odd_dir, tables.SCORED_PAIRS)))
+
+
+def test_rows_whose_key_is_not_repeated_are_not_shuffled_to_find_the_copies(spark):
+    tracker = RepeatTracker(["key"])
+    batch = materialize(tracker.track(spark.range(20_000).selectExpr("id AS row_id", "nullif(id % 19990, 3) AS key")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), stage_metrics(spark) as stages:
+        firsts, copies = (sorted(row.row_id for row in rows.collect()) for rows in tracker.split(batch))
+    assert firsts == list(range(19_990)) and copies == list(range(19_990, 20_000))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 5000

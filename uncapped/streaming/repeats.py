@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uncapped.functions.missing import missing_as_null
-from uncapped.operators.joins import lookup_join
+from uncapped.operators.joins import lookup_join, possible_matches
 from uncapped.operators.screening import DUPLICATED
 from uncapped.sources.lake import FAILURE_REASON
 from uncapped.sources.scratch import materialize
@@ -40,6 +40,7 @@ class RepeatTracker:
         columns, key = batch.drop(_COUNT).columns, F.struct(*self.keys)
         rows = batch.filter(F.col(_COUNT).isNull()).select(*columns, F.when(self._takes_part(), key).alias(_KEY))
         repeated = batch.filter(F.col(_COUNT).isNotNull()).select(key.alias(_KEY), _COUNT)
+        rows, singles = possible_matches(rows, repeated, [_KEY])
         members = lookup_join(rows, repeated, [_KEY], spread_by=[ROW_ID])
         groups = members.groupBy(_KEY).agg(
             (F.max(_COUNT) > F.count("*")).alias("_seen_before"), F.min(ROW_ID).alias("_first_in_batch")
@@ -47,7 +48,7 @@ class RepeatTracker:
         marked = lookup_join(rows, materialize(groups), [_KEY], "left", spread_by=[ROW_ID])
         is_copy = (F.col("_seen_before") | (F.col(ROW_ID) > F.col("_first_in_batch"))).eqNullSafe(True)
         copies = marked.filter(is_copy).select(*columns, F.lit(DUPLICATED).alias(FAILURE_REASON))
-        return marked.filter(~is_copy).select(*columns), copies
+        return marked.filter(~is_copy).select(*columns).union(singles.select(*columns)), copies
 
     def _takes_part(self) -> Column:
         return reduce(and_, [F.col(column).isNotNull() for column in self.required], F.lit(True))
