@@ -44,6 +44,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE TABLE {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        if (documents := Path(data_dir) / "documents.parquet").exists():
+            connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{documents}'")
         return connection.sql(statement).to_arrow_table()
 
 
