@@ -2,6 +2,7 @@ import math
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,9 +15,10 @@ from tests.llm.corpora import documents, edited, prose, with_clashing_columns, w
 from tests.support import assert_same_rows, rows_of, stage_metrics
 from uncapped.llm import quality, queries
 from uncapped.llm.alphabet import STUTTER, readings
-from uncapped.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS
+from uncapped.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS, Shard
 from uncapped.llm.near_duplicates import near_duplicate_groups
 from uncapped.llm.packing import pack, unpack
+from uncapped.llm.trigrams import Dealer, Trigrams
 
 
 def trigrams_of(symbols: list) -> list[tuple]:
@@ -104,6 +106,32 @@ def test_scores_depend_neither_on_the_shards_nor_on_which_words_have_short_codes
     assert_same_rows(quality.perplexities(texts, quality.train(texts)), whole)
 
 
+def test_a_shard_of_several_blocks_scores_like_many_small_shards(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 2000, vocabulary=500), "en") for n in range(300)])
+    texts = quality._texts(docs).withColumn("half", F.pmod("doc_id", F.lit(2)))
+    expected = quality.perplexities(texts, quality.train(texts)).toPandas()
+    monkeypatch.setattr(quality, "MIN_SHARDS", 1)
+    models = quality.train(texts)
+    assert models.parts.filter("part = 'trigrams'").count() > models.shards
+    assert_same_rows(quality.perplexities(texts, models), expected)
+
+
+def test_a_large_shard_is_never_unpacked_whole():
+    generator, size, n_packets = np.random.default_rng(1), 20_000, 100
+    dealer, ones = Dealer(np.zeros(0, np.uint64), np.zeros(0), shards=1), np.ones(size, np.uint64)
+    symbols = (generator.integers(0, 1000, (3, size), np.uint64) for _ in range(n_packets))
+    packets = pa.record_batch({"payload": [Trigrams(ones, a, np.sort(b), c).packed(ones) for a, b, c in symbols]})
+    tracemalloc.start()
+    try:
+        blocks = [block.as_py() for batch in quality._merge(lambda: dealer, [packets]) for block in batch["payload"]]
+        assert tracemalloc.get_traced_memory()[1] < 30 * size * n_packets
+        Shard({"trigrams": blocks}, dealer)
+        assert tracemalloc.get_traced_memory()[1] < 60 * size * n_packets
+    finally:
+        tracemalloc.stop()
+    assert sum(counts.sum() for _, counts in map(Trigrams.unpacked, blocks)) == size * n_packets
+
+
 def test_training_moves_few_bytes_for_each_word(spark):
     docs = documents(spark, [(n, prose(n, 2000, vocabulary=500), "en") for n in range(200)])
     texts = quality._texts(docs).withColumn("half", F.pmod("doc_id", F.lit(2)))

@@ -8,8 +8,10 @@ with the same middle symbol, which lie in its shard. So the trigrams stay packed
 is aggregated and joined back to them: the unigram counts, the bigram counts of split symbols, and the discounts.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,10 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 def estimate(trigrams: DataFrame, shards: int, dealer: Callable[[], Dealer]) -> DataFrame:
-    """From each ``shard``'s stored ``payload`` of distinct trigrams and counts: the ``payload`` of each ``part``."""
+    """From each ``shard``'s stored ``payload`` of distinct trigrams and counts: the ``payload`` of each ``part``.
+
+    A shard may come in several blocks, as long as its trigrams of one model and middle symbol lie in the same one.
+    """
     columns = ("order", "shard", "slices", "model", "second", "third", "count", "n")
     schema = ", ".join(f"`{name}` long" for name in columns)
     shares = materialize(trigrams.mapInArrow(partial(_shares, dealer, columns), schema))
@@ -70,6 +75,15 @@ class _Table(NamedTuple):
         order = np.argsort(keys)
         return cls(keys[order], values[order])
 
+    @classmethod
+    def draining(cls, pieces: list["_Table"]) -> "_Table":
+        """One table of all ``pieces``, which are let go before it is sorted."""
+        keys, values = map(np.concatenate, zip(*pieces))
+        pieces.clear()
+        values = values[np.argsort(keys)]
+        keys.sort()
+        return cls(keys, values)
+
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         if not len(self.keys):
             return np.full(len(keys), default)
@@ -80,9 +94,10 @@ class _Table(NamedTuple):
 class Shard:
     """What the models know of one shard's trigrams, from the parts that ``estimate`` gave it."""
 
-    def __init__(self, parts: Mapping[str, bytes], dealer: Dealer):
+    def __init__(self, parts: Mapping[str, Sequence[bytes]], dealer: Dealer):
         def columns(part: str, width: int) -> list[np.ndarray]:
-            return [steps.cumsum() for steps in unpack(parts.get(part) or pack(*[[]] * width))]
+            (payload,) = parts.get(part) or [pack(*[[]] * width)]
+            return [steps.cumsum() for steps in unpack(payload)]
 
         model, order, count, discount = columns("discounts", 4)
         self.discounts = _Table.of(hash_pairs(model + order, count), discount.view(np.float64))
@@ -92,13 +107,19 @@ class Shard:
         own = (count - self._discount(model, 1, count)) / totals.get(model, 1.0)
         self.unigrams = _Table.of(hash_pairs(model, symbol), own)
 
-        grams, counts = Trigrams.unpacked(parts.get("trigrams") or pack(*[[]] * 5))
-        self.trigrams = self._smoothed(3, grams.model, grams.keys("second", "first"), grams.third, counts)
-        pairs, counts = _bigrams(grams)
-        is_whole = dealer.spread(pairs)[1] == 1
-        held = zip((pairs.model, pairs.second, pairs.third, counts), columns("bigrams", 4))
-        model, second, third, count = (np.concatenate([local[is_whole], split]) for local, split in held)
-        self.bigrams = self._smoothed(2, model, hash_pairs(model, second), third, count)
+        pieces = {2: ([], []), 3: ([], [])}
+
+        def add(order: int, *grams: np.ndarray) -> None:
+            for held, piece in zip(pieces[order], self._smoothed(order, *grams)):
+                held.append(piece)
+
+        model, second, third, count = columns("bigrams", 4)
+        add(2, model, hash_pairs(model, second), third, count)
+        for grams, counts in map(Trigrams.unpacked, parts.get("trigrams") or [pack(*[[]] * 5)]):
+            add(3, grams.model, grams.keys("second", "first"), grams.third, counts)
+            pairs, counts = _bigrams(grams.take(dealer.spread(grams)[1] == 1))
+            add(2, pairs.model, pairs.keys("second"), pairs.third, counts)
+        self.bigrams, self.trigrams = (tuple(map(_Table.draining, pieces[order])) for order in (2, 3))
 
     def weights(self, grams: Trigrams) -> np.ndarray:
         """Numbers whose sum over all trigrams of a text is its log probability, or 0 under an unknown model.
@@ -148,8 +169,10 @@ def _shares(
         table = pa.table({name: given[name].astype(np.int64) if name in given else empty for name in columns})
         return iter(table.to_batches(max_chunksize=1 << 16))
 
-    for batch in batches:
-        for shard, payload in zip(batch["shard"].to_pylist(), batch["payload"]):
+    blocks = chain.from_iterable(zip(batch["shard"].to_pylist(), batch["payload"]) for batch in batches)
+    for shard, own_blocks in groupby(blocks, itemgetter(0)):
+        unigrams = []
+        for _, payload in own_blocks:
             grams, counts = Trigrams.unpacked(payload.as_py())
             pairs, pair_counts = _bigrams(grams)
             home, slices = dealer().spread(pairs)
@@ -160,8 +183,14 @@ def _shares(
             shared = pairs.take(split)._asdict()
             yield from rows(**shared, order=2, shard=home[split], slices=slices[split], count=pair_counts[split])
             model, symbol = np.tile(pairs.model, 2), np.concatenate([pairs.third, pairs.second])
-            places, count = tally(hash_pairs(model, symbol), np.append(whole, np.zeros(len(whole), np.int64)))
-            yield from rows(model[places], order=1, shard=shard, third=symbol[places], count=count)
+            unigrams.append(_summed(model, symbol, np.append(whole, np.zeros(len(whole), np.int64))))
+        model, symbol, count = _summed(*map(np.concatenate, zip(*unigrams)))
+        yield from rows(model, order=1, shard=shard, third=symbol, count=count)
+
+
+def _summed(model: np.ndarray, symbol: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    places, count = tally(hash_pairs(model, symbol), count)
+    return model[places], symbol[places], count
 
 
 def _discounts(frequencies: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ document is scored by the models of the other half, so trusted texts and their v
 seen. A family counts once, in the models and in the quantiles, or one much-copied text would set the standard.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,7 +28,7 @@ from uncapped.llm.kneser_ney import Shard, estimate
 from uncapped.llm.near_duplicates import near_duplicate_groups
 from uncapped.llm.packing import differences
 from uncapped.llm.trigrams import Dealer, Trigrams, plan_shards, tally
-from uncapped.llm.words import hash_pairs, text_slices
+from uncapped.llm.words import hash_pairs, scramble, slice_bounds, text_slices
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import summarize
 from uncapped.sources.scratch import materialize, materialize_step, scratch_scope
@@ -35,6 +36,8 @@ from uncapped.sources.scratch import materialize, materialize_step, scratch_scop
 MIN_SHARDS = 16
 # The most trusted trigrams of an average shard, repeats included. A task holds the distinct ones in memory.
 SHARD_GRAMS = 1 << 22
+# The packed bytes of a shard that a task unpacks at a time. Working on them takes some forty times as much memory.
+BLOCK_BYTES = 1 << 19
 # The perplexities of a text, in the order of its readings.
 SIGNALS = ("perplexity", "shape_perplexity")
 
@@ -219,14 +222,27 @@ def _training_packets(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordB
 
 
 def _merge(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the packets of one shard to a single one."""
-    packets = [Trigrams.unpacked(payload.as_py()) for batch in batches for payload in batch["payload"]]
-    if packets:
-        *columns, counts = map(np.concatenate, zip(*[(*trigrams, counts) for trigrams, counts in packets]))
-        packets.clear()
-        trigrams = Trigrams(*columns)
+    """Add up the packets of one shard to blocks, each of which has all the shard's trigrams of its middle symbols."""
+    packets = [payload.as_py() for batch in batches for payload in batch["payload"]]
+    runs, blocks = list(slice_bounds(np.fromiter(map(len, packets), np.int64), BLOCK_BYTES)), defaultdict(list)
+    for start, end in runs:
+        trigrams, counts = _concatenated(packets[start:end])
+        block_of = (scramble(trigrams.keys("second")) >> 32) % len(runs)
+        for block in np.unique(block_of):
+            own = np.flatnonzero(block_of == block)
+            blocks[block].append(trigrams.take(own).packed(counts[own]))
+    packets.clear()
+    while blocks:
+        trigrams, counts = _concatenated(blocks.popitem()[1])
         places, counts = tally(trigrams.keys("second", "first", "third"), counts)
-        yield _counted_packets(dealer(), trigrams.take(places), counts)
+        trigrams = trigrams.take(places)
+        yield _counted_packets(dealer(), trigrams, counts)
+
+
+def _concatenated(packets: list[bytes]) -> tuple[Trigrams, np.ndarray]:
+    unpacked = [(*trigrams, counts) for trigrams, counts in map(Trigrams.unpacked, packets)]
+    *columns, counts = map(np.concatenate, zip(*unpacked))
+    return Trigrams(*columns), counts
 
 
 def _counted_packets(dealer: Dealer, coded: Trigrams, counts: np.ndarray) -> pa.RecordBatch:
@@ -254,10 +270,10 @@ def _scoring_packets(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBa
 
 def _join_shard(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The parts of one shard arrive first and are held; its packets stream past them."""
-    parts, shard = {}, None
+    parts, shard = defaultdict(list), None
     for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
         if row["part"].is_valid:
-            parts[row["part"].as_py()] = row["payload"].as_py()
+            parts[row["part"].as_py()].append(row["payload"].as_py())
             continue
         shard = shard or Shard(parts, dealer())
         trigrams, counts, steps, id_steps, has_no_id, reading = Trigrams.unpacked(row["payload"].as_py())
