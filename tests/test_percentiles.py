@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from uncapped.operators.percentiles import percentile_of, summarize
+from uncapped.operators.percentiles import numbered_percentiles, percentile_of, summarize
 
 FRACTIONS = {"least": 0.0, "p10": 0.1, "median": 0.5, "p99": 0.99, "greatest": 1.0}
 HELD = 20
@@ -65,3 +65,12 @@ def test_a_whole_column(spark):
     rows = spark.createDataFrame([(1,), (2,), (3,), (10,)], "value int")
     assert percentile_of(rows, "value", 0.9) == pytest.approx(7.9)
     assert percentile_of(rows.filter("value > 10"), "value", 0.9) is None
+
+
+@pytest.mark.parametrize("fraction", [0.5, 0.92])
+def test_numbered_groups_get_the_percentiles_of_a_full_sort(spark, samples, fraction):
+    numbered = samples.assign(number=2 * pd.factorize(samples["name"])[0])
+    rows = spark.createDataFrame(numbered)
+    found = numbered_percentiles(rows, "number", "value", fraction, "times", max_held_values=HELD)
+    repeated = numbered.iloc[np.arange(len(numbered)).repeat(numbered["times"])]
+    assert found == pytest.approx(repeated.groupby("number")["value"].agg(np.quantile, fraction).to_dict(), rel=1e-12)
