@@ -17,7 +17,7 @@ from uncapped.plans import catalog
 from uncapped.plans.catalog import Catalog
 from uncapped.session import run_together
 from uncapped.sources import tables
-from uncapped.sources.lake import Lake
+from uncapped.sources.lake import CODEC, Lake
 from uncapped.sources.scratch import materialize
 
 
@@ -91,7 +91,7 @@ class Warehouse:
                 if rows is None:
                     is_reused = self.reuse_transactions or table != tables.TRANSACTIONS
                     rows = self.screening(table, sift=is_reused).kept.drop(*tables.LINEAGE)
-                    rows = materialize(rows) if is_reused else rows
+                    rows = materialize(rows, codec=CODEC) if is_reused else rows
                 rows = rows.drop(*tables.LINEAGE)
                 self._silver[table] = self.catalog.amended(rows) if table == tables.TRANSACTIONS else rows
             return self._silver[table]

@@ -40,15 +40,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/uncapped-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, *, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and return a scan of the stored result, in their own session or in ``reader``.
 
     Unlike a checkpoint, a Parquet table lets each consumer prune columns and tells the planner its true size. The
     table is made here under a new name, and goes at the end of the enclosing ``scratch_scope`` or of the application.
+    A large table may ask for a tighter ``codec`` than the session's.
     """
     spark = reader or rows.sparkSession
     with scratch_folder(spark) as path:
-        return _store(rows, path, spark)
+        return _store(rows, path, spark, codec)
 
 
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
@@ -117,8 +118,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def _store(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, mode="errorifexists")
+def _store(rows: DataFrame, path: str, reader: SparkSession, codec: str | None = None) -> DataFrame:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, mode="errorifexists", compression=codec)
     return reader.read.schema(rows.schema).parquet(path)
 
 
