@@ -44,3 +44,11 @@ def sales(spark, busy_dir):
 def test_the_reused_transactions_are_stored_compactly(spark, busy_dir):
     stored = Warehouse.open(spark, busy_dir, reuse_transactions=True).transactions
     assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}
+
+
+def test_both_gold_tables_come_from_one_join(spark, lake, busy_dir, monkeypatch):
+    joins, join = [], enrichment.master_features
+    monkeypatch.setattr(enrichment, "master_features", lambda *given: joins.append(given) or join(*given))
+    warehouse = layers.current_layers(lake, busy_dir)
+    assert len(joins) == 1
+    assert_same_rows(warehouse.gold, warehouse._enriched(warehouse.surroundings))
