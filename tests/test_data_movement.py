@@ -41,6 +41,14 @@ def sales(spark, busy_dir):
     return tables.read_table(spark, busy_dir, tables.TRANSACTIONS)
 
 
+def test_listing_the_copies_scans_the_table_three_times(spark, sales):
+    with stage_metrics(spark) as stages:
+        checked = Screening.of(sales).deduplicate(tables.TRANSACTION_KEY, sift=True).require_complete()
+        rejected = sorted(row.row_id for row in checked.rejected.collect())
+    assert rejected == [*range(COPIES), *range(SALES, SALES + COPIES)]
+    assert sum(stage.inputRecords() for stage in stages) < 3.5 * SALES
+
+
 def test_the_reused_transactions_are_stored_compactly(spark, busy_dir):
     stored = Warehouse.open(spark, busy_dir, reuse_transactions=True).transactions
     assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}

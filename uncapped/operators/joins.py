@@ -27,6 +27,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(rows)
 
 
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether the session of ``rows`` allows any broadcasts."""
+    return _broadcast_limit(rows) >= 0
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -104,7 +109,7 @@ def sieve(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[Data
     This is a Bloom filter of bounded size: the more hashes, the more rows come first without need, but no match is
     ever missed. With broadcasts switched off all rows come first. Each of the two parts reads ``rows``.
     """
-    if _broadcast_limit(rows) < 0:
+    if not may_broadcast(rows):
         return rows, rows.limit(0)
     hashes = materialize(hashes.select("key_hash"))
     n_words = min(math.ceil((hashes.count() + 1) / KEYS_PER_WORD), SIEVE_WORDS)
