@@ -49,6 +49,13 @@ def test_listing_the_copies_scans_the_table_three_times(spark, sales):
     assert sum(stage.inputRecords() for stage in stages) < 3.5 * SALES
 
 
+def test_the_silver_transactions_are_written_once(spark, lake, busy_dir):
+    with stage_metrics(spark) as stages:
+        published = silver.publish(Warehouse.open(spark, busy_dir, lake=lake), tables.TRANSACTIONS)
+    assert (published.silver.count(), published.quarantine.count()) == (SALES, 2 * COPIES)
+    assert sum(stage.outputRecords() for stage in stages) < 1.5 * SALES
+
+
 def test_the_reused_transactions_are_stored_compactly(spark, busy_dir):
     stored = Warehouse.open(spark, busy_dir, reuse_transactions=True).transactions
     assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}

@@ -31,7 +31,8 @@ def publish(warehouse: Warehouse, table: str) -> Published:
     """Write one source's quarantine and then its silver table, so that a current table has its rejects beside it."""
     checked = warehouse.screening(table)
     with scratch_scope():
-        checked = checked.materialized()
+        # Scanning a sifted table twice is cheaper than storing one more copy of it.
+        checked = checked if checked.is_sifted else checked.materialized()
         quarantine = warehouse.catalog.lake.quarantine(checked.rejected, table)
         return Published(warehouse.catalog.store(table, lambda: checked.kept), quarantine)
 
