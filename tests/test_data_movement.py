@@ -56,6 +56,14 @@ def test_the_silver_transactions_are_written_once(spark, lake, busy_dir):
     assert sum(stage.outputRecords() for stage in stages) < 1.5 * SALES
 
 
+def test_accounting_for_the_rows_leaves_the_clean_ones_in_place(spark, sales):
+    written = silver.Published(sales.filter("row_id >= 40"), materialize(sales.filter("row_id < 1000")))
+    with stage_metrics(spark) as stages:
+        (counts,) = silver._account(sales, written).collect()
+    assert tuple(counts) == (SALES + COPIES, SALES + COPIES - 40, 1000, 1000, 960)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < SALES / 10
+
+
 def test_the_reused_transactions_are_stored_compactly(spark, busy_dir):
     stored = Warehouse.open(spark, busy_dir, reuse_transactions=True).transactions
     assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from uncapped.operators import cleaning
 from uncapped.operators.cleaning import CleaningRules
+from uncapped.operators.joins import semi_join
 from uncapped.operators.profiling import stack
 from uncapped.plans.warehouse import Warehouse
 from uncapped.session import run_together
@@ -130,7 +131,7 @@ def _account(source: DataFrame, written: Published) -> DataFrame:
         "n_silver": written.silver,
         "n_quarantine_entries": written.quarantine,
         "n_quarantined": quarantined,
-        "n_both": written.silver.join(quarantined, "row_id", "left_semi"),
+        "n_both": semi_join(written.silver, written.quarantine, ["row_id"]),
     }
     tally = stack("measure", {measure: rows.select() for measure, rows in counted.items()})
     return tally.agg(*[F.count_if(F.col("measure") == measure).alias(measure) for measure in counted])
