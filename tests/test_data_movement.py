@@ -69,6 +69,16 @@ def test_the_reused_transactions_are_stored_compactly(spark, busy_dir):
     assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}
 
 
+def test_percentiles_beside_a_large_account_are_found_without_shuffling_row_ids(spark, sales):
+    moved = []
+    for row_id in (F.col("row_id") % 1, F.xxhash64("row_id")):
+        volumes = sales.select(row_id.alias("row_id"), "outlet_id", F.col("volume_liters").alias("volume"))
+        with stage_metrics(spark) as stages:
+            summarize(volumes, ["outlet_id"], {"volume": {"p90": 0.9}}, many_groups=True, max_held_values=100).collect()
+        moved.append(sum(stage.shuffleWriteBytes() for stage in stages))
+    assert moved[1] == pytest.approx(moved[0], rel=0.05)
+
+
 def test_both_gold_tables_come_from_one_join(spark, lake, busy_dir, monkeypatch):
     joins, join = [], enrichment.master_features
     monkeypatch.setattr(enrichment, "master_features", lambda *given: joins.append(given) or join(*given))

@@ -60,7 +60,9 @@ def summarize(
         for value, brackets in zip(values, found):
             bounded = _move_to_brackets(bounded, value, fractions[value], rows.columns, brackets)
     if many_groups:
-        bounded = bounded.repartition(*keys, F.when(F.col("_is_large"), F.xxhash64(*rows.columns)))
+        # With the slice in a column of its own, the columns that it is hashed from need not be shuffled.
+        sliced = bounded.withColumn("_slice", F.when(F.col("_is_large"), F.xxhash64(*rows.columns)))
+        bounded = sliced.repartition(*keys, "_slice")
 
     exact = [F.percentile(value, fractions[value], F.col("_weight")).alias(value) for value in values]
     outputs = {
