@@ -69,6 +69,14 @@ def test_the_reused_transactions_are_stored_compactly(spark, busy_dir):
     assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}
 
 
+def test_only_high_volumes_are_shuffled_to_their_ceilings(spark, sales, busy_dir):
+    with stage_metrics(spark) as stages:
+        signals = constraints.constraint_signals(sales.filter(F.col("row_id") < SALES)).toPandas()
+    compared = ["outlet_id", "ceiling_hitting_rate", "constraint_score"]
+    assert_same_rows(signals[compared], stated("constraint_detection", busy_dir)[compared])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < SALES / 2
+
+
 def test_percentiles_beside_a_large_account_are_found_without_shuffling_row_ids(spark, sales):
     moved = []
     for row_id in (F.col("row_id") % 1, F.xxhash64("row_id")):

@@ -3,6 +3,7 @@
 These statistics are over transaction rows, not monthly sums: ``n_months`` and ``zero_month_rate`` count rows.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from uncapped.functions.numeric import TINY, points_if, sample_std, share_of
 from uncapped.functions.records import record, row_per_record
-from uncapped.operators.joins import lookup_join
+from uncapped.operators.joins import lookup_join, possible_matches
 from uncapped.operators.percentiles import summarize
 from uncapped.sources.scratch import materialize
 
 # One threshold for each step between the scores that the default points can add up to.
 SCORE_THRESHOLDS = (0.0, 0.25, 0.3, 0.4, 0.6, 0.675, 0.8)
+# On a log scale. Narrower bands let fewer rows reach the join with the ceilings, but take a larger sieve.
+VOLUME_BAND_WIDTH = 0.125
 
 STATISTICS_COLUMNS = (
     "outlet_id",
@@ -101,10 +104,19 @@ def merge_moments(new: DataFrame, old: DataFrame) -> DataFrame:
 
 
 def mark_near_ceiling(
-    rows: DataFrame, moments: DataFrame, spread_by: Sequence[str], scoring: ConstraintScoring = ConstraintScoring()
+    rows: DataFrame,
+    moments: DataFrame,
+    spread_by: Sequence[str],
+    scoring: ConstraintScoring = ConstraintScoring(),
+    counted_in: str | None = None,
 ) -> DataFrame:
-    """The rows of the outlets in ``moments``, with ``is_near_ceiling``. A window would gather a large account."""
-    compared = lookup_join(rows, moments.select("outlet_id", "max_vol"), ["outlet_id"], spread_by=spread_by)
+    """The rows of the outlets in ``moments``, with ``is_near_ceiling``. A window would gather a large account.
+
+    ``spread_by`` and ``counted_in`` are as for ``lookup_join``.
+    """
+    sizes = [counted_in] if counted_in else []
+    ceilings = moments.select("outlet_id", "max_vol", *sizes)
+    compared = lookup_join(rows, ceilings, ["outlet_id"], spread_by=spread_by, counted_in=counted_in).drop(*sizes)
     return compared.withColumn("is_near_ceiling", F.col("volume_liters") >= scoring.near_ceiling * F.col("max_vol"))
 
 
@@ -125,10 +137,24 @@ def score_outlets(
 def constraint_signals(transactions: DataFrame, scoring: ConstraintScoring = ConstraintScoring()) -> DataFrame:
     """Score every outlet from all its transactions, which are read twice."""
     moments = materialize(volume_moments(transactions))
-    near = mark_near_ceiling(transactions, moments, ["row_id"], scoring).filter("is_near_ceiling")
+    high = _possibly_near_ceiling(transactions, moments, scoring)
+    near = mark_near_ceiling(high, moments, ["row_id"], scoring, counted_in="n_months").filter("is_near_ceiling")
     return score_outlets(moments, near.groupBy("outlet_id").agg(F.count("*").alias("n_near_ceiling")), scoring)
 
 
+def _possibly_near_ceiling(transactions: DataFrame, moments: DataFrame, scoring: ConstraintScoring) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose volume lies in a lower band than their outlet's ceiling."""
+
+    def band(volume: Column) -> Column:
+        bounded = F.least(F.greatest(volume, F.lit(0.0)), F.lit(sys.float_info.max))
+        return F.floor(F.log1p(bounded) / VOLUME_BAND_WIDTH)
+
+    near = F.sequence(band(scoring.near_ceiling * F.col("max_vol")), band(F.col("max_vol")))
+    wanted = moments.select("outlet_id", F.explode(near).alias("_band"))
+    banded = transactions.select("row_id", "outlet_id", "volume_liters", band(F.col("volume_liters")).alias("_band"))
+    return possible_matches(banded, wanted, ["outlet_id", "_band"])[0].drop("_band")
+
+
 def volume_spread(transactions: DataFrame) -> DataFrame:
     """The exact 10th and 90th percentiles of each outlet's transaction volumes."""
     volumes = transactions.select("row_id", "outlet_id", "volume_liters")
