@@ -69,6 +69,17 @@ def test_the_reused_transactions_are_stored_compactly(spark, busy_dir):
     assert {path.split(".")[-2] for path in stored.inputFiles()} == {"zstd"}
 
 
+def test_the_gold_table_awaits_narrowing_in_compact_form(spark, busy_dir, monkeypatch):
+    codecs, narrowest_types = set(), profiling.narrowest_types
+
+    def note_and_choose(rows, *columns):
+        codecs.update(path.split(".")[-2] for path in rows.inputFiles())
+        return narrowest_types(rows, *columns)
+
+    monkeypatch.setattr(profiling, "narrowest_types", note_and_choose)
+    assert gold.numeric_downcast(spark, busy_dir).count() == 13 and codecs == {"zstd"}
+
+
 def test_only_high_volumes_are_shuffled_to_their_ceilings(spark, sales, busy_dir):
     with stage_metrics(spark) as stages:
         signals = constraints.constraint_signals(sales.filter(F.col("row_id") < SALES)).toPandas()

@@ -8,7 +8,7 @@ from uncapped.operators.places import count_columns
 from uncapped.operators.targets import COHORT
 from uncapped.plans.warehouse import Warehouse
 from uncapped.session import run_together
-from uncapped.sources.lake import GOLD, Lake
+from uncapped.sources.lake import CODEC, GOLD, Lake
 from uncapped.sources.scratch import materialize
 from uncapped.sources.tables import MONTH, TRANSACTION_MEASURES
 
@@ -31,7 +31,7 @@ def master_features(spark: SparkSession, data_dir: str, output_root: str | None
 
 def numeric_downcast(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store a copy of the gold table in the narrowest numeric types that hold its values, and list those types."""
-    gold = materialize(Warehouse.open(spark, data_dir, reuse_transactions=True).gold)
+    gold = materialize(Warehouse.open(spark, data_dir, reuse_transactions=True).gold, codec=CODEC)
     types = materialize(profiling.narrowest_types(gold, NARROW_INTEGERS, NARROW_FLOATS))
     Lake(spark, output_root).write(profiling.downcast(gold, types), GOLD, "master_features_compact")
     return types
