@@ -2,8 +2,10 @@ import math
 import random
 import re
 import string
+import time
 import tracemalloc
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,13 +14,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, rows_of, stage_metrics
+from tests.support import Stopped, assert_same_rows, rows_of, stage_metrics
 from uncapped.llm import quality, queries
 from uncapped.llm.alphabet import STUTTER, readings
 from uncapped.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS, Shard
 from uncapped.llm.near_duplicates import near_duplicate_groups
 from uncapped.llm.packing import pack, unpack
 from uncapped.llm.trigrams import Dealer, Trigrams
+from uncapped.sources.scratch import materialize
 
 
 def trigrams_of(symbols: list) -> list[tuple]:
@@ -132,6 +135,64 @@ def test_a_large_shard_is_never_unpacked_whole():
     assert sum(counts.sum() for _, counts in map(Trigrams.unpacked, blocks)) == size * n_packets
 
 
+@pytest.mark.parametrize("step", ["_training_packets", "_scoring_packets"])
+def test_packing_a_large_batch_takes_little_memory(step):
+    texts = [prose(n, 1000, vocabulary=5000) for n in range(800)]
+    zeros = [0] * len(texts)
+    batch = pa.record_batch({"doc_id": zeros, "text": texts, "lang": ["en"] * 800, "half": zeros, "replica": zeros})
+    dealer = Dealer(np.zeros(0, np.uint64), np.zeros(0), shards=16)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, getattr(quality, step)(lambda: dealer, [batch])))
+        assert tracemalloc.get_traced_memory()[1] < 75 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_judging_sends_small_batches_keeps_no_shuffle_and_leaves_the_session_as_it_was(spark, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def check_and_stop(docs, *_):
+        before, deadline = shuffle_files(), time.monotonic() + 10
+        measured = materialize(docs.repartition(1).mapInArrow(sizes, "size long"))
+        assert max(row.size for row in measured.collect()) < 3 << 20
+        while shuffle_files() - before:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        raise Stopped
+
+    monkeypatch.setattr(quality, "_judge", check_and_stop)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "repeat(id || ' ', 2500) AS text", "'en' AS lang")
+    chosen = spark.conf.getAll
+    with pytest.raises(Stopped):
+        quality.judge_quality(docs, docs)
+    assert spark.conf.getAll == chosen
+
+
+def test_the_halves_take_turns_and_score_as_if_they_were_trained_together(spark, monkeypatch):
+    def halved(*tables):
+        return tuple(texts.withColumn("half", F.pmod("digest", F.lit(2))) for texts in tables)
+
+    def train_and_note(texts, train=quality.train):
+        trained.append(rows_of(texts.select("half").distinct()))
+        return train(texts)
+
+    docs, trained = documents(spark, [(n % 25 or None, prose(n, 60, vocabulary=9), "en") for n in range(40)]), []
+    (texts,) = halved(quality._texts(docs))
+    assert texts.select("doc_id", "half").distinct().count() > 25
+    expected = quality.perplexities(texts, quality.train(texts)).select("doc_id", "n_words", *quality.SIGNALS)
+    monkeypatch.setattr(quality, "_halved", halved)
+    monkeypatch.setattr(quality, "train", train_and_note)
+    assert_same_rows(quality.judge_quality(docs, docs).select(expected.columns), expected)
+    assert trained == [[(1,)], [(0,)]]
+
+
 def test_training_moves_few_bytes_for_each_word(spark):
     docs = documents(spark, [(n, prose(n, 2000, vocabulary=500), "en") for n in range(200)])
     texts = quality._texts(docs).withColumn("half", F.pmod("doc_id", F.lit(2)))

@@ -4,7 +4,8 @@ A shape keeps a word's case, digits and punctuation: ``Paris,`` is ``Aa,`` and `
 whether a text is in its language. The shapes show how it is written, also where the trusted text lacks its words.
 """
 
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,18 @@ import pyarrow.compute as pc
 
 from uncapped.llm.kneser_ney import BOUNDARY
 from uncapped.llm.trigrams import Trigrams
-from uncapped.llm.words import Words, fold_windows, hash_pairs, scramble, window_starts
+from uncapped.llm.words import (
+    Words,
+    fold_windows,
+    from_raw_bytes,
+    hash_pairs,
+    hash_values,
+    offsets_of,
+    raw_bytes,
+    run_starts,
+    scramble,
+    window_starts,
+)
 
 # A word that comes this many times in a row has a shape of its own from then on, as its usual one would hide that.
 STUTTER_WORDS = 8
@@ -20,34 +32,55 @@ STUTTER = BOUNDARY + 1
 
 # What each run of small or caseless letters, of capitals and of digits becomes in a shape.
 _SHAPE_RUNS = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9"))
+_ASCII_MARKS = bytes.maketrans((string.ascii_letters + string.digits).encode(), b"a" * 26 + b"A" * 26 + b"9" * 10)
 
 
-def readings(batch: pa.RecordBatch) -> Iterator[tuple[Trigrams, np.ndarray]]:
+def readings(
+    batch: pa.RecordBatch, code: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> Iterator[tuple[Trigrams, np.ndarray]]:
     """For the words of ``text`` and then for their shapes: all trigrams, and the row of each.
 
-    Each reading has a model for every ``lang`` and ``half`` (0 or 1).
+    Each reading has a model for every ``lang`` and ``half`` (0 or 1). ``code`` may give the symbols other numbers.
     """
     words = Words.of(batch["text"])
-    languages, halves = _hashes(batch["lang"]), batch["half"].to_numpy().astype(np.uint64)
+    languages, halves = hash_values(batch["lang"]), batch["half"].to_numpy().astype(np.uint64)
     edges = np.concatenate([words.offsets[:-1], words.offsets[:-1], words.offsets[1:]])
     starts, row_of = window_starts(words.offsets + 3 * np.arange(len(words.offsets)), 3)
-    for reading, symbols in enumerate([words.hashes(), _shapes(words)]):
+    for reading, (symbols, places) in enumerate(_spellings(words)):
         models = scramble(hash_pairs(languages, halves + 2 * reading))
-        padded = np.insert(symbols, edges, BOUNDARY)
-        yield Trigrams(models[row_of], padded[starts], padded[starts + 1], padded[starts + 2]), row_of
+        padded = code(symbols)[np.insert(places, edges, -1)]
+        yield Trigrams(models[row_of], padded[starts], padded[1:][starts], padded[2:][starts]), row_of
 
 
-def _shapes(words: Words) -> np.ndarray:
-    shapes = words.vocabulary
-    for run, mark in _SHAPE_RUNS:
-        shapes = pc.replace_substring_regex(shapes, run, mark)
-    symbols = _hashes(shapes)[words.codes]
+def middle_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each reading of ``text``: its symbols, and in the middle of how many trigrams each one stands."""
+    for symbols, places in _spellings(Words.of(batch["text"])):
+        counts = np.bincount(places, minlength=len(symbols))
+        counts[-1] = len(batch)
+        yield symbols[counts > 0], counts[counts > 0]
+
+
+def _spellings(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each reading: its symbols, of which the boundary is the last, and each word's place among them."""
+    yield np.append(hash_values(words.vocabulary), np.uint64(BOUNDARY)), words.codes
+
+    shapes = _shapes(words.vocabulary)
+    places = shapes.indices.to_numpy()[words.codes]
     is_repeat = np.append(False, words.codes[1:] == words.codes[:-1])
     is_repeat[words.offsets[words.offsets < len(is_repeat)]] = False
-    symbols[np.flatnonzero(fold_windows(is_repeat, STUTTER_WORDS - 1, np.logical_and)) + STUTTER_WORDS - 2] = STUTTER
-    return symbols
+    stutters = np.flatnonzero(fold_windows(is_repeat, STUTTER_WORDS - 1, np.logical_and)) + STUTTER_WORDS - 2
+    places[stutters] = len(shapes.dictionary)
+    yield np.append(hash_values(shapes.dictionary), np.array([STUTTER, BOUNDARY], np.uint64)), places
 
 
-def _hashes(values: pa.Array) -> np.ndarray:
-    coded = values.dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), np.array([0, len(values)])).hashes()
+def _shapes(vocabulary: pa.Array) -> pa.DictionaryArray:
+    """ASCII runs are shortened on the bytes first, which leaves the regular expressions few distinct words."""
+    data, offsets = raw_bytes(vocabulary)
+    marked = np.frombuffer(data.tobytes().translate(_ASCII_MARKS), np.uint8)
+    stays = run_starts(marked) | ~np.logical_or.reduce([marked == mark for mark in b"aA9"])
+    stays[offsets[offsets < len(stays)]] = True
+    shortened = from_raw_bytes(marked[stays], offsets_of(stays)[offsets], pa.string()).dictionary_encode()
+    shapes = shortened.dictionary
+    for run, mark in _SHAPE_RUNS:
+        shapes = pc.replace_substring_regex(shapes, run, mark)
+    return shapes.dictionary_encode().take(shortened.indices)

@@ -87,7 +87,10 @@ class _Table(NamedTuple):
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         if not len(self.keys):
             return np.full(len(keys), default)
-        places = np.minimum(self.keys.searchsorted(keys), len(self.keys) - 1)
+        # A large table is searched much faster in the order of its keys.
+        order = np.argsort(keys) if len(self.keys) > len(keys) else slice(None)
+        places = np.empty(len(keys), np.int64)
+        places[order] = np.minimum(self.keys.searchsorted(keys[order]), len(self.keys) - 1)
         return np.where(self.keys[places] == keys, self.values[places], default)
 
 

@@ -7,13 +7,14 @@ sums are added up by document. A packet names a trigram once for each document,
 
 Exact and near copies form a family, and the families are dealt by a hash into two halves with their own models. A
 document is scored by the models of the other half, so trusted texts and their variants gain nothing from having been
-seen. A family counts once, in the models and in the quantiles, or one much-copied text would set the standard.
+seen. A family counts once, in the models and in the quantiles, or one much-copied text would set the standard. The
+halves take turns, so only one half's models and packets are on disk at a time.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -22,25 +23,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uncapped.llm.alphabet import readings
+from uncapped.llm.alphabet import middle_counts, readings
 from uncapped.llm.corpus import IdSet, plain_texts, whole_text
 from uncapped.llm.kneser_ney import Shard, estimate
 from uncapped.llm.near_duplicates import near_duplicate_groups
 from uncapped.llm.packing import differences
 from uncapped.llm.trigrams import Dealer, Trigrams, plan_shards, tally
-from uncapped.llm.words import hash_pairs, scramble, slice_bounds, text_slices
+from uncapped.llm.words import hash_pairs, release_memory, scramble, slice_bounds, text_slices
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import summarize
+from uncapped.session import configured
 from uncapped.sources.scratch import materialize, materialize_step, scratch_scope
 
 MIN_SHARDS = 16
 # The most trusted trigrams of an average shard, repeats included. A task holds the distinct ones in memory.
-SHARD_GRAMS = 1 << 22
+SHARD_GRAMS = 1 << 21
 # The packed bytes of a shard that a task unpacks at a time. Working on them takes some forty times as much memory.
 BLOCK_BYTES = 1 << 19
+# The bytes of text whose trigrams a task lists at a time. That takes some twenty-five times as much memory.
+BATCH_BYTES = 2 << 20
+# By default texts are read and sent to Python in batches of tens of megabytes, each thread of a vectored read keeps a
+# buffer of that size outside the heap, and shuffle files stay until the JVM collects its garbage. These settings suit
+# steps that store their results, so that no shuffle is read again.
+LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 # The perplexities of a text, in the order of its readings.
 SIGNALS = ("perplexity", "shape_perplexity")
 
+_TEXT_KEY = ["lang", "digest"]
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -73,8 +88,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings
     in ``trusted``, by the text of its least id. A null language is the language "". A null or wordless text is
     rejected. A document for which there is too little trusted text to judge by is kept. Rows that repeat an id, or have
     none, are judged together as one document of their least language. Other columns are left out.
+
+    While this runs, the session has the ``LEAN_SETTINGS``, unless it sets them otherwise.
     """
-    return materialize_step(docs.sparkSession, partial(_judge, _texts(docs), _texts(trusted), settings))
+    with configured(docs.sparkSession, LEAN_SETTINGS):
+        return materialize_step(docs.sparkSession, partial(_judge, _texts(docs), _texts(trusted), settings))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -100,6 +118,11 @@ def perplexities(texts: DataFrame, models: Models) -> DataFrame:
 
     They cover all words and the end. A document of just one text and language also has that text's ``digest``.
     """
+    return _scores(_described(texts), _log_probabilities(texts, models))
+
+
+def _log_probabilities(texts: DataFrame, models: Models) -> DataFrame:
+    """Per ``doc_id``, in a column for each of the ``SIGNALS``: the log probability of its texts."""
     replicas = max(texts.sparkSession.sparkContext.defaultParallelism // models.shards, 1)
 
     # A retried task may cut other batches, but it holds the same documents, so they go to the same replica.
@@ -113,35 +136,52 @@ def perplexities(texts: DataFrame, models: Models) -> DataFrame:
         partial(_join_shard, models.dealer), "doc_id long, reading long, log_probability double"
     )
     totals = [F.sum(F.when(F.col("reading") == n, F.col("log_probability"))).alias(s) for n, s in enumerate(SIGNALS)]
+    return sums.groupBy("doc_id").agg(*totals)
 
+
+def _described(texts: DataFrame) -> DataFrame:
     split = texts.withColumn("words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
     sizes = F.size("words").alias("n_words"), F.size(F.array_distinct("words")).alias("n_distinct")
-    described = split.select("doc_id", "lang", "digest", *sizes)
-    listed = described.unionByName(sums.groupBy("doc_id").agg(*totals), allowMissingColumns=True)
-    n_words, signals = F.sum("n_words"), []
-    for name in SIGNALS:
-        total = F.sum(name)
-        signals.append(F.when((n_words > 0) & (total != 0), F.exp(-total / (n_words + F.count("lang")))).alias(name))
     is_one_text = (F.min("digest") == F.max("digest")) & (F.min("lang") == F.max("lang"))
-    return listed.groupBy("doc_id").agg(
+    measured = split.select("doc_id", "lang", "digest", *sizes)
+    return measured.groupBy("doc_id").agg(
         F.min("lang").alias("lang"),
         F.when(is_one_text, F.min("digest")).alias("digest"),
-        n_words.alias("n_words"),
+        F.sum("n_words").alias("n_words"),
         F.max("n_distinct").alias("n_distinct"),
-        *signals,
+        F.count("*").alias("n_texts"),
     )
 
 
+def _scores(described: DataFrame, log_probabilities: DataFrame) -> DataFrame:
+    """The described documents with their ``SIGNALS``. One whose texts lie in both halves has two rows to add up."""
+    n_words, signals = F.sum("n_words"), []
+    for name in SIGNALS:
+        total = F.sum(name)
+        signals.append(F.when((n_words > 0) & (total != 0), F.exp(-total / (n_words + F.sum("n_texts")))).alias(name))
+    known = [F.max(name).alias(name) for name in described.drop("doc_id", "n_texts").columns]
+    return described.unionByName(log_probabilities, allowMissingColumns=True).groupBy("doc_id").agg(*known, *signals)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     language = F.coalesce(F.col("lang").cast("string"), F.lit(""))
     return plain_texts(docs, language.alias("lang"), F.xxhash64(whole_text()).alias("digest"))
 
 
 def _judge(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
-    docs, originals = _halved(docs, trusted)
-    models = train(originals)
-    scores = materialize(perplexities(docs, models))
-    standards = _standards(_held_out(originals, scores, models), settings)
+    halved, originals = _halved(docs, trusted)
+    described = materialize(_described(docs))
+    # The cuts need the scores of all texts that the models count, also of those that are not among the documents.
+    missing = originals.join(described.select(_TEXT_KEY).distinct(), _TEXT_KEY, "left_anti")
+    others = [] if missing.isEmpty() else [materialize(missing.withColumn("doc_id", F.xxhash64(*_TEXT_KEY)))]
+    turns = [partial(_score_half, half, [halved, *others], originals) for half in (0, 1)]
+    sums = reduce(DataFrame.union, [materialize_step(docs.sparkSession, turn) for turn in turns])
+    scores, *other_scores = (
+        materialize(_scores(rows, sums.filter(F.col("table") == table)))
+        for table, rows in enumerate([described, *map(_described, others)])
+    )
+    found = materialize(scores.dropDuplicates(_TEXT_KEY).join(originals, _TEXT_KEY, "left_semi"))
+    standards = _standards(reduce(DataFrame.unionByName, other_scores, found), settings)
 
     cuts, kept = {}, F.col("n_words") > 0
     for name in SIGNALS:
@@ -167,7 +207,7 @@ def _halved(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
     least = by_family.agg(F.min(F.struct("doc_id", "digest", half.alias("half"))).alias("least"))
     firsts = materialize(least.select("lang", "least.*"))
     picked = IdSet(firsts).members(trusted).dropDuplicates(["lang", "digest"])
-    originals = materialize(picked.join(firsts.drop("doc_id"), ["lang", "digest"]))
+    originals = materialize(picked.join(firsts.drop("doc_id"), ["lang", "digest"]), codec="zstd")
 
     moved = materialize(families.filter(half != F.pmod("digest", F.lit(2))))
     return lookup_join(docs, moved, ["digest"], "left", spread_by=["doc_id"]).withColumn("half", half), originals
@@ -185,12 +225,11 @@ def _families(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return variants.toDF("digest", "family").distinct()
 
 
-def _held_out(originals: DataFrame, scores: DataFrame, models: Models) -> DataFrame:
-    """The scores of the texts that the models count. Only those that are not among the documents are scored anew."""
-    keys = ["lang", "digest"]
-    found = materialize(scores.dropDuplicates(keys).join(originals, keys, "left_semi"))
-    missing = originals.join(found, keys, "left_anti").withColumn("doc_id", F.xxhash64(*keys))
-    return found if missing.isEmpty() else found.unionByName(materialize(perplexities(missing, models)))
+def _score_half(half: int, tables: Sequence[DataFrame], originals: DataFrame) -> DataFrame:
+    """The log probabilities of one half of each numbered ``table``, under models of the other half's originals."""
+    models = train(originals.filter(F.col("half") != half))
+    sums = [_log_probabilities(texts.filter(F.col("half") == half), models) for texts in tables]
+    return reduce(DataFrame.union, [rows.withColumn("table", F.lit(table)) for table, rows in enumerate(sums)])
 
 
 def _standards(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
@@ -207,22 +246,22 @@ def _steadiness(settings: QualitySettings) -> Column:
 
 
 def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        for trigrams, _ in readings(batch):
-            symbols, counts = np.unique(trigrams.second, return_counts=True)
+    for batch in text_slices(batches, limit=BATCH_BYTES):
+        for symbols, counts in middle_counts(batch):
             yield pa.record_batch({"symbol": symbols.view(np.int64), "count": counts})
 
 
 def _training_packets(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A packet lists distinct trigrams of one reading and their counts."""
-    for batch in text_slices(batches):
-        for trigrams, _ in readings(batch):
+    for batch in text_slices(batches, limit=BATCH_BYTES):
+        for trigrams, _ in readings(batch, dealer().codes):
             places, counts = tally(trigrams.keys("second", "first", "third"))
-            yield _counted_packets(dealer(), dealer().coded(trigrams.take(places)), counts)
+            yield _counted_packets(dealer(), trigrams.take(places), counts)
 
 
 def _merge(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the packets of one shard to blocks, each of which has all the shard's trigrams of its middle symbols."""
+    release_memory()
     packets = [payload.as_py() for batch in batches for payload in batch["payload"]]
     runs, blocks = list(slice_bounds(np.fromiter(map(len, packets), np.int64), BLOCK_BYTES)), defaultdict(list)
     for start, end in runs:
@@ -252,12 +291,12 @@ def _counted_packets(dealer: Dealer, coded: Trigrams, counts: np.ndarray) -> pa.
 
 def _scoring_packets(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A packet lists each document's distinct trigrams of one reading, with their counts and the document's place."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, limit=BATCH_BYTES):
         ids, has_no_id = batch["doc_id"].fill_null(0).to_numpy(), np.asarray(batch["doc_id"].is_null())
-        for reading, (trigrams, row_of) in enumerate(readings(batch)):
+        for reading, (trigrams, row_of) in enumerate(readings(batch, dealer().codes)):
             row_of = row_of.astype(np.uint64)
             places, counts = tally(hash_pairs(trigrams.keys("second", "first", "third"), row_of))
-            coded, row_of, payloads = dealer().coded(trigrams.take(places)), row_of[places], {}
+            coded, row_of, payloads = trigrams.take(places), row_of[places], {}
             for shard, own in dealer().deal(coded, row_of):
                 is_listed = np.zeros(len(batch), bool)
                 is_listed[row_of[own]] = True
@@ -270,12 +309,16 @@ def _scoring_packets(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBa
 
 def _join_shard(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The parts of one shard arrive first and are held; its packets stream past them."""
+    release_memory()
     parts, shard = defaultdict(list), None
     for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
         if row["part"].is_valid:
             parts[row["part"].as_py()].append(row["payload"].as_py())
             continue
-        shard = shard or Shard(parts, dealer())
+        if shard is None:
+            shard = Shard(parts, dealer())
+            parts.clear()
+            release_memory()
         trigrams, counts, steps, id_steps, has_no_id, reading = Trigrams.unpacked(row["payload"].as_py())
         row_of = (steps.cumsum() % len(id_steps)).astype(np.int64)
         yield pa.record_batch(

@@ -68,11 +68,10 @@ class Dealer:
         self.slices = np.append(slices, 1).astype(np.uint64)
         self.shards = shards
 
-    def coded(self, trigrams: Trigrams) -> Trigrams:
-        """The trigrams with each common symbol replaced by its rank."""
-        places = map(self.ranks.get_indexer, trigrams[1:])
-        codes = [np.where(ranks < 0, symbols, ranks.astype(np.uint64)) for ranks, symbols in zip(places, trigrams[1:])]
-        return Trigrams(trigrams.model, *codes)
+    def codes(self, symbols: np.ndarray) -> np.ndarray:
+        """The symbols, with each common one replaced by its rank."""
+        ranks = self.ranks.get_indexer(symbols)
+        return np.where(ranks < 0, symbols, ranks.astype(np.uint64))
 
     def spread(self, coded: Trigrams) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of each trigram's middle symbol, and the number of consecutive shards that it has."""

@@ -21,20 +21,27 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return zip(starts, [*starts[1:], len(sizes)])
 
 
-def value_slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
+def release_memory() -> None:
+    """Return what Arrow and NumPy have freed to the system. A worker would carry it into all its later tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def value_slices(arrays: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Text or binary arrays without nulls, cut to bound the working memory."""
+    release_memory()
     for values in arrays:
-        yield from _slices(values, byte_sizes(values))
+        yield from _slices(values, byte_sizes(values), limit)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], *columns: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut by the size of the given columns, by default ``text``, to bound the working memory."""
     for batch in batches:
-        yield from _slices(batch, sum(byte_sizes(batch[column]) for column in columns or ["text"]))
+        yield from _slices(batch, sum(byte_sizes(batch[column]) for column in columns or ["text"]), limit)
 
 
-def _slices(whole: T, sizes: np.ndarray) -> Iterator[T]:
-    for start, end in slice_bounds(sizes, SLICE_BYTES):
+def _slices(whole: T, sizes: np.ndarray, limit: int) -> Iterator[T]:
+    for start, end in slice_bounds(sizes, limit):
         yield whole[start:end]
         # Workers outlive their tasks, and Arrow would hold on to the memory of the largest slice.
         pa.default_memory_pool().release_unused()
@@ -88,6 +95,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text, the same in every task."""
+    encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A hash of each ordered pair of hashes."""
     return scramble(left) + right
@@ -126,8 +139,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word, the same in every task."""
-        distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+        return hash_values(self.vocabulary)[self.codes]
 
 
 class TokenMemo:

@@ -3,8 +3,9 @@
 import contextvars
 import math
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -40,6 +41,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, the session has those of the ``settings`` for which its owner has chosen no value."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in added:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on one machine."""
     return spark.sparkContext.master.startswith("local")
