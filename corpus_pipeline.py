@@ -13,8 +13,9 @@ from uncapped.llm.corpus import read_corpus_table
 from uncapped.llm.exact_duplicates import drop_exact_duplicates
 from uncapped.llm.mixing import mix_sources
 from uncapped.llm.near_duplicates import drop_near_duplicates
-from uncapped.llm.quality import drop_low_quality
+from uncapped.llm.quality import LEAN_SETTINGS, drop_low_quality
 from uncapped.llm.queries import trusted_documents, with_checked_tokens
+from uncapped.session import configured
 from uncapped.sources.scratch import materialize_step
 
 
@@ -30,7 +31,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked at a similarity of 0.8. Rows without words or an id stay."""
-    return drop_near_duplicates(docs)
+    with configured(spark, LEAN_SETTINGS):
+        return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

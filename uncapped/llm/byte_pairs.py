@@ -38,7 +38,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The query takes one step per merge, so its work is the square of a word's length. Longer words merge on a heap.
 LONG_WORD_BYTES = 128
 # The rows that one query starts from, which bounds DuckDB's memory.
-QUERY_ROWS = 1 << 18
+QUERY_ROWS = 1 << 17
+# The bytes that a task encodes or decodes at a time. Its database and remembered words leave little room for more.
+CODED_BYTES = 1 << 20
 REMEMBERED_WORDS = 600_000
 
 MERGE_TABLE = """
@@ -101,7 +103,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec().encode, value_slices(batches))
+        return map(codec().encode, value_slices(batches, CODED_BYTES))
 
     return docs.withColumn("token_ids", encode(whole_text()))
 
@@ -112,7 +114,7 @@ def decode_tokens(rows: DataFrame, ranks_file: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec().decode, value_slices(batches))
+        return map(codec().decode, value_slices(batches, CODED_BYTES))
 
     return rows.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
@@ -123,7 +125,7 @@ def encode_and_decode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PAT
 
     @F.arrow_udf("token_ids binary, decoded binary")
     def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in map(codec().encode, value_slices(batches)):
+        for ids in map(codec().encode, value_slices(batches, CODED_BYTES)):
             yield pa.StructArray.from_arrays([ids, codec().decode(ids)], ["token_ids", "decoded"])
 
     both = round_trip(whole_text())
