@@ -17,10 +17,10 @@ from tests.llm.corpora import documents, edited, prose, with_clashing_columns, w
 from tests.support import Stopped, assert_same_rows, rows_of, stage_metrics
 from uncapped.llm import quality, queries
 from uncapped.llm.alphabet import STUTTER, readings
-from uncapped.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS, Shard
+from uncapped.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS, Shard, _Table
 from uncapped.llm.near_duplicates import near_duplicate_groups
 from uncapped.llm.packing import pack, unpack
-from uncapped.llm.trigrams import Dealer, Trigrams
+from uncapped.llm.trigrams import Dealer, Trigrams, sort_hashes
 from uncapped.sources.scratch import materialize
 
 
@@ -201,6 +201,40 @@ def test_training_moves_few_bytes_for_each_word(spark):
     assert sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < 20 * 200 * 2000
 
 
+def test_a_half_is_scored_in_portions_that_together_hold_each_of_its_documents_once(spark, monkeypatch):
+    def score_and_note(texts, models, score=quality._log_probabilities):
+        portions.append([doc_id for (doc_id,) in rows_of(texts, "doc_id")])
+        return score(texts, models)
+
+    rows, portions = [(n, prose(n, 20 + n, vocabulary=30), "en") for n in range(200)], []
+    texts = quality._texts(documents(spark, rows)).withColumn("half", F.pmod("doc_id", F.lit(2)))
+    monkeypatch.setattr(quality, "_log_probabilities", score_and_note)
+    sums = quality._score_half(0, [texts], texts)
+    assert sorted(sum(portions, [])) == list(range(0, 200, 2)) and max(map(len, portions)) < 65
+    sizes = [(n, len(words_of(text)), len(set(words_of(text)))) for n, text, _ in rows[::2]]
+    assert rows_of(sums, "doc_id", "n_words", "n_distinct") == sizes
+
+
+def test_training_shuffles_no_row_for_each_word_of_each_shard(spark):
+    docs = documents(spark, [(n, prose(n, 2000, vocabulary=5000), "en") for n in range(50)]).coalesce(1)
+    with stage_metrics(spark) as stages:
+        quality.train(quality._texts(docs).withColumn("half", F.lit(0)))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 5000
+
+
+def test_hashes_that_differ_only_in_their_last_bits_are_sorted():
+    hashes = np.array([2**63 + 2, 5, 2**63 + 1, 4, 5, 2**64 - 1, 0], np.uint64)
+    ordered, order = sort_hashes(hashes)
+    assert ordered.tolist() == hashes[order].tolist() == sorted(hashes.tolist())
+
+
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 5000])
+def test_a_table_finds_all_its_keys_and_no_others(size):
+    keys = np.append(np.arange(100, dtype=np.uint64), np.random.default_rng(1).integers(0, 2**64, 9000, np.uint64))
+    found = _Table([(keys[:size], np.arange(size))]).get(keys, -1.0)
+    assert found.tolist() == [*range(size), *[-1] * (len(keys) - size)]
+
+
 def test_packing_keeps_small_large_and_negative_values_and_empty_columns():
     columns = [[0, 1, 2**24 - 2, 2**24 - 1, 2**24, -1, 2**63 - 1, -(2**63)], [], [7]]
     packed = pack(*(np.array(column, np.int64) for column in columns))

@@ -36,13 +36,14 @@ _ASCII_MARKS = bytes.maketrans((string.ascii_letters + string.digits).encode(),
 
 
 def readings(
-    batch: pa.RecordBatch, code: Callable[[np.ndarray], np.ndarray] = np.asarray
+    batch: pa.RecordBatch, code: Callable[[np.ndarray], np.ndarray] = np.asarray, words: Words | None = None
 ) -> Iterator[tuple[Trigrams, np.ndarray]]:
     """For the words of ``text`` and then for their shapes: all trigrams, and the row of each.
 
     Each reading has a model for every ``lang`` and ``half`` (0 or 1). ``code`` may give the symbols other numbers.
+    A caller that has split the texts already may pass their ``words``.
     """
-    words = Words.of(batch["text"])
+    words = words or Words.of(batch["text"])
     languages, halves = hash_values(batch["lang"]), batch["half"].to_numpy().astype(np.uint64)
     edges = np.concatenate([words.offsets[:-1], words.offsets[:-1], words.offsets[1:]])
     starts, row_of = window_starts(words.offsets + 3 * np.arange(len(words.offsets)), 3)

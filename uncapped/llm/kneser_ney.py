@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 
 from uncapped.functions.records import record
 from uncapped.llm.packing import differences, pack, unpack
-from uncapped.llm.trigrams import Dealer, Trigrams, tally
-from uncapped.llm.words import hash_pairs
+from uncapped.llm.trigrams import Dealer, Trigrams, evened, sort_hashes, tally
+from uncapped.llm.words import hash_pairs, run_starts
 from uncapped.sources.scratch import materialize
 
 # Every text is preceded by two of this symbol and followed by one. Like a hash, it has no pattern in its bits.
@@ -30,68 +29,72 @@ BOUNDARY = 0x6A09E667F3BCC908
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_SHARE_NUMBERS = ("order", "shard", "slices", "model", "second", "third", "count", "n")
+_SHARE_SCHEMA = ", ".join([*(f"`{name}` long" for name in _SHARE_NUMBERS), "payload binary"])
+
 
 def estimate(trigrams: DataFrame, shards: int, dealer: Callable[[], Dealer]) -> DataFrame:
     """From each ``shard``'s stored ``payload`` of distinct trigrams and counts: the ``payload`` of each ``part``.
 
     A shard may come in several blocks, as long as its trigrams of one model and middle symbol lie in the same one.
     """
-    columns = ("order", "shard", "slices", "model", "second", "third", "count", "n")
-    schema = ", ".join(f"`{name}` long" for name in columns)
-    shares = materialize(trigrams.mapInArrow(partial(_shares, dealer, columns), schema))
-    words, pairs = (shares.filter(F.col("n").isNull() & (F.col("order") == order)) for order in (1, 2))
-    frequencies = shares.select("model", "order", "count", "n").dropna()
-
-    count = F.sum("count").alias("count")
-    bigrams = materialize(pairs.groupBy("shard", "slices", "model", "second", "third").agg(count))
-    endings = words.select("model", "third", "count").union(bigrams.select("model", "third", F.lit(1)))
-    unigrams = materialize(endings.groupBy("model", "third").agg(count))
-    summed = [grams.select("model", F.lit(order), "count", F.lit(1)) for order, grams in ((1, unigrams), (2, bigrams))]
-    orders = materialize(_discounts(reduce(DataFrame.union, summed, frequencies)))
-
+    shares = materialize(trigrams.mapInArrow(partial(_shares, dealer), _SHARE_SCHEMA))
+    pairs = shares.filter(F.col("slices").isNotNull()).groupBy("shard", "slices", "model", "second", "third")
+    bigrams = materialize(pairs.agg(F.sum("count").alias("count")))
     own_shards = F.explode(F.sequence("shard", F.col("shard") + F.col("slices") - 1))
     copies = bigrams.withColumn("shard", own_shards).withColumn("shard", F.col("shard") % shards)
-    copied_words = copies.select("shard", "model", F.explode(F.array("second", "third"))).distinct()
-    needed = words.select("shard", "model", "third").union(copied_words).join(unigrams, ["model", "third"])
+
+    # Unigrams outnumber the other shares by far, so they travel in packets, to the shard of their symbol and back.
+    copied = copies.select("shard", "model", F.explode(F.array("second", "third")), F.lit(0)).distinct()
+    split = bigrams.select(F.col("shard").alias("sender"), "model", "third", F.lit(1).alias("count")).union(copied)
+    packets = _packed(split.withColumn("shard", F.pmod("third", F.lit(shards))), *split.columns)
+    packets = packets.union(shares.select("shard", "payload").dropna()).repartition(shards, "shard")
+    unigrams = materialize(packets.groupBy("shard").applyInArrow(_count_unigrams, _SHARE_SCHEMA))
+
+    frequencies = shares.union(unigrams).select("model", "order", "count", "n").dropna()
+    orders = materialize(_discounts(frequencies.union(bigrams.select("model", F.lit(2), "count", F.lit(1)))))
     everywhere = orders.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     parts = {
         "trigrams": trigrams,
         "bigrams": _packed(copies, "model", "second", "third", "count"),
-        "unigrams": _packed(needed, "model", "third", "count"),
+        "unigrams": unigrams.select("shard", "payload").dropna(),
         "discounts": _packed(everywhere.select("*", F.inline("discounts")), "model", "order", "count", "discount"),
         "models": _packed(everywhere.filter(F.col("order") == 1), "model", "total", "unseen"),
     }
     return reduce(DataFrame.unionByName, [rows.withColumn("part", F.lit(name)) for name, rows in parts.items()])
 
 
-class _Table(NamedTuple):
-    """Values by sorted keys."""
-
-    keys: np.ndarray
-    values: np.ndarray
+class _Table:
+    """Values by keys, from ``pieces`` of both, which are let go before the keys are sorted.
 
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray) -> "_Table":
-        order = np.argsort(keys)
-        return cls(keys[order], values[order])
+    A key is looked for from the first one with the same leading bits on, which takes a step or two at any size.
+    """
 
-    @classmethod
-    def draining(cls, pieces: list["_Table"]) -> "_Table":
-        """One table of all ``pieces``, which are let go before it is sorted."""
+    def __init__(self, pieces: list[tuple[np.ndarray, np.ndarray]]):
         keys, values = map(np.concatenate, zip(*pieces))
         pieces.clear()
-        values = values[np.argsort(keys)]
-        keys.sort()
-        return cls(keys, values)
+        keys = evened(keys)
+        keys, order = sort_hashes(keys)
+        self.values = values[order]
+        del values, order
+        bits = max(len(keys).bit_length(), 1)
+        self.shift = 64 - bits
+        self.starts = np.full(1 << bits, len(keys), np.min_scalar_type(len(keys)))
+        np.minimum.at(self.starts, (keys >> self.shift).view(np.int64), np.arange(len(keys), dtype=self.starts.dtype))
+        # The greatest key of all ends every search.
+        self.keys = np.append(keys, ~np.uint64(0))
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), default)
-        # A large table is searched much faster in the order of its keys.
-        order = np.argsort(keys) if len(self.keys) > len(keys) else slice(None)
-        places = np.empty(len(keys), np.int64)
-        places[order] = np.minimum(self.keys.searchsorted(keys[order]), len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.values[places], default)
+        keys = evened(keys)
+        places = self.starts.take((keys >> self.shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self.keys.take(places) < keys)
+        while len(behind):
+            places[behind] = following = places[behind] + 1
+            behind = behind[self.keys.take(following) < keys[behind]]
+        found = np.flatnonzero((self.keys.take(places) == keys) & (places < len(self.values)))
+        values = np.full(len(keys), default)
+        values[found] = self.values.take(places[found])
+        return values
 
 
 class Shard:
@@ -99,16 +102,15 @@ class Shard:
 
     def __init__(self, parts: Mapping[str, Sequence[bytes]], dealer: Dealer):
         def columns(part: str, width: int) -> list[np.ndarray]:
-            (payload,) = parts.get(part) or [pack(*[[]] * width)]
-            return [steps.cumsum() for steps in unpack(payload)]
+            return _unpack_rows(parts.get(part) or [pack(*[[]] * width)])
 
         model, order, count, discount = columns("discounts", 4)
-        self.discounts = _Table.of(hash_pairs(model + order, count), discount.view(np.float64))
+        self.discounts = _Table([(hash_pairs(model + order, count), discount.view(np.float64))])
         model, total, unseen = columns("models", 3)
-        totals, self.unseen = _Table.of(model, total), _Table.of(model, unseen.view(np.float64))
+        totals, self.unseen = _Table([(model, total)]), _Table([(model, unseen.view(np.float64))])
         model, symbol, count = columns("unigrams", 3)
         own = (count - self._discount(model, 1, count)) / totals.get(model, 1.0)
-        self.unigrams = _Table.of(hash_pairs(model, symbol), own)
+        self.unigrams = _Table([(model + symbol, own)])
 
         pieces = {2: ([], []), 3: ([], [])}
 
@@ -117,12 +119,12 @@ class Shard:
                 held.append(piece)
 
         model, second, third, count = columns("bigrams", 4)
-        add(2, model, hash_pairs(model, second), third, count)
+        add(2, model, model + second, third, count)
         for grams, counts in map(Trigrams.unpacked, parts.get("trigrams") or [pack(*[[]] * 5)]):
             add(3, grams.model, grams.keys("second", "first"), grams.third, counts)
             pairs, counts = _bigrams(grams.take(dealer.spread(grams)[1] == 1))
             add(2, pairs.model, pairs.keys("second"), pairs.third, counts)
-        self.bigrams, self.trigrams = (tuple(map(_Table.draining, pieces[order])) for order in (2, 3))
+        self.bigrams, self.trigrams = (tuple(map(_Table, pieces[order])) for order in (2, 3))
 
     def weights(self, grams: Trigrams) -> np.ndarray:
         """Numbers whose sum over all trigrams of a text is its log probability, or 0 under an unknown model.
@@ -131,24 +133,29 @@ class Shard:
         factor otherwise. So it is left to the next trigram, in whose middle it stands; the closing boundary's is left
         to the text's first trigram.
         """
-        unseen, middle = self.unseen.get(grams.model, 1.0), grams.keys("second")
-        probability = lowest = self.unigrams.get(grams.keys("third"), 0.0) + unseen
-        for (own, backoff), history in ((self.bigrams, middle), (self.trigrams, hash_pairs(middle, grams.first))):
-            probability = own.get(hash_pairs(history, grams.third), 0.0) + backoff.get(history, 1.0) * probability
-        return np.log(probability / lowest * (self.unigrams.get(middle, 0.0) + unseen))
+        # What depends on the model and the middle symbol alone is looked up once for each run of them.
+        starts = np.flatnonzero(run_starts(grams.model, grams.second))
+        heads, each = grams.take(starts), partial(np.repeat, repeats=np.diff(starts, append=len(grams.model)))
+        unseen, middle = self.unseen.get(heads.model, 1.0), heads.keys("second")
+        lowest = self.unigrams.get(grams.keys("third"), 0.0) + each(unseen)
+        (own, backoff), history = self.bigrams, each(middle)
+        probability = own.get(hash_pairs(history, grams.third), 0.0) + each(backoff.get(middle, 1.0)) * lowest
+        (own, backoff), history = self.trigrams, hash_pairs(history, grams.first)
+        probability = own.get(hash_pairs(history, grams.third), 0.0) + backoff.get(history, 1.0) * probability
+        return np.log(probability / lowest * each(self.unigrams.get(middle, 0.0) + unseen))
 
     def _discount(self, model: np.ndarray, order: int, count: np.ndarray) -> np.ndarray:
         return self.discounts.get(hash_pairs(model + order, np.minimum(count, len(FALLBACK_DISCOUNTS))), 0.0)
 
     def _smoothed(
         self, order: int, model: np.ndarray, history: np.ndarray, symbol: np.ndarray, count: np.ndarray
-    ) -> tuple[_Table, _Table]:
+    ) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
         """Each n-gram's discounted share of its history, and the share that each history leaves to the lower order."""
         discount = self._discount(model, order, count)
-        histories, history_of = np.unique(history, return_inverse=True)
+        places, history_of = _numbered(history)
         totals = np.bincount(history_of, count)
-        own = _Table.of(hash_pairs(history, symbol), (count - discount) / totals[history_of])
-        return own, _Table(histories, np.bincount(history_of, discount) / totals)
+        own = hash_pairs(history, symbol), (count - discount) / totals[history_of]
+        return own, (history[places], np.bincount(history_of, discount) / totals)
 
 
 def _bigrams(grams: Trigrams) -> tuple[Trigrams, np.ndarray]:
@@ -157,21 +164,12 @@ def _bigrams(grams: Trigrams) -> tuple[Trigrams, np.ndarray]:
     return grams.take(places), counts
 
 
-def _shares(
-    dealer: Callable[[], Dealer], columns: tuple[str, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _shares(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each shard adds to the counts that span shards.
 
-    A row with ``n`` tells how many whole n-grams have a ``count``. The others add their ``count`` to a split bigram
-    or to a unigram; every symbol whose unigram the shard needs has a row, if only with a count of 0.
+    A row with ``n`` tells how many whole n-grams have a ``count``, and one with ``slices`` adds its ``count`` to a
+    split bigram. A ``payload`` adds to unigrams; it lists every one that the shard needs, if only with a count of 0.
     """
-
-    def rows(model: np.ndarray, **values: np.ndarray | int) -> Iterator[pa.RecordBatch]:
-        given = {name: np.broadcast_to(value, len(model)) for name, value in (values | {"model": model}).items()}
-        empty = pa.nulls(len(model), pa.int64())
-        table = pa.table({name: given[name].astype(np.int64) if name in given else empty for name in columns})
-        return iter(table.to_batches(max_chunksize=1 << 16))
-
     blocks = chain.from_iterable(zip(batch["shard"].to_pylist(), batch["payload"]) for batch in batches)
     for shard, own_blocks in groupby(blocks, itemgetter(0)):
         unigrams = []
@@ -181,14 +179,50 @@ def _shares(
             home, slices = dealer().spread(pairs)
             whole, split = slices == 1, slices > 1
             for order, model, count in ((3, grams.model, counts), (2, pairs.model[whole], pair_counts[whole])):
-                places, n = tally(hash_pairs(model, count))
-                yield from rows(model[places], order=order, count=count[places], n=n)
+                yield _frequencies(order, model, count)
             shared = pairs.take(split)._asdict()
-            yield from rows(**shared, order=2, shard=home[split], slices=slices[split], count=pair_counts[split])
+            yield _share_rows(split.sum(), **shared, shard=home[split], slices=slices[split], count=pair_counts[split])
             model, symbol = np.tile(pairs.model, 2), np.concatenate([pairs.third, pairs.second])
             unigrams.append(_summed(model, symbol, np.append(whole, np.zeros(len(whole), np.int64))))
         model, symbol, count = _summed(*map(np.concatenate, zip(*unigrams)))
-        yield from rows(model, order=1, shard=shard, third=symbol, count=count)
+        yield _packets(symbol.view(np.int64) % dealer().shards, np.full(len(model), shard), model, symbol, count)
+
+
+def _count_unigrams(packets: pa.Table) -> pa.Table:
+    """Add up the unigrams of one shard's symbols: how many have each count, and a packet for each sender of some."""
+    sender, model, symbol, count = _unpack_rows(packets["payload"].to_pylist())
+    places, unigram_of = _numbered(model + symbol)
+    totals = np.bincount(unigram_of, count).astype(np.uint64)
+    answers = _packets(sender, model, symbol, totals[unigram_of])
+    return pa.Table.from_batches([_frequencies(1, model[places], totals), answers])
+
+
+def _frequencies(order: int, model: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    places, n = tally(hash_pairs(model, count))
+    return _share_rows(len(n), order=order, model=model[places], count=count[places], n=n)
+
+
+def _packets(shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each ``shard`` with its part of the ``columns``, which end with the model, the symbol and its count."""
+    *_, model, symbol, _ = columns
+    order = np.argsort(shard.astype(np.uint64) << 42 | model >> 46 << 24 | np.minimum(symbol, 0xFFFFFF))
+    starts = np.flatnonzero(run_starts(shard[order]))
+    payloads = [pack(*(differences(column[own]) for column in columns)) for own in np.split(order, starts[1:])]
+    return _share_rows(len(payloads), payloads, shard=shard[order[starts]])
+
+
+def _share_rows(size: int, payloads: list[bytes] | None = None, **numbers: np.ndarray | int) -> pa.RecordBatch:
+    given = {name: np.broadcast_to(values, size).astype(np.int64) for name, values in numbers.items()}
+    columns = {name: given.get(name, pa.nulls(size, pa.int64())) for name in _SHARE_NUMBERS}
+    return pa.record_batch(columns | {"payload": payloads or pa.nulls(size, pa.binary())})
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, and for every key the number of its own among those."""
+    ordered, order = sort_hashes(evened(keys))
+    is_first, numbers = run_starts(ordered), np.empty(len(keys), np.int64)
+    numbers[order] = is_first.cumsum() - 1
+    return order[is_first], numbers
 
 
 def _summed(model: np.ndarray, symbol: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,3 +260,7 @@ def _pack_rows(rows: pa.Table) -> pa.Table:
     columns = [column.to_numpy() for column in ordered.columns]
     steps = [differences(values.view(np.uint64) if values.dtype.kind == "f" else values) for values in columns]
     return pa.table({"shard": [rows["shard"][0].as_py()], "payload": [pack(*steps)]})
+
+
+def _unpack_rows(payloads: Sequence[bytes]) -> list[np.ndarray]:
+    return [np.concatenate([steps.cumsum() for steps in column]) for column in zip(*map(unpack, payloads))]

@@ -12,9 +12,10 @@ def pack(*columns: np.ndarray) -> bytes:
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     chunks = [stream.compress(np.array([len(columns), *map(len, columns)], "<u4").tobytes())]
     for column in columns:
-        values = np.asarray(column).astype("<u8")
-        planes = np.minimum(values, _WIDE).astype("<u4").view(np.uint8).reshape(-1, 4).T
-        for part in (*planes[:3], values[values >= _WIDE]):
+        values = np.asarray(column).astype("<u8", copy=False)
+        narrow = np.minimum(values, _WIDE).astype(np.uint32)
+        planes = [(narrow >> shift).astype(np.uint8) for shift in (0, 8, 16)]
+        for part in (*planes, values[np.flatnonzero(narrow == _WIDE)]):
             # A block of its own gives each plane its own entropy code.
             chunks += [stream.compress(part.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*chunks, stream.flush()])
@@ -27,8 +28,8 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     columns = []
     for length in data[4:position].view("<u4").tolist():
         low, middle, high = data[position : position + 3 * length].reshape(3, length).astype(np.uint32)
-        values = (low | middle << 8 | high << 16).astype(np.uint64)
-        wide, start = np.flatnonzero(values == _WIDE), position + 3 * length
+        narrow = low | middle << 8 | high << 16
+        values, wide, start = narrow.astype(np.uint64), np.flatnonzero(narrow == _WIDE), position + 3 * length
         position = start + 8 * len(wide)
         values[wide] = data[start:position].view("<u8")
         columns.append(values)
@@ -37,4 +38,6 @@ def unpack(payload: bytes) -> list[np.ndarray]:
 
 def differences(values: np.ndarray) -> np.ndarray:
     """Steps that add up to the values modulo 2 ** 64, and are small where the values are sorted."""
-    return np.diff(values.astype(np.uint64), prepend=np.uint64(0))
+    steps = values.astype(np.uint64)
+    steps[1:] = steps[1:] - steps[:-1]
+    return steps

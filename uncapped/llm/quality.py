@@ -8,15 +8,16 @@ sums are added up by document. A packet names a trigram once for each document,
 Exact and near copies form a family, and the families are dealt by a hash into two halves with their own models. A
 document is scored by the models of the other half, so trusted texts and their variants gain nothing from having been
 seen. A family counts once, in the models and in the quantiles, or one much-copied text would set the standard. The
-halves take turns, so only one half's models and packets are on disk at a time.
+halves take turns, so only one half's models, and the packets of a portion of its documents, are on disk at a time.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, product
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,18 @@ from uncapped.llm.alphabet import middle_counts, readings
 from uncapped.llm.corpus import IdSet, plain_texts, whole_text
 from uncapped.llm.kneser_ney import Shard, estimate
 from uncapped.llm.near_duplicates import near_duplicate_groups
-from uncapped.llm.packing import differences
+from uncapped.llm.packing import differences, pack, unpack
 from uncapped.llm.trigrams import Dealer, Trigrams, plan_shards, tally
-from uncapped.llm.words import hash_pairs, release_memory, scramble, slice_bounds, text_slices
+from uncapped.llm.words import (
+    Words,
+    hash_pairs,
+    owners,
+    release_memory,
+    run_starts,
+    scramble,
+    slice_bounds,
+    text_slices,
+)
 from uncapped.operators.joins import lookup_join
 from uncapped.operators.percentiles import summarize
 from uncapped.session import configured
@@ -42,6 +52,8 @@ SHARD_GRAMS = 1 << 21
 BLOCK_BYTES = 1 << 19
 # The bytes of text whose trigrams a task lists at a time. That takes some twenty-five times as much memory.
 BATCH_BYTES = 2 << 20
+# Packets are about as large as their texts, so a half is scored in portions. Each one reads the models anew.
+PORTIONS = 2
 # By default texts are read and sent to Python in batches of tens of megabytes, each thread of a vectored read keeps a
 # buffer of that size outside the heap, and shuffle files stay until the JVM collects its garbage. These settings suit
 # steps that store their results, so that no shuffle is read again.
@@ -55,6 +67,9 @@ LEAN_SETTINGS = {
 SIGNALS = ("perplexity", "shape_perplexity")
 
 _TEXT_KEY = ["lang", "digest"]
+# The part that a packet of word counts claims to be. A shard passes these on as they are.
+_SIZES = "sizes"
+_SUMS = "doc_id long, reading long, log_probability double, n_words long, n_distinct int"
 
 
 @dataclass(frozen=True)
@@ -122,33 +137,31 @@ def perplexities(texts: DataFrame, models: Models) -> DataFrame:
 
 
 def _log_probabilities(texts: DataFrame, models: Models) -> DataFrame:
-    """Per ``doc_id``, in a column for each of the ``SIGNALS``: the log probability of its texts."""
+    """Per ``doc_id``: ``n_words``, ``n_distinct``, and its texts' log probability for each of the ``SIGNALS``."""
     replicas = max(texts.sparkSession.sparkContext.defaultParallelism // models.shards, 1)
 
     # A retried task may cut other batches, but it holds the same documents, so they go to the same replica.
     crossed = texts.withColumns({"half": 1 - F.col("half"), "replica": F.spark_partition_id() % replicas})
-    packets = crossed.mapInArrow(partial(_scoring_packets, models.dealer), "shard long, replica int, payload binary")
+    schema = "shard long, replica int, payload binary, part string"
+    packets = crossed.mapInArrow(partial(_scoring_packets, models.dealer), schema)
     parts = models.parts.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
-    dealt = parts.unionByName(packets, allowMissingColumns=True).repartitionById(
+    dealt = parts.unionByName(packets).repartitionById(
         models.shards * replicas, (F.col("shard") * replicas + F.col("replica")).cast("int")
     )
-    sums = dealt.sortWithinPartitions(F.col("part").isNull()).mapInArrow(
-        partial(_join_shard, models.dealer), "doc_id long, reading long, log_probability double"
-    )
+    sums = dealt.sortWithinPartitions(F.col("part").isNull()).mapInArrow(partial(_join_shard, models.dealer), _SUMS)
     totals = [F.sum(F.when(F.col("reading") == n, F.col("log_probability"))).alias(s) for n, s in enumerate(SIGNALS)]
-    return sums.groupBy("doc_id").agg(*totals)
+    return sums.groupBy("doc_id").agg(*_total_sizes(), *totals)
+
+
+def _total_sizes() -> list[Column]:
+    return [F.sum("n_words").alias("n_words"), F.max("n_distinct").alias("n_distinct")]
 
 
 def _described(texts: DataFrame) -> DataFrame:
-    split = texts.withColumn("words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
-    sizes = F.size("words").alias("n_words"), F.size(F.array_distinct("words")).alias("n_distinct")
     is_one_text = (F.min("digest") == F.max("digest")) & (F.min("lang") == F.max("lang"))
-    measured = split.select("doc_id", "lang", "digest", *sizes)
-    return measured.groupBy("doc_id").agg(
+    return texts.groupBy("doc_id").agg(
         F.min("lang").alias("lang"),
         F.when(is_one_text, F.min("digest")).alias("digest"),
-        F.sum("n_words").alias("n_words"),
-        F.max("n_distinct").alias("n_distinct"),
         F.count("*").alias("n_texts"),
     )
 
@@ -160,7 +173,8 @@ def _scores(described: DataFrame, log_probabilities: DataFrame) -> DataFrame:
         total = F.sum(name)
         signals.append(F.when((n_words > 0) & (total != 0), F.exp(-total / (n_words + F.sum("n_texts")))).alias(name))
     known = [F.max(name).alias(name) for name in described.drop("doc_id", "n_texts").columns]
-    return described.unionByName(log_probabilities, allowMissingColumns=True).groupBy("doc_id").agg(*known, *signals)
+    both = described.unionByName(log_probabilities, allowMissingColumns=True)
+    return both.groupBy("doc_id").agg(*known, *_total_sizes(), *signals)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -198,11 +212,13 @@ def _judge(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> Da
 
 def _halved(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents, and one trusted text of each family and language, all with their family's ``half``."""
-    families = materialize_step(docs.sparkSession, partial(_families, docs, trusted))
+    both = docs.withColumn("table", F.lit(0)).union(trusted.withColumn("table", F.lit(1)))
+    listed = materialize(both.drop("text"))
+    families = materialize_step(docs.sparkSession, partial(_families, docs, trusted, listed))
     family = F.coalesce("family", "digest")
     half = F.pmod(family, F.lit(2))
 
-    distinct = trusted.groupBy("lang", "digest").agg(F.min("doc_id").alias("doc_id"))
+    distinct = listed.filter(F.col("table") == 1).groupBy("lang", "digest").agg(F.min("doc_id").alias("doc_id"))
     by_family = distinct.join(families, "digest", "left").groupBy("lang", family)
     least = by_family.agg(F.min(F.struct("doc_id", "digest", half.alias("half"))).alias("least"))
     firsts = materialize(least.select("lang", "least.*"))
@@ -213,9 +229,8 @@ def _halved(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lookup_join(docs, moved, ["digest"], "left", spread_by=["doc_id"]).withColumn("half", half), originals
 
 
-def _families(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def _families(docs: DataFrame, trusted: DataFrame, listed: DataFrame) -> DataFrame:
     """Per text's ``digest``, its ``family``: the least digest that near copies link it to, unless that is its own."""
-    listed = docs.withColumn("table", F.lit(0)).union(trusted.withColumn("table", F.lit(1)))
     least = listed.groupBy("digest").agg(F.min(F.struct("table", "doc_id")).alias("least"))
     firsts = materialize(least.select("least.*"))
     own, other = (IdSet(firsts.filter(F.col("table") == n)).members(rows) for n, rows in enumerate([docs, trusted]))
@@ -228,8 +243,11 @@ def _families(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def _score_half(half: int, tables: Sequence[DataFrame], originals: DataFrame) -> DataFrame:
     """The log probabilities of one half of each numbered ``table``, under models of the other half's originals."""
     models = train(originals.filter(F.col("half") != half))
-    sums = [_log_probabilities(texts.filter(F.col("half") == half), models) for texts in tables]
-    return reduce(DataFrame.union, [rows.withColumn("table", F.lit(table)) for table, rows in enumerate(sums)])
+    sums = []
+    for (table, texts), portion in product(enumerate(tables), range(PORTIONS)):
+        own = texts.filter((F.pmod(F.xxhash64("doc_id"), F.lit(PORTIONS)) == portion) & (F.col("half") == half))
+        sums.append(materialize(_log_probabilities(own, models)).withColumn("table", F.lit(table)))
+    return reduce(DataFrame.union, sums)
 
 
 def _standards(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
@@ -290,21 +308,46 @@ def _counted_packets(dealer: Dealer, coded: Trigrams, counts: np.ndarray) -> pa.
 
 
 def _scoring_packets(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A packet lists each document's distinct trigrams of one reading, with their counts and the document's place."""
+    """A packet lists each document's distinct trigrams of one reading, with their counts and the document's place.
+
+    One more packet of each batch has the sizes of its texts, so that no other step needs to split them.
+    """
+
+    def packets(batch: pa.RecordBatch, payloads: dict[int, bytes], part: str | None = None) -> pa.RecordBatch:
+        replicas, parts = (pa.repeat(each, len(payloads)) for each in (batch["replica"][0], pa.scalar(part, "string")))
+        columns = [list(payloads), replicas, list(payloads.values()), parts]
+        return pa.record_batch(columns, ["shard", "replica", "payload", "part"])
+
     for batch in text_slices(batches, limit=BATCH_BYTES):
         ids, has_no_id = batch["doc_id"].fill_null(0).to_numpy(), np.asarray(batch["doc_id"].is_null())
-        for reading, (trigrams, row_of) in enumerate(readings(batch, dealer().codes)):
-            row_of = row_of.astype(np.uint64)
-            places, counts = tally(hash_pairs(trigrams.keys("second", "first", "third"), row_of))
+        words = Words.of(batch["text"])
+        sizes = pack(differences(ids), has_no_id, np.diff(words.offsets), _distinct_words(words))
+        yield packets(batch, {crc32(sizes) % dealer().shards: sizes}, _SIZES)
+        for reading, (trigrams, row_of) in enumerate(readings(batch, dealer().codes, words)):
+            places, counts = tally(hash_pairs(trigrams.keys("second", "first", "third"), row_of.view(np.uint64)))
+            places, counts = _in_text_order(places, counts, len(row_of))
             coded, row_of, payloads = trigrams.take(places), row_of[places], {}
-            for shard, own in dealer().deal(coded, row_of):
-                is_listed = np.zeros(len(batch), bool)
-                is_listed[row_of[own]] = True
-                steps = np.diff((is_listed.cumsum() - 1)[row_of[own]], prepend=0) % is_listed.sum()
+            for shard, own in dealer().deal(coded, row_of.view(np.uint64)):
+                is_listed, rows = np.zeros(len(batch), bool), row_of[own]
+                is_listed[rows] = True
+                steps = differences((is_listed.cumsum() - 1)[rows]).view(np.int64)
+                steps += (steps < 0) * is_listed.sum()
                 documents = differences(ids[is_listed]), has_no_id[is_listed]
                 payloads[shard] = coded.take(own).packed(counts[own], steps, *documents, [reading])
-            replicas = pa.repeat(batch["replica"][0], len(payloads))
-            yield pa.record_batch({"shard": list(payloads), "replica": replicas, "payload": list(payloads.values())})
+            yield packets(batch, payloads)
+
+
+def _in_text_order(places: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Columns are read much faster at ascending places."""
+    count_at = np.zeros(size, counts.dtype)
+    count_at[places] = counts
+    places = np.flatnonzero(count_at > 0)
+    return places, count_at[places]
+
+
+def _distinct_words(words: Words) -> np.ndarray:
+    occurrences = np.sort(owners(words.offsets) << 32 | words.codes)
+    return np.bincount(occurrences[run_starts(occurrences)] >> 32, minlength=len(words.offsets) - 1)
 
 
 def _join_shard(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,6 +355,10 @@ def _join_shard(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch])
     release_memory()
     parts, shard = defaultdict(list), None
     for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
+        if row["part"].as_py() == _SIZES:
+            id_steps, has_no_id, n_words, n_distinct = unpack(row["payload"].as_py())
+            yield _sums(id_steps, has_no_id, n_words=n_words.view(np.int64), n_distinct=n_distinct.astype(np.int32))
+            continue
         if row["part"].is_valid:
             parts[row["part"].as_py()].append(row["payload"].as_py())
             continue
@@ -321,10 +368,12 @@ def _join_shard(dealer: Callable[[], Dealer], batches: Iterator[pa.RecordBatch])
             release_memory()
         trigrams, counts, steps, id_steps, has_no_id, reading = Trigrams.unpacked(row["payload"].as_py())
         row_of = (steps.cumsum() % len(id_steps)).astype(np.int64)
-        yield pa.record_batch(
-            {
-                "doc_id": pa.array(id_steps.cumsum().view(np.int64), mask=has_no_id > 0),
-                "reading": reading.view(np.int64).repeat(len(id_steps)),
-                "log_probability": np.bincount(row_of, shard.weights(trigrams) * counts),
-            }
-        )
+        sums = np.bincount(row_of, shard.weights(trigrams) * counts)
+        yield _sums(id_steps, has_no_id, reading=reading.view(np.int64).repeat(len(sums)), log_probability=sums)
+
+
+def _sums(id_steps: np.ndarray, has_no_id: np.ndarray, **given: np.ndarray) -> pa.RecordBatch:
+    """A row for each document of a packet, with null in the columns that are not ``given``."""
+    kinds = {"reading": pa.int64(), "log_probability": pa.float64(), "n_words": pa.int64(), "n_distinct": pa.int32()}
+    ids = pa.array(id_steps.cumsum().view(np.int64), mask=has_no_id > 0)
+    return pa.record_batch({"doc_id": ids} | {name: pa.nulls(len(ids), kind) for name, kind in kinds.items()} | given)

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uncapped.llm.packing import differences, pack, unpack
-from uncapped.llm.words import hash_pairs, once_per_worker, run_starts, scramble
+from uncapped.llm.words import hash_pairs, once_per_worker, run_starts
 
 # This many of the commonest symbols travel as their rank. All others travel as they are, so no symbol is lost.
 SHORT_CODES = 1 << 19
 # A split symbol puts at most this share of an average shard's trigrams into each of its shards.
 SLICE_SHARE = 0.25
 
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Trigrams(NamedTuple):
     """The model and the symbols of some trigrams, as unsigned integers."""
@@ -34,10 +36,10 @@ class Trigrams(NamedTuple):
         """The trigrams at the given places."""
         return self._make(column[places] for column in self)
 
-    def keys(self, *symbols: str) -> np.ndarray:
-        """A hash of each trigram's model and the named symbols."""
-        keys = self.model
-        for name in symbols:
+    def keys(self, symbol: str, *further: str) -> np.ndarray:
+        """A hash of each trigram's model, which is a hash already, and the named symbols."""
+        keys = self.model + getattr(self, symbol)
+        for name in further:
             keys = hash_pairs(keys, getattr(self, name))
         return keys
 
@@ -52,10 +54,35 @@ class Trigrams(NamedTuple):
         return cls(model.cumsum(), first, second.cumsum(), third), *others
 
 
+def evened(keys: np.ndarray) -> np.ndarray:
+    """The keys mapped one to one, so that even neighbouring ones differ in their leading bits."""
+    return keys * _ODD_FACTOR
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in order, and the place that each came from.
+
+    Sorting numbers is much faster than sorting places by them, so the places ride in the last bits. The few hashes that
+    differ only there are put right afterwards.
+    """
+    last_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~last_bits
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= last_bits
+    order = order.view(np.int64)
+    ordered = hashes[order]
+    for least in np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~last_bits):
+        tied = slice(ordered.searchsorted(least), ordered.searchsorted(least | last_bits, "right"))
+        order[tied] = order[tied][np.argsort(ordered[tied])]
+        ordered[tied].sort()
+    return ordered, order
+
+
 def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct key, and how often it occurs or the sum of its ``counts``."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[order]))
+    ordered, order = sort_hashes(evened(keys))
+    starts = np.flatnonzero(run_starts(ordered))
     sums = np.diff(starts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], starts)
     return order[starts], sums.astype(np.uint64)
 
@@ -75,18 +102,24 @@ class Dealer:
 
     def spread(self, coded: Trigrams) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of each trigram's middle symbol, and the number of consecutive shards that it has."""
-        return scramble(coded.keys("second")) % self.shards, self.slices[np.minimum(coded.second, len(self.slices) - 1)]
+        ranks = np.minimum(coded.second, len(self.slices) - 1).view(np.int64)
+        return _draw(coded.keys("second"), self.shards), self.slices.take(ranks)
 
     def deal(self, coded: Trigrams, then_by: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard and the places of its trigrams, in an order that packs well."""
         home, slices = self.spread(coded)
-        shard = (home + scramble(coded.first) % slices) % self.shards
+        shard = (home + _draw(coded.first, slices)) % self.shards
         middle = np.where(coded.second < 1 << 20, coded.second, coded.second >> 44 | 1 << 20)
         order = np.argsort(shard << 42 | coded.model >> 55 << 33 | middle << 12 | np.minimum(then_by, 0xFFF))
         starts = np.flatnonzero(run_starts(shard[order]))
         return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
+def _draw(keys: np.ndarray, choices: np.ndarray | int) -> np.ndarray:
+    """A number below ``choices`` that depends on the key alone."""
+    return (evened(keys) >> 32) * choices >> 32
+
+
 def plan_shards(symbols: DataFrame, min_shards: int, shard_size: int) -> tuple[int, Callable[[], Dealer]]:
     """From a stored table of each ``symbol`` and its ``count``: the number of shards, and their dealer for tasks.
 

@@ -90,9 +90,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 mixer: a one-to-one hash of unsigned 64-bit integers."""
     values = values + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values ^= values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def hash_values(values: pa.Array) -> np.ndarray:
